@@ -7,7 +7,7 @@ Parsed lines keep the columns they came with and gain the 22 export fields, a ``
 from pyspark.sql import DataFrame
 
 from deedmart.functions.conversions import to_number, to_timestamp
-from deedmart.schemas import EXPORT_FIELDS, RECORD, ExportField, ddl
+from deedmart.schemas import EXPORT_FIELDS, RECORD, ExportField
 
 ACCEPTED = "reason IS NULL"
 REJECTED = "reason IS NOT NULL"
@@ -17,25 +17,30 @@ IS_RECORD = "(reason IS DISTINCT FROM 'malformed')"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"^(?:{_FIELD},){{{len(EXPORT_FIELDS) - 1}}}+{_FIELD}\z"
 
-# No field is a line feed, so only an unquoted empty field is null and "" stays empty text.
-_CSV_OPTIONS = r"""map('escape', '"', 'emptyValue', '', 'nullValue', '\n', 'lineSep', '\n')"""
+_SPLIT = f"""CASE WHEN NOT contains(line, '"') THEN split(line, ',')
+    WHEN line RLIKE r'{_RECORD}' THEN regexp_extract_all(line || ',', r'({_FIELD}),', 1) END"""
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split each ``line`` into text fields, by position. Blank lines are dropped.
 
-    A line that is not a record of 22 well-quoted fields gets null fields and is ``malformed``.
+    An empty field is null unless it is quoted. A line that is not a record of 22 well-quoted fields
+    is ``malformed`` and gets null fields.
     """
-    passed = [name for name in lines.columns if name != "line"]
-    record = f"from_csv(line, '{ddl(RECORD)}', {_CSV_OPTIONS})"
+    without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
     return (
         lines.where(r"line NOT RLIKE r'^ *+\r?\z'")
-        .selectExpr(*passed, r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line")
-        .selectExpr("*", f"if(line RLIKE r'{_RECORD}', NULL, 'malformed') AS reason")
-        # As a generator the parser runs once per line; in a projection, every later condition on
-        # a field would get its own copy of it.
-        .selectExpr("*", f"inline(array(if({ACCEPTED}, {record}, NULL)))")
-        .selectExpr("*", "cast(NULL AS string) AS column_name")
+        .selectExpr("* EXCEPT (line)", without_return)
+        # As a generator the split runs once per line; in a projection, every later condition on a
+        # field would get its own copy of it.
+        .selectExpr("*", f"explode(array({_SPLIT})) AS split")
+        .selectExpr("* EXCEPT (split)", f"if(size(split) = {len(RECORD)}, split, NULL) AS fields")
+        .selectExpr(
+            "* EXCEPT (fields)",
+            *(f"{_unquoted(f'fields[{index}]')} AS {name}" for index, name in enumerate(RECORD)),
+            "if(fields IS NULL, 'malformed', NULL) AS reason",
+            "cast(NULL AS string) AS column_name",
+        )
     )
 
 
@@ -60,6 +65,11 @@ def typed_rows(checked: DataFrame) -> DataFrame:
     )
 
 
+def _unquoted(field: str) -> str:
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN startswith({field}, '"') THEN {inner} WHEN {field} != '' THEN {field} END"""
+
+
 def _converted(field: ExportField) -> str:
     if field.raw_type == "string":
         return field.name

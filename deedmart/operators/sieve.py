@@ -8,7 +8,6 @@ WORDS = 2**21
 # Up to this many keys, about one row in twenty or fewer passes without having one of them.
 SIEVE_CAPACITY = 10 * WORDS
 
-_WORD = f"pmod(sieve_hash, {WORDS})"
 _BITS = " | ".join(
     f"shiftleft(1L, cast(shiftright(sieve_hash, {shift}) & 63 AS int))" for shift in (40, 48, 56)
 )
@@ -34,9 +33,10 @@ def sieve_repeats(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _sieve_by_hash(rows: DataFrame, key: str, hashes: DataFrame) -> DataFrame:
-    words = hashes.groupBy(F.expr(f"{_WORD} AS sieve_word")).agg(
+    word = f"pmod(sieve_hash, {WORDS})"
+    words = hashes.groupBy(F.expr(f"{word} AS sieve_word")).agg(
         F.expr(f"bit_or({_BITS}) AS sieve_bits")
     )
-    passes = F.expr(f"{_WORD} = sieve_word AND ({_BITS}) & ~sieve_bits = 0")
+    passes = F.expr(f"{word} = sieve_word AND ({_BITS}) & ~sieve_bits = 0")
     hashed = rows.selectExpr("*", f"xxhash64({key}) AS sieve_hash")
     return hashed.join(F.broadcast(words), passes, "left_semi").drop("sieve_hash")

@@ -50,7 +50,7 @@ class Star:
         if periods := [name for name in CALENDAR if name in wanted]:
             rows = rows.selectExpr("*", *(f"{CALENDAR[name]} AS {name}" for name in periods))
             rows = _sliced(rows, slicers, periods)
-        if "year" in slicers:
+        if "year" in slicers and None not in slicers["year"]:
             rows = rows.where(_within_years(slicers["year"]))
         for dimension in DIMENSIONS:
             if labels := [name for name in dimension.label_names if name in wanted]:
@@ -60,10 +60,11 @@ class Star:
 
 
 def is_chosen(attribute: str, values: Collection) -> Column:
-    """Whether a row's attribute is among the values chosen in its slicer; null for a null one."""
+    """Whether a row's attribute is among ``values``. A null one is only if ``None`` is chosen."""
     if isinstance(values, str):
         raise TypeError(f"Give the choices for {attribute} as a list, not as one string.")
-    return F.expr(attribute).isin(list(values))
+    listed = F.expr(attribute).isin([value for value in values if value is not None])
+    return listed | F.isnull(attribute) if None in values else listed
 
 
 def _sliced(rows: DataFrame, slicers: Slicers, attributes: Iterable[str]) -> DataFrame:

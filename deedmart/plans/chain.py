@@ -3,14 +3,13 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmart.plans.refresh import refresh
-from deedmart.plans.validate import QualityGateError, enforce_quality
+from deedmart.plans.validate import QualityGateError, describe_failure, quality_report
 from deedmart.runtime import literal_rows
 from deedmart.schemas import FACT_TABLE, FAILED, REFRESH_TASK, SUCCEEDED, TASK_RUNS, VALIDATE_TASK
 from deedmart.sources.table import Table
@@ -31,19 +30,6 @@ RUN_HISTORY = {
 }
 
 
-@dataclass(frozen=True)
-class RunOutcome:
-    """The rows that a run ``inserted`` per table, and the ``report`` of its quality checks."""
-
-    inserted: dict[str, int]
-    report: Row
-
-    def raise_if_failed(self) -> None:
-        """Raise ``QualityGateError`` unless all checks passed."""
-        if not self.report.passed:
-            raise QualityGateError(self.report)
-
-
 def run_history(warehouse: Warehouse) -> Table:
     """One row per task run, with its state, times, error and figures."""
     return warehouse.table("run_history", RUN_HISTORY)
@@ -51,52 +37,53 @@ def run_history(warehouse: Warehouse) -> Table:
 
 def refresh_and_validate(
     warehouse: Warehouse, staged: DataFrame, delivery: str | None = None
-) -> RunOutcome:
-    """Refresh from ``staged`` and check the stored tables; ``delivery`` names the run's input.
+) -> bool:
+    """Refresh from ``staged``, check the stored tables, and return whether all checks passed.
 
-    A failed refresh is recorded and raised, and no validation follows. A failed check is recorded
-    and returned. It undoes nothing, so the caller decides whether to go on.
+    ``delivery`` names the run's input in the history. A failed refresh is recorded and raised, and
+    no validation follows. A failed check is recorded, but it undoes nothing and later runs go on.
     """
     runs: list[dict] = []
     try:
         with _task(runs, REFRESH_TASK, delivery) as run:
             inserted = refresh(warehouse, staged)
-            run["fact_inserted"] = inserted[FACT_TABLE]
-            run["members_inserted"] = sum(inserted.values()) - inserted[FACT_TABLE]
+            run["fact_inserted"] = inserted.pop(FACT_TABLE)
+            run["members_inserted"] = sum(inserted.values())
         with _task(runs, VALIDATE_TASK, delivery) as run:
-            try:
-                report = enforce_quality(warehouse.star())
-            except QualityGateError as failure:
-                report = failure.report
-                run.update(state=FAILED, error_message=str(failure))
+            (report,) = quality_report(warehouse.star()).collect()
             run.update(report.asDict())
+            if not report.passed:
+                run.update(state=FAILED, error_message=describe_failure(report))
     finally:
         _record(run_history(warehouse), runs)
-    return RunOutcome(inserted, report)
+    return report.passed
+
+
+def require_validated(warehouse: Warehouse) -> None:
+    """Raise ``QualityGateError`` if the last recorded task failed, so that a scheduler notices."""
+    for run in run_history(warehouse).read_latest().where(f"state = '{FAILED}'").collect():
+        raise QualityGateError(run.error_message)
 
 
-def catch_up(warehouse: Warehouse, staged: DataFrame, delivered_by: str) -> list[RunOutcome]:
-    """Run the chain for each delivery in ``staged`` that has no successful refresh, oldest first.
+def catch_up(warehouse: Warehouse, staged: DataFrame, delivered_by: str) -> None:
+    """Run the chain for each delivery in ``staged`` that it has not completed, oldest first.
 
     ``delivered_by`` names the column that tells deliveries apart, such as the export date or the
-    staging load. A refresh only inserts, so giving it one delivery leaves the same warehouse as
-    giving it all rows so far, without reading them again. That holds as long as no delivery is
-    passed over: a failed refresh ends the call, and the next call starts with that delivery.
+    staging load; a delivery must be whole once it shows. A refresh only inserts, so giving it one
+    delivery leaves the same warehouse as giving it all rows so far, without reading them again.
+    No delivery is passed over: an error ends the call, and the next call starts with that delivery.
     """
-    history = run_history(warehouse).read()
-    refreshed = history.where(f"task_name = '{REFRESH_TASK}' AND state = '{SUCCEEDED}'")
+    checked = run_history(warehouse).read().where("fact_rows IS NOT NULL")
     pending = (
         staged.selectExpr(f"{delivered_by} AS value")
         .distinct()
         .selectExpr("value", "coalesce(cast(value AS string), 'unknown') AS delivery")
-        .join(refreshed, "delivery", "left_anti")
+        .join(checked, "delivery", "left_anti")
+        .coalesce(1)
         .orderBy("value")
     )
-    outcomes = []
-    for value, delivery in pending.collect():
-        rows = staged.where(F.col(delivered_by).eqNullSafe(value))
-        outcomes.append(refresh_and_validate(warehouse, rows, delivery))
-    return outcomes
+    for delivery, value in pending.select("delivery", "value").collect():
+        refresh_and_validate(warehouse, staged.where(F.col(delivered_by).eqNullSafe(value)), delivery)
 
 
 @contextmanager

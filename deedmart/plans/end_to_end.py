@@ -2,20 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from deedmart.plans.chain import RunOutcome, catch_up
+from deedmart.plans.chain import catch_up
 from deedmart.plans.load import LandingZone, load_new_files
 from deedmart.reports.kpis import kpis
 from deedmart.sources.table import LOAD_ID
 from deedmart.sources.warehouse import Warehouse
 
 
-def run_end_to_end(
-    source: str, staging: LandingZone, warehouse: Warehouse
-) -> tuple[DataFrame, list[RunOutcome]]:
-    """Stage the new files at ``source``, refresh and validate; return KPIs per area and the runs.
+def run_end_to_end(source: str, staging: LandingZone, warehouse: Warehouse) -> DataFrame:
+    """Stage the new files at ``source``, refresh and validate, and return the KPIs per area.
 
-    The figures come from the stored star, also when a check has failed.
+    The checks' outcome goes to the run history. The figures come from the stored star, also when a
+    check has failed.
     """
     load_new_files(staging, source)
-    outcomes = catch_up(warehouse, staging.committed_rows(), delivered_by=LOAD_ID)
-    return kpis(warehouse.star(), by=["area_name"]), outcomes
+    catch_up(warehouse, staging.committed_rows(), delivered_by=LOAD_ID)
+    return kpis(warehouse.star(), by=["area_name"])

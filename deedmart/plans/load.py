@@ -79,13 +79,14 @@ class LandingZone:
         return self.transactions.read().where(f"{LOAD_ID} < {self.history.next_load()}")
 
 
-def load_new_files(zone: LandingZone, source: str, profile: bool = False) -> int | None:
-    """Load the files at ``source`` that are not in the history; return the load's number, if any.
+def load_new_files(zone: LandingZone, source: str, profile: bool = False) -> int:
+    """Load the files at ``source`` that are not in the history, and return the load's number.
 
-    Raises ``FileNotFoundError`` if ``source`` is missing.
+    Without new files nothing is written, and that load reads as empty. Raises
+    ``FileNotFoundError`` if ``source`` is missing.
     """
     exports = read_new_exports(zone.spark, source, loaded=zone.history.read())
-    return None if exports is None else load_exports(zone, exports, profile)
+    return load_exports(zone, exports, profile) if exports else zone.history.next_load()
 
 
 def load_exports(zone: LandingZone, exports: Exports, profile: bool = False) -> int:

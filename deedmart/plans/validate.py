@@ -18,16 +18,7 @@ _MESSAGE = "format_string('All checks passed - %d rows, avg value %.0f AED', fac
 
 
 class QualityGateError(RuntimeError):
-    """The warehouse failed a check. ``report`` is the row of ``quality_report``."""
-
-    def __init__(self, report: Row) -> None:
-        super().__init__(
-            f"Quality gate failed: {report.duplicate_keys} duplicate dimension keys,"
-            f" {report.orphan_keys} orphan keys,"
-            f" {report.duplicate_fingerprints} duplicate fingerprints,"
-            f" {report.fact_rows} fact rows with average value {report.avg_value}"
-        )
-        self.report = report
+    """The warehouse failed a quality check."""
 
 
 def quality_report(star: Star) -> DataFrame:
@@ -62,5 +53,15 @@ def enforce_quality(star: Star) -> Row:
     """Run the checks and return their report, or raise ``QualityGateError`` if one fails."""
     (report,) = quality_report(star).collect()
     if not report.passed:
-        raise QualityGateError(report)
+        raise QualityGateError(describe_failure(report))
     return report
+
+
+def describe_failure(report: Row) -> str:
+    """The error message for a row of ``quality_report`` that did not pass."""
+    return (
+        f"Quality gate failed: {report.duplicate_keys} duplicate dimension keys,"
+        f" {report.orphan_keys or 0} orphan keys,"
+        f" {report.duplicate_fingerprints} duplicate fingerprints,"
+        f" {report.fact_rows} fact rows with average value {report.avg_value}"
+    )

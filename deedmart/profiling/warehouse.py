@@ -51,13 +51,13 @@ def orphans(star: Star) -> DataFrame:
     )
 
 
-def duplicate_fingerprints(fact: DataFrame) -> DataFrame:
+def duplicate_fingerprints(star: Star) -> DataFrame:
     """The fingerprints on several facts. Differing columns mean a collision; none, a double load.
 
     Repeats are found on the fingerprint column alone, and other rows are sieved out unshuffled.
     """
     return (
-        sieve_repeats(fact, FINGERPRINT)
+        sieve_repeats(star.fact, FINGERPRINT)
         .groupBy(FINGERPRINT)
         .agg(
             *exprs(

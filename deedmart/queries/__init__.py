@@ -6,3 +6,22 @@ new folder under ``spark.checkpoint.dir`` and returns rows read back from there.
 Beside each module, ``<module>_sql`` states the same results in DuckDB SQL, as constants named after
 the queries. That SQL shares no logic with the library; the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("loading", "modelling", "quality", "profiling", "reporting", "streams", "analytics")
+
+
+def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the topic modules."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
+    }

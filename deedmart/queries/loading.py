@@ -35,8 +35,7 @@ def exports_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the export files through staging, the star and its checks to the KPIs per area."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     source = _landing_folder(spark, data_dir)
-    figures, _ = run_end_to_end(source, _new_zone(spark, ALL_TEXT), warehouse)
-    return figures
+    return run_end_to_end(source, _new_zone(spark, ALL_TEXT), warehouse)
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:

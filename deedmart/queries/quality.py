@@ -33,7 +33,7 @@ def orphan_keys_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprints that several facts share, and the columns in which those facts differ."""
-    return warehouse.duplicate_fingerprints(read_table(spark, data_dir, FACT_TABLE))
+    return warehouse.duplicate_fingerprints(published_star(spark, data_dir))
 
 
 def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Streams of staged rows, and ways to run a stream to its end."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from deedmart.schemas import STAGING, Columns, ddl
+from deedmart.schemas import STAGING, ddl
 
 # By default a file source passes over files dated a week before its newest. Copies of old exports
 # keep their old dates and must still be loaded.
@@ -14,10 +14,11 @@ FILE_SOURCE_OPTIONS = {"maxFileAge": "36500d"}
 
 
 def stream_staged_rows(
-    spark: SparkSession, folder: str, columns: Columns = STAGING, **options: str
+    spark: SparkSession, folder: str, extra_columns: Sequence[str] = (), **options: str
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in ``folder`` or below it."""
-    reader = spark.readStream.schema(ddl(columns)).options(**{**FILE_SOURCE_OPTIONS, **options})
+    """The staged rows, with any further text columns, of the Parquet files arriving in ``folder``."""
+    schema = ddl({**STAGING, **dict.fromkeys(extra_columns, "string")})
+    reader = spark.readStream.schema(schema).options(**{**FILE_SOURCE_OPTIONS, **options})
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
@@ -28,9 +29,10 @@ def for_each_batch(
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived since the saved position, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def run(writer: DataStreamWriter, every: str | None = None) -> None:
+    """Process what has arrived since the saved position and stop, or go on at intervals of ``every``."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
 
 
 def replay(
@@ -48,4 +50,4 @@ def replay(
     is_earliest = F.col(arrival_order).eqNullSafe(earliest)
     for arrivals in (rows.where(is_earliest), rows.where(~is_earliest)):
         deliver(arrivals)
-        drain(start())
+        run(start())

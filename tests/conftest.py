@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from deedmart.sources.warehouse import Warehouse
+from tests.datasets import write_awkward_dataset, write_dataset
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -31,3 +34,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "awkward", "empty"])
+def data_dir(request, data_root, tmp_path_factory) -> str:
+    """An ordinary, an awkward and an empty data set in turn."""
+    if request.param == "awkward":
+        return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+    if request.param == "empty":
+        return write_dataset(tmp_path_factory.mktemp("empty"))
+    return str(data_root / request.param)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    """A warehouse whose folder does not exist yet."""
+    return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,12 +1,15 @@
 """Builders of small inputs, and comparisons of results. All names and values are made up."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmart import schemas
@@ -89,6 +92,35 @@ def values_of(frame: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(frame, column)]
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of the block."""
+    earlier = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stop(owner, name: str, when=lambda *_: True, after: bool = False) -> Iterator[None]:
+    """Expect the block to end in a crash, staged before or ``after`` a call of ``owner.name``."""
+    original = getattr(owner, name)
+
+    def crash(*arguments):
+        if not when(*arguments):
+            return original(*arguments)
+        if after:
+            original(*arguments)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(owner, name, crash), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def duck(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data set."""
     with duckdb.connect(config={"threads": 1}) as connection:

@@ -1,15 +1,12 @@
 """Every query that SQL can state gives the rows of that SQL, on ordinary, awkward and no data."""
 
-import inspect
 from importlib import import_module
 
 import pytest
 
-from tests.datasets import write_awkward_dataset, write_dataset
+from deedmart.queries import available_queries
 from tests.support import assert_same_table, duck
 
-TOPICS = ("loading", "modelling", "quality", "profiling", "reporting", "streams", "analytics")
-
 # Columns that the SQL leaves out. Their values are free, but must be unique and never null.
 GENERATED = {
     "build_dim_area": ["area_id"],
@@ -27,21 +24,9 @@ WORDING = {"load_report": ["first_error"], "dashboard_pages": ["caption"]}
 
 
 def queries_with_sql():
-    for topic in TOPICS:
-        statements = vars(import_module(f"deedmart.queries.{topic}_sql"))
-        module = import_module(f"deedmart.queries.{topic}")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=name)
-
-
-@pytest.fixture(scope="module", params=["sf0.01", "awkward", "empty"])
-def data_dir(request, data_root, tmp_path_factory):
-    if request.param == "awkward":
-        return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
-    if request.param == "empty":
-        return write_dataset(tmp_path_factory.mktemp("empty"))
-    return str(data_root / request.param)
+    for name, query in available_queries().items():
+        if statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None):
+            yield pytest.param(query, statement, id=name)
 
 
 @pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
