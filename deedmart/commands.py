@@ -180,8 +180,7 @@ def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
 
 def stream_load(spark: SparkSession, source: str, zone: str, every: str | None = None) -> None:
     """Load export files into staging as they arrive."""
-    target = LandingZone(spark, zone, ALL_TEXT)
-    runner.run(ingest.load_stream(target, source, f"{zone}/stream_progress"), every)
+    ingest.load_stream(LandingZone(spark, zone, ALL_TEXT), source, every).awaitTermination()
 
 
 def stream_refresh(
@@ -190,7 +189,7 @@ def stream_refresh(
     """Refresh and validate the warehouse as staged rows arrive."""
     target = Warehouse(spark, warehouse)
     rows = runner.stream_staged_rows(spark, arrivals, target.layout.extra_columns)
-    runner.run(ingest.refresh_stream(rows, target, f"{warehouse}/stream_progress"), every)
+    ingest.refresh_stream(target, rows, every).awaitTermination()
 
 
 def stream_daily_kpis(
@@ -221,7 +220,7 @@ def _watch(
     job: DailyKpis | QualityMonitor | UnknownMembers,
     every: str | None,
 ) -> DataFrame:
-    runner.run(job.writer(runner.stream_staged_rows(spark, arrivals)), every)
+    job.start(runner.stream_staged_rows(spark, arrivals), every).awaitTermination()
     return job.read()
 
 

@@ -1,6 +1,6 @@
 """Text normalisation: the rules that decide when two spellings are the same label."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 # The labels that stand in for missing text.
 NOT_SPECIFIED = "NOT SPECIFIED"
@@ -18,6 +18,11 @@ def is_missing(text: str) -> str:
     return f"(coalesce(trim({text}), '') = '')"
 
 
+def any_null(texts: Iterable[str]) -> str:
+    """Whether at least one of the texts is null."""
+    return " OR ".join(f"{text} IS NULL" for text in texts) or "false"
+
+
 def fold_filled(text: str) -> str:
     """The folded text, or null where it is missing."""
     return f"if({is_missing(text)}, NULL, {fold(text)})"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmart.functions.keys import surrogate_key
+from deedmart.functions.text import any_null
 from deedmart.operators.cleaning import cleaned
 from deedmart.operators.lookup import lookup
 from deedmart.operators.reshape import union_all
@@ -35,11 +36,6 @@ def unseen_members(staged: DataFrame, stored: DataFrame, dimension: Dimension) -
     return members.join(stored.alias("old"), F.expr(same_labels), "left_anti")
 
 
-def lacks_label(dimension: Dimension) -> str:
-    """The SQL for whether a staged row has a null label, and so no member, in this dimension."""
-    return " OR ".join(f"{label.expression} IS NULL" for label in dimension.labels)
-
-
 def foreign_key(dimension: Dimension) -> str:
     """The SQL for a staged row's key into a dimension that ``derive_members`` filled.
 
@@ -47,7 +43,7 @@ def foreign_key(dimension: Dimension) -> str:
     gets a null key, which the quality gate counts as an orphan.
     """
     key = surrogate_key(label.expression for label in dimension.labels)
-    return f"if({lacks_label(dimension)}, NULL, {key})"
+    return f"if({any_null(dimension.required_sources)}, NULL, {key})"
 
 
 def look_up_keys(staged: DataFrame, members: Members, keep: list[str]) -> DataFrame:

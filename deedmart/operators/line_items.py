@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from deedmart.functions import exprs
 from deedmart.functions.conversions import day_of
 from deedmart.functions.text import fold
-from deedmart.operators.cleaning import CLEANED, cleaned, line_item_fingerprint
+from deedmart.operators.cleaning import cleaned, line_item_fingerprint
 from deedmart.operators.dimensions import foreign_key
+from deedmart.operators.lookup import is_small
 from deedmart.operators.sieve import SIEVE_CAPACITY, sieve
 from deedmart.schemas import (
     CONVERTED_COLUMNS,
@@ -31,13 +32,14 @@ def line_items(
 
     Copies collapse within each task before the only shuffle, so a flood of them is harmless.
     Labels are reduced to keys before that shuffle and values are converted after it. Copies may
-    disagree in ``extra_columns``; the smallest folded value is kept.
+    disagree in ``extra_columns``; the smallest folded value is kept, or null if ``staged`` lacks
+    the column.
     """
     keyed = staged.selectExpr(
         f"{line_item_fingerprint(identity)} AS {FINGERPRINT}",
         *_ATTRIBUTE_SOURCES,
         *(f"{foreign_key(dimension)} AS {dimension.key}" for dimension in DIMENSIONS),
-        *(f"{fold(name)} AS {name}" for name in extra_columns),
+        *(f"{fold(name if name in staged.columns else 'NULL')} AS {name}" for name in extra_columns),
     )
     distinct = keyed.groupBy(FINGERPRINT).agg(
         *exprs(*(f"first({name}) AS {name}" for name in (*_ATTRIBUTE_SOURCES, *FOREIGN_KEYS))),
@@ -46,16 +48,18 @@ def line_items(
     return distinct.selectExpr(*cleaned(*FACT_ATTRIBUTES), *FOREIGN_KEYS, FINGERPRINT, *extra_columns)
 
 
-def possible_repeats(stored: DataFrame, arriving: DataFrame, arriving_rows: int) -> DataFrame:
-    """The fingerprints in ``stored`` that ``arriving`` may repeat, for an exact anti-join.
+def unseen_items(items: DataFrame, stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The ``items`` whose fingerprint ``stored`` lacks.
 
-    Both need a fingerprint and a ``transaction_date``. History dwarfs an export, and shuffling all
-    of it would dominate every refresh. It is only scanned, and sieved by the export's fingerprints.
-    For an export too large for that it is sieved by the export's calendar days, since copies of a
-    line item share their date.
+    History soon dwarfs an export, and shuffling all of it would dominate every refresh. A large one
+    is therefore only scanned, and sieved by ``arriving``, the rows that the items were made from:
+    by their fingerprints or, if those are too many, by the days of their ``transaction_date``,
+    which copies of a line item share.
     """
-    key = FINGERPRINT if arriving_rows <= SIEVE_CAPACITY else day_of("transaction_date")
-    return sieve(stored, arriving, key).select(FINGERPRINT)
+    if not is_small(stored.select(FINGERPRINT)):
+        key = FINGERPRINT if arriving.count() <= SIEVE_CAPACITY else day_of("transaction_date")
+        stored = sieve(stored, arriving, key)
+    return items.join(stored.select(FINGERPRINT), FINGERPRINT, "left_anti")
 
 
 def with_fact_ids(items: DataFrame, last_id: int) -> DataFrame:

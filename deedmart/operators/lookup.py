@@ -15,19 +15,18 @@ ROWS_PER_SALT = 1_000_000
 MAX_SALTED_KEYS = 1000
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether ``table`` is known to fit in a broadcast. One of unknown size is not."""
+    return estimated_bytes(table) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark ``table`` for broadcast if its size checks out; else a join will shuffle it."""
-    return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    values: Sequence[str],
-    spread_by: str,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows: DataFrame, table: DataFrame, on: Sequence[str], values: Sequence[str], spread_by: str
 ) -> DataFrame:
     """Add the columns ``values`` of ``table`` to ``rows``; null where nothing matches ``on``.
 
@@ -36,11 +35,11 @@ def lookup(
     several tasks by the SQL expression ``spread_by``.
     """
     smallest = exprs(*(f"min({name}) AS {name}" for name in values))
-    if estimated_bytes(table) <= max_broadcast_bytes:
+    if is_small(table):
         unique = table.coalesce(1).groupBy(*on).agg(*smallest)
         return rows.join(F.broadcast(unique), list(on), "left")
 
-    hot_keys = F.broadcast(stored(_hot_keys(rows, on, rows_per_salt)))
+    hot_keys = F.broadcast(stored(_hot_keys(rows, on)))
     same_key = F.expr(f"array({', '.join(on)}) = hot_key")
     salted = rows.join(hot_keys, same_key, "left").selectExpr(
         *rows.columns, f"pmod(xxhash64({spread_by}), coalesce(salts, 1)) AS salt"
@@ -54,13 +53,13 @@ def lookup(
     return salted.join(copies, [*on, "salt"], "left").drop("salt")
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keys too common for one task. As arrays they also match on null, which can be hot too."""
     return (
         rows.groupBy(*on)
         .count()
-        .where(f"count > {rows_per_salt}")
+        .where(f"count > {ROWS_PER_SALT}")
         .orderBy(F.desc("count"))
         .limit(MAX_SALTED_KEYS)
-        .selectExpr(f"array({', '.join(on)}) AS hot_key", f"ceil(count / {rows_per_salt}) AS salts")
+        .selectExpr(f"array({', '.join(on)}) AS hot_key", f"ceil(count / {ROWS_PER_SALT}) AS salts")
     )

@@ -17,8 +17,12 @@ IS_RECORD = "(reason IS DISTINCT FROM 'malformed')"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"^(?:{_FIELD},){{{len(EXPORT_FIELDS) - 1}}}+{_FIELD}\z"
 
-_SPLIT = f"""CASE WHEN NOT contains(line, '"') THEN split(line, ',')
+_WRITTEN_FIELDS = f"""CASE
+    WHEN NOT contains(line, '"') THEN split(line, ',')
     WHEN line RLIKE r'{_RECORD}' THEN regexp_extract_all(line || ',', r'({_FIELD}),', 1) END"""
+_FIELDS = f"""transform({_WRITTEN_FIELDS}, field -> CASE
+    WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+    WHEN field != '' THEN field END)"""
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -28,16 +32,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     is ``malformed`` and gets null fields.
     """
     without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
+    records = f"filter(array({_FIELDS}), fields -> size(fields) = {len(RECORD)})"
     return (
         lines.where(r"line NOT RLIKE r'^ *+\r?\z'")
         .selectExpr("* EXCEPT (line)", without_return)
         # As a generator the split runs once per line; in a projection, every later condition on a
         # field would get its own copy of it.
-        .selectExpr("*", f"explode(array({_SPLIT})) AS split")
-        .selectExpr("* EXCEPT (split)", f"if(size(split) = {len(RECORD)}, split, NULL) AS fields")
+        .selectExpr("*", f"explode_outer({records}) AS fields")
         .selectExpr(
             "* EXCEPT (fields)",
-            *(f"{_unquoted(f'fields[{index}]')} AS {name}" for index, name in enumerate(RECORD)),
+            *(f"get(fields, {index}) AS {name}" for index, name in enumerate(RECORD)),
             "if(fields IS NULL, 'malformed', NULL) AS reason",
             "cast(NULL AS string) AS column_name",
         )

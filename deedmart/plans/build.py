@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from deedmart.operators.dimensions import derive_members
 from deedmart.operators.line_items import line_items, with_fact_ids
+from deedmart.plans.summary import monthly_summary
 from deedmart.runtime import concurrently
 from deedmart.schemas import DIMENSIONS, FACT_TABLE, Dimension
 from deedmart.sources.warehouse import FactLayout, Warehouse
@@ -21,6 +22,7 @@ def build(
     """
     if layout is not None:
         warehouse.save_layout(layout)
+    monthly_summary(warehouse).reset()
     jobs = {FACT_TABLE: partial(_build_fact, warehouse, staged)}
     for dimension in DIMENSIONS:
         jobs[dimension.name] = partial(build_dimension, warehouse, staged, dimension)

@@ -6,11 +6,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from deedmart.functions import exprs
-from deedmart.functions.keys import fingerprint
-from deedmart.operators.cleaning import cleaned, line_item_fingerprint
-from deedmart.operators.dimensions import foreign_key
-from deedmart.plans.refresh import refresh
-from deedmart.schemas import DIMENSIONS, FACT_ATTRIBUTES, FINGERPRINT, FOREIGN_KEYS, TRACKED_COLUMNS
+from deedmart.operators.cleaning import line_item_fingerprint
+from deedmart.operators.line_items import line_items, with_fact_ids
+from deedmart.plans.refresh import last_fact_id, merge_members
+from deedmart.runtime import stored
+from deedmart.schemas import FACT_ATTRIBUTES, FACT_TABLE, FINGERPRINT, FOREIGN_KEYS, TRACKED_COLUMNS
 from deedmart.sources.warehouse import Warehouse
 
 
@@ -40,36 +40,30 @@ def widen_identity(
     if dropped := set(narrow.identity) - set(wide.identity):
         raise ValueError(f"The new identity leaves out {sorted(dropped)}.")
 
+    fact = warehouse.fact
+    # The old fingerprint rides along as an extra column, which upper-cases it.
+    tagged = staged.selectExpr("*", f"{line_item_fingerprint(narrow.identity)} AS _narrow")
+    items = stored(line_items(tagged, wide.identity, (*wide.extra_columns, "_narrow")))
     if wide != narrow:
-        fact = warehouse.fact
-        fact.rewrite(_refingerprint(fact.read(), staged, narrow.identity, wide.identity))
+        fact.rewrite(_refingerprint(fact.read(), items))
         warehouse.save_layout(wide)
-    return refresh(warehouse, staged)
+    inserted = merge_members(warehouse, staged)
+    swallowed = items.join(fact.read(), FINGERPRINT, "left_anti")
+    return {**inserted, FACT_TABLE: fact.append(with_fact_ids(swallowed, last_fact_id(fact)))}
 
 
-def _refingerprint(
-    stored: DataFrame, staged: DataFrame, narrow: Sequence[str], wide: Sequence[str]
-) -> DataFrame:
-    """The stored rows with their wide fingerprints.
+def _refingerprint(facts: DataFrame, items: DataFrame) -> DataFrame:
+    """The stored facts with the fingerprints of the wide line items that they are.
 
     Several line items share a narrow fingerprint; the content of the stored row tells which of
     them it is. Where that fits more than one, they are interchangeable and the smallest is taken.
     """
-    content = (f"cast({name} AS string)" for name in (FINGERPRINT, *FACT_ATTRIBUTES, *FOREIGN_KEYS))
-    origin = f"{fingerprint(content)} AS origin"
-    wide_fingerprints = (
-        staged.selectExpr(
-            f"{line_item_fingerprint(narrow)} AS {FINGERPRINT}",
-            f"{line_item_fingerprint(wide)} AS wide",
-            *cleaned(*FACT_ATTRIBUTES),
-            *(f"{foreign_key(dimension)} AS {dimension.key}" for dimension in DIMENSIONS),
-        )
-        .selectExpr(origin, "wide")
-        .groupBy("origin")
-        .agg(*exprs("min(wide) AS wide"))
-    )
+    content = ", ".join(f"{name} IS NULL, {name}" for name in (*FACT_ATTRIBUTES, *FOREIGN_KEYS))
+    origins = items.groupBy(
+        *exprs(f"lower(_narrow) AS {FINGERPRINT}", f"xxhash64({content}) AS _content")
+    ).agg(*exprs(f"min({FINGERPRINT}) AS _wide"))
     return (
-        stored.selectExpr("*", origin)
-        .join(wide_fingerprints, "origin", "left")
-        .selectExpr(f"* EXCEPT ({FINGERPRINT})", f"coalesce(wide, {FINGERPRINT}) AS {FINGERPRINT}")
+        facts.selectExpr("*", f"xxhash64({content}) AS _content")
+        .join(origins, [FINGERPRINT, "_content"], "left")
+        .selectExpr(f"* EXCEPT ({FINGERPRINT})", f"coalesce(_wide, {FINGERPRINT}) AS {FINGERPRINT}")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from deedmart import schemas
 from deedmart.functions import exprs
 from deedmart.operators.records import ACCEPTED, REJECTED, check_types, parse_lines, typed_rows
+from deedmart.operators.reshape import union_all
 from deedmart.profiling import exports as export_profile
 from deedmart.runtime import cached, concurrently
 from deedmart.sources.export_files import Exports, read_new_exports
@@ -125,27 +126,21 @@ def latest_rows(typed: DataFrame, count: int = 5) -> DataFrame:
 def _load_report(files: DataFrame, parsed: DataFrame, rows_before: int) -> DataFrame:
     """One row per file, with the table's size as if files were loaded one by one, by name."""
     error = "concat(concat_ws(' in ', reason, column_name), ': ', line)"
-    counts = parsed.groupBy("file_name").agg(
-        *exprs("count(*) AS parsed", f"count_if({ACCEPTED}) AS loaded")
-    )
-    errors = (
-        parsed.where(REJECTED)
-        .groupBy("file_name")
-        .agg(*exprs(f"min(struct(position, {error} AS error)).error AS first_error"))
-    )
+    outcomes = parsed.groupBy(
+        *exprs("file_name", f"if({REJECTED}, struct(position, {error} AS text), NULL) AS error")
+    ).count()
     per_file = (
-        files.select("file_name")
-        .join(counts, "file_name", "left")
-        .join(errors, "file_name", "left")
-        .fillna(0)
-    )
-    rows_after = f"{rows_before} + sum(loaded) OVER (ORDER BY file_name)"
-    return per_file.selectExpr(
-        "file_name",
-        "parsed AS rows_parsed",
-        "loaded AS rows_loaded",
-        "parsed - loaded AS errors_seen",
-        "first_error",
-        f"{rows_after} - loaded AS rows_before",
-        f"{rows_after} AS rows_after",
+        union_all([outcomes, files.select("file_name")])
+        .groupBy("file_name")
+        .agg(
+            *exprs(
+                "coalesce(sum(count), 0) AS rows_parsed",
+                "coalesce(sum(count) FILTER (WHERE error IS NULL), 0) AS rows_loaded",
+                "coalesce(sum(count) FILTER (WHERE error IS NOT NULL), 0) AS errors_seen",
+                "min(error).text AS first_error",
+            )
+        )
     )
+    # The running total sees one row per file, no more than the file listing holds.
+    after = f"{rows_before} + sum(rows_loaded) OVER (ORDER BY file_name)"
+    return per_file.selectExpr("*", f"{after} - rows_loaded AS rows_before", f"{after} AS rows_after")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from deedmart.operators.cleaning import cleaned, line_item_fingerprint
 from deedmart.operators.dimensions import unseen_members
-from deedmart.operators.line_items import line_items, possible_repeats, with_fact_ids
+from deedmart.operators.line_items import line_items, unseen_items, with_fact_ids
 from deedmart.runtime import concurrently
 from deedmart.schemas import DIMENSIONS, FACT_TABLE, FINGERPRINT, Dimension
 from deedmart.sources.table import Table
@@ -20,10 +20,15 @@ from deedmart.sources.warehouse import Warehouse
 def refresh(warehouse: Warehouse, staged: DataFrame) -> dict[str, int]:
     """Merge ``staged`` into the warehouse, which may be empty; return rows inserted per table.
 
-    Dimensions go first, so a reader never meets a fact whose member is still missing.
+    Dimensions are stored first, so a reader never meets a fact whose member is still missing.
+    Meanwhile the fact's query is only put together.
     """
-    inserted = merge_members(warehouse, staged)
-    return {**inserted, FACT_TABLE: merge_line_items(warehouse, staged)}
+    inserted, new_facts = concurrently(
+        warehouse.spark,
+        partial(merge_members, warehouse, staged),
+        partial(_new_facts, warehouse, staged),
+    )
+    return {**inserted, FACT_TABLE: warehouse.fact.append(new_facts)}
 
 
 def merge_members(warehouse: Warehouse, staged: DataFrame) -> dict[str, int]:
@@ -37,25 +42,18 @@ def merge_members(warehouse: Warehouse, staged: DataFrame) -> dict[str, int]:
     return {dimension.name: count for dimension, count in zip(DIMENSIONS, counts)}
 
 
-def merge_line_items(warehouse: Warehouse, staged: DataFrame) -> int:
-    """Insert the line items whose fingerprint the fact lacks, and count them."""
-    fact, layout = warehouse.fact, warehouse.layout
-    if absent := [name for name in layout.extra_columns if name not in staged.columns]:
-        staged = staged.selectExpr("*", *(f"cast(NULL AS string) AS {name}" for name in absent))
-
-    items = line_items(staged, layout.identity, layout.extra_columns)
-    last_id, staged_rows = concurrently(warehouse.spark, partial(_last_fact_id, fact), staged.count)
-    if last_id:
-        fingerprint = f"{line_item_fingerprint(layout.identity)} AS {FINGERPRINT}"
-        arriving = staged.selectExpr(fingerprint, *cleaned("transaction_date"))
-        stored = possible_repeats(fact.read(), arriving, staged_rows)
-        items = items.join(stored, FINGERPRINT, "left_anti")
-    return fact.append(with_fact_ids(items, last_id))
-
-
-def _last_fact_id(fact: Table) -> int:
+def last_fact_id(fact: Table) -> int:
     """The highest id in use, or 0. Ids rise from load to load, so the latest load holds it."""
     for load_id in reversed(fact.loads()):
         if last_id := fact.read_load(load_id).selectExpr("max(fact_id)").collect()[0][0]:
             return last_id
     return 0
+
+
+def _new_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    fact, layout = warehouse.fact, warehouse.layout
+    # Ids are given before the anti-join. That keeps Spark from moving the join below the
+    # fingerprinting, which would then be done twice.
+    items = with_fact_ids(line_items(staged, layout.identity, layout.extra_columns), last_fact_id(fact))
+    fingerprint = f"{line_item_fingerprint(layout.identity)} AS {FINGERPRINT}"
+    return unseen_items(items, fact.read(), staged.selectExpr(fingerprint, *cleaned("transaction_date")))

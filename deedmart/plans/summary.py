@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedmart.functions import exprs
 from deedmart.functions.conversions import WHOLE_NUMBER
 from deedmart.operators.star import Star
+from deedmart.runtime import literal_rows
 from deedmart.sources.table import LOAD_ID, Table
 from deedmart.sources.warehouse import Warehouse
 
@@ -47,7 +48,7 @@ class AreaSummary:
         """Upsert the loads of ``source`` that are not counted yet; earlier ones are not read.
 
         ``with_groups`` gives source rows their area name and period. Late rows correct their own
-        period. If the source was rebuilt since the last update, the summary starts afresh.
+        period.
         """
         loads, unseen = source.loads(), self._versions.next_load()
         if not loads or loads[-1] < unseen:
@@ -56,17 +57,26 @@ class AreaSummary:
         rows = with_groups(source.read().where(f"{LOAD_ID} >= {unseen}")).selectExpr(
             *groups, *(f"{value} AS {name}" for name, (_, value, _) in _FIGURES.items())
         )
-        if loads[0] < unseen:
-            rows = rows.unionByName(self.read())
-        merged = rows.groupBy(*groups).agg(
+        combined = rows.unionByName(self.read())
+        merged = combined.groupBy(*groups).agg(
             *exprs(*(f"{merge}({name}) AS {name}" for name, (_, _, merge) in _FIGURES.items()))
         )
         self._versions.commit_load(merged, loads[-1])
 
+    def reset(self) -> None:
+        """Forget everything counted, so that the next update starts from the source's first load."""
+        if self._versions.loads():
+            self._versions.replace(literal_rows(self.spark, [], self._versions.columns))
+
+
+def monthly_summary(warehouse: Warehouse) -> AreaSummary:
+    """The warehouse's summary per area and month."""
+    return AreaSummary(warehouse.spark, f"{warehouse.root}/area_month_summary", "month")
+
 
 def update_monthly_summary(warehouse: Warehouse) -> AreaSummary:
     """Bring the warehouse's summary per area and month up to date with its fact."""
-    summary = AreaSummary(warehouse.spark, f"{warehouse.root}/area_month_summary", "month")
+    summary = monthly_summary(warehouse)
     members = warehouse.star().members
     summary.update(warehouse.fact, lambda facts: Star(facts, members).rows(["area_name", "month"]))
     return summary

@@ -73,8 +73,8 @@ def duplicate_fingerprints(star: Star) -> DataFrame:
 
 def drift(star: Star, expected_max: Mapping[str, int] = EXPECTED_MAX_ROWS) -> DataFrame:
     """Per dimension: its rows, its real members, its unused keys, and whether it grew too large."""
-    used = _fact_keys(star).distinct()
-    unused = _stored_keys(star).distinct().join(used, _MEMBER, "left_anti")
+    keys = union_all([_stored_keys(star), _fact_keys(star).selectExpr("*", "true AS used")])
+    unused = keys.groupBy(*_MEMBER).agg(*exprs("count(used) AS uses")).where("uses = 0")
     limits = " ".join(f"WHEN '{name}' THEN {expected_max.get(name, 'NULL')}" for name in _NAMES)
     return (
         with_every(union_all([_folded_members(star), unused]), "dimension", _NAMES)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedmart.operators.records import check_types, parse_lines, typed_rows
+from deedmart.operators.records import REJECTED, parse_lines
 from deedmart.plans import load
 from deedmart.plans.end_to_end import run_end_to_end
 from deedmart.plans.load import ALL_TEXT, TYPED, LandingZone, RowFormat
@@ -45,9 +45,10 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the typed load and return its quarantined lines, each with the reason."""
-    zone = _new_zone(spark, TYPED)
-    return zone.quarantine.read_load(load.load_exports(zone, _exports(spark, data_dir)))
+    """Quarantine the lines that the typed load would skip, and return them with their reasons."""
+    quarantine = _new_zone(spark, TYPED).quarantine
+    quarantine.append(TYPED.screen(_exports(spark, data_dir).lines).where(REJECTED))
+    return quarantine.read().drop(LOAD_ID)
 
 
 def export_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def export_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest records that the typed load accepts."""
-    return load.latest_rows(typed_rows(check_types(parse_lines(_exports(spark, data_dir).lines))))
+    return load.latest_rows(TYPED.to_rows(TYPED.screen(_exports(spark, data_dir).lines)))
 
 
 def _exports(spark: SparkSession, data_dir: str) -> Exports:

@@ -1,15 +1,16 @@
 """The streaming jobs, fed by replaying a stored table as files that arrive around a restart."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from deedmart.functions import exprs
 from deedmart.operators.reshape import union_all
 from deedmart.plans.load import ALL_TEXT, LandingZone
 from deedmart.runtime import scratch_folder
+from deedmart.schemas import TRACKED_COLUMNS
 from deedmart.sources.dataset import published_star, read_staging, read_table
 from deedmart.sources.line_archive import archived_name, restore_exports
 from deedmart.sources.warehouse import Warehouse
@@ -27,7 +28,7 @@ def stream_load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "export_lines"),
         arrival_order="file_name",
         deliver=partial(restore_exports, folder=landing),
-        start=partial(load_stream, zone, landing, f"{root}/progress"),
+        start=partial(load_stream, zone, landing),
     )
     staged = zone.transactions.read().select("file_name", "transaction_number")
     lines = union_all([staged, zone.quarantine.read().select("file_name", "reason")])
@@ -43,8 +44,7 @@ def stream_load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged rows into an empty warehouse and return its facts."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    progress = scratch_folder(spark, "progress")
-    _replay_staging(spark, data_dir, lambda rows: refresh_stream(rows, warehouse, progress))
+    _replay_staging(spark, data_dir, partial(refresh_stream, warehouse))
     labels = ["area_name", "project_name"]
     own = ["transaction_number", "transaction_date", "transaction_value_aed", "actual_area_sqm"]
     return warehouse.star().rows(labels).select("fact_id", *own, *labels)
@@ -53,7 +53,7 @@ def stream_refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line items and value per day and area, kept from the stream without counting repeats."""
     figures = DailyKpis(spark, scratch_folder(spark, "daily-kpis"))
-    _replay_staging(spark, data_dir, figures.writer)
+    _replay_staging(spark, data_dir, figures.start)
     return figures.read()
 
 
@@ -61,24 +61,28 @@ def stream_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas, room layouts and projects in the stream that the published dimensions lack."""
     published = published_star(spark, data_dir).members
     monitor = UnknownMembers(spark, scratch_folder(spark, "unknown-members"), published)
-    _replay_staging(spark, data_dir, monitor.writer)
+    _replay_staging(spark, data_dir, monitor.start, monitor.input_columns)
     return monitor.read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export in the stream, the rows that would lose values or fail the orphan check."""
     monitor = QualityMonitor(spark, scratch_folder(spark, "quality-monitor"))
-    _replay_staging(spark, data_dir, monitor.writer)
+    _replay_staging(spark, data_dir, monitor.start, monitor.input_columns)
     return monitor.read()
 
 
 def _replay_staging(
-    spark: SparkSession, data_dir: str, writer: Callable[[DataFrame], DataStreamWriter]
+    spark: SparkSession,
+    data_dir: str,
+    start: Callable[[DataFrame], StreamingQuery],
+    columns: Sequence[str] = TRACKED_COLUMNS,
 ) -> None:
+    """Deliver every staged row, with the ``columns`` that the job reads, to a stream."""
     arrivals = scratch_folder(spark, "arrivals")
     replay(
-        read_staging(spark, data_dir),
+        read_staging(spark, data_dir).selectExpr(*columns, "export_date"),
         arrival_order="export_date",
         deliver=lambda rows: rows.write.parquet(arrivals, mode="append"),
-        start=lambda: writer(stream_staged_rows(spark, arrivals)),
+        start=lambda: start(stream_staged_rows(spark, arrivals)),
     )

@@ -98,6 +98,11 @@ class Dimension:
     def sources(self) -> list[str]:
         return [label.source for label in self.labels]
 
+    @property
+    def required_sources(self) -> list[str]:
+        """The export columns whose nulls get no stand-in label, so that a row has no member."""
+        return [label.source for label in self.labels if label.rule is fold]
+
     @property
     def columns(self) -> Columns:
         return {self.key: "bigint", **dict.fromkeys(self.label_names, "string")}
@@ -131,6 +136,7 @@ PROJECT = Dimension(
 DIMENSIONS = (AREA, PROPERTY_TYPE, TRANSACTION_TYPE, ROOMS, PROJECT)
 LABELS = {label.name: label for dimension in DIMENSIONS for label in dimension.labels}
 FOREIGN_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
+REQUIRED_COLUMNS = tuple(name for dimension in DIMENSIONS for name in dimension.required_sources)
 
 RECORD: Columns = dict.fromkeys(EXPORT_COLUMNS, "string")
 STAGING: Columns = {**RECORD, "export_date": "date"}

@@ -11,10 +11,14 @@ LINES_PER_PART = 500_000
 
 def archived_exports(archive: DataFrame) -> Exports:
     """The archived files, read in place. ``files`` also has ``size_bytes`` and ``header``."""
-    files = archive.groupBy("file_name").agg(*exprs("sum(octet_length(line) + 1) AS size_bytes"))
-    headers = archive.where("line_no = 1").groupBy("file_name").agg(*exprs("min(line) AS header"))
+    files = (
+        archive.groupBy(*exprs("file_name", "if(line_no = 1, line, NULL) AS header"))
+        .agg(*exprs("sum(octet_length(line) + 1) AS size_bytes"))
+        .groupBy("file_name")
+        .agg(*exprs("sum(size_bytes) AS size_bytes", "min(header) AS header"))
+    )
     lines = archive.where("line_no != 1").selectExpr("file_name", "line_no AS position", "line")
-    return Exports(files.join(headers, "file_name", "left"), lines)
+    return Exports(files, lines)
 
 
 def restore_exports(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:

@@ -67,8 +67,8 @@ class Table:
         rows.selectExpr(*self.columns).write.mode("overwrite").parquet(folder)
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace the table's content with ``rows`` and count them. Load numbers keep rising."""
-        return self._write_partitions(rows, str(self.next_load()), overwrite="static")
+        """Replace the table's content with ``rows``, as load 0, and count them."""
+        return self._write_partitions(rows, "0", overwrite="static")
 
     def rewrite(self, rows: DataFrame) -> int:
         """Replace the loads that ``rows`` name in ``load_id``. They may come from this table."""

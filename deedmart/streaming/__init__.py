@@ -1,6 +1,6 @@
 """The jobs as Structured Streaming queries over arriving files.
 
-Each function returns a configured ``DataStreamWriter``; give it a trigger and start it, or pass it
-to ``runner.run``. None uses a watermark, because rows arrive years late and none may be dropped.
-Every sink is idempotent, so a batch that is retried after a failure counts once.
+Each is started with an optional interval ``every``, such as ``"5 minutes"``. Without one it handles
+what has arrived since its saved position and stops. None uses a watermark, because rows arrive
+years late and none may be dropped. Every sink is idempotent, so a retried batch counts once.
 """

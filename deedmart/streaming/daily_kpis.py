@@ -1,16 +1,16 @@
 """Daily figures per area, straight from the stream of staged rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from deedmart.functions.conversions import WHOLE_NUMBER, day_of
 from deedmart.operators.cleaning import cleaned, line_item_fingerprint
-from deedmart.operators.line_items import possible_repeats
+from deedmart.operators.line_items import unseen_items
 from deedmart.plans.summary import AreaSummary
 from deedmart.runtime import cached
 from deedmart.schemas import FINGERPRINT
 from deedmart.sources.table import Table
-from deedmart.streaming.runner import for_each_batch
+from deedmart.streaming.runner import start_stream
 
 _ATTRIBUTES = {
     "transaction_date": "timestamp_ntz",
@@ -31,10 +31,10 @@ class DailyKpis:
         self._counted = Table(spark, f"{root}/line_items", {FINGERPRINT: "string", **_ATTRIBUTES})
         self._summary = AreaSummary(spark, f"{root}/summary", "day")
 
-    def writer(self, staged: DataFrame) -> DataStreamWriter:
-        """The query that keeps the figures current from the stream ``staged``."""
+    def start(self, staged: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start keeping the figures current from the stream ``staged``."""
         rows = staged.selectExpr(f"{line_item_fingerprint()} AS {FINGERPRINT}", *cleaned(*_ATTRIBUTES))
-        return for_each_batch(rows, self._progress, self._count_batch)
+        return start_stream(rows, self._count_batch, self._progress, every)
 
     def read(self) -> DataFrame:
         """The current figures."""
@@ -42,8 +42,7 @@ class DailyKpis:
 
     def _count_batch(self, rows: DataFrame, _batch_id: int) -> None:
         with cached(rows):
-            counted = possible_repeats(self._counted.read(), rows, rows.count())
             items = rows.dropDuplicates([FINGERPRINT])
-            self._counted.append(items.join(counted, FINGERPRINT, "left_anti"))
+            self._counted.append(unseen_items(items, self._counted.read(), arriving=rows))
         day = f"{day_of('transaction_date')} AS day"
         self._summary.update(self._counted, lambda items: items.selectExpr("*", day))

@@ -1,18 +1,21 @@
 """Keep staging and the warehouse current as files arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from deedmart.operators.lookup import broadcast_if_small
 from deedmart.plans.chain import refresh_and_validate
 from deedmart.plans.load import LandingZone, load_exports
 from deedmart.runtime import cached
+from deedmart.schemas import TRACKED_COLUMNS
 from deedmart.sources.export_files import Exports, stream_export_lines
 from deedmart.sources.warehouse import Warehouse
-from deedmart.streaming.runner import FILE_SOURCE_OPTIONS, for_each_batch
+from deedmart.streaming.runner import FILE_SOURCE_OPTIONS, start_stream
 
 
-def load_stream(zone: LandingZone, source: str, progress: str, **options: str) -> DataStreamWriter:
+def load_stream(
+    zone: LandingZone, source: str, every: str | None = None, **options: str
+) -> StreamingQuery:
     """Load the CSV files that arrive in ``source`` into ``zone``, each exactly once.
 
     Files that the load history names are passed over. That covers a retried batch, lost progress,
@@ -25,10 +28,12 @@ def load_stream(zone: LandingZone, source: str, progress: str, **options: str) -
         load_exports(zone, Exports(new_lines.select("file_name").distinct(), new_lines))
 
     lines = stream_export_lines(zone.spark, source, **{**FILE_SOURCE_OPTIONS, **options})
-    return for_each_batch(lines, progress, load_batch)
+    return start_stream(lines, load_batch, f"{zone.root}/stream_progress", every)
 
 
-def refresh_stream(staged: DataFrame, warehouse: Warehouse, progress: str) -> DataStreamWriter:
+def refresh_stream(
+    warehouse: Warehouse, staged: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Refresh and validate the warehouse for each batch of the stream ``staged``.
 
     The stored fact is the only memory of what has been seen, so a repeat is recognised after any
@@ -39,4 +44,6 @@ def refresh_stream(staged: DataFrame, warehouse: Warehouse, progress: str) -> Da
         with cached(rows):
             refresh_and_validate(warehouse, rows, delivery=f"stream batch {batch_id}")
 
-    return for_each_batch(staged, progress, refresh_batch)
+    layout = warehouse.layout
+    needed = staged.select(*dict.fromkeys(TRACKED_COLUMNS + layout.identity + layout.extra_columns))
+    return start_stream(needed, refresh_batch, f"{warehouse.root}/stream_progress", every)

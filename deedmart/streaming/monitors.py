@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from deedmart.functions import exprs
+from deedmart.functions.text import any_null
 from deedmart.operators.cleaning import CLEANED
-from deedmart.operators.dimensions import Members, lacks_label
+from deedmart.operators.dimensions import Members
 from deedmart.operators.reshape import to_long, union_all
-from deedmart.schemas import AREA, DIMENSIONS, PROJECT, ROOMS, Dimension
+from deedmart.runtime import session_settings
+from deedmart.schemas import AREA, PROJECT, REQUIRED_COLUMNS, ROOMS, Dimension
 from deedmart.sources.table import Table
-from deedmart.streaming.runner import for_each_batch
+from deedmart.streaming.runner import start_stream
 
 _QUALITY = {
     "export_date": "date",
@@ -37,13 +39,15 @@ class QualityMonitor:
     result under its own number.
     """
 
+    input_columns = ("instance_date", "trans_value", *REQUIRED_COLUMNS)
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._progress = f"{root}/progress"
         self._results = Table(spark, f"{root}/exports", _QUALITY)
 
-    def writer(self, staged: DataFrame) -> DataStreamWriter:
-        """The query that keeps the counts current from the stream ``staged``."""
-        orphan = " OR ".join(map(lacks_label, DIMENSIONS))
+    def start(self, staged: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start keeping the counts current from the stream ``staged``."""
+        orphan = any_null(REQUIRED_COLUMNS)
         counts = staged.groupBy("export_date").agg(
             *exprs(
                 "count(*) AS row_count",
@@ -53,8 +57,12 @@ class QualityMonitor:
             )
         )
         flagged = counts.selectExpr("*", "orphan_rows > 0 AS would_fail_gate")
-        writer = for_each_batch(flagged, self._progress, self._results.commit_load)
-        return writer.outputMode("complete")
+        # Tasks count their own rows first, so one partition of state serves any volume. A query
+        # takes this number from the session when it first starts.
+        with session_settings(staged.sparkSession, {"spark.sql.shuffle.partitions": "1"}):
+            return start_stream(
+                flagged, self._results.commit_load, self._progress, every, output_mode="complete"
+            )
 
     def read(self) -> DataFrame:
         """The current counts."""
@@ -81,12 +89,14 @@ class UnknownMembers:
         self._sightings = Table(spark, f"{root}/sightings", _SIGHTINGS)
         self._published = published
         self._dimensions = dimensions
+        self.input_columns = [dimension.labels[0].source for dimension in dimensions]
 
-    def writer(self, staged: DataFrame) -> DataStreamWriter:
-        """The query that records unknown labels from the stream ``staged``."""
+    def start(self, staged: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start recording unknown labels from the stream ``staged``."""
         labels = {dimension.name: dimension.labels[0].expression for dimension in self._dimensions}
         rows = to_long(staged, labels, ["export_date"]).toDF("export_date", "dimension", "label")
-        return for_each_batch(rows.where("label IS NOT NULL"), self._progress, self._record_batch)
+        named = rows.where("label IS NOT NULL")
+        return start_stream(named, self._record_batch, self._progress, every)
 
     def read(self) -> DataFrame:
         """Each unknown label so far, with its rows and the first and last export that had it."""

@@ -1,10 +1,10 @@
-"""Streams of staged rows, and ways to run a stream to its end."""
+"""The stream of staged rows, and how streams are started and replayed."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from deedmart.schemas import STAGING, ddl
 
@@ -16,30 +16,33 @@ FILE_SOURCE_OPTIONS = {"maxFileAge": "36500d"}
 def stream_staged_rows(
     spark: SparkSession, folder: str, extra_columns: Sequence[str] = (), **options: str
 ) -> DataFrame:
-    """The staged rows, with any further text columns, of the Parquet files arriving in ``folder``."""
+    """The staged rows, with any further text columns, of the Parquet files that reach ``folder``.
+
+    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` cuts a backlog into batches.
+    """
     schema = ddl({**STAGING, **dict.fromkeys(extra_columns, "string")})
     reader = spark.readStream.schema(schema).options(**{**FILE_SOURCE_OPTIONS, **options})
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def for_each_batch(
-    stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], object]
-) -> DataStreamWriter:
-    """A writer that passes each batch to ``handle`` and saves its position in ``progress``."""
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
-
-
-def run(writer: DataStreamWriter, every: str | None = None) -> None:
-    """Process what has arrived since the saved position and stop, or go on at intervals of ``every``."""
+def start_stream(
+    stream: DataFrame,
+    handle_batch: Callable[[DataFrame, int], object],
+    progress: str,
+    every: str | None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start passing each batch to ``handle_batch``, from the position saved in ``progress``."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
+    return writer.start(outputMode=output_mode, checkpointLocation=progress)
 
 
 def replay(
     rows: DataFrame,
     arrival_order: str,
     deliver: Callable[[DataFrame], object],
-    start: Callable[[], DataStreamWriter],
+    start: Callable[[], StreamingQuery],
 ) -> None:
     """Play stored rows through a stream: the earliest delivery, a stop, then the whole backlog.
 
@@ -50,4 +53,4 @@ def replay(
     is_earliest = F.col(arrival_order).eqNullSafe(earliest)
     for arrivals in (rows.where(is_earliest), rows.where(~is_earliest)):
         deliver(arrivals)
-        run(start())
+        start().awaitTermination()

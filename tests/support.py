@@ -92,19 +92,6 @@ def values_of(frame: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(frame, column)]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of the block."""
-    earlier = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def stop(owner, name: str, when=lambda *_: True, after: bool = False) -> Iterator[None]:
     """Expect the block to end in a crash, staged before or ``after`` a call of ``owner.name``."""

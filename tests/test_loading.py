@@ -10,13 +10,13 @@ import pytest
 from deedmart.operators.records import check_types, parse_lines
 from deedmart.plans.load import ALL_TEXT, TYPED, LandingZone, load_new_files
 from deedmart.profiling.exports import file_stats
-from deedmart.runtime import literal_rows
+from deedmart.runtime import literal_rows, session_settings
 from deedmart.schemas import EXPORT_COLUMNS
 from deedmart.sources.dataset import TABLES
 from deedmart.sources.export_files import read_exports
 from deedmart.sources.line_archive import archived_name, restore_exports
 from deedmart.sources.table import Table
-from tests.support import HEADER, csv_line, rows_of, settings, stop, values_of, write_export
+from tests.support import HEADER, csv_line, rows_of, stop, values_of, write_export
 
 
 def as_lines(spark, lines):
@@ -79,7 +79,7 @@ def test_marks_line_endings_compression_and_odd_names_change_nothing(spark, tmp_
 def test_a_file_split_over_many_tasks_loses_only_its_header(spark, tmp_path):
     lines = [csv_line(f"S-{number:03}") for number in range(200)]
     path = write_export(tmp_path / "large.csv", *lines)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         exports = read_exports(spark, str(path))
         assert len(set(values_of(exports.lines, "position"))) > 10
         assert values_of(exports.lines, "line") == lines

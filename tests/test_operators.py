@@ -10,9 +10,9 @@ from deedmart.operators import median, sieve
 from deedmart.operators.clipping import clipped_rows
 from deedmart.operators.components import connected_components
 from deedmart.operators.lookup import lookup
-from deedmart.runtime import literal_rows
+from deedmart.runtime import literal_rows, session_settings
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, settings, values_of
+from tests.support import assert_same_rows, rows_of, values_of
 
 
 def keyed_values(spark, groups: dict[int, list[float]]):
@@ -20,23 +20,26 @@ def keyed_values(spark, groups: dict[int, list[float]]):
     return literal_rows(spark, rows, {"key": "bigint", "value": "double"})
 
 
-def test_a_large_lookup_spreads_hot_keys_and_changes_no_result(spark):
+def test_a_large_lookup_spreads_hot_keys_and_changes_no_result(spark, monkeypatch):
     # A third of the rows have key 0, and a third have none.
     key = "CASE WHEN id < 1000 THEN 0 WHEN id < 2000 THEN id - 999 END AS key"
     rows = spark.range(3000).selectExpr("id", key)
     table = spark.range(1000).selectExpr("id DIV 2 AS key", "id AS value")
 
+    broadcast = lookup(rows, table, ["key"], ["value"], "id")
+    monkeypatch.setattr("deedmart.operators.lookup.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("deedmart.operators.lookup.ROWS_PER_SALT", 20)
     without_broadcasts = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, without_broadcasts):
-        salted = lookup(rows, table, ["key"], ["value"], "id", max_broadcast_bytes=0, rows_per_salt=20)
+    with session_settings(spark, without_broadcasts):
+        salted = lookup(rows, table, ["key"], ["value"], "id")
         placed = rows_of(salted, "id", "value", "spark_partition_id()")
 
     expected = [(i, 0 if i < 1000 else 2 * (i - 999) if i < 1499 else None) for i in range(3000)]
     assert [row[:2] for row in placed] == expected
-    assert rows_of(lookup(rows, table, ["key"], ["value"], "id"), "id", "value") == expected
+    assert rows_of(broadcast, "id", "value") == expected
     assert max(Counter(task for *_, task in placed).values()) < 700
 
 

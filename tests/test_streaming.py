@@ -12,7 +12,7 @@ from deedmart.sources.table import Table
 from deedmart.streaming.daily_kpis import DailyKpis
 from deedmart.streaming.ingest import load_stream, refresh_stream
 from deedmart.streaming.monitors import QualityMonitor, UnknownMembers
-from deedmart.streaming.runner import run, stream_staged_rows
+from deedmart.streaming.runner import stream_staged_rows
 from tests.datasets import SOUND_DIMENSIONS, write_dataset
 from tests.support import csv_line, record, rows_of, staged, stop, values_of, write_export
 
@@ -36,15 +36,15 @@ def arrivals(spark, tmp_path):
 def run_with_a_retry(start, table: str) -> None:
     """Fail the first batch just after it has written to ``table``, then run to the end."""
     with stop(Table, "commit_load", when=lambda stored, *_: stored.path.endswith(table), after=True):
-        run(start())
-    run(start())
+        start().awaitTermination()
+    start().awaitTermination()
 
 
 def test_each_export_file_is_loaded_once(spark, tmp_path):
     source, zone = tmp_path / "landing", LandingZone(spark, str(tmp_path / "zone"), ALL_TEXT)
 
     def start():
-        return load_stream(zone, str(source), str(tmp_path / "progress"), maxFilesPerTrigger="1")
+        return load_stream(zone, str(source), maxFilesPerTrigger="1")
 
     write_export(source / "a.csv", csv_line())
     load_new_files(zone, str(source))
@@ -58,13 +58,13 @@ def test_each_export_file_is_loaded_once(spark, tmp_path):
     assert values_of(zone.history.read(), "rows_after") == [1, 2, 3]
 
 
-def test_the_warehouse_stream_stores_each_line_item_once(warehouse, arrivals, tmp_path):
+def test_the_warehouse_stream_stores_each_line_item_once(warehouse, arrivals):
     def start():
-        return refresh_stream(arrivals(), warehouse, str(tmp_path / "progress"))
+        return refresh_stream(warehouse, arrivals())
 
     run_with_a_retry(start, "fact_transactions")
     files = set(Path(warehouse.root).rglob("*"))
-    run(start())
+    start().awaitTermination()
 
     assert values_of(warehouse.fact.read(), "transaction_number") == ["S-1", "S-2", "S-3", "S-4"]
     checks = run_history(warehouse).read().where("fact_rows IS NOT NULL")
@@ -75,7 +75,7 @@ def test_the_warehouse_stream_stores_each_line_item_once(warehouse, arrivals, tm
 @pytest.mark.parametrize("table", ["line_items", "summary"])
 def test_daily_kpis_count_late_rows_and_no_repeats(spark, arrivals, tmp_path, table):
     figures = DailyKpis(spark, str(tmp_path / "kpis"))
-    run_with_a_retry(lambda: figures.writer(arrivals()), table)
+    run_with_a_retry(lambda: figures.start(arrivals()), table)
     assert rows_of(figures.read()) == [
         (None, None, 1, 1000, 1000),
         (date(2026, 9, 1), "HARBOUR", 2, 1007, 1000),
@@ -85,14 +85,14 @@ def test_daily_kpis_count_late_rows_and_no_repeats(spark, arrivals, tmp_path, ta
 
 def test_the_quality_monitor_counts_each_row_once(spark, arrivals, tmp_path):
     monitor = QualityMonitor(spark, str(tmp_path / "monitor"))
-    run_with_a_retry(lambda: monitor.writer(arrivals()), "exports")
+    run_with_a_retry(lambda: monitor.start(arrivals()), "exports")
     assert rows_of(monitor.read()) == [(EARLY, 3, 1, 0, 1, True), (LATE, 2, 0, 0, 0, False)]
 
 
 def test_unknown_members_add_up_over_batches(spark, arrivals, tmp_path):
     data_dir = write_dataset(tmp_path, **{**SOUND_DIMENSIONS, "dim_project": []})
     monitor = UnknownMembers(spark, str(tmp_path / "monitor"), published_star(spark, data_dir).members)
-    run_with_a_retry(lambda: monitor.writer(arrivals()), "sightings")
+    run_with_a_retry(lambda: monitor.start(arrivals()), "sightings")
     assert rows_of(monitor.read()) == [
         ("dim_area", "HILL", 1, LATE, LATE),
         ("dim_project", "PALM COURT", 5, EARLY, LATE),

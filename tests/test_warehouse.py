@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from deedmart.operators import line_items
+from deedmart.operators import line_items, lookup
 from deedmart.plans.build import build
 from deedmart.plans.evolve import add_fact_column, widen_identity
 from deedmart.plans.refresh import refresh
@@ -38,9 +38,12 @@ def test_what_makes_two_rows_one_line_item(spark):
     assert line_items.line_items(rows).count() == 1 + len(other)
 
 
-@pytest.mark.parametrize("sieve_capacity", [line_items.SIEVE_CAPACITY, 0])
-def test_overlapping_refreshes_equal_one_build(spark, data_root, tmp_path, monkeypatch, sieve_capacity):
-    monkeypatch.setattr(line_items, "SIEVE_CAPACITY", sieve_capacity)
+@pytest.mark.parametrize("history", ["small", "sieved by fingerprint", "sieved by day"])
+def test_overlapping_refreshes_equal_one_build(spark, data_root, tmp_path, monkeypatch, history):
+    if history != "small":
+        monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    if history == "sieved by day":
+        monkeypatch.setattr(line_items, "SIEVE_CAPACITY", 0)
     rows = read_staging(spark, str(data_root / "sf0.001"))
     rows = rows.unionByName(staged(spark, record(instance_date=None, export_date=date(2026, 11, 1))))
     built, refreshed = (Warehouse(spark, str(tmp_path / name)) for name in ("built", "refreshed"))
