@@ -29,7 +29,7 @@ def priced_sales(star: Star, attributes: Iterable[str] = ()) -> DataFrame:
 
 
 def quarterly_growth(star: Star) -> DataFrame:
-    """The exact median price per area and quarter, and its growth on the same quarter a year ago."""
+    """The exact median price per area and quarter, and its growth on that of a year before."""
     sales = priced_sales(star.where("transaction_date IS NOT NULL"), ["area_name", "quarter"])
     medians = exact_medians(sales.selectExpr("struct(area_name, quarter) AS key", "price AS value"))
     year_before = """max(median_price) OVER (

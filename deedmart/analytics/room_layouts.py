@@ -35,7 +35,8 @@ def impute_room_layouts(star: Star, since: date) -> DataFrame:
         .groupBy("property_subtype", "size_band", "room_type")
         .count()
     )
-    rows = units.where(f"room_type = '{NOT_CAPTURED}' OR ({_KNOWN} AND transaction_date >= {start})")
+    held_out = f"{_KNOWN} AND transaction_date >= {start}"
+    rows = units.where(f"room_type = '{NOT_CAPTURED}' OR ({held_out})")
 
     guesses = [f"guess_{position}" for position in range(len(PEER_GROUPS))]
     for guess, peers in zip(guesses, PEER_GROUPS):
@@ -48,5 +49,6 @@ def impute_room_layouts(star: Star, since: date) -> DataFrame:
 
 def _ranked(votes: DataFrame, peers: tuple[str, ...], name: str) -> DataFrame:
     """Each peer group's layouts as a column ``name``, whose smallest value is the commonest."""
-    ranked = votes.groupBy(*peers, "room_type").agg(F.expr(f"struct(-sum(count), room_type) {name}"))
+    rank = F.expr(f"struct(-sum(count), room_type) AS {name}")
+    ranked = votes.groupBy(*peers, "room_type").agg(rank)
     return ranked.drop("room_type")

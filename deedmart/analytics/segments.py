@@ -37,7 +37,8 @@ def project_segments(star: Star, segments: int = 5, min_sales: int = 5) -> DataF
         .where(f"line_items >= {min_sales:d}")
         .drop("line_items")
     )
-    (moments,) = projects.selectExpr(*(f"array(avg({x}), stddev_pop({x}))" for x in _FEATURES)).collect()
+    mean_and_deviation = (f"array(avg({feature}), stddev_pop({feature}))" for feature in _FEATURES)
+    (moments,) = projects.selectExpr(*mean_and_deviation).collect()
     if moments[0][0] is None:
         return projects.selectExpr("*", "0 AS segment")
 

@@ -30,7 +30,7 @@ TREND_YEARS = 5
 
 @dataclass(frozen=True)
 class ValueModel:
-    """``trend`` is the SQL for the log price at a sale's date; ``effects`` has a table per factor."""
+    """``trend`` is the SQL for the log price at a sale's date; each factor has its ``effects``."""
 
     trend: str
     effects: tuple[DataFrame, ...]
@@ -75,7 +75,7 @@ def fit_value_model(sales: DataFrame, as_of: date) -> ValueModel | None:
 
 
 def estimate_values(star: Star, since: date) -> DataFrame:
-    """The actual and the predicted value of the sales from ``since`` on, learned from those before."""
+    """The actual and predicted values of the sales from ``since`` on, learned from earlier ones."""
     start = f"TIMESTAMP_NTZ '{since.isoformat()}'"
     earlier = priced_sales(star.where(f"transaction_date < {start}"), ["is_offplan"])
     later = priced_sales(star.where(f"transaction_date >= {start}"), ["is_offplan"])
@@ -83,7 +83,8 @@ def estimate_values(star: Star, since: date) -> DataFrame:
         estimated = model.predict(later)
     else:
         estimated = later.limit(0).selectExpr("*", "cast(NULL AS double) AS predicted_value")
-    return estimated.selectExpr("fact_id", "transaction_value_aed AS actual_value", "predicted_value")
+    actual = "transaction_value_aed AS actual_value"
+    return estimated.selectExpr("fact_id", actual, "predicted_value")
 
 
 def _add_effect(

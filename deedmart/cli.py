@@ -29,6 +29,7 @@ COMMANDS = {
     "end-to-end": commands.end_to_end,
     "add-column": commands.add_column,
     "widen-fingerprint": commands.widen_fingerprint,
+    "repair": commands.repair,
     "summarise": commands.summarise,
     "runs": commands.show_runs,
     "profile": commands.profile_staging,
@@ -48,11 +49,12 @@ _ARGUMENTS = {
     "staging": {"help": "a zone filled by load-staging, or a Parquet table of staged rows"},
     "warehouse": {"help": "the warehouse's folder"},
     "arrivals": {"help": "the folder in which Parquet files of staged rows arrive"},
-    "folder": {"help": "the folder for this job's results and progress"},
+    "folder": {"help": "the folder for this job's results"},
     "data_dir": {"help": "a folder that holds each table as NAME.parquet"},
     "column": {"help": "the name of the new column"},
     "delivered_by": {"help": "the column that tells deliveries apart (default: %(default)s)"},
     "identity": {"nargs": "+", "help": "the export columns that identify a line item"},
+    "dry_run": {"action": "store_true", "help": "only count what would be inserted"},
     "daily": {"action": "store_true", "help": "one row per day instead of per run"},
     "profile": {"choices": commands.PROFILES},
     "diagnosis": {"choices": commands.DIAGNOSES},

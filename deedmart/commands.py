@@ -16,9 +16,10 @@ from deedmart.plans import chain, evolve, load
 from deedmart.plans.build import build
 from deedmart.plans.end_to_end import run_end_to_end
 from deedmart.plans.load import ALL_TEXT, TYPED, LandingZone
-from deedmart.plans.refresh import refresh
+from deedmart.plans.refresh import preview_refresh, refresh
+from deedmart.plans.repair import write_repaired
 from deedmart.plans.summary import update_monthly_summary
-from deedmart.plans.validate import enforce_quality
+from deedmart.plans.validate import enforce_quality, quality_report
 from deedmart.profiling import columns, exports, line_items, sketches
 from deedmart.profiling import warehouse as diagnoses
 from deedmart.queries import available_queries
@@ -90,10 +91,14 @@ def build_warehouse(spark: SparkSession, staging: str, warehouse: str) -> DataFr
     return _per_table(spark, counts, "row_count")
 
 
-def refresh_warehouse(spark: SparkSession, staging: str, warehouse: str) -> DataFrame:
+def refresh_warehouse(
+    spark: SparkSession, staging: str, warehouse: str, dry_run: bool = False
+) -> DataFrame:
     """Insert whatever the warehouse lacks of all staged rows."""
-    inserted = refresh(Warehouse(spark, warehouse), _staged(spark, staging))
-    return _per_table(spark, inserted, "rows_inserted")
+    target, staged = Warehouse(spark, warehouse), _staged(spark, staging)
+    if dry_run:
+        return _per_table(spark, preview_refresh(target, staged), "rows_to_insert")
+    return _per_table(spark, refresh(target, staged), "rows_inserted")
 
 
 def validate_warehouse(spark: SparkSession, warehouse: str) -> None:
@@ -129,6 +134,12 @@ def widen_fingerprint(
     return _per_table(spark, inserted, "rows_inserted")
 
 
+def repair(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Copy a published warehouse without split members or double loads, and check the copy."""
+    write_repaired(dataset.published_star(spark, data_dir), folder)
+    return quality_report(dataset.published_star(spark, folder))
+
+
 def summarise(spark: SparkSession, warehouse: str) -> DataFrame:
     """Bring the stored summary per area and month up to date."""
     return update_monthly_summary(Warehouse(spark, warehouse)).read()

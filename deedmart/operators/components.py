@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = stored(downward.distinct())
     while not _all_stars(links):
         links = stored(_small_star(stored(_large_star(links))))
-    return links.selectExpr("explode(array(child, parent)) AS node", "parent AS component").distinct()
+    members = links.selectExpr("explode(array(child, parent)) AS node", "parent AS component")
+    return members.distinct()
 
 
 def _all_stars(links: DataFrame) -> bool:

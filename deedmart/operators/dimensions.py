@@ -61,7 +61,7 @@ def look_up_keys(staged: DataFrame, members: Members, keep: list[str]) -> DataFr
 
 
 def stack_members(members: Members) -> DataFrame:
-    """The rows of all dimensions as ``dimension``, the null-padded label slots and ``member_id``."""
+    """The rows of all dimensions as ``dimension``, null-padded label slots and ``member_id``."""
 
     def in_slots(dimension: Dimension) -> DataFrame:
         labels = dict(zip(LABEL_SLOTS, dimension.label_names))

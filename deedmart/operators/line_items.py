@@ -35,17 +35,19 @@ def line_items(
     disagree in ``extra_columns``; the smallest folded value is kept, or null if ``staged`` lacks
     the column.
     """
+    present = staged.columns
     keyed = staged.selectExpr(
         f"{line_item_fingerprint(identity)} AS {FINGERPRINT}",
         *_ATTRIBUTE_SOURCES,
         *(f"{foreign_key(dimension)} AS {dimension.key}" for dimension in DIMENSIONS),
-        *(f"{fold(name if name in staged.columns else 'NULL')} AS {name}" for name in extra_columns),
+        *(f"{fold(name if name in present else 'NULL')} AS {name}" for name in extra_columns),
     )
     distinct = keyed.groupBy(FINGERPRINT).agg(
         *exprs(*(f"first({name}) AS {name}" for name in (*_ATTRIBUTE_SOURCES, *FOREIGN_KEYS))),
         *exprs(*(f"min({name}) AS {name}" for name in extra_columns)),
     )
-    return distinct.selectExpr(*cleaned(*FACT_ATTRIBUTES), *FOREIGN_KEYS, FINGERPRINT, *extra_columns)
+    attributes = cleaned(*FACT_ATTRIBUTES)
+    return distinct.selectExpr(*attributes, *FOREIGN_KEYS, FINGERPRINT, *extra_columns)
 
 
 def unseen_items(items: DataFrame, stored: DataFrame, arriving: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from deedmart.functions import exprs
 from deedmart.runtime import estimated_bytes, stored
 
 # Measured as stored; compressed columns take several times as much in memory.
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 16 * 2**20
 ROWS_PER_SALT = 1_000_000
 # A key outside the commonest thousand holds under 0.1% of the rows and joins unsalted.
 MAX_SALTED_KEYS = 1000

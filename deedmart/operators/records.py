@@ -7,22 +7,19 @@ Parsed lines keep the columns they came with and gain the 22 export fields, a ``
 from pyspark.sql import DataFrame
 
 from deedmart.functions.conversions import to_number, to_timestamp
-from deedmart.schemas import EXPORT_FIELDS, RECORD, ExportField
+from deedmart.schemas import EXPORT_FIELDS, RECORD, ExportField, ddl
 
 ACCEPTED = "reason IS NULL"
 REJECTED = "reason IS NOT NULL"
-IS_RECORD = "(reason IS DISTINCT FROM 'malformed')"
 
 # RFC 4180: a field is wholly quoted, with inner quotes doubled, or has no quote and no comma.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"^(?:{_FIELD},){{{len(EXPORT_FIELDS) - 1}}}+{_FIELD}\z"
 
-_WRITTEN_FIELDS = f"""CASE
-    WHEN NOT contains(line, '"') THEN split(line, ',')
-    WHEN line RLIKE r'{_RECORD}' THEN regexp_extract_all(line || ',', r'({_FIELD}),', 1) END"""
-_FIELDS = f"""transform({_WRITTEN_FIELDS}, field -> CASE
-    WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
-    WHEN field != '' THEN field END)"""
+# No line holds a line feed, so an option set to one never applies. Only an unquoted empty field is
+# then null, and nothing but a quote escapes a quote.
+_CSV_OPTIONS = r"""map('escape', '"', 'emptyValue', '',
+    'nullValue', '\n', 'lineSep', '\n', 'charToEscapeQuoteEscaping', '\n')"""
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -32,24 +29,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     is ``malformed`` and gets null fields.
     """
     without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
-    records = f"filter(array({_FIELDS}), fields -> size(fields) = {len(RECORD)})"
+    record = f"from_csv(line, '{ddl(RECORD)}', {_CSV_OPTIONS})"
     return (
-        lines.where(r"line NOT RLIKE r'^ *+\r?\z'")
+        lines.where(r"ltrim(line) NOT IN ('', '\r')")
         .selectExpr("* EXCEPT (line)", without_return)
-        # As a generator the split runs once per line; in a projection, every later condition on a
-        # field would get its own copy of it.
-        .selectExpr("*", f"explode_outer({records}) AS fields")
-        .selectExpr(
-            "* EXCEPT (fields)",
-            *(f"get(fields, {index}) AS {name}" for index, name in enumerate(RECORD)),
-            "if(fields IS NULL, 'malformed', NULL) AS reason",
-            "cast(NULL AS string) AS column_name",
-        )
+        .selectExpr("*", f"if(line RLIKE r'{_RECORD}', NULL, 'malformed') AS reason")
+        # As a generator the parser runs once per line; in a projection, every later condition on
+        # a field would get its own copy of it.
+        .selectExpr("*", f"inline(array(if({ACCEPTED}, {record}, NULL)))")
+        .selectExpr("*", "cast(NULL AS string) AS column_name")
     )
 
 
 def check_types(parsed: DataFrame) -> DataFrame:
-    """Also reject the records that do not fit the typed raw table, naming the leftmost bad field."""
+    """Also reject records that do not fit the typed raw table, naming the leftmost bad field."""
     branches = " ".join(
         f"WHEN {condition} THEN array('{reason}', '{field.name}')"
         for field in EXPORT_FIELDS
@@ -65,15 +58,10 @@ def check_types(parsed: DataFrame) -> DataFrame:
 def typed_rows(checked: DataFrame) -> DataFrame:
     """The records that ``check_types`` accepted, with dates and numbers converted."""
     return checked.where(ACCEPTED).selectExpr(
-        *(f"{_converted(field)} AS {field.name}" for field in EXPORT_FIELDS)
+        "file_name", *(f"{_converted(field)} AS {field.name}" for field in EXPORT_FIELDS)
     )
 
 
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN startswith({field}, '"') THEN {inner} WHEN {field} != '' THEN {field} END"""
-
-
 def _converted(field: ExportField) -> str:
     if field.raw_type == "string":
         return field.name

@@ -19,7 +19,7 @@ def side_by_side(*figures: DataFrame) -> DataFrame:
 
 
 def to_long(rows: DataFrame, values: Mapping[str, str], keep: Iterable[str] = ()) -> DataFrame:
-    """One row per input row and entry of ``values``: its ``column_name`` and its SQL's ``value``."""
+    """One row per input row and entry of ``values``: its ``column_name`` and its ``value``."""
     pairs = ", ".join(f"'{name}', {value}" for name, value in values.items())
     return rows.selectExpr(*keep, f"stack({len(values)}, {pairs}) AS (column_name, value)")
 

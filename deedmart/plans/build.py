@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from deedmart.operators.dimensions import derive_members
 from deedmart.operators.line_items import line_items, with_fact_ids
 from deedmart.plans.summary import monthly_summary
-from deedmart.runtime import concurrently
+from deedmart.runtime import concurrently_by_name
 from deedmart.schemas import DIMENSIONS, FACT_TABLE, Dimension
 from deedmart.sources.warehouse import FactLayout, Warehouse
 
@@ -26,7 +26,7 @@ def build(
     jobs = {FACT_TABLE: partial(_build_fact, warehouse, staged)}
     for dimension in DIMENSIONS:
         jobs[dimension.name] = partial(build_dimension, warehouse, staged, dimension)
-    return dict(zip(jobs, concurrently(warehouse.spark, *jobs.values())))
+    return concurrently_by_name(warehouse.spark, jobs)
 
 
 def build_dimension(warehouse: Warehouse, staged: DataFrame, dimension: Dimension) -> int:

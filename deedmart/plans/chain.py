@@ -83,7 +83,8 @@ def catch_up(warehouse: Warehouse, staged: DataFrame, delivered_by: str) -> None
         .orderBy("value")
     )
     for delivery, value in pending.select("delivery", "value").collect():
-        refresh_and_validate(warehouse, staged.where(F.col(delivered_by).eqNullSafe(value)), delivery)
+        rows = staged.where(F.col(delivered_by).eqNullSafe(value))
+        refresh_and_validate(warehouse, rows, delivery)
 
 
 @contextmanager

@@ -18,11 +18,17 @@ from deedmart.functions import exprs
 from deedmart.operators.records import ACCEPTED, REJECTED, check_types, parse_lines, typed_rows
 from deedmart.operators.reshape import union_all
 from deedmart.profiling import exports as export_profile
-from deedmart.runtime import cached, concurrently
+from deedmart.runtime import concurrently
 from deedmart.sources.export_files import Exports, read_new_exports
 from deedmart.sources.table import LOAD_ID, Table
 
-QUARANTINE = {"file_name": "string", "line": "string", "reason": "string", "column_name": "string"}
+QUARANTINE = {
+    "file_name": "string",
+    "position": "bigint",
+    "line": "string",
+    "reason": "string",
+    "column_name": "string",
+}
 LOAD_REPORT = {
     "file_name": "string",
     "rows_parsed": "bigint",
@@ -58,18 +64,19 @@ def _staged_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(ACCEPTED).selectExpr("*", export_date)
 
 
-ALL_TEXT = RowFormat({"file_name": "string", **schemas.STAGING}, parse_lines, _staged_rows)
+ALL_TEXT = RowFormat(schemas.STAGING, parse_lines, _staged_rows)
 TYPED = RowFormat(schemas.TYPED_RAW, lambda lines: check_types(parse_lines(lines)), typed_rows)
 
 
 class LandingZone:
-    """A folder with a table of loaded ``transactions`` and the tables that account for its loads."""
+    """A folder with a table of loaded ``transactions`` and the tables that account for them."""
 
     def __init__(self, spark: SparkSession, root: str, row_format: RowFormat) -> None:
         self.spark = spark
         self.root = root
         self.row_format = row_format
-        self.transactions = Table(spark, f"{root}/transactions", row_format.columns)
+        columns = {"file_name": "string", **row_format.columns}
+        self.transactions = Table(spark, f"{root}/transactions", columns)
         self.quarantine = Table(spark, f"{root}/quarantine", QUARANTINE)
         self.history = Table(spark, f"{root}/load_history", LOAD_REPORT)
         self.null_profile = Table(spark, f"{root}/null_profile", export_profile.NULL_PROFILE)
@@ -91,7 +98,7 @@ def load_new_files(zone: LandingZone, source: str, profile: bool = False) -> int
 
 
 def load_exports(zone: LandingZone, exports: Exports, profile: bool = False) -> int:
-    """Append ``exports`` to the zone as one load and return its number. Lines are parsed once.
+    """Append ``exports`` to the zone as one load and return its number.
 
     With ``profile``, each file's nulls and repeated transaction numbers are recorded first.
     """
@@ -101,18 +108,19 @@ def load_exports(zone: LandingZone, exports: Exports, profile: bool = False) ->
         writes = (partial(table.overwrite_load, rows, load_id) for table, rows in contents)
         concurrently(zone.spark, *writes)
 
-    rows_before = zone.committed_rows().count() if load_id else 0
-    with cached(zone.row_format.screen(exports.lines)) as parsed:
-        if profile:
-            store(
-                (zone.null_profile, export_profile.null_profile(parsed)),
-                (zone.record_counts, export_profile.record_counts(parsed)),
-            )
+    # Each output scans the files itself: that costs about as much as a cache, and needs no disk.
+    if profile:
+        parsed = parse_lines(exports.lines)
         store(
-            (zone.transactions, zone.row_format.to_rows(parsed)),
-            (zone.quarantine, parsed.where(REJECTED)),
+            (zone.null_profile, export_profile.null_profile(parsed)),
+            (zone.record_counts, export_profile.record_counts(parsed)),
         )
-        zone.history.commit_load(_load_report(exports.files, parsed, rows_before), load_id)
+    screened = zone.row_format.screen(exports.lines)
+    store(
+        (zone.transactions, zone.row_format.to_rows(screened)),
+        (zone.quarantine, screened.where(REJECTED)),
+    )
+    zone.history.commit_load(_load_report(zone, load_id, exports.files), load_id)
     return load_id
 
 
@@ -123,24 +131,30 @@ def latest_rows(typed: DataFrame, count: int = 5) -> DataFrame:
     return preview.orderBy(F.desc_nulls_first("instance_date"), *ties).limit(count)
 
 
-def _load_report(files: DataFrame, parsed: DataFrame, rows_before: int) -> DataFrame:
-    """One row per file, with the table's size as if files were loaded one by one, by name."""
+def _load_report(zone: LandingZone, load_id: int, files: DataFrame) -> DataFrame:
+    """One row per file, counted from what the load has stored.
+
+    The table's sizes before and after are those of loading the files one by one, by name.
+    """
+    loaded = zone.transactions.read_load(load_id).groupBy("file_name").count()
     error = "concat(concat_ws(' in ', reason, column_name), ': ', line)"
-    outcomes = parsed.groupBy(
-        *exprs("file_name", f"if({REJECTED}, struct(position, {error} AS text), NULL) AS error")
-    ).count()
+    errors = zone.quarantine.read_load(load_id).selectExpr(
+        "file_name", f"struct(position, {error} AS text) AS error"
+    )
     per_file = (
-        union_all([outcomes, files.select("file_name")])
+        union_all([loaded, errors, files.select("file_name")])
         .groupBy("file_name")
         .agg(
             *exprs(
-                "coalesce(sum(count), 0) AS rows_parsed",
-                "coalesce(sum(count) FILTER (WHERE error IS NULL), 0) AS rows_loaded",
-                "coalesce(sum(count) FILTER (WHERE error IS NOT NULL), 0) AS errors_seen",
+                "coalesce(sum(count), 0) + count(error) AS rows_parsed",
+                "coalesce(sum(count), 0) AS rows_loaded",
+                "count(error) AS errors_seen",
                 "min(error).text AS first_error",
             )
         )
     )
     # The running total sees one row per file, no more than the file listing holds.
-    after = f"{rows_before} + sum(rows_loaded) OVER (ORDER BY file_name)"
-    return per_file.selectExpr("*", f"{after} - rows_loaded AS rows_before", f"{after} AS rows_after")
+    earlier_rows = zone.committed_rows().count() if load_id else 0
+    after = f"{earlier_rows} + sum(rows_loaded) OVER (ORDER BY file_name)"
+    sizes = (f"{after} - rows_loaded AS rows_before", f"{after} AS rows_after")
+    return per_file.selectExpr("*", *sizes)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from deedmart.operators.cleaning import cleaned, line_item_fingerprint
 from deedmart.operators.dimensions import unseen_members
 from deedmart.operators.line_items import line_items, unseen_items, with_fact_ids
-from deedmart.runtime import concurrently
+from deedmart.runtime import concurrently, concurrently_by_name
 from deedmart.schemas import DIMENSIONS, FACT_TABLE, FINGERPRINT, Dimension
 from deedmart.sources.table import Table
 from deedmart.sources.warehouse import Warehouse
@@ -31,6 +31,17 @@ def refresh(warehouse: Warehouse, staged: DataFrame) -> dict[str, int]:
     return {**inserted, FACT_TABLE: warehouse.fact.append(new_facts)}
 
 
+def preview_refresh(warehouse: Warehouse, staged: DataFrame) -> dict[str, int]:
+    """The rows per table that ``refresh`` would insert. Nothing is written."""
+    new_rows = {
+        dimension.name: unseen_members(staged, warehouse.dimension(dimension).read(), dimension)
+        for dimension in DIMENSIONS
+    }
+    new_rows[FACT_TABLE] = _new_facts(warehouse, staged)
+    counts = {name: rows.count for name, rows in new_rows.items()}
+    return concurrently_by_name(warehouse.spark, counts)
+
+
 def merge_members(warehouse: Warehouse, staged: DataFrame) -> dict[str, int]:
     """Insert unseen members into the five dimensions; return the number for each."""
 
@@ -38,8 +49,8 @@ def merge_members(warehouse: Warehouse, staged: DataFrame) -> dict[str, int]:
         table = warehouse.dimension(dimension)
         return table.append(unseen_members(staged, table.read(), dimension))
 
-    counts = concurrently(warehouse.spark, *(partial(merge, each) for each in DIMENSIONS))
-    return {dimension.name: count for dimension, count in zip(DIMENSIONS, counts)}
+    merges = {dimension.name: partial(merge, dimension) for dimension in DIMENSIONS}
+    return concurrently_by_name(warehouse.spark, merges)
 
 
 def last_fact_id(fact: Table) -> int:
@@ -52,8 +63,10 @@ def last_fact_id(fact: Table) -> int:
 
 def _new_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     fact, layout = warehouse.fact, warehouse.layout
+    items = line_items(staged, layout.identity, layout.extra_columns)
     # Ids are given before the anti-join. That keeps Spark from moving the join below the
     # fingerprinting, which would then be done twice.
-    items = with_fact_ids(line_items(staged, layout.identity, layout.extra_columns), last_fact_id(fact))
+    numbered = with_fact_ids(items, last_fact_id(fact))
     fingerprint = f"{line_item_fingerprint(layout.identity)} AS {FINGERPRINT}"
-    return unseen_items(items, fact.read(), staged.selectExpr(fingerprint, *cleaned("transaction_date")))
+    arriving = staged.selectExpr(fingerprint, *cleaned("transaction_date"))
+    return unseen_items(numbered, fact.read(), arriving)

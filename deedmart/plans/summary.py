@@ -64,7 +64,7 @@ class AreaSummary:
         self._versions.commit_load(merged, loads[-1])
 
     def reset(self) -> None:
-        """Forget everything counted, so that the next update starts from the source's first load."""
+        """Forget all figures, so that the next update starts from the source's first load."""
         if self._versions.loads():
             self._versions.replace(literal_rows(self.spark, [], self._versions.columns))
 

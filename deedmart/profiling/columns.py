@@ -13,7 +13,7 @@ from deedmart.functions import exprs
 from deedmart.functions.conversions import day_of, is_fractional, to_number, to_timestamp
 from deedmart.functions.measures import percentage
 from deedmart.functions.text import fold, fold_filled, is_missing, optional_label
-from deedmart.operators.reshape import figures_per_column, side_by_side, to_long, with_every
+from deedmart.operators.reshape import side_by_side, to_long, with_every
 from deedmart.schemas import CONVERTED_COLUMNS, DESCRIPTIVE_COLUMNS, EXPORT_COLUMNS
 
 # Pairs of determinant and dependent column that the shape of the dimensions rests on.
@@ -127,7 +127,9 @@ def case_variants(staged: DataFrame, column: str, rule: Callable[[str], str] = f
     )
 
 
-def variants_by_column(staged: DataFrame, columns: Sequence[str] = DESCRIPTIVE_COLUMNS) -> DataFrame:
+def variants_by_column(
+    staged: DataFrame, columns: Sequence[str] = DESCRIPTIVE_COLUMNS
+) -> DataFrame:
     """Per text column: how many spellings folding merges, and how many rows use a rarer one."""
     values = to_long(staged, {name: name for name in columns}).where("value IS NOT NULL")
     folded = (
@@ -187,7 +189,8 @@ def dependencies(
 def conversion_audit(staged: DataFrame) -> DataFrame:
     """Per export and typed column: the values that are missing, convert, fail or get rounded."""
     is_date = "column_name = 'instance_date'"
-    converts = f"if({is_date}, {to_timestamp('value')} IS NOT NULL, {to_number('value')} IS NOT NULL)"
+    as_date, as_number = to_timestamp("value"), to_number("value")
+    converts = f"if({is_date}, {as_date} IS NOT NULL, {as_number} IS NOT NULL)"
     values = to_long(staged, {name: name for name in CONVERTED_COLUMNS}, keep=["export_date"])
     outcomes = (
         values.selectExpr("*", f"{is_missing('value')} AS missing", f"{converts} AS valid")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from deedmart.functions import exprs
 from deedmart.functions.measures import percentage
-from deedmart.operators.records import IS_RECORD, parse_lines
+from deedmart.operators.records import ACCEPTED, parse_lines
 from deedmart.operators.reshape import figures_per_column
 from deedmart.schemas import EXPORT_COLUMNS
 from deedmart.sources.export_files import Exports
@@ -34,7 +34,7 @@ def null_profile(parsed: DataFrame) -> DataFrame:
             f"count_if({column} = 'NA') AS na_count",
         ]
 
-    records = parsed.where(IS_RECORD)
+    records = parsed.where(ACCEPTED)
     return (
         figures_per_column(records, EXPORT_COLUMNS, figures, by=["file_name"])
         .where("null_count > 0 OR na_count > 0")
@@ -45,13 +45,13 @@ def null_profile(parsed: DataFrame) -> DataFrame:
 
 def record_counts(parsed: DataFrame) -> DataFrame:
     """Per file with data: its lines, its records, and the records that repeat a deal number."""
-    unnumbered = f"cast(bool_or({IS_RECORD} AND transaction_number IS NULL) AS int)"
+    unnumbered = f"cast(bool_or({ACCEPTED} AND transaction_number IS NULL) AS int)"
     numbers = f"(count(DISTINCT transaction_number) + {unnumbered})"
     return parsed.groupBy("file_name").agg(
         *exprs(
             "count(*) AS data_lines",
-            f"count_if({IS_RECORD}) AS records",
-            f"count_if({IS_RECORD}) - {numbers} AS repeated_numbers",
+            f"count_if({ACCEPTED}) AS records",
+            f"count_if({ACCEPTED}) - {numbers} AS repeated_numbers",
         )
     )
 

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from deedmart.functions import exprs
 from deedmart.functions.conversions import WHOLE_NUMBER
 from deedmart.functions.keys import fingerprint
-from deedmart.functions.text import names_where
+from deedmart.functions.text import is_missing, names_where
 from deedmart.operators.cleaning import CLEANED, cleaned, compared, line_item_fingerprint
 from deedmart.operators.reshape import to_long, union_all, with_every
 from deedmart.operators.sieve import sieve_repeats
 from deedmart.schemas import EXPORT_COLUMNS, FINGERPRINT, TRACKED_COLUMNS, TRANSACTION_TYPE
 
 _ITEM = f"{line_item_fingerprint()} AS item"
+_HALVES = ("high_bits", "low_bits")
 
 
 def deliveries(staged: DataFrame) -> DataFrame:
@@ -52,11 +53,12 @@ def reconcile(staged: DataFrame) -> DataFrame:
             )
         )
     )
-    return per_export.selectExpr("*", "sum(new_line_items) OVER (ORDER BY export_date) AS fact_rows")
+    so_far = "sum(new_line_items) OVER (ORDER BY export_date)"
+    return per_export.selectExpr("*", f"{so_far} AS fact_rows")
 
 
 def repeated_numbers(staged: DataFrame) -> DataFrame:
-    """The raw deal numbers on several rows. One line item means a re-sent row; more, a bulk deal."""
+    """The raw deal numbers on several rows. One line item means a re-send; more, a bulk deal."""
     return (
         _sharing_a_number(staged)
         .selectExpr("transaction_number", "export_date", _ITEM)
@@ -114,27 +116,61 @@ def double_counted(staged: DataFrame) -> DataFrame:
     )
 
 
+def amendments(staged: DataFrame) -> DataFrame:
+    """The line items that a later export sent again with one tracked column changed.
+
+    A refresh only inserts, so every version stays in the fact and counts in the KPIs. One row per
+    changed column and set of ``versions``, with the earliest and the latest value. Among versions
+    that came with the same export, the earliest is the smallest and the latest the largest.
+    """
+    changeable = [name for name in TRACKED_COLUMNS if name != "transaction_number"]
+    numbered = staged.where(f"NOT {is_missing('transaction_number')}")
+    items = _with_identity_hashes(deliveries(_sharing_a_number(numbered)), TRACKED_COLUMNS)
+    versions = to_long(
+        items,
+        {name: f"struct({_identity(name)} AS rest, {name} AS text)" for name in changeable},
+        keep=["transaction_number", "first_export"],
+    )
+    return (
+        versions.selectExpr("* EXCEPT (value)", "value.rest.*", "value.text")
+        .groupBy("transaction_number", "column_name", *_HALVES)
+        .agg(
+            *exprs(
+                "count(*) AS versions",
+                "min(struct(first_export, text)).text AS earliest_value",
+                "max(struct(first_export, text)).text AS latest_value",
+                "min(first_export) AS earliest_export",
+                "max(first_export) AS latest_export",
+            )
+        )
+        .where("earliest_export < latest_export")
+        .drop(*_HALVES)
+    )
+
+
 def column_audit(staged: DataFrame) -> DataFrame:
     """Per export column: the line items there would be if it alone were tracked the other way.
 
-    That takes 23 distinct counts. Rows can only merge or split within one deal number, so all but
-    two of them look at just the rows that share their number, and yield differences.
+    That takes 23 distinct counts. Unless the deal number itself is left out, rows can only merge or
+    split within one number, so those differences are counted on just the rows that share theirs.
     """
     number, *others = EXPORT_COLUMNS
-    counts = union_all(
-        [
-            _count_identities(staged, {"all": None, number: number}),
-            _count_identities(_sharing_a_number(staged), {"shared": None, **dict(zip(others, others))}),
-        ]
+    on_all_rows = _count_identities(staged, {"all": _identity(), number: _identity(number)})
+    on_shared_rows = _count_identities(
+        _sharing_a_number(staged),
+        {"shared": _identity(), **{name: _identity(name) for name in others}},
+    )
+    counts = (
+        with_every(union_all([on_all_rows, on_shared_rows]), "column_name", EXPORT_COLUMNS)
+        .groupBy("column_name")
+        .agg(*exprs("coalesce(sum(count), 0) AS count"))
     )
-    totals = with_every(counts, "column_name", EXPORT_COLUMNS).groupBy("column_name")
-    totals = totals.agg(*exprs("coalesce(sum(count), 0) AS count"))
 
     def count_of(name: str) -> str:
         return f"max(if(column_name = '{name}', count, 0)) OVER ()"
 
     difference = f"count - if(column_name = '{number}', {count_of('all')}, {count_of('shared')})"
-    return totals.selectExpr(
+    return counts.selectExpr(
         "column_name",
         f"column_name IN {TRACKED_COLUMNS} AS tracked",
         f"{count_of('all')} + {difference} AS line_items",
@@ -160,32 +196,32 @@ def _sharing_a_number(staged: DataFrame, identity: Sequence[str] = TRACKED_COLUM
     return sieve_repeats(staged, compared("transaction_number"))
 
 
-def _count_identities(staged: DataFrame, toggled: Mapping[str, str | None]) -> DataFrame:
-    """Per name in ``toggled``: the ``count`` of line items with its column, if any, toggled.
+def _with_identity_hashes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the hashes that ``_identity`` needs, to rows in the form compared.
 
-    An identity is the XOR of one hash per column, twice over for 128 bits. Adding or removing a
-    column is then one more XOR, instead of hashing the whole row again.
+    An identity is the XOR of one hash per tracked column, in two independent halves of 64 bits.
+    Adding or removing a column is then one more XOR, instead of hashing the whole row again.
     """
-    seeds = (1, 2)
 
-    def column_hashes(seed: int) -> str:
-        hashes = (f"xxhash64({seed}, '{name}', {name} IS NULL, {name})" for name in EXPORT_COLUMNS)
-        return f"array({', '.join(hashes)}) AS hashes{seed}"
+    def column_hashes(half: str) -> str:
+        hashes = (f"xxhash64('{half} {c}', {c} IS NULL, {c}) AS {c}" for c in columns)
+        return f"struct({', '.join(hashes)}) AS {half}_of"
 
-    def column_hash(seed: int, column: str | None) -> str:
-        return f"hashes{seed}[{EXPORT_COLUMNS.index(column)}]" if column else "0L"
+    def row_hash(half: str) -> str:
+        return " ^ ".join(f"{half}_of.{name}" for name in TRACKED_COLUMNS) + f" AS {half}"
 
-    def row_hash(seed: int) -> str:
-        return f"{' ^ '.join(column_hash(seed, name) for name in TRACKED_COLUMNS)} AS row{seed}"
+    hashed = rows.selectExpr("*", *map(column_hashes, _HALVES))
+    return hashed.selectExpr("*", *map(row_hash, _HALVES))
 
-    hashed = (
-        _as_compared(staged, EXPORT_COLUMNS)
-        .selectExpr(*map(column_hashes, seeds))
-        .selectExpr("*", *map(row_hash, seeds))
-    )
-    identities = {
-        name: f"struct({', '.join(f'row{seed} ^ {column_hash(seed, column)}' for seed in seeds)})"
-        for name, column in toggled.items()
-    }
+
+def _identity(toggled: str | None = None) -> str:
+    """The SQL for a row's identity, with one column added if untracked or removed if tracked."""
+    halves = (f"{half} ^ {half}_of.{toggled} AS {half}" if toggled else half for half in _HALVES)
+    return f"struct({', '.join(halves)})"
+
+
+def _count_identities(staged: DataFrame, identities: Mapping[str, str]) -> DataFrame:
+    """For each ``column_name`` in ``identities``, the ``count`` of that identity's values."""
+    hashed = _with_identity_hashes(_as_compared(staged, EXPORT_COLUMNS), EXPORT_COLUMNS)
     distinct = to_long(hashed, identities).selectExpr("column_name", "value.*").distinct()
     return distinct.groupBy("column_name").count()

@@ -24,7 +24,8 @@ def approx_cardinality(staged: DataFrame, columns: Sequence[str] = EXPORT_COLUMN
     """Per column: its filled rows, and a HyperLogLog estimate of its distinct folded values."""
 
     def figures(column: str) -> list[str]:
-        return [f"count({column}) AS filled", f"hll_sketch_agg({column}, {HLL_PRECISION}) AS sketch"]
+        sketch = f"hll_sketch_agg({column}, {HLL_PRECISION})"
+        return [f"count({column}) AS filled", f"{sketch} AS sketch"]
 
     sketches = figures_per_column(_folded(staged, columns), columns, figures, by=["tasks"])
     return (

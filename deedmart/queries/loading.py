@@ -20,7 +20,7 @@ def load_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the export files, load them into a typed raw table and return its rows."""
     zone = _new_zone(spark, TYPED)
     load.load_new_files(zone, _landing_folder(spark, data_dir), profile=True)
-    return zone.transactions.read().drop(LOAD_ID)
+    return zone.transactions.read().drop("file_name", LOAD_ID)
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that the typed load would skip, and return them with their reasons."""
     quarantine = _new_zone(spark, TYPED).quarantine
     quarantine.append(TYPED.screen(_exports(spark, data_dir).lines).where(REJECTED))
-    return quarantine.read().drop(LOAD_ID)
+    return quarantine.read().drop("position", LOAD_ID)
 
 
 def export_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def _failure(name: str) -> str:
     if _typed(name) != name:
         reason = "bad_number" if name in sql.NUMBERS else "bad_date"
         return f"WHEN {name} IS NOT NULL AND {_typed(name)} IS NULL THEN ['{reason}', '{name}']"
-    limits = {"is": 50, "procedure": 150, "area": 150, "nearest": 150, "master": 250, "project": 250}
+    limits = dict(procedure=150, area=150, nearest=150, master=250, project=250) | {"is": 50}
     limit = limits.get(name.split("_")[0], 100)
     return f"WHEN length({name}) > {limit} THEN ['too_long', '{name}']"
 

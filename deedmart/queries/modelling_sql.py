@@ -77,7 +77,8 @@ SELECT export_date, count(*) FILTER (first_export = export_date) AS fact_inserte
        count(*) AS fact_rows, sum({_NULL_KEYS})::BIGINT AS orphan_keys,
        avg(transaction_value_aed) AS avg_value,
        if(orphan_keys = 0 AND avg_value > 0, 'SUCCEEDED', 'FAILED') AS validation_state
-FROM (SELECT DISTINCT export_date FROM transactions_staging) JOIN items ON first_export <= export_date
+FROM (SELECT DISTINCT export_date FROM transactions_staging)
+JOIN items ON first_export <= export_date
 GROUP BY export_date"""
 
 TRACK_NEW_COLUMN = f"""

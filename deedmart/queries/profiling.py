@@ -89,6 +89,11 @@ def double_counted_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_items.double_counted(read_staging(spark, data_dir))
 
 
+def amended_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line items that came again later with one column changed, so that the fact holds both."""
+    return line_items.amendments(read_staging(spark, data_dir))
+
+
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each export column's number of values."""
     return sketches.approx_cardinality(read_staging(spark, data_dir))

@@ -167,3 +167,14 @@ SELECT transaction_number, transaction_date, area_name, transaction_value_aed, l
        transaction_value_aed * (line_items - 1) AS excess_value
 FROM (SELECT * EXCLUDE (item), count(*) AS line_items FROM {sql.STAGED_ITEMS} GROUP BY ALL)
 WHERE line_items > 1"""
+
+AMENDED_LINE_ITEMS = f"WITH items AS ({LINE_ITEM_FINGERPRINTS}) " + sql.union_all(
+    f"""SELECT transaction_number, '{name}' AS column_name, count(*) AS versions,
+               first({name} ORDER BY first_export, {name} NULLS FIRST) AS earliest_value,
+               last({name} ORDER BY first_export, {name} NULLS FIRST) AS latest_value,
+               min(first_export) AS earliest_export, max(first_export) AS latest_export
+        FROM items WHERE NOT {missing("transaction_number")}
+        GROUP BY {", ".join(other for other in TRACKED if other != name)}
+        HAVING earliest_export < latest_export"""
+    for name in TRACKED[1:]
+)

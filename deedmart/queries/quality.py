@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedmart.plans.repair import write_repaired
 from deedmart.plans.validate import quality_report
 from deedmart.profiling import warehouse
 from deedmart.reports import monitoring
@@ -41,6 +42,13 @@ def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.drift(published_star(spark, data_dir))
 
 
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy without split members, repeated members or double loads; return its facts."""
+    repaired = scratch_folder(spark, "repaired")
+    write_repaired(published_star(spark, data_dir), repaired)
+    return read_table(spark, repaired, FACT_TABLE)
+
+
 def warehouse_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish staging in the schema ``raw`` and the star in ``dw``, and list what the two hold."""
     contents = {

@@ -59,6 +59,21 @@ DIMENSION_DRIFT = sql.union_all(
     for name, (key, *labels) in DIMENSIONS.items()
 )
 
+
+def _surviving_key(dimension: str) -> str:
+    key, *labels = DIMENSIONS[dimension]
+    survivors = f"""
+        SELECT {key} AS old,
+               min({key}) OVER (PARTITION BY {", ".join(map(sql.fold, labels))}) AS new
+        FROM {dimension}"""
+    return f"coalesce((SELECT min(new) FROM ({survivors}) WHERE old = f.{key}), f.{key}) AS {key}"
+
+
+REPAIR_WAREHOUSE = f"""
+SELECT min(fact_id) AS fact_id, * EXCLUDE (fact_id)
+FROM (SELECT * REPLACE ({", ".join(map(_surviving_key, DIMENSIONS))}) FROM fact_transactions AS f)
+GROUP BY ALL"""
+
 _SCHEMA_OF = {
     "transactions_staging": "raw",
     **dict.fromkeys(["fact_transactions", *DIMENSIONS], "dw"),
@@ -81,7 +96,7 @@ refreshes AS (
     SELECT run_date, scheduled_time AS refreshed, state AS refresh_state,
            count(*) OVER (PARTITION BY run_date) AS refresh_runs
     FROM runs WHERE task_name = 'TASK_REFRESH_DW'
-    QUALIFY row_number() OVER (PARTITION BY run_date ORDER BY scheduled_time DESC, run_id DESC) = 1),
+    QUALIFY rank() OVER (PARTITION BY run_date ORDER BY scheduled_time DESC, run_id DESC) = 1),
 validations AS (
     SELECT run_date, last(state ORDER BY scheduled_time, run_id) AS validation_state
     FROM runs JOIN refreshes USING (run_date)

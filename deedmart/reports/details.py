@@ -16,16 +16,21 @@ STAR_VIEW = "transactions_star"
 DRILL_LABELS = ("procedure_name", "property_type", "property_subtype", "room_type", "project_name")
 
 
-def publish_view(star: Star, name: str = STAR_VIEW) -> DataFrame:
-    """Make every fact with all its labels available to this session's SQL under ``name``."""
-    star.rows(LABELS).selectExpr("fact_id", *FACT_ATTRIBUTES, *LABELS).createOrReplaceTempView(name)
+def publish_view(star: Star, name: str = STAR_VIEW, display: bool = False) -> DataFrame:
+    """Make every fact with all its labels available to this session's SQL under ``name``.
+
+    Labels are as stored, or in Proper Case with ``display``.
+    """
+    labels = (f"{proper_case(label) if display else label} AS {label}" for label in LABELS)
+    star.rows(LABELS).selectExpr("fact_id", *FACT_ATTRIBUTES, *labels).createOrReplaceTempView(name)
     return star.fact.sparkSession.table(name)
 
 
 def month_slice(fact: DataFrame, year: int, month: int) -> DataFrame:
     """The facts of one calendar month. It is asked for as a range, so Parquet can skip the rest."""
     start = f"TIMESTAMP_NTZ '{date(year, month, 1).isoformat()} 00:00:00'"
-    return fact.where(f"transaction_date >= {start} AND transaction_date < {start} + INTERVAL 1 MONTH")
+    end = f"{start} + INTERVAL 1 MONTH"
+    return fact.where(f"transaction_date >= {start} AND transaction_date < {end}")
 
 
 def drill_through(star: Star, cell: Mapping[str, object]) -> DataFrame:
@@ -66,7 +71,7 @@ def multi_property_deals(fact: DataFrame) -> DataFrame:
 
 
 def display_labels(star: Star) -> DataFrame:
-    """Every stored label with its Proper Case form. Casing is for reports; the star keeps its own."""
+    """Every stored label with its Proper Case form, which is for reports only."""
     labels = union_all(
         to_long(star.members(dimension), {name: name for name in dimension.label_names})
         for dimension in DIMENSIONS

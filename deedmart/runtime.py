@@ -94,3 +94,10 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def concurrently_by_name(
+    spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
+    """Like ``concurrently``, with each result under the name of its job."""
+    return dict(zip(jobs, concurrently(spark, *jobs.values())))

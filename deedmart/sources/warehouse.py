@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from deedmart import schemas
 from deedmart.operators.star import Star
-from deedmart.runtime import concurrently
+from deedmart.runtime import concurrently_by_name
 from deedmart.sources import filesystem
 from deedmart.sources.table import LOAD_ID, Table
 
@@ -72,8 +72,8 @@ class Warehouse:
         """The number of rows stored in each dimension and in the fact."""
         tables = {dimension.name: self.dimension(dimension) for dimension in schemas.DIMENSIONS}
         tables[schemas.FACT_TABLE] = self.fact
-        counts = concurrently(self.spark, *(table.read().count for table in tables.values()))
-        return dict(zip(tables, counts))
+        counts = {name: table.read().count for name, table in tables.items()}
+        return concurrently_by_name(self.spark, counts)
 
     def star(self) -> Star:
         """The stored tables as checks and reports see them."""

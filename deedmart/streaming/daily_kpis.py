@@ -33,12 +33,14 @@ class DailyKpis:
 
     def start(self, staged: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start keeping the figures current from the stream ``staged``."""
-        rows = staged.selectExpr(f"{line_item_fingerprint()} AS {FINGERPRINT}", *cleaned(*_ATTRIBUTES))
+        fingerprint = f"{line_item_fingerprint()} AS {FINGERPRINT}"
+        rows = staged.selectExpr(fingerprint, *cleaned(*_ATTRIBUTES))
         return start_stream(rows, self._count_batch, self._progress, every)
 
     def read(self) -> DataFrame:
         """The current figures."""
-        return self._summary.read().select("day", "area_name", "line_items", "total_value", "max_value")
+        figures = ("line_items", "total_value", "max_value")
+        return self._summary.read().select("day", "area_name", *figures)
 
     def _count_batch(self, rows: DataFrame, _batch_id: int) -> None:
         with cached(rows):

@@ -25,7 +25,8 @@ def load_stream(
     def load_batch(lines: DataFrame, _batch_id: int) -> None:
         loaded = broadcast_if_small(zone.history.read().select("file_name"))
         new_lines = lines.join(loaded, "file_name", "left_anti")
-        load_exports(zone, Exports(new_lines.select("file_name").distinct(), new_lines))
+        # A stream only knows of files through their lines, so it lists none beside them.
+        load_exports(zone, Exports(files=new_lines.limit(0), lines=new_lines))
 
     lines = stream_export_lines(zone.spark, source, **{**FILE_SOURCE_OPTIONS, **options})
     return start_stream(lines, load_batch, f"{zone.root}/stream_progress", every)

@@ -49,5 +49,6 @@ def month_index(sales: list[tuple]) -> dict:
     for row, (group, month, _) in enumerate(used):
         design[row, [columns[group], columns[month]]] = 1
     effects = np.linalg.lstsq(design, [y for *_, y in used], rcond=1e-10)[0]
-    index = {node: 100 * np.exp(effects[i] - effects[columns[first]]) for node, i in columns.items()}
+    base = effects[columns[first]]
+    index = {node: 100 * np.exp(effects[i] - base) for node, i in columns.items()}
     return {month: index.get(month) for _, month, _ in sales}

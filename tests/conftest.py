@@ -11,7 +11,8 @@ from tests.datasets import write_awkward_dataset, write_dataset
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # Two tries per task, so that tests can lose tasks as a cluster does.
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

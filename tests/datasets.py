@@ -2,7 +2,7 @@
 
 import random
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -105,7 +105,8 @@ def _odd_records(dice: random.Random, count: int) -> list[dict]:
         number = dice.choice(["S-1", "S-1", " S-1", "s-1", "", None, f"S-{dice.randrange(500)}"])
         changed = dice.sample(schemas.EXPORT_COLUMNS[1:], dice.choice([0, 1, 1, 2, 6]))
         export_date = date(2026, dice.choice([9, 10, 12]), 20)
-        records.append(record(number, export_date=export_date, **{c: odd_value(c) for c in changed}))
+        changes = {column: odd_value(column) for column in changed}
+        records.append(record(number, export_date=export_date, **changes))
     return records
 
 
@@ -117,7 +118,7 @@ def _odd_export_lines(dice: random.Random) -> list[tuple]:
     broken = ["", "  ", HEADER, csv_line() + ",x", csv_line()[:40], csv_line(project_en='"cut')]
     broken += [csv_line(area_en='in"side'), csv_line(area_en='"a"b'), "," * 21]
     files = {
-        "b 1+%é.csv": ["﻿" + HEADER, *map(quoted, _odd_records(dice, 80)), *broken],
+        "b 1+%é.csv": ["\ufeff" + HEADER, *map(quoted, _odd_records(dice, 80)), *broken],
         "a.csv": [line + "\r" for line in (HEADER.lower(), csv_line(), csv_line(), *broken)],
         "_only_header.csv": [HEADER],
         "wide/c.csv.gz": [HEADER + ",LAND_NUMBER", csv_line() + ",L-1"],
@@ -143,7 +144,8 @@ def _odd_fact(dice: random.Random, fact_id: int) -> dict:
 
 
 def _odd_run(dice: random.Random, run_id: int) -> tuple:
-    scheduled = datetime(2026, 3, 1) + timedelta(days=dice.randrange(16), hours=dice.choice([6, 23]))
+    scheduled = datetime(2026, 3, 1 + dice.randrange(16), dice.choice([6, 23]))
     task = dice.choice(2 * [schemas.REFRESH_TASK, schemas.VALIDATE_TASK] + ["task_refresh_dw"])
     state = dice.choice(5 * [schemas.SUCCEEDED] + [schemas.FAILED, "EXECUTING"])
-    return run_id, task, state, scheduled, dice.choice([None, scheduled]), dice.choice([None, "a\nb"])
+    completed, error = dice.choice([None, scheduled]), dice.choice([None, "two\nlines"])
+    return run_id, task, state, scheduled, completed, error

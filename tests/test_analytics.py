@@ -146,8 +146,13 @@ def test_the_price_index_follows_chains_and_ignores_the_mix(spark, tmp_path):
     # (project, month, value): 3 links January to February, 4 that to March, and 5 stands apart.
     sales = [(3, 1, 100), (3, 2, 110), (4, 2, 9000), (4, 3, 9900), (5, 4, 70), (5, 5, 80)]
     facts = [
-        fact(i, project_id=project, transaction_date=datetime(2026, month, 9), transaction_value_aed=v)
-        for i, (project, month, v) in enumerate(sales)
+        fact(
+            fact_id,
+            project_id=project,
+            transaction_date=datetime(2026, month, 9),
+            transaction_value_aed=value,
+        )
+        for fact_id, (project, month, value) in enumerate(sales)
     ]
     data_dir = write_dataset(tmp_path, fact_transactions=facts, **SOUND_DIMENSIONS)
     index = rows_of(analytics.price_index(spark, data_dir), "month(month)", "price_index")
@@ -197,7 +202,8 @@ def test_room_proposals_cover_the_right_units_with_learned_labels(spark, data_di
     units = f"SELECT fact_id, room_type FROM {STAR} WHERE property_type = 'UNIT'"
     known = "room_type NOT IN ('NOT APPLICABLE', 'DATA NOT CAPTURED')"
     learned = duck(data_dir, f"{units} AND {known} AND NOT {HELD_OUT}")["room_type"].to_pylist()
-    wanted = duck(data_dir, f"{units} AND (room_type = 'DATA NOT CAPTURED' OR {known} AND {HELD_OUT})")
+    asked = f"room_type = 'DATA NOT CAPTURED' OR ({known} AND {HELD_OUT})"
+    wanted = duck(data_dir, f"{units} AND ({asked})")
     proposals = rows_of(analytics.rooms_imputation(spark, data_dir))
     assert [row[:2] for row in proposals] == sorted(zip(*wanted.to_pydict().values()))
     assert {row[2] for row in proposals} <= set(learned)
@@ -220,14 +226,15 @@ def test_segments_are_tight_and_projects_lie_nearest_their_own(spark, data_dir):
         data_dir,
         f"""SELECT project_name, sum(transaction_value_aed) / sum(actual_area_sqm) / 10.7639104,
                    avg(actual_area_sqm), count(*) FILTER (is_offplan = 'OFF-PLAN') / count(*)
-            FROM {PRICED_SALES} WHERE project_name != 'NOT SPECIFIED' GROUP BY 1 HAVING count(*) >= 5""",
+            FROM {PRICED_SALES} WHERE project_name != 'NOT SPECIFIED'
+            GROUP BY 1 HAVING count(*) >= 5""",
     )
     rows = rows_of(projects)
     assert_same_rows((row[:4] for row in rows), zip(*expected.to_pydict().values()))
     if not rows:
         return
 
-    traits = np.array([(math.log(price), math.log(area), share) for _, price, area, share, _ in rows])
+    traits = np.array([(math.log(row[1]), math.log(row[2]), row[3]) for row in rows])
     points = (traits - traits.mean(axis=0)) / traits.std(axis=0)
     segments = np.array([row[4] for row in rows])
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])

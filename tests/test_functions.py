@@ -32,7 +32,7 @@ def evaluate(spark):
         (text.parking_label, {"": "NOT APPLICABLE", "n/a": "DATA NOT CAPTURED", "p-1 ": "P-1"}),
         (
             text.proper_case,
-            {"OFF-PLAN": "Off-Plan", "1 B/R": "1 B/R", " CÔTE D'OR": " Côte D'Or", "Ⅳ": "Ⅳ", "": ""},
+            {"OFF-PLAN": "Off-Plan", "1 B/R": "1 B/R", " CÔTE D'OR Ⅳ": " Côte D'Or Ⅳ", "": ""},
         ),
     ],
 )
@@ -55,7 +55,8 @@ def test_only_exact_real_times_are_dates(evaluate):
 
 def number_spellings() -> list[str]:
     signs = ["", "-", " +", "+-", "\t"]
-    digits = ["", ".", "0", "0.0", "12", "12.", ".5", "12.50", "12.495", "1200", "1,250", "٣", "NaN"]
+    digits = ["0", "0.0", "12", "12.", ".5", "12.50", "12.495", "1200"]
+    digits += ["", ".", "1,250", "\N{ARABIC-INDIC DIGIT THREE}", "NaN"]
     digits += ["9" * 16 + ".995", "9" * 38, "9" * 38 + ".5", "0" * 60 + "7", "1." + "0" * 60 + "1"]
     exponents = ["", " ", "e", "e0", "E1 ", "e-1", "e-2", "e-3", "e+036", "e99", "e-400", "\n", "d"]
     return ["".join(parts) for parts in itertools.product(signs, digits, exponents)]
@@ -71,7 +72,8 @@ def parsed(spelling: str, precision: int, scale: int) -> Decimal | None:
 
 @pytest.mark.parametrize(("precision", "scale"), [(38, 0), (18, 2)])
 def test_numbers_convert_as_exact_decimal_arithmetic_says(evaluate, precision, scale):
-    converted = evaluate(conversions.to_number("x", f"decimal({precision},{scale})"), number_spellings())
+    conversion = conversions.to_number("x", f"decimal({precision},{scale})")
+    converted = evaluate(conversion, number_spellings())
     assert converted == {each: parsed(each, precision, scale) for each in number_spellings()}
 
 

@@ -61,7 +61,8 @@ def test_marks_line_endings_compression_and_odd_names_change_nothing(spark, tmp_
     source = tmp_path / "landing folder"
     lines = (csv_line(rooms_en="NA", project_en='""'), "", HEADER)
     plain = write_export(source / "tx-2026-08-23.csv", *lines)
-    write_export(source / "sub dir" / "a+b [1] 100%.csv", *lines, header="﻿" + HEADER, ending="\r\n")
+    odd_path = source / "sub dir" / "a+b [1] 100%.csv"
+    write_export(odd_path, *lines, header="\ufeff" + HEADER, ending="\r\n")
     (source / "packed.csv.gz").write_bytes(gzip.compress(plain.read_bytes()))
     zone = LandingZone(spark, str(tmp_path / "zone"), ALL_TEXT)
 

@@ -92,6 +92,6 @@ def test_components_of_chains_hubs_and_tangles(spark):
     edges = [(node, node + 1) for node in range(100)] + [(500, 500)]
     edges += [(299, node) for node in range(200, 299)]
     edges += [(dice.randrange(1000, 1200), dice.randrange(1000, 1200)) for _ in range(130)]
-    frame = literal_rows(spark, [{"a": a, "b": b} for a, b in edges], {"a": "bigint", "b": "bigint"})
+    frame = literal_rows(spark, [{"a": a, "b": b} for a, b in edges], dict.fromkeys("ab", "bigint"))
     expected = [(node, min(group)) for group in brute_force.components(edges) for node in group]
     assert rows_of(connected_components(frame)) == sorted(expected)

@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 
 from deedmart.plans import chain
+from deedmart.plans.repair import write_repaired
 from deedmart.plans.validate import QualityGateError, enforce_quality
 from deedmart.reports.monitoring import daily_status
-from deedmart.schemas import FAILED, REFRESH_TASK, SUCCEEDED, VALIDATE_TASK
+from deedmart.schemas import AREA, FAILED, REFRESH_TASK, SUCCEEDED, VALIDATE_TASK
 from deedmart.sources.dataset import published_star
 from tests.datasets import SOUND_DIMENSIONS, write_dataset
 from tests.support import fact, record, rows_of, staged, stop
@@ -40,6 +41,18 @@ def test_each_check_alone_fails_the_gate(spark, tmp_path, facts, dimensions, fin
         gate(spark, tmp_path, facts, **dimensions)
 
 
+def test_a_repaired_copy_passes_the_gate(spark, tmp_path):
+    areas = [(1, "HARBOUR"), (1, "HARBOUR"), (7, "Harbour ")]
+    facts = [fact(1), fact(2, area_id=7), {**fact(2), "fact_id": 3}]
+    tables = {**SOUND_DIMENSIONS, "dim_area": areas, "fact_transactions": facts}
+    write_repaired(published_star(spark, write_dataset(tmp_path, **tables)), f"{tmp_path}/copy")
+
+    repaired = published_star(spark, f"{tmp_path}/copy")
+    assert enforce_quality(repaired).passed
+    assert rows_of(repaired.members(AREA)) == [(1, "HARBOUR")]
+    assert rows_of(repaired.fact, "fact_id", "area_id") == [(1, 1), (2, 1)]
+
+
 def test_the_chain_records_every_task_and_resumes_where_it_failed(spark, warehouse):
     first, second = date(2026, 9, 20), date(2026, 10, 11)
     sound = record(export_date=first)

@@ -69,6 +69,8 @@ def test_the_star_view_answers_sql_by_name(spark, small):
     reporting.publish_star_view(spark, small)
     query = "SELECT fact_id FROM transactions_star WHERE room_type = 'STUDIO'"
     assert rows_of(spark.sql(query)) == [(2,)]
+    shown = details.publish_view(published_star(spark, small), "for_display", display=True)
+    assert values_of(shown, "area_name") == [None, "Harbour", "Harbour", "Zelvara Quay"]
 
 
 def test_publishing_the_schemas_again_changes_nothing(spark, small):

@@ -35,7 +35,7 @@ def arrivals(spark, tmp_path):
 
 def run_with_a_retry(start, table: str) -> None:
     """Fail the first batch just after it has written to ``table``, then run to the end."""
-    with stop(Table, "commit_load", when=lambda stored, *_: stored.path.endswith(table), after=True):
+    with stop(Table, "commit_load", lambda stored, *_: stored.path.endswith(table), after=True):
         start().awaitTermination()
     start().awaitTermination()
 
@@ -91,7 +91,8 @@ def test_the_quality_monitor_counts_each_row_once(spark, arrivals, tmp_path):
 
 def test_unknown_members_add_up_over_batches(spark, arrivals, tmp_path):
     data_dir = write_dataset(tmp_path, **{**SOUND_DIMENSIONS, "dim_project": []})
-    monitor = UnknownMembers(spark, str(tmp_path / "monitor"), published_star(spark, data_dir).members)
+    published = published_star(spark, data_dir).members
+    monitor = UnknownMembers(spark, str(tmp_path / "monitor"), published)
     run_with_a_retry(lambda: monitor.start(arrivals()), "sightings")
     assert rows_of(monitor.read()) == [
         ("dim_area", "HILL", 1, LATE, LATE),

@@ -4,11 +4,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from deedmart.operators import line_items, lookup
 from deedmart.plans.build import build
 from deedmart.plans.evolve import add_fact_column, widen_identity
-from deedmart.plans.refresh import refresh
+from deedmart.plans.refresh import preview_refresh, refresh
 from deedmart.plans.summary import update_monthly_summary, with_status
 from deedmart.profiling.warehouse import orphans
 from deedmart.schemas import AREA, DIMENSIONS, FACT_TABLE, TRACKED_COLUMNS
@@ -23,7 +24,8 @@ NO_GROUP = FactLayout(identity=tuple(name for name in TRACKED_COLUMNS if name !=
 def content(warehouse: Warehouse) -> list:
     """Everything stored, except the ids and load numbers that depend on the order of loading."""
     star = warehouse.star()
-    return [rows_of(star.fact.drop("fact_id", "load_id")), *map(rows_of, map(star.members, DIMENSIONS))]
+    tables = [star.fact.drop("fact_id", "load_id"), *map(star.members, DIMENSIONS)]
+    return [rows_of(table) for table in tables]
 
 
 def data_files(warehouse: Warehouse) -> set[Path]:
@@ -31,8 +33,9 @@ def data_files(warehouse: Warehouse) -> set[Path]:
 
 
 def test_what_makes_two_rows_one_line_item(spark):
-    same = [{"area_en": " HARBOUR "}, {"nearest_metro_en": "North"}, {"export_date": date(2027, 1, 1)}]
-    other = [{"trans_value": "1000.0"}, {"group_en": "Gifts"}, {"parking": "NA"}, {"parking": "N/A"}]
+    same = [{"area_en": " HARBOUR "}, {"nearest_metro_en": "North"}, {"export_date": date.max}]
+    other = [{"trans_value": "1000.0"}, {"group_en": "Gifts"}]
+    other += [{"parking": "NA"}, {"parking": "N/A"}]
     other += [{"rooms_en": None}, {"rooms_en": ""}, {"transaction_number": "s-1"}]
     rows = staged(spark, record(), record(" S-1 "), *(record(**change) for change in same + other))
     assert line_items.line_items(rows).count() == 1 + len(other)
@@ -45,7 +48,8 @@ def test_overlapping_refreshes_equal_one_build(spark, data_root, tmp_path, monke
     if history == "sieved by day":
         monkeypatch.setattr(line_items, "SIEVE_CAPACITY", 0)
     rows = read_staging(spark, str(data_root / "sf0.001"))
-    rows = rows.unionByName(staged(spark, record(instance_date=None, export_date=date(2026, 11, 1))))
+    undated = record(instance_date=None, export_date=date(2026, 11, 1))
+    rows = rows.unionByName(staged(spark, undated))
     built, refreshed = (Warehouse(spark, str(tmp_path / name)) for name in ("built", "refreshed"))
 
     build(built, rows)
@@ -61,8 +65,10 @@ def test_overlapping_refreshes_equal_one_build(spark, data_root, tmp_path, monke
 def test_a_refresh_only_adds_and_a_rerun_writes_nothing(spark, warehouse):
     build(warehouse, staged(spark, record(), record("S-2", area_en=None)))
     built_files = data_files(warehouse)
-    delta = staged(spark, record(), record("S-3", area_en=None), *[record("S-4", area_en="Hill")] * 2)
+    on_the_hill = record("S-4", area_en="Hill")
+    delta = staged(spark, record(), record("S-3", area_en=None), on_the_hill, on_the_hill)
 
+    preview = preview_refresh(warehouse, delta)
     inserted = refresh(warehouse, delta)
     refreshed_files = data_files(warehouse)
 
@@ -70,6 +76,7 @@ def test_a_refresh_only_adds_and_a_rerun_writes_nothing(spark, warehouse):
         "dim_area": 1,
         FACT_TABLE: 2,
     }
+    assert preview == inserted
     assert built_files < refreshed_files
     assert set(refresh(warehouse, delta).values()) == {0}
     assert data_files(warehouse) == refreshed_files
@@ -99,6 +106,20 @@ def test_a_refresh_stopped_at_any_table_is_finished_by_a_rerun(spark, warehouse,
     assert set(before) < set(rows_of(warehouse.fact.read()))
 
 
+def test_tasks_that_are_lost_midway_neither_lose_nor_double_rows(spark, warehouse):
+    def lost_on_first_try(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost by the test")
+
+    rows = staged(spark, *(record(f"S-{number // 2}") for number in range(200)))
+    facts = line_items.with_fact_ids(line_items.line_items(rows).repartition(2), last_id=0)
+
+    assert warehouse.fact.append(facts.mapInArrow(lost_on_first_try, facts.schema)) == 100
+    counts = ("count(*)", "count(DISTINCT fact_id)", "count(DISTINCT source_row_hash)")
+    assert rows_of(warehouse.fact.read(), *counts) == [(100, 100, 100)]
+
+
 def test_a_new_column_leaves_earlier_rows_alone(spark, warehouse):
     build(warehouse, staged(spark, record()))
     (before,) = rows_of(warehouse.fact.read(), "fact_id", "source_row_hash")
@@ -108,7 +129,8 @@ def test_a_new_column_leaves_earlier_rows_alone(spark, warehouse):
     add_fact_column(warehouse, "land_number")
     add_fact_column(warehouse, "land_number")
     reopened = Warehouse(spark, warehouse.root)
-    inserted = [refresh(reopened, rows)[FACT_TABLE] for rows in (delta, delta, staged(spark, record("S-3")))]
+    without_it = staged(spark, record("S-3"))
+    inserted = [refresh(reopened, rows)[FACT_TABLE] for rows in (delta, delta, without_it)]
 
     assert inserted == [1, 0, 1]
     fact = reopened.fact.read()
@@ -126,7 +148,7 @@ def test_a_new_column_needs_a_free_plain_name(warehouse, name):
         add_fact_column(warehouse, name)
 
 
-def test_widening_keeps_ids_and_ends_like_a_sound_build_even_after_a_stop(spark, warehouse, tmp_path):
+def test_widening_keeps_ids_and_ends_like_a_sound_build_after_a_stop(spark, warehouse, tmp_path):
     groups = ("Sales", "Gifts", None)
     # Without a usage the deal type has no key, so those rows cannot be told apart once stored.
     rows = staged(spark, *(record(group_en=g, usage_en=u) for g in groups for u in ("Home", None)))
@@ -140,7 +162,8 @@ def test_widening_keeps_ids_and_ends_like_a_sound_build_even_after_a_stop(spark,
     sound = Warehouse(spark, str(tmp_path / "sound"))
     build(sound, rows)
     assert content(warehouse) == content(sound)
-    assert len(kept) == 2 and set(kept) < set(rows_of(warehouse.fact.read().drop("source_row_hash")))
+    assert len(kept) == 2
+    assert set(kept) < set(rows_of(warehouse.fact.read().drop("source_row_hash")))
     assert set(refresh(warehouse, rows).values()) == {0}
     with pytest.raises(ValueError, match="group_en"):
         widen_identity(warehouse, rows, NO_GROUP.identity)
