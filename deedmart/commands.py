@@ -51,6 +51,7 @@ PROFILES = {
     "repeated-numbers": line_items.repeated_numbers,
     "collisions": line_items.collisions,
     "double-counted": line_items.double_counted,
+    "amendments": line_items.amendments,
     "fingerprint-columns": line_items.column_audit,
     "cardinality": sketches.approx_cardinality,
     "frequent-values": sketches.frequent_values,
