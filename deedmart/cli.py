@@ -52,6 +52,7 @@ _ARGUMENTS = {
     "folder": {"help": "the folder for this job's results"},
     "data_dir": {"help": "a folder that holds each table as NAME.parquet"},
     "column": {"help": "the name of the new column"},
+    "extra_columns": {"nargs": "+", "help": "names for fields that follow the standard 22"},
     "delivered_by": {"help": "the column that tells deliveries apart (default: %(default)s)"},
     "identity": {"nargs": "+", "help": "the export columns that identify a line item"},
     "dry_run": {"action": "store_true", "help": "only count what would be inserted"},

@@ -15,7 +15,6 @@ from deedmart.operators.star import Star
 from deedmart.plans import chain, evolve, load
 from deedmart.plans.build import build
 from deedmart.plans.end_to_end import run_end_to_end
-from deedmart.plans.load import ALL_TEXT, TYPED, LandingZone
 from deedmart.plans.refresh import preview_refresh, refresh
 from deedmart.plans.repair import write_repaired
 from deedmart.plans.summary import update_monthly_summary
@@ -29,6 +28,7 @@ from deedmart.runtime import literal_rows
 from deedmart.schemas import FACT_TABLE, GRANTS, TRACKED_COLUMNS, ddl
 from deedmart.sources import dataset, filesystem
 from deedmart.sources.export_files import read_exports
+from deedmart.sources.landing_zone import LandingZone
 from deedmart.sources.table import LOAD_ID
 from deedmart.sources.warehouse import Warehouse
 from deedmart.streaming import ingest, runner
@@ -72,18 +72,21 @@ def inspect_exports(spark: SparkSession, source: str) -> DataFrame:
 
 def load_raw(spark: SparkSession, source: str, zone: str) -> DataFrame:
     """Profile the new export files and append them to the typed raw table."""
-    target = LandingZone(spark, zone, TYPED)
-    load_id = load.load_new_files(target, source, profile=True)
+    target = LandingZone(spark, zone)
+    load_id = load.load_new_files(target, source, load.TYPED, profile=True)
     target.null_profile.read_load(load_id).show(truncate=False)
     target.record_counts.read_load(load_id).show(truncate=False)
     load.latest_rows(target.transactions.read_load(load_id)).show(truncate=False)
     return target.history.read_load(load_id)
 
 
-def load_staging(spark: SparkSession, source: str, zone: str) -> DataFrame:
+def load_staging(
+    spark: SparkSession, source: str, zone: str, extra_columns: Sequence[str] = ()
+) -> DataFrame:
     """Append the new export files to the all-text staging table."""
-    target = LandingZone(spark, zone, ALL_TEXT)
-    return target.history.read_load(load.load_new_files(target, source))
+    target = LandingZone(spark, zone)
+    load_id = load.load_new_files(target, source, load.all_text(extra_columns))
+    return target.history.read_load(load_id)
 
 
 def build_warehouse(spark: SparkSession, staging: str, warehouse: str) -> DataFrame:
@@ -119,7 +122,7 @@ def run_chain(
 
 def end_to_end(spark: SparkSession, source: str, zone: str, warehouse: str) -> DataFrame:
     """Stage new files, refresh, record the checks' outcome, and report the KPIs per area."""
-    return run_end_to_end(source, LandingZone(spark, zone, ALL_TEXT), Warehouse(spark, warehouse))
+    return run_end_to_end(source, LandingZone(spark, zone), Warehouse(spark, warehouse))
 
 
 def add_column(spark: SparkSession, warehouse: str, column: str) -> None:
@@ -192,7 +195,7 @@ def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
 
 def stream_load(spark: SparkSession, source: str, zone: str, every: str | None = None) -> None:
     """Load export files into staging as they arrive."""
-    ingest.load_stream(LandingZone(spark, zone, ALL_TEXT), source, every).awaitTermination()
+    ingest.load_stream(LandingZone(spark, zone), source, every).awaitTermination()
 
 
 def stream_refresh(
@@ -237,8 +240,8 @@ def _watch(
 
 
 def _staged(spark: SparkSession, location: str) -> DataFrame:
-    zone = LandingZone(spark, location, ALL_TEXT)
-    return zone.committed_rows() if zone.transactions.loads() else spark.read.parquet(location)
+    zone = LandingZone(spark, location)
+    return zone.committed_rows() if zone.exists() else spark.read.parquet(location)
 
 
 def _star(spark: SparkSession, location: str) -> Star:

@@ -1,8 +1,10 @@
 """Iterative sigma clipping per group: drop what is far from the mean until nothing is.
 
 A round is fully described by its two fences, so rows are never rewritten: each group only gathers
-the fences of its rounds. A large group is reduced to its moments and advances one round per pass.
-A small group hands its distinct values to one task, which plays all its rounds at once.
+the fences of its rounds. A pass reduces a group to a bounded number of parts: the moments of its
+core, and single values outside the core. One task then plays rounds on those parts until a fence
+cuts into the core, which most groups never see. The largest groups are all core, and advance one
+round per pass.
 """
 
 import numpy as np
@@ -13,16 +15,16 @@ from deedmart.functions import exprs
 from deedmart.operators.lookup import broadcast_if_small
 from deedmart.runtime import cached, stored
 
-MAX_ROWS_PER_TASK = 1_000_000
+# Up to the first size a group has no core. Up to the second, its core is the middle 90%.
+SMALL_GROUP = 10_000
+LARGE_GROUP = 5_000_000
 # Keeps rounding noise from clipping a group of equal values.
 SLACK = 1e-9
 
 _WITHIN_FENCES = "value >= coalesce(low, value) AND value <= coalesce(high, value)"
 
 
-def clipped_rows(
-    rows: DataFrame, sigmas: float = 3.0, max_rows_per_task: int = MAX_ROWS_PER_TASK
-) -> DataFrame:
+def clipped_rows(rows: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """The rows that clipping removes, with ``removed_in_round`` (from 1) and ``too_high``.
 
     ``rows`` needs a non-null bigint ``key`` for the group and a finite double ``value``. Each round
@@ -31,14 +33,9 @@ def clipped_rows(
     if sigmas < 1:
         raise ValueError("Below one standard deviation a round could remove a whole group.")
     with cached(rows.select("key", "value")) as values:
-        no_fences = "cast(array() AS array<double>)"
-        groups = stored(
-            values.groupBy("key")
-            .agg(*exprs("count(*) AS size"))
-            .selectExpr("*", f"{no_fences} AS lows", f"{no_fences} AS highs", "false AS settled")
-        )
+        groups = stored(_unclipped_groups(values))
         while not groups.where("NOT settled").isEmpty():
-            groups = stored(_advance(values, groups, sigmas, max_rows_per_task))
+            groups = stored(_advance(values, groups, sigmas))
 
     crossed = "zip_with(lows, highs, (bottom, top) -> value < bottom OR value > top)"
     return (
@@ -51,12 +48,23 @@ def clipped_rows(
     )
 
 
+def _unclipped_groups(values: DataFrame) -> DataFrame:
+    core = f"""CASE WHEN count(*) > {LARGE_GROUP} THEN array(min(value), max(value))
+        WHEN count(*) > {SMALL_GROUP} THEN percentile_approx(value, array(0.05, 0.95), 200) END"""
+    no_fences = "cast(array() AS array<double>)"
+    return (
+        values.groupBy("key")
+        .agg(*exprs(f"{core} AS core"))
+        .selectExpr("*", f"{no_fences} AS lows", f"{no_fences} AS highs", "false AS settled")
+    )
+
+
 def _with_fences(rows: DataFrame, groups: DataFrame) -> DataFrame:
     tightest = groups.selectExpr("*", "array_max(lows) AS low", "array_min(highs) AS high")
     return rows.join(broadcast_if_small(tightest), "key")
 
 
-def _advance(values: DataFrame, groups: DataFrame, sigmas: float, max_rows: int) -> DataFrame:
+def _advance(values: DataFrame, groups: DataFrame, sigmas: float) -> DataFrame:
     """One pass over the values: at least one more round for every unsettled group."""
 
     def play_rounds(parts: pa.Table) -> pa.Table:
@@ -73,7 +81,7 @@ def _advance(values: DataFrame, groups: DataFrame, sigmas: float, max_rows: int)
                 break
             lows.append(low)
             highs.append(high)
-            if (least < most).any():
+            if (least < most)[~kept].any():
                 break  # Moments cannot be split; the next pass recomputes them within the fences.
             left = left[:, kept]
         fences = pa.list_(pa.float64())
@@ -89,7 +97,7 @@ def _advance(values: DataFrame, groups: DataFrame, sigmas: float, max_rows: int)
     parts = (
         _with_fences(values, groups.where("NOT settled"))
         .where(_WITHIN_FENCES)
-        .groupBy(*exprs("key", f"if(size <= {max_rows}, value, NULL) AS part"))
+        .groupBy(*exprs("key", "if(value BETWEEN core[0] AND core[1], NULL, value) AS part"))
         .agg(
             *exprs(
                 "count(*) AS weight",
@@ -105,7 +113,7 @@ def _advance(values: DataFrame, groups: DataFrame, sigmas: float, max_rows: int)
     )
     return groups.join(played, "key", "left").selectExpr(
         "key",
-        "size",
+        "core",
         "coalesce(concat(lows, new_lows), lows) AS lows",
         "coalesce(concat(highs, new_highs), highs) AS highs",
         "coalesce(finished, true) AS settled",

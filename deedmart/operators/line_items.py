@@ -11,16 +11,9 @@ from deedmart.operators.cleaning import cleaned, line_item_fingerprint
 from deedmart.operators.dimensions import foreign_key
 from deedmart.operators.lookup import is_small
 from deedmart.operators.sieve import SIEVE_CAPACITY, sieve
-from deedmart.schemas import (
-    CONVERTED_COLUMNS,
-    DIMENSIONS,
-    FACT_ATTRIBUTES,
-    FINGERPRINT,
-    FOREIGN_KEYS,
-    TRACKED_COLUMNS,
-)
+from deedmart.schemas import DIMENSIONS, FINGERPRINT, FOREIGN_KEYS, MEASURES, TRACKED_COLUMNS
 
-_ATTRIBUTE_SOURCES = ("transaction_number", *CONVERTED_COLUMNS, "parking")
+_UNCLEANED = ("transaction_number", *MEASURES, "parking")
 
 
 def line_items(
@@ -30,24 +23,32 @@ def line_items(
 ) -> DataFrame:
     """One row per line item, with the fact's columns except ``fact_id``.
 
-    Copies collapse within each task before the only shuffle, so a flood of them is harmless.
-    Labels are reduced to keys before that shuffle and values are converted after it. Copies may
-    disagree in ``extra_columns``; the smallest folded value is kept, or null if ``staged`` lacks
-    the column.
+    Copies collapse within each task before the only shuffle, so a flood of them is harmless, and
+    labels are reduced to keys before it. The grouping leaves each partition in date order, which
+    lets Parquet skip most of a stored fact when a report asks for a period.
+
+    Copies may disagree in ``extra_columns``; the smallest folded value is kept, or null if
+    ``staged`` lacks the column.
     """
     present = staged.columns
     keyed = staged.selectExpr(
+        *cleaned("transaction_date"),
         f"{line_item_fingerprint(identity)} AS {FINGERPRINT}",
-        *_ATTRIBUTE_SOURCES,
+        *_UNCLEANED,
         *(f"{foreign_key(dimension)} AS {dimension.key}" for dimension in DIMENSIONS),
         *(f"{fold(name if name in present else 'NULL')} AS {name}" for name in extra_columns),
     )
-    distinct = keyed.groupBy(FINGERPRINT).agg(
-        *exprs(*(f"first({name}) AS {name}" for name in (*_ATTRIBUTE_SOURCES, *FOREIGN_KEYS))),
+    distinct = keyed.groupBy("transaction_date", FINGERPRINT).agg(
+        *exprs(*(f"first({name}) AS {name}" for name in (*_UNCLEANED, *FOREIGN_KEYS))),
         *exprs(*(f"min({name}) AS {name}" for name in extra_columns)),
     )
-    attributes = cleaned(*FACT_ATTRIBUTES)
-    return distinct.selectExpr(*attributes, *FOREIGN_KEYS, FINGERPRINT, *extra_columns)
+    return distinct.sortWithinPartitions("transaction_date").selectExpr(
+        "transaction_date",
+        *cleaned("transaction_number", *MEASURES.values(), "parking"),
+        *FOREIGN_KEYS,
+        FINGERPRINT,
+        *extra_columns,
+    )
 
 
 def unseen_items(items: DataFrame, stored: DataFrame, arriving: DataFrame) -> DataFrame:

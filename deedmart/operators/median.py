@@ -12,7 +12,7 @@ from deedmart.functions import exprs
 from deedmart.operators.lookup import broadcast_if_small
 from deedmart.runtime import stored
 
-MAX_SORTED_ROWS = 1_000_000
+MAX_SORTED_ROWS = 100_000
 BINS = 1024
 
 # Equal steps on a log scale, so that a far-off value does not crowd all others into one bin.

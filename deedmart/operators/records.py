@@ -1,20 +1,21 @@
 """From CSV lines to records, and from text records to typed rows.
 
-Parsed lines keep the columns they came with and gain the 22 export fields, a ``reason`` and a
+Parsed lines keep the columns they came with and gain the export's fields, a ``reason`` and a
 ``column_name``. A line with a null ``reason`` is accepted; any other is rejected.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from deedmart.functions.conversions import to_number, to_timestamp
-from deedmart.schemas import EXPORT_FIELDS, RECORD, ExportField, ddl
+from deedmart.schemas import EXPORT_COLUMNS, EXPORT_FIELDS, ExportField, ddl
 
 ACCEPTED = "reason IS NULL"
 REJECTED = "reason IS NOT NULL"
 
 # RFC 4180: a field is wholly quoted, with inner quotes doubled, or has no quote and no comma.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"^(?:{_FIELD},){{{len(EXPORT_FIELDS) - 1}}}+{_FIELD}\z"
 
 # No line holds a line feed, so an option set to one never applies. Only an unquoted empty field is
 # then null, and nothing but a quote escapes a quote.
@@ -22,18 +23,19 @@ _CSV_OPTIONS = r"""map('escape', '"', 'emptyValue', '',
     'nullValue', '\n', 'lineSep', '\n', 'charToEscapeQuoteEscaping', '\n')"""
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Split each ``line`` into text fields, by position. Blank lines are dropped.
+def parse_lines(lines: DataFrame, fields: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+    """Split each ``line`` into the text ``fields``, by position. Blank lines are dropped.
 
-    An empty field is null unless it is quoted. A line that is not a record of 22 well-quoted fields
-    is ``malformed`` and gets null fields.
+    An empty field is null unless it is quoted. A line with broken quoting or another number of
+    fields is ``malformed`` and gets null fields.
     """
     without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
-    record = f"from_csv(line, '{ddl(RECORD)}', {_CSV_OPTIONS})"
+    well_formed = rf"^(?:{_FIELD},){{{len(fields) - 1}}}+{_FIELD}\z"
+    record = f"from_csv(line, '{ddl(dict.fromkeys(fields, 'string'))}', {_CSV_OPTIONS})"
     return (
         lines.where(r"ltrim(line) NOT IN ('', '\r')")
         .selectExpr("* EXCEPT (line)", without_return)
-        .selectExpr("*", f"if(line RLIKE r'{_RECORD}', NULL, 'malformed') AS reason")
+        .selectExpr("*", f"if(line RLIKE r'{well_formed}', NULL, 'malformed') AS reason")
         # As a generator the parser runs once per line; in a projection, every later condition on
         # a field would get its own copy of it.
         .selectExpr("*", f"inline(array(if({ACCEPTED}, {record}, NULL)))")

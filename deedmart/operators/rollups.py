@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from deedmart.functions import exprs, measures
 from deedmart.operators.reshape import union_all
+from deedmart.schemas import PROJECT
 
 # The four KPIs over any grouping of the rows of ``cell_totals``.
 ROLLED_UP_KPIS = (
@@ -27,6 +28,8 @@ def cell_totals(facts: DataFrame, cell: Sequence[str]) -> DataFrame:
     A deal's cells are gathered in a set, so ``cell`` must have few possible values: calendar
     periods or members of the fixed-size dimensions, not projects.
     """
+    if not PROJECT.columns.keys().isdisjoint(cell):
+        raise ValueError("There are too many projects to roll up by; group by them directly.")
     sums = facts.groupBy(*cell).agg(
         *exprs(
             measures.LINE_ITEMS,

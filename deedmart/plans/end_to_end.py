@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from deedmart.plans.chain import catch_up
-from deedmart.plans.load import LandingZone, load_new_files
+from deedmart.plans.load import load_new_files
 from deedmart.reports.kpis import kpis
+from deedmart.sources.landing_zone import LandingZone
 from deedmart.sources.table import LOAD_ID
 from deedmart.sources.warehouse import Warehouse
 

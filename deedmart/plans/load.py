@@ -6,11 +6,11 @@ last, so it is the commit: a load that stopped before it is done again under the
 replacing whatever the first try stored.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmart import schemas
@@ -20,24 +20,9 @@ from deedmart.operators.reshape import union_all
 from deedmart.profiling import exports as export_profile
 from deedmart.runtime import concurrently
 from deedmart.sources.export_files import Exports, read_new_exports
+from deedmart.sources.landing_zone import LandingZone
 from deedmart.sources.table import LOAD_ID, Table
 
-QUARANTINE = {
-    "file_name": "string",
-    "position": "bigint",
-    "line": "string",
-    "reason": "string",
-    "column_name": "string",
-}
-LOAD_REPORT = {
-    "file_name": "string",
-    "rows_parsed": "bigint",
-    "rows_loaded": "bigint",
-    "errors_seen": "bigint",
-    "first_error": "string",
-    "rows_before": "bigint",
-    "rows_after": "bigint",
-}
 PREVIEW_COLUMNS = (
     "transaction_number",
     "instance_date",
@@ -57,52 +42,50 @@ class RowFormat:
     to_rows: Callable[[DataFrame], DataFrame]
 
 
-def _staged_rows(parsed: DataFrame) -> DataFrame:
-    """Accepted records, dated by the day in their file's name or else by the day of the load."""
+def all_text(extra_columns: Sequence[str] = ()) -> RowFormat:
+    """The staging format, for files that have ``extra_columns`` after the standard fields.
+
+    Rows are dated by the day in their file's name, or else by the day of the load.
+    """
+    schemas.require_free_names(extra_columns, {*schemas.STAGING, *schemas.QUARANTINE, LOAD_ID})
     named_day = r"try_cast(regexp_substr(file_name, r'\d{4}-\d\d-\d\d') AS date)"
     export_date = f"coalesce({named_day}, current_date()) AS export_date"
-    return parsed.where(ACCEPTED).selectExpr("*", export_date)
+    return RowFormat(
+        columns={**schemas.STAGING, **dict.fromkeys(extra_columns, "string")},
+        screen=partial(parse_lines, fields=(*schemas.EXPORT_COLUMNS, *extra_columns)),
+        to_rows=lambda parsed: parsed.where(ACCEPTED).selectExpr("*", export_date),
+    )
 
 
-ALL_TEXT = RowFormat(schemas.STAGING, parse_lines, _staged_rows)
+ALL_TEXT = all_text()
 TYPED = RowFormat(schemas.TYPED_RAW, lambda lines: check_types(parse_lines(lines)), typed_rows)
 
 
-class LandingZone:
-    """A folder with a table of loaded ``transactions`` and the tables that account for them."""
-
-    def __init__(self, spark: SparkSession, root: str, row_format: RowFormat) -> None:
-        self.spark = spark
-        self.root = root
-        self.row_format = row_format
-        columns = {"file_name": "string", **row_format.columns}
-        self.transactions = Table(spark, f"{root}/transactions", columns)
-        self.quarantine = Table(spark, f"{root}/quarantine", QUARANTINE)
-        self.history = Table(spark, f"{root}/load_history", LOAD_REPORT)
-        self.null_profile = Table(spark, f"{root}/null_profile", export_profile.NULL_PROFILE)
-        self.record_counts = Table(spark, f"{root}/record_counts", export_profile.RECORD_COUNTS)
-
-    def committed_rows(self) -> DataFrame:
-        """The loaded rows, without those of a load that is still running or has stopped midway."""
-        return self.transactions.read().where(f"{LOAD_ID} < {self.history.next_load()}")
-
-
-def load_new_files(zone: LandingZone, source: str, profile: bool = False) -> int:
+def load_new_files(
+    zone: LandingZone, source: str, row_format: RowFormat = ALL_TEXT, profile: bool = False
+) -> int:
     """Load the files at ``source`` that are not in the history, and return the load's number.
 
-    Without new files nothing is written, and that load reads as empty. Raises
+    Without new files no load is made, and that number reads as empty. Raises
     ``FileNotFoundError`` if ``source`` is missing.
     """
-    exports = read_new_exports(zone.spark, source, loaded=zone.history.read())
-    return load_exports(zone, exports, profile) if exports else zone.history.next_load()
+    if exports := read_new_exports(zone.spark, source, loaded=zone.history.read()):
+        return load_exports(zone, exports, row_format, profile)
+    zone.ensure_table(row_format.columns)
+    return zone.history.next_load()
 
 
-def load_exports(zone: LandingZone, exports: Exports, profile: bool = False) -> int:
+def load_exports(
+    zone: LandingZone, exports: Exports, row_format: RowFormat = ALL_TEXT, profile: bool = False
+) -> int:
     """Append ``exports`` to the zone as one load and return its number.
 
     With ``profile``, each file's nulls and repeated transaction numbers are recorded first.
     """
+    zone.ensure_table(row_format.columns)
     load_id = zone.history.next_load()
+    if zone.transactions.next_load() > load_id + 1:
+        raise RuntimeError(f"The load history of {zone.root} lacks loads that its table holds.")
 
     def store(*contents: tuple[Table, DataFrame]) -> None:
         writes = (partial(table.overwrite_load, rows, load_id) for table, rows in contents)
@@ -115,9 +98,9 @@ def load_exports(zone: LandingZone, exports: Exports, profile: bool = False) ->
             (zone.null_profile, export_profile.null_profile(parsed)),
             (zone.record_counts, export_profile.record_counts(parsed)),
         )
-    screened = zone.row_format.screen(exports.lines)
+    screened = row_format.screen(exports.lines)
     store(
-        (zone.transactions, zone.row_format.to_rows(screened)),
+        (zone.transactions, row_format.to_rows(screened)),
         (zone.quarantine, screened.where(REJECTED)),
     )
     zone.history.commit_load(_load_report(zone, load_id, exports.files), load_id)

@@ -6,23 +6,9 @@ from deedmart.functions import exprs
 from deedmart.functions.measures import percentage
 from deedmart.operators.records import ACCEPTED, parse_lines
 from deedmart.operators.reshape import figures_per_column
-from deedmart.schemas import EXPORT_COLUMNS
+from deedmart.schemas import EXPORT_COLUMNS, NULL_PROFILE
 from deedmart.sources.export_files import Exports
 
-NULL_PROFILE = {
-    "file_name": "string",
-    "column_name": "string",
-    "null_count": "bigint",
-    "null_pct": "decimal(5,2)",
-    "na_count": "bigint",
-}
-RECORD_COUNTS = {
-    "file_name": "string",
-    "data_lines": "bigint",
-    "records": "bigint",
-    "repeated_numbers": "bigint",
-}
-
 
 def null_profile(parsed: DataFrame) -> DataFrame:
     """Per file, the columns with missing values. A literal ``NA`` is data and is counted apart."""

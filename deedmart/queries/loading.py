@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from deedmart.operators.records import REJECTED, parse_lines
 from deedmart.plans import load
 from deedmart.plans.end_to_end import run_end_to_end
-from deedmart.plans.load import ALL_TEXT, TYPED, LandingZone, RowFormat
+from deedmart.plans.load import TYPED
 from deedmart.profiling.exports import file_stats, null_profile
 from deedmart.runtime import scratch_folder
 from deedmart.schemas import EXPORT_COLUMNS
 from deedmart.sources.dataset import read_table
 from deedmart.sources.export_files import Exports
+from deedmart.sources.landing_zone import LandingZone
 from deedmart.sources.line_archive import archived_exports, archived_name, restore_exports
 from deedmart.sources.table import LOAD_ID
 from deedmart.sources.warehouse import Warehouse
@@ -18,14 +19,14 @@ from deedmart.sources.warehouse import Warehouse
 
 def load_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the export files, load them into a typed raw table and return its rows."""
-    zone = _new_zone(spark, TYPED)
-    load.load_new_files(zone, _landing_folder(spark, data_dir), profile=True)
+    zone = _new_zone(spark)
+    load.load_new_files(zone, _landing_folder(spark, data_dir), TYPED, profile=True)
     return zone.transactions.read().drop("file_name", LOAD_ID)
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export files into an all-text staging table and return its rows."""
-    zone = _new_zone(spark, ALL_TEXT)
+    zone = _new_zone(spark)
     load.load_new_files(zone, _landing_folder(spark, data_dir))
     export = f"{archived_name('file_name')} AS file_name"
     return zone.transactions.read().selectExpr(export, *EXPORT_COLUMNS)
@@ -35,18 +36,18 @@ def exports_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the export files through staging, the star and its checks to the KPIs per area."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     source = _landing_folder(spark, data_dir)
-    return run_end_to_end(source, _new_zone(spark, ALL_TEXT), warehouse)
+    return run_end_to_end(source, _new_zone(spark), warehouse)
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the typed load and return what it parsed, loaded and skipped in each file."""
-    zone = _new_zone(spark, TYPED)
-    return zone.history.read_load(load.load_exports(zone, _exports(spark, data_dir)))
+    zone = _new_zone(spark)
+    return zone.history.read_load(load.load_exports(zone, _exports(spark, data_dir), TYPED))
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that the typed load would skip, and return them with their reasons."""
-    quarantine = _new_zone(spark, TYPED).quarantine
+    quarantine = _new_zone(spark).quarantine
     quarantine.append(TYPED.screen(_exports(spark, data_dir).lines).where(REJECTED))
     return quarantine.read().drop("position", LOAD_ID)
 
@@ -76,5 +77,5 @@ def _landing_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _new_zone(spark: SparkSession, row_format: RowFormat) -> LandingZone:
-    return LandingZone(spark, scratch_folder(spark, "raw"), row_format)
+def _new_zone(spark: SparkSession) -> LandingZone:
+    return LandingZone(spark, scratch_folder(spark, "zone"))

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deedmart.functions import exprs
 from deedmart.operators.reshape import union_all
-from deedmart.plans.load import ALL_TEXT, LandingZone
 from deedmart.runtime import scratch_folder
 from deedmart.schemas import TRACKED_COLUMNS
 from deedmart.sources.dataset import published_star, read_staging, read_table
+from deedmart.sources.landing_zone import LandingZone
 from deedmart.sources.line_archive import archived_name, restore_exports
 from deedmart.sources.warehouse import Warehouse
 from deedmart.streaming.daily_kpis import DailyKpis
@@ -23,7 +23,7 @@ from deedmart.streaming.runner import replay, stream_staged_rows
 def stream_load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export files into staging; return what is stored and quarantined per file."""
     root = scratch_folder(spark, "stream")
-    landing, zone = f"{root}/landing", LandingZone(spark, f"{root}/staging", ALL_TEXT)
+    landing, zone = f"{root}/landing", LandingZone(spark, f"{root}/staging")
     replay(
         read_table(spark, data_dir, "export_lines"),
         arrival_order="file_name",

@@ -1,6 +1,7 @@
 """The export layout and the warehouse's tables. Nothing is inferred from data."""
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from deedmart.functions.conversions import WHOLE_NUMBER
@@ -14,6 +15,13 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 
+def require_free_names(names: Iterable[str], taken: Collection[str]) -> None:
+    """Raise ``ValueError`` unless each name for a new column is plain and not ``taken``."""
+    for name in names:
+        if name in taken or not re.fullmatch(r"[a-z][a-z0-9_]*", name):
+            raise ValueError(f"{name!r} is not a free, lower-case column name.")
+
+
 @dataclass(frozen=True)
 class ExportField:
     """One field of a CSV export, with what the typed raw table demands of it."""
@@ -142,6 +150,37 @@ RECORD: Columns = dict.fromkeys(EXPORT_COLUMNS, "string")
 STAGING: Columns = {**RECORD, "export_date": "date"}
 TYPED_RAW: Columns = {field.name: field.raw_type for field in EXPORT_FIELDS}
 
+# The tables that account for loads.
+QUARANTINE: Columns = {
+    "file_name": "string",
+    "position": "bigint",
+    "line": "string",
+    "reason": "string",
+    "column_name": "string",
+}
+LOAD_REPORT: Columns = {
+    "file_name": "string",
+    "rows_parsed": "bigint",
+    "rows_loaded": "bigint",
+    "errors_seen": "bigint",
+    "first_error": "string",
+    "rows_before": "bigint",
+    "rows_after": "bigint",
+}
+NULL_PROFILE: Columns = {
+    "file_name": "string",
+    "column_name": "string",
+    "null_count": "bigint",
+    "null_pct": "decimal(5,2)",
+    "na_count": "bigint",
+}
+RECORD_COUNTS: Columns = {
+    "file_name": "string",
+    "data_lines": "bigint",
+    "records": "bigint",
+    "repeated_numbers": "bigint",
+}
+
 FACT_TABLE = "fact_transactions"
 FINGERPRINT = "source_row_hash"
 FACT_ATTRIBUTES: Columns = {

@@ -1,12 +1,15 @@
 """Export files archived in a table, one row (``file_name``, ``line_no``, ``line``) per line."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedmart.functions import exprs
+from deedmart.operators.reshape import union_all
 from deedmart.schemas import EXPORT_COLUMNS
 from deedmart.sources.export_files import Exports
 
-LINES_PER_PART = 500_000
+MIN_LINES_PER_PART = 10_000
+MAX_LINES_PER_PART = 1_000_000
 
 
 def archived_exports(archive: DataFrame) -> Exports:
@@ -21,32 +24,37 @@ def archived_exports(archive: DataFrame) -> Exports:
     return Exports(files, lines)
 
 
-def restore_exports(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_exports(archive: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Deliver the archived exports to a landing folder, to load them as files again.
 
-    Each export becomes a folder of parts, so that no task has to write a large one alone. Data
-    lines keep their bytes and order. Loads go by position, so every part gets the standard header.
+    Each export is cut into parts, so that no task has to write a large one alone. Data lines keep
+    their bytes and order. Loads go by position, so every part gets the standard header.
     """
-    lines = archive.selectExpr(
-        "concat('x', hex(file_name)) AS export",
-        f"line_no DIV {lines_per_part} AS part",
-        "line_no",
-        "line",
-    )
+    number = f"line_no DIV {lines_per_part or _part_size(archive)}"
+    part = f"concat(url_encode(file_name), '.', {number}) AS part"
+    lines = archive.selectExpr(part, "line_no", "line")
     header = ",".join(EXPORT_COLUMNS).upper()
-    headers = lines.select("export", "part").distinct().selectExpr("*", "NULL", f"'{header}'")
+    headers = lines.select("part").distinct().selectExpr("part", f"'{header}' AS line")
     (
-        lines.where("line_no != 1")
-        .union(headers)
-        .repartition("export", "part")
-        .sortWithinPartitions("export", "part", "line_no")
+        union_all([lines.where("line_no != 1"), headers])
+        .repartition("part")
+        .sortWithinPartitions("part", F.asc_nulls_first("line_no"))
         .drop("line_no")
-        .write.partitionBy("export", "part")
+        .write.partitionBy("part")
         .mode("append")
         .text(folder)
     )
 
 
 def archived_name(file_name: str) -> str:
-    """The SQL for the name of the archived export that a restored file is a part of."""
-    return f"cast(unhex(regexp_extract({file_name}, 'export=x([0-9A-F]*)', 1)) AS string)"
+    """The SQL for the name of the archived export that a restored file is a part of.
+
+    The name is escaped twice: once to plain ASCII, and once by Spark as a folder name.
+    """
+    return rf"url_decode(url_decode(regexp_extract({file_name}, r'^part=([^/]*)\.-?\d+/', 1)))"
+
+
+def _part_size(archive: DataFrame) -> int:
+    """A size that gives each core about two parts."""
+    even = archive.count() // (2 * archive.sparkSession.sparkContext.defaultParallelism)
+    return min(max(even, MIN_LINES_PER_PART), MAX_LINES_PER_PART)

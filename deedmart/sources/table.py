@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from deedmart.runtime import literal_rows
 from deedmart.schemas import Columns, ddl
 from deedmart.sources import filesystem
 
@@ -36,14 +37,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now, with their ``load_id``; later writes do not show in the result."""
-        schema = ddl({**self.columns, LOAD_ID: "bigint"})
-        if not filesystem.exists(self.spark, self.path):
-            return self.spark.sql(f"SELECT inline(cast(NULL AS array<struct<{schema}>>)) LIMIT 0")
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self._scan(self.path, {**self.columns, LOAD_ID: "bigint"})
 
     def read_load(self, load_id: int) -> DataFrame:
-        """The rows of one load, if it exists. No other load's files are opened."""
-        return self.read().where(f"{LOAD_ID} = {load_id:d}").drop(LOAD_ID)
+        """The rows of one load, if it exists. No other load's files are listed."""
+        return self._scan(self._folder(load_id), self.columns)
 
     def read_latest(self) -> DataFrame:
         """The rows of the last load, for tables in which each load supersedes the one before."""
@@ -63,8 +61,7 @@ class Table:
 
     def overwrite_load(self, rows: DataFrame, load_id: int) -> None:
         """Make load ``load_id`` hold exactly ``rows``, even none, whatever an earlier try left."""
-        folder = f"{self.path}/{LOAD_ID}={load_id}"
-        rows.selectExpr(*self.columns).write.mode("overwrite").parquet(folder)
+        rows.selectExpr(*self.columns).write.mode("overwrite").parquet(self._folder(load_id))
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the table's content with ``rows``, as load 0, and count them."""
@@ -74,6 +71,14 @@ class Table:
         """Replace the loads that ``rows`` name in ``load_id``. They may come from this table."""
         return self._write_partitions(rows, LOAD_ID, overwrite="dynamic")
 
+    def _folder(self, load_id: int) -> str:
+        return f"{self.path}/{LOAD_ID}={load_id:d}"
+
+    def _scan(self, folder: str, columns: Columns) -> DataFrame:
+        if not filesystem.exists(self.spark, folder):
+            return literal_rows(self.spark, [], columns).limit(0)
+        return self.spark.read.schema(ddl(columns)).parquet(folder)
+
     def _write_partitions(self, rows: DataFrame, load: str, overwrite: str) -> int:
         written = Observation()
         (

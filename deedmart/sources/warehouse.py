@@ -1,7 +1,6 @@
 """A warehouse on storage: a folder with the star's six tables and the layout of its fact."""
 
 import json
-import re
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
@@ -28,9 +27,7 @@ class FactLayout:
         if "instance_date" not in self.identity or set(self.identity) - set(schemas.RECORD):
             raise ValueError("An identity consists of export columns, instance_date among them.")
         taken = {*schemas.FACT, *schemas.LABELS, *schemas.TRACKED_COLUMNS, LOAD_ID}
-        for name in self.extra_columns:
-            if name in taken or not re.fullmatch(r"[a-z][a-z0-9_]*", name):
-                raise ValueError(f"{name!r} is not a free, lower-case column name.")
+        schemas.require_free_names(self.extra_columns, taken)
 
 
 class Warehouse:

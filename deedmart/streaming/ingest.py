@@ -5,16 +5,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deedmart.operators.lookup import broadcast_if_small
 from deedmart.plans.chain import refresh_and_validate
-from deedmart.plans.load import LandingZone, load_exports
+from deedmart.plans.load import ALL_TEXT, RowFormat, load_exports
 from deedmart.runtime import cached
 from deedmart.schemas import TRACKED_COLUMNS
 from deedmart.sources.export_files import Exports, stream_export_lines
+from deedmart.sources.landing_zone import LandingZone
 from deedmart.sources.warehouse import Warehouse
 from deedmart.streaming.runner import FILE_SOURCE_OPTIONS, start_stream
 
 
 def load_stream(
-    zone: LandingZone, source: str, every: str | None = None, **options: str
+    zone: LandingZone,
+    source: str,
+    every: str | None = None,
+    row_format: RowFormat = ALL_TEXT,
+    **options: str,
 ) -> StreamingQuery:
     """Load the CSV files that arrive in ``source`` into ``zone``, each exactly once.
 
@@ -26,9 +31,10 @@ def load_stream(
         loaded = broadcast_if_small(zone.history.read().select("file_name"))
         new_lines = lines.join(loaded, "file_name", "left_anti")
         # A stream only knows of files through their lines, so it lists none beside them.
-        load_exports(zone, Exports(files=new_lines.limit(0), lines=new_lines))
+        load_exports(zone, Exports(files=new_lines.limit(0), lines=new_lines), row_format)
 
     lines = stream_export_lines(zone.spark, source, **{**FILE_SOURCE_OPTIONS, **options})
+    zone.ensure_table(row_format.columns)
     return start_stream(lines, load_batch, f"{zone.root}/stream_progress", every)
 
 

@@ -35,6 +35,7 @@ SOUND_DIMENSIONS = {
 
 _ODD_TEXTS = [None, "", "  ", "NA", " na ", "N/A", "\t", "Côte", "CÔTE ", "a|,b", 'x, "y"', "😀"]
 _ODD_NUMBERS = [None, "", " ", "1000.0", "12.5", "-12.5", " 7 ", "1e3", "1,250", "NaN", "\t5", "0"]
+_ODD_NUMBERS += ["1" + "0" * 25, "9" * 39]
 _ODD_DATES = [
     None,
     "",
@@ -43,8 +44,9 @@ _ODD_DATES = [
     "2026-9-01 10:00:00",
     " 2026-09-01 10:00:00",
     "2026-03-08 02:30:00",
+    "0001-01-01 00:00:00",
     "1970-01-01 00:00:00",
-    "2062-10-31 23:59:59",
+    "9999-12-31 23:59:59",
 ]
 
 

@@ -43,12 +43,16 @@ def test_the_typed_loader_reports_and_needs_its_source(deedmart, tmp_path, capsy
     assert all(text in printed for text in ("header_ok", "null_pct", "bad_date in instance_date"))
 
 
-def test_building_and_evolving_from_parquet(spark, deedmart, tmp_path):
-    staged(spark, record()).write.parquet(str(tmp_path / "first"))
-    staged(spark, record("S-2", land_number="l-1")).write.parquet(str(tmp_path / "next"))
-    assert deedmart("build @first @dw") == 0
+def test_a_new_field_travels_from_the_export_to_the_fact(spark, deedmart, tmp_path):
+    staged(spark, record()).write.parquet(str(tmp_path / "history"))
+    assert deedmart("build @history @dw") == 0
+    write_export(tmp_path / "landing/a.csv", csv_line())
+    assert deedmart("load-staging @landing @staging") == 0
+
+    write_export(tmp_path / "landing/b.csv", csv_line("S-2") + ",l-1")
+    assert deedmart("load-staging @landing @staging --extra-columns land_number") == 0
     assert deedmart("add-column @dw land_number") == 0
-    assert deedmart("refresh @next @dw") == 0
+    assert deedmart("refresh @staging @dw") == 0
     fact = spark.read.option("mergeSchema", "true").parquet(str(tmp_path / "dw/fact_transactions"))
     assert rows_of(fact, "transaction_number", "land_number") == [("S-1", None), ("S-2", "L-1")]
 

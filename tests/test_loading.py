@@ -2,18 +2,20 @@
 
 import gzip
 import random
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from deedmart.operators.records import check_types, parse_lines
-from deedmart.plans.load import ALL_TEXT, TYPED, LandingZone, load_new_files
+from deedmart.plans.load import TYPED, load_new_files
 from deedmart.profiling.exports import file_stats
 from deedmart.runtime import literal_rows, session_settings
 from deedmart.schemas import EXPORT_COLUMNS
 from deedmart.sources.dataset import TABLES
 from deedmart.sources.export_files import read_exports
+from deedmart.sources.landing_zone import LandingZone
 from deedmart.sources.line_archive import archived_name, restore_exports
 from deedmart.sources.table import Table
 from tests.support import HEADER, csv_line, rows_of, stop, values_of, write_export
@@ -64,7 +66,7 @@ def test_marks_line_endings_compression_and_odd_names_change_nothing(spark, tmp_
     odd_path = source / "sub dir" / "a+b [1] 100%.csv"
     write_export(odd_path, *lines, header="\ufeff" + HEADER, ending="\r\n")
     (source / "packed.csv.gz").write_bytes(gzip.compress(plain.read_bytes()))
-    zone = LandingZone(spark, str(tmp_path / "zone"), ALL_TEXT)
+    zone = LandingZone(spark, str(tmp_path / "zone"))
 
     load_new_files(zone, str(source))
 
@@ -90,13 +92,13 @@ def test_a_file_split_over_many_tasks_loses_only_its_header(spark, tmp_path):
 
 
 def test_each_run_appends_only_new_files_and_accounts_for_them(spark, tmp_path):
-    source, zone = tmp_path / "landing", LandingZone(spark, str(tmp_path / "zone"), TYPED)
+    source, zone = tmp_path / "landing", LandingZone(spark, str(tmp_path / "zone"))
     write_export(source / "a.csv", csv_line(trans_value="1.005"), csv_line(area_en=None), "cut")
-    first = load_new_files(zone, str(source), profile=True)
+    first = load_new_files(zone, str(source), TYPED, profile=True)
     write_export(source / "b.csv")
     write_export(source / "c.csv", csv_line("S-2"), csv_line("S-3", trans_value="x"))
-    second = load_new_files(zone, str(source))
-    third = load_new_files(zone, str(source))
+    second = load_new_files(zone, str(source), TYPED)
+    third = load_new_files(zone, str(source), TYPED)
 
     assert rows_of(zone.history.read_load(first)) == [("a.csv", 3, 2, 1, "malformed: cut", 0, 2)]
     assert rows_of(zone.history.read_load(second).drop("first_error")) == [
@@ -114,7 +116,7 @@ def test_each_run_appends_only_new_files_and_accounts_for_them(spark, tmp_path):
 
 def test_a_load_that_stopped_before_its_commit_is_redone_without_doubles(spark, tmp_path):
     source = str(write_export(tmp_path / "a.csv", csv_line(), "cut"))
-    zone = LandingZone(spark, str(tmp_path / "zone"), ALL_TEXT)
+    zone = LandingZone(spark, str(tmp_path / "zone"))
     with stop(Table, "commit_load"):
         load_new_files(zone, source)
     assert zone.committed_rows().isEmpty()
@@ -124,8 +126,22 @@ def test_a_load_that_stopped_before_its_commit_is_redone_without_doubles(spark,
     assert (zone.transactions.read().count(), zone.quarantine.read().count()) == (1, 1)
 
 
+def test_a_load_refuses_to_damage_the_table(spark, tmp_path):
+    zone = LandingZone(spark, str(tmp_path / "zone"))
+    for name in ("a.csv", "b.csv"):
+        source = str(write_export(tmp_path / name, csv_line()))
+        load_new_files(zone, source)
+
+    with pytest.raises(ValueError, match="other types"):
+        load_new_files(zone, source, TYPED)
+    zone.history = replace(zone.history, path=str(tmp_path / "lost_history"))
+    with pytest.raises(RuntimeError, match="lacks loads"):
+        load_new_files(zone, source)
+    assert values_of(zone.transactions.read(), "file_name") == ["a.csv", "b.csv"]
+
+
 def test_a_missing_source_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
-    zone = LandingZone(spark, str(tmp_path / "zone"), TYPED)
+    zone = LandingZone(spark, str(tmp_path / "zone"))
     with pytest.raises(FileNotFoundError):
         load_new_files(zone, str(tmp_path / "missing"))
     load_new_files(zone, str(tmp_path))

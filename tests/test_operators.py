@@ -68,14 +68,17 @@ def test_medians_are_exact(spark, monkeypatch, max_sorted_rows):
     assert rows_of(medians) == [(key, len(v), statistics.median(v)) for key, v in groups.items()]
 
 
-@pytest.mark.parametrize("max_rows_per_task", [0, 100, 1_000_000])
-def test_clipping_equals_the_plain_loop(spark, max_rows_per_task):
+@pytest.mark.parametrize(("small", "large"), [(0, 0), (0, 1000), (35, 100), (1000, 1000)])
+def test_clipping_equals_the_plain_loop(spark, monkeypatch, small, large):
+    monkeypatch.setattr("deedmart.operators.clipping.SMALL_GROUP", small)
+    monkeypatch.setattr("deedmart.operators.clipping.LARGE_GROUP", large)
     dice = random.Random(3)
     groups = {
         0: [0.1] * 30,
         1: [1.0],
         2: [dice.gauss(0, 1) for _ in range(300)] + [8.0, -40.0, 900.0, 900.0],
         3: [5.0] * 40 + [4.0, 100.0],
+        4: [0.0, 1.0] * 20 + [1e2, 1e3, 1e4, 1e5, 1e6],
     }
     expected = [
         (key, values[position], *removal)
@@ -83,7 +86,7 @@ def test_clipping_equals_the_plain_loop(spark, max_rows_per_task):
         for position, removal in brute_force.clip(dict(enumerate(values))).items()
     ]
     assert max(removed_in_round for _, _, removed_in_round, _ in expected) >= 3
-    clipped = clipped_rows(keyed_values(spark, groups), max_rows_per_task=max_rows_per_task)
+    clipped = clipped_rows(keyed_values(spark, groups))
     assert_same_rows(rows_of(clipped), expected)
 
 

@@ -1,5 +1,6 @@
 """Every query that SQL can state gives the rows of that SQL, on ordinary, awkward and no data."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -29,9 +30,22 @@ def queries_with_sql():
             yield pytest.param(query, statement, id=name)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries' results. They mostly wait on tiny jobs, so they run side by side."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    queries = dict.fromkeys(item.callspec.params["query"] for item in selected)
+
+    def run(query):
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
 @pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    actual = query(spark, data_dir).toArrow()
+def test_query_matches_its_sql(results, data_dir, query, statement):
+    actual = results[query].result()
 
     generated = GENERATED.get(query.__name__, [])
     scope = [name for name in actual.column_names if name == "dimension"]

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from deedmart.plans.chain import run_history
-from deedmart.plans.load import ALL_TEXT, LandingZone, load_new_files
+from deedmart.plans.load import load_new_files
 from deedmart.sources.dataset import published_star
+from deedmart.sources.landing_zone import LandingZone
 from deedmart.sources.table import Table
 from deedmart.streaming.daily_kpis import DailyKpis
 from deedmart.streaming.ingest import load_stream, refresh_stream
@@ -41,7 +42,7 @@ def run_with_a_retry(start, table: str) -> None:
 
 
 def test_each_export_file_is_loaded_once(spark, tmp_path):
-    source, zone = tmp_path / "landing", LandingZone(spark, str(tmp_path / "zone"), ALL_TEXT)
+    source, zone = tmp_path / "landing", LandingZone(spark, str(tmp_path / "zone"))
 
     def start():
         return load_stream(zone, str(source), maxFilesPerTrigger="1")

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -82,6 +83,18 @@ def test_a_refresh_only_adds_and_a_rerun_writes_nothing(spark, warehouse):
     assert data_files(warehouse) == refreshed_files
 
 
+def test_the_fact_takes_one_shuffle_and_lies_in_date_order(spark, data_root, warehouse, capsys):
+    rows = read_staging(spark, str(data_root / "sf0.001"))
+    line_items.line_items(rows).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+    build(warehouse, rows)
+    for file in Path(warehouse.fact.path).rglob("*.parquet"):
+        dates = pq.ParquetFile(file).read()["transaction_date"].drop_null().to_pylist()
+        assert dates == sorted(dates)
+
+
 def test_a_build_replaces_all_earlier_loads(spark, warehouse):
     refresh(warehouse, staged(spark, record()))
     build(warehouse, staged(spark, record("S-2", area_en="Hill")))
@@ -185,4 +198,5 @@ def test_the_summary_follows_late_rows_reruns_and_rebuilds(spark, warehouse):
         assert summary(1) == expected
 
     build(warehouse, staged(spark, late))
-    assert summary(1) == [(8, 1, 5, "inserted")]
+    assert warehouse.fact.loads() == [0]
+    assert summary(0) == [(8, 1, 5, "inserted")]
