@@ -47,7 +47,8 @@ def project_segments(star: Star, segments: int = 5, min_sales: int = 5) -> DataF
         for feature, (mean, deviation) in zip(_FEATURES, moments)
     )
     points = projects.withColumn("features", array_to_vector(F.expr(f"array({standardised})")))
-    model = KMeans(k=segments, maxIter=100, tol=0.01, seed=1).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, maxIter=100, tol=0.01, seed=1, solver="row").fit(points)
 
     prices = [centre[0] for centre in model.clusterCenters()]
     by_price = sorted(range(len(prices)), key=prices.__getitem__)

@@ -20,6 +20,7 @@ log = logging.getLogger("deedmart")
 
 COMMANDS = {
     "inspect": commands.inspect_exports,
+    "restore": commands.restore,
     "load-raw": commands.load_raw,
     "load-staging": commands.load_staging,
     "build": commands.build_warehouse,
@@ -59,7 +60,7 @@ _ARGUMENTS = {
     "daily": {"action": "store_true", "help": "one row per day instead of per run"},
     "profile": {"choices": commands.PROFILES},
     "diagnosis": {"choices": commands.DIAGNOSES},
-    "query": {"choices": available_queries(), "metavar": "query", "help": "one of: %(choices)s"},
+    "query": {"choices": available_queries(), "metavar": "query", "help": "one of those below"},
     "by": {"nargs": "*", "choices": ATTRIBUTES, "metavar": "ATTRIBUTE", "help": "%(choices)s"},
     "choose": {"nargs": "+", "metavar": "ATTRIBUTE=VALUE", "help": "slicer choices"},
     "grants": {"help": "a Parquet table of principal and area_id"},
@@ -84,6 +85,10 @@ def build_parser() -> argparse.ArgumentParser:
                 subparser.add_argument(option, default=parameter.default, **settings)
         subparser.add_argument("--rows", type=int, default=50, help="how many result rows to print")
         subparser.add_argument("--output", help="write the whole result to this new Parquet folder")
+
+    listing = (f"{name}\n    {query.__doc__}" for name, query in available_queries().items())
+    subparsers.choices["query"].epilog = "\n".join(listing)
+    subparsers.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 

@@ -29,6 +29,7 @@ from deedmart.schemas import FACT_TABLE, GRANTS, TRACKED_COLUMNS, ddl
 from deedmart.sources import dataset, filesystem
 from deedmart.sources.export_files import read_exports
 from deedmart.sources.landing_zone import LandingZone
+from deedmart.sources.line_archive import restore_exports
 from deedmart.sources.table import LOAD_ID
 from deedmart.sources.warehouse import Warehouse
 from deedmart.streaming import ingest, runner
@@ -70,6 +71,11 @@ def inspect_exports(spark: SparkSession, source: str) -> DataFrame:
     return exports.file_stats(read_exports(spark, source))
 
 
+def restore(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Write the exports archived in a data set to a landing folder, to load them again."""
+    restore_exports(dataset.read_table(spark, data_dir, "export_lines"), folder)
+
+
 def load_raw(spark: SparkSession, source: str, zone: str) -> DataFrame:
     """Profile the new export files and append them to the typed raw table."""
     target = LandingZone(spark, zone)

@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedmart.operators.lookup import lookup
+from deedmart.runtime import estimated_bytes, stored
+
 # The summary has at most this many rows of two longs, however many keys there are.
 WORDS = 2**21
 # Up to this many keys, about one row in twenty or fewer passes without having one of them.
 SIEVE_CAPACITY = 10 * WORDS
+# A table up to this size has too few rows to overfill the sieve.
+MAX_UNCOUNTED_BYTES = 2**30
 
 _BITS = " | ".join(
     f"shiftleft(1L, cast(shiftright(sieve_hash, {shift}) & 63 AS int))" for shift in (40, 48, 56)
@@ -20,23 +25,33 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     three bits are set. ``rows`` is only scanned. Follow this with the exact join or grouping, which
     then has less to shuffle.
     """
-    return _sieve_by_hash(rows, key, wanted.selectExpr(f"xxhash64({key}) AS sieve_hash"))
+    return _sieve_by_hash(_hashed(rows, key), _hashed(wanted, key))
 
 
 def sieve_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """Every row that shares its ``key`` with another row, and some other rows.
+    """Every row that shares its ``key`` with another row, and a few other rows.
 
-    Repeats are found on 8-byte hashes, so the rows that stand alone are never shuffled whole.
+    Repeats are found on 8-byte hashes, so that the rows that stand alone need not be shuffled.
+    When so many keys repeat that the sieve would let everything pass, a join takes its place.
     """
-    hashes = rows.groupBy(F.expr(f"xxhash64({key}) AS sieve_hash")).count()
-    return _sieve_by_hash(rows, key, hashes.where("count > 1"))
+    hashed = _hashed(rows, key)
+    repeats = hashed.groupBy("sieve_hash").agg(F.expr("count(*) AS copies")).where("copies > 1")
+    if estimated_bytes(rows) > MAX_UNCOUNTED_BYTES:
+        repeats = stored(repeats)
+        if repeats.count() > SIEVE_CAPACITY:
+            joined = lookup(hashed, repeats, ["sieve_hash"], ["copies"], "spark_partition_id()")
+            return joined.where("copies IS NOT NULL").drop("sieve_hash", "copies")
+    return _sieve_by_hash(hashed, repeats)
+
+
+def _hashed(rows: DataFrame, key: str) -> DataFrame:
+    return rows.selectExpr("*", f"xxhash64({key}) AS sieve_hash")
 
 
-def _sieve_by_hash(rows: DataFrame, key: str, hashes: DataFrame) -> DataFrame:
+def _sieve_by_hash(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     word = f"pmod(sieve_hash, {WORDS})"
-    words = hashes.groupBy(F.expr(f"{word} AS sieve_word")).agg(
+    words = wanted.groupBy(F.expr(f"{word} AS sieve_word")).agg(
         F.expr(f"bit_or({_BITS}) AS sieve_bits")
     )
     passes = F.expr(f"{word} = sieve_word AND ({_BITS}) & ~sieve_bits = 0")
-    hashed = rows.selectExpr("*", f"xxhash64({key}) AS sieve_hash")
-    return hashed.join(F.broadcast(words), passes, "left_semi").drop("sieve_hash")
+    return rows.join(F.broadcast(words), passes, "left_semi").drop("sieve_hash")

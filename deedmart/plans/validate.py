@@ -6,7 +6,7 @@ differ on healthy data. ``profiling.line_items.reconcile`` explains that differe
 
 from pyspark.sql import DataFrame, Row
 
-from deedmart.operators.reshape import side_by_side
+from deedmart.operators.reshape import union_all
 from deedmart.operators.star import Star
 from deedmart.profiling.warehouse import duplicate_keys
 from deedmart.schemas import FINGERPRINT, FOREIGN_KEYS
@@ -29,24 +29,24 @@ def quality_report(star: Star) -> DataFrame:
     """
     null_keys = " + ".join(f"cast({key} IS NULL AS int)" for key in FOREIGN_KEYS)
     repeated_fingerprints = star.fact.groupBy(FINGERPRINT).count().where("count > 1")
-    figures = side_by_side(
-        duplicate_keys(star).selectExpr("count(*) AS duplicate_keys"),
-        repeated_fingerprints.selectExpr("count(*) AS duplicate_fingerprints"),
-        star.fact.selectExpr(
-            f"sum({null_keys}) AS orphan_keys",
-            "count(*) AS fact_rows",
-            "avg(cast(transaction_value_aed AS double)) AS avg_value",
-        ),
+    findings = union_all(
+        [
+            duplicate_keys(star).selectExpr("true AS duplicate_key"),
+            repeated_fingerprints.selectExpr("true AS duplicate_fingerprint"),
+            star.fact.selectExpr(
+                f"{null_keys} AS null_keys", "cast(transaction_value_aed AS double) AS value"
+            ),
+        ]
     )
-    return figures.selectExpr(
-        "duplicate_keys",
-        "orphan_keys",
-        "duplicate_fingerprints",
-        "fact_rows",
-        "avg_value",
-        f"{_PASSED} AS passed",
-        f"if({_PASSED}, {_MESSAGE}, NULL) AS message",
+    figures = findings.selectExpr(
+        "count(duplicate_key) AS duplicate_keys",
+        "sum(null_keys) AS orphan_keys",
+        "count(duplicate_fingerprint) AS duplicate_fingerprints",
+        "count(null_keys) AS fact_rows",
+        "avg(value) AS avg_value",
     )
+    message = f"if({_PASSED}, {_MESSAGE}, NULL) AS message"
+    return figures.selectExpr("*", f"{_PASSED} AS passed", message)
 
 
 def enforce_quality(star: Star) -> Row:

@@ -1,4 +1,4 @@
-"""DuckDB SQL that the reference statements share. It restates the rules; it imports none."""
+"""DuckDB SQL that the statements of all topics share. It restates the rules; it imports none."""
 
 EXPORT_COLUMNS = """transaction_number instance_date group_en procedure_en is_offplan_en
     is_free_hold_en usage_en area_en prop_type_en prop_sb_type_en trans_value procedure_area

@@ -241,3 +241,15 @@ def test_segments_are_tight_and_projects_lie_nearest_their_own(spark, data_dir):
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
     assert distances[np.arange(len(rows)), segments].sum() <= 0.6 * (points**2).sum()
+
+
+def test_fewer_projects_than_segments_are_numbered_by_price(spark, tmp_path):
+    values = {3: 9000, 4: 1000, 5: 1000}
+    facts = [
+        fact(10 * project + sale, project_id=project, transaction_value_aed=value)
+        for project, value in values.items()
+        for sale in range(5)
+    ]
+    data_dir = write_dataset(tmp_path, fact_transactions=facts, **SOUND_DIMENSIONS)
+    segments = rows_of(analytics.project_segments(spark, data_dir), "project_name", "segment")
+    assert segments == [("TOWER 3", 1), ("TOWER 4", 0), ("TOWER 5", 0)]
