@@ -42,7 +42,7 @@ def line_items(
         *exprs(*(f"first({name}) AS {name}" for name in (*_UNCLEANED, *FOREIGN_KEYS))),
         *exprs(*(f"min({name}) AS {name}" for name in extra_columns)),
     )
-    return distinct.sortWithinPartitions("transaction_date").selectExpr(
+    return distinct.sortWithinPartitions("transaction_date", FINGERPRINT).selectExpr(
         "transaction_date",
         *cleaned("transaction_number", *MEASURES.values(), "parking"),
         *FOREIGN_KEYS,
@@ -59,12 +59,16 @@ def unseen_items(items: DataFrame, stored: DataFrame, arriving: DataFrame) -> Da
     by their fingerprints or, if those are too many, by the days of their ``transaction_date``,
     which copies of a line item share.
     """
-    if not is_small(stored.select(FINGERPRINT)):
+    if not is_small(stored):
         key = FINGERPRINT if arriving.count() <= SIEVE_CAPACITY else day_of("transaction_date")
         stored = sieve(stored, arriving, key)
     return items.join(stored.select(FINGERPRINT), FINGERPRINT, "left_anti")
 
 
 def with_fact_ids(items: DataFrame, last_id: int) -> DataFrame:
-    """Give each row an unused id above ``last_id``. Gaps spare a global sort and a second pass."""
+    """Give each row an unused id above ``last_id``. Gaps spare a global sort and a second pass.
+
+    Ids count rows within a partition. ``line_items`` orders each partition completely, so a task
+    that is run again after the loss of an executor gives the same ids.
+    """
     return items.selectExpr(f"{last_id}L + 1 + monotonically_increasing_id() AS fact_id", "*")

@@ -48,7 +48,7 @@ def widen_identity(
         fact.rewrite(_refingerprint(fact.read(), items))
         warehouse.save_layout(wide)
     inserted = merge_members(warehouse, staged)
-    swallowed = items.join(fact.read(), FINGERPRINT, "left_anti")
+    swallowed = items.join(fact.read().hint("merge"), FINGERPRINT, "left_anti")
     return {**inserted, FACT_TABLE: fact.append(with_fact_ids(swallowed, last_fact_id(fact)))}
 
 
