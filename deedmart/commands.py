@@ -121,7 +121,7 @@ def run_chain(
 ) -> DataFrame:
     """Refresh and validate for each new delivery; fail if the warehouse's last validation did."""
     target = Warehouse(spark, warehouse)
-    chain.catch_up(target, _staged(spark, staging), delivered_by)
+    chain.catch_up(target, _staged(spark, staging), staging, delivered_by)
     chain.require_validated(target)
     return monitoring.recent_runs(chain.run_history(target).read())
 

@@ -25,7 +25,7 @@ def any_null(texts: Iterable[str]) -> str:
 
 def fold_filled(text: str) -> str:
     """The folded text, or null where it is missing."""
-    return f"if({is_missing(text)}, NULL, {fold(text)})"
+    return f"nullif({fold(text)}, '')"
 
 
 def optional_label(text: str) -> str:

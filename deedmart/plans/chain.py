@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,9 @@ log = logging.getLogger(__name__)
 
 RUN_HISTORY = {
     **TASK_RUNS,
+    "source": "string",
     "delivery": "string",
+    "staged_rows": "bigint",
     "members_inserted": "bigint",
     "fact_inserted": "bigint",
     "duplicate_keys": "bigint",
@@ -30,18 +33,27 @@ RUN_HISTORY = {
 }
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """A run's input, as the history names it: where it came from, which part, and how many rows."""
+
+    source: str
+    delivery: str
+    staged_rows: int | None = None
+
+
 def run_history(warehouse: Warehouse) -> Table:
     """One row per task run, with its state, times, error and figures."""
     return warehouse.table("run_history", RUN_HISTORY)
 
 
 def refresh_and_validate(
-    warehouse: Warehouse, staged: DataFrame, delivery: str | None = None
+    warehouse: Warehouse, staged: DataFrame, delivery: Delivery | None = None
 ) -> bool:
     """Refresh from ``staged``, check the stored tables, and return whether all checks passed.
 
-    ``delivery`` names the run's input in the history. A failed refresh is recorded and raised, and
-    no validation follows. A failed check is recorded, but it undoes nothing and later runs go on.
+    A failed refresh is recorded and raised, and no validation follows. A failed check is recorded,
+    but it undoes nothing and later runs go on.
     """
     runs: list[dict] = []
     try:
@@ -61,39 +73,40 @@ def refresh_and_validate(
 
 def require_validated(warehouse: Warehouse) -> None:
     """Raise ``QualityGateError`` if the last recorded task failed, so that a scheduler notices."""
-    for run in run_history(warehouse).read_latest().where(f"state = '{FAILED}'").collect():
-        raise QualityGateError(run.error_message)
+    failed = run_history(warehouse).read_latest().where(f"state = '{FAILED}'").first()
+    if failed:
+        raise QualityGateError(failed.error_message)
 
 
-def catch_up(warehouse: Warehouse, staged: DataFrame, delivered_by: str) -> None:
+def catch_up(warehouse: Warehouse, staged: DataFrame, source: str, delivered_by: str) -> None:
     """Run the chain for each delivery in ``staged`` that it has not completed, oldest first.
 
-    ``delivered_by`` names the column that tells deliveries apart, such as the export date or the
-    staging load; a delivery must be whole once it shows. A refresh only inserts, so giving it one
-    delivery leaves the same warehouse as giving it all rows so far, without reading them again.
-    No delivery is passed over: an error ends the call, and the next call starts with that delivery.
+    ``source`` names the staging table, and ``delivered_by`` its column that tells deliveries apart,
+    such as the export date or the load number. A delivery that has gained rows counts as new.
+
+    A refresh only inserts, so giving it one delivery leaves the same warehouse as giving it all
+    rows so far, without reading them again. No delivery is passed over: an error ends the call, and
+    the next call starts with that delivery.
     """
-    checked = run_history(warehouse).read().where("fact_rows IS NOT NULL")
+    completed = run_history(warehouse).read().where("fact_rows IS NOT NULL")
     pending = (
-        staged.selectExpr(f"{delivered_by} AS value")
-        .distinct()
-        .selectExpr("value", "coalesce(cast(value AS string), 'unknown') AS delivery")
-        .join(checked, "delivery", "left_anti")
-        .coalesce(1)
-        .orderBy("value")
+        staged.groupBy(F.col(delivered_by).alias("value"))
+        .agg(F.expr("count(*) AS staged_rows"))
+        .selectExpr("*", "coalesce(cast(value AS string), 'unknown') AS delivery")
+        .join(completed.where(F.col("source") == source), ["delivery", "staged_rows"], "left_anti")
     )
-    for delivery, value in pending.select("delivery", "value").collect():
-        rows = staged.where(F.col(delivered_by).eqNullSafe(value))
-        refresh_and_validate(warehouse, rows, delivery)
+    for each in pending.coalesce(1).orderBy("value").collect():
+        rows = staged.where(F.col(delivered_by).eqNullSafe(each.value))
+        refresh_and_validate(warehouse, rows, Delivery(source, each.delivery, each.staged_rows))
 
 
 @contextmanager
-def _task(runs: list[dict], name: str, delivery: str | None) -> Iterator[dict]:
+def _task(runs: list[dict], name: str, delivery: Delivery | None) -> Iterator[dict]:
     run = {
         "task_name": name,
-        "delivery": delivery,
         "state": SUCCEEDED,
         "scheduled_time": datetime.now(),
+        **(asdict(delivery) if delivery else {}),
     }
     runs.append(run)
     try:

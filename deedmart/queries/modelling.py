@@ -122,7 +122,7 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_refresh_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh and validate one warehouse export by export; return each run from the history."""
     warehouse = _new_warehouse(spark)
-    catch_up(warehouse, read_staging(spark, data_dir), delivered_by="export_date")
+    catch_up(warehouse, read_staging(spark, data_dir), data_dir, delivered_by="export_date")
     figures = ("fact_inserted", "fact_rows", "orphan_keys", "avg_value")
     validation_state = f"max(state) FILTER (WHERE task_name = '{schemas.VALIDATE_TASK}')"
     runs = run_history(warehouse).read().groupBy(*exprs("cast(delivery AS date) AS export_date"))

@@ -91,7 +91,7 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
 
     All jobs have ended when this returns or raises, so none is still writing after a failure.
     """
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
 

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmart.operators.reshape import union_all
-from deedmart.runtime import concurrently
+from deedmart.runtime import concurrently, literal_rows
+
+INVENTORY = {
+    "schema_name": "string",
+    "table_name": "string",
+    "column_count": "int",
+    "row_count": "bigint",
+}
 
 
 def publish_schema(
@@ -30,7 +37,7 @@ def publish_schema(
 
 def inventory(spark: SparkSession, schemas: Iterable[str]) -> DataFrame:
     """One row per table or view in ``schemas``, with its numbers of columns and rows."""
-    sizes = []
+    sizes = [literal_rows(spark, [], INVENTORY)]
     for schema in schemas:
         for listed in spark.sql(f"SHOW TABLES IN {_quote(schema)}").collect():
             if not listed.isTemporary:
@@ -42,7 +49,7 @@ def _table_size(spark: SparkSession, schema: str, name: str) -> DataFrame:
     table = spark.table(f"{_quote(schema)}.{_quote(name)}")
     return table.select(
         F.lit(schema.lower()), F.lit(name.lower()), F.lit(len(table.columns)), F.expr("count(*)")
-    ).toDF("schema_name", "table_name", "column_count", "row_count")
+    ).toDF(*INVENTORY)
 
 
 def _quote(identifier: str) -> str:

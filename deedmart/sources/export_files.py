@@ -9,11 +9,14 @@ under such a name and rename it when it is complete.
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from deedmart.functions import exprs
 from deedmart.sources import filesystem
 
+GZIP_BYTES_PER_TASK = 32 * 2**20
+
 # Reads each line as one field and drops each file's header, also when a file is split over tasks.
 # No line holds a line feed, so as separator and quote it turns both off.
 _LINE_OPTIONS = {
@@ -31,7 +34,7 @@ class Exports:
 
     ``files`` has one row per ``file_name``, also for files without data. ``lines`` has the
     ``file_name``, ``position`` and ``line`` of everything below the headers; ``position`` rises
-    through a file but need not be unique.
+    through a file but may skip numbers.
     """
 
     files: DataFrame
@@ -48,7 +51,7 @@ def read_exports(spark: SparkSession, source: str) -> Exports:
         .groupBy("file_name")
         .agg(*exprs("max(file_size) AS size_bytes", "min_by(value, i) AS header"))
     )
-    return Exports(files, _read_lines(spark.read, source, file_name))
+    return Exports(files, with_line_positions(_read_lines(spark.read, source, file_name)))
 
 
 def read_new_exports(spark: SparkSession, source: str, loaded: DataFrame) -> Exports | None:
@@ -56,24 +59,41 @@ def read_new_exports(spark: SparkSession, source: str, loaded: DataFrame) -> Exp
     file_name = _file_name(spark, source)
     files = (
         spark.read.load(source, format="binaryFile", recursiveFileLookup=True)
-        .selectExpr(file_name, "path")
+        .selectExpr(file_name, "path", "length")
         .join(loaded, "file_name", "left_anti")
     )
-    # One path per new file, a part of the listing that Spark has just made.
-    paths = [_escape_wildcards(row.path) for row in files.collect()]
-    if not paths:
+    # One row per new file, a part of the listing that Spark has just made.
+    listing = files.collect()
+    if not listing:
         return None
-    return Exports(files.select("file_name"), _read_lines(spark.read, paths, file_name))
+    paths = [_escape_wildcards(file.path) for file in listing]
+    lines = with_line_positions(_read_lines(spark.read, paths, file_name))
+
+    # One task has to unpack a gzip file, but it need not parse and write all of it as well.
+    if any(file.path.endswith(".gz") and file.length > GZIP_BYTES_PER_TASK for file in listing):
+        lines = lines.repartition(sum(file.length for file in listing) // GZIP_BYTES_PER_TASK + 1)
+    return Exports(files.select("file_name"), lines)
 
 
 def stream_export_lines(spark: SparkSession, source: str, **options: str) -> DataFrame:
-    """The lines of the files that arrive in ``source``, shaped like ``Exports.lines``."""
+    """The lines of the files that arrive in ``source``. Pass a batch to ``with_line_positions``."""
     return _read_lines(spark.readStream.options(**options), source, _file_name(spark, source))
 
 
-def _read_lines(reader, paths: str | list[str], file_name: str) -> DataFrame:
+def with_line_positions(lines: DataFrame) -> DataFrame:
+    """Shape freshly read lines as ``Exports.lines``.
+
+    A position is the byte at which the line's split starts, plus the line's row number in its task.
+    """
+    row_in_task = f"(monotonically_increasing_id() & {2**33 - 1})"
+    return lines.selectExpr("file_name", f"split_start + {row_in_task} AS position", "line")
+
+
+def _read_lines(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], file_name: str
+) -> DataFrame:
     lines = reader.schema("line string").options(**_LINE_OPTIONS).csv(paths)
-    return lines.selectExpr(file_name, "_metadata.file_block_start AS position", "line")
+    return lines.selectExpr(file_name, "_metadata.file_block_start AS split_start", "line")
 
 
 def _file_name(spark: SparkSession, source: str) -> str:

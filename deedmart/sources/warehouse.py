@@ -44,7 +44,8 @@ class Warehouse:
 
     @property
     def layout(self) -> FactLayout:
-        stored = json.loads(filesystem.read_text(self.spark, self._layout_path) or "{}")
+        text = filesystem.read_text(self.spark, self._layout_path)
+        stored = {} if text is None else json.loads(text)
         return FactLayout(**{name: tuple(columns) for name, columns in stored.items()})
 
     def save_layout(self, layout: FactLayout) -> None:

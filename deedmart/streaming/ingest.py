@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from deedmart.operators.lookup import broadcast_if_small
-from deedmart.plans.chain import refresh_and_validate
+from deedmart.plans.chain import Delivery, refresh_and_validate
 from deedmart.plans.load import ALL_TEXT, RowFormat, load_exports
 from deedmart.runtime import cached
 from deedmart.schemas import TRACKED_COLUMNS
-from deedmart.sources.export_files import Exports, stream_export_lines
+from deedmart.sources.export_files import Exports, stream_export_lines, with_line_positions
 from deedmart.sources.landing_zone import LandingZone
 from deedmart.sources.warehouse import Warehouse
 from deedmart.streaming.runner import FILE_SOURCE_OPTIONS, start_stream
@@ -29,7 +29,7 @@ def load_stream(
 
     def load_batch(lines: DataFrame, _batch_id: int) -> None:
         loaded = broadcast_if_small(zone.history.read().select("file_name"))
-        new_lines = lines.join(loaded, "file_name", "left_anti")
+        new_lines = with_line_positions(lines).join(loaded, "file_name", "left_anti")
         # A stream only knows of files through their lines, so it lists none beside them.
         load_exports(zone, Exports(files=new_lines.limit(0), lines=new_lines), row_format)
 
@@ -49,7 +49,7 @@ def refresh_stream(
 
     def refresh_batch(rows: DataFrame, batch_id: int) -> None:
         with cached(rows):
-            refresh_and_validate(warehouse, rows, delivery=f"stream batch {batch_id}")
+            refresh_and_validate(warehouse, rows, Delivery("stream", str(batch_id)))
 
     layout = warehouse.layout
     needed = staged.select(*dict.fromkeys(TRACKED_COLUMNS + layout.identity + layout.extra_columns))

@@ -80,17 +80,32 @@ def test_marks_line_endings_compression_and_odd_names_change_nothing(spark, tmp_
 
 
 def test_a_file_split_over_many_tasks_loses_only_its_header(spark, tmp_path):
-    lines = [csv_line(f"S-{number:03}") for number in range(200)]
+    lines = [csv_line(f"S-{number}") for number in range(200, 0, -1)]
     path = write_export(tmp_path / "large.csv", *lines)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         exports = read_exports(spark, str(path))
-        assert len(set(values_of(exports.lines, "position"))) > 10
-        assert values_of(exports.lines, "line") == lines
+        assert len(set(values_of(exports.lines, "spark_partition_id()"))) > 10
+        assert [line for _, line in rows_of(exports.lines, "position", "line")] == lines
         assert rows_of(file_stats(exports)) == [
             ("large.csv", path.stat().st_size, 200, 200, 22, True, 0)
         ]
 
 
+def test_a_large_gzip_file_is_spread_and_reports_its_first_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("deedmart.sources.export_files.GZIP_BYTES_PER_TASK", 200)
+    records = [csv_line(f"S-{number}") for number in range(99)]
+    plain = write_export(tmp_path / "a.csv", "z first", *records, "a last")
+    packed = tmp_path / "a.csv.gz"
+    packed.write_bytes(gzip.compress(plain.read_bytes()))
+    zone = LandingZone(spark, str(tmp_path / "zone"))
+
+    load_new_files(zone, str(packed))
+
+    assert len(zone.transactions.read().inputFiles()) > 1
+    report = rows_of(zone.history.read(), "rows_loaded", "first_error")
+    assert report == [(99, "malformed: z first")]
+
+
 def test_each_run_appends_only_new_files_and_accounts_for_them(spark, tmp_path):
     source, zone = tmp_path / "landing", LandingZone(spark, str(tmp_path / "zone"))
     write_export(source / "a.csv", csv_line(trans_value="1.005"), csv_line(area_en=None), "cut")

@@ -11,7 +11,7 @@ from deedmart.reports.monitoring import daily_status
 from deedmart.schemas import AREA, FAILED, REFRESH_TASK, SUCCEEDED, VALIDATE_TASK
 from deedmart.sources.dataset import published_star
 from tests.datasets import SOUND_DIMENSIONS, write_dataset
-from tests.support import fact, record, rows_of, staged, stop
+from tests.support import fact, record, rows_of, staged, stop, values_of
 
 
 def gate(spark, folder, facts, **dimensions):
@@ -57,13 +57,13 @@ def test_the_chain_records_every_task_and_resumes_where_it_failed(spark, warehou
     first, second = date(2026, 9, 20), date(2026, 10, 11)
     sound = record(export_date=first)
     with stop(chain, "refresh"):
-        chain.catch_up(warehouse, staged(spark, sound), "export_date")
-    chain.catch_up(warehouse, staged(spark, sound), "export_date")
+        chain.catch_up(warehouse, staged(spark, sound), "staging", "export_date")
+    chain.catch_up(warehouse, staged(spark, sound), "staging", "export_date")
     chain.require_validated(warehouse)
 
     both = staged(spark, sound, record("S-2", area_en=None, export_date=second))
-    chain.catch_up(warehouse, both, "export_date")
-    chain.catch_up(warehouse, both, "export_date")
+    chain.catch_up(warehouse, both, "staging", "export_date")
+    chain.catch_up(warehouse, both, "staging", "export_date")
 
     history = chain.run_history(warehouse).read()
     columns = ("run_id", "delivery", "task_name", "state", "error_message IS NOT NULL")
@@ -79,3 +79,10 @@ def test_the_chain_records_every_task_and_resumes_where_it_failed(spark, warehou
     assert warehouse.fact.read().count() == 2
     with pytest.raises(QualityGateError, match="1 orphan keys"):
         chain.require_validated(warehouse)
+
+
+def test_a_delivery_that_grew_or_has_another_source_is_not_passed_over(spark, warehouse):
+    chain.catch_up(warehouse, staged(spark, record()), "north", "export_date")
+    chain.catch_up(warehouse, staged(spark, record("S-2")), "south", "export_date")
+    chain.catch_up(warehouse, staged(spark, record(), record("S-3")), "north", "export_date")
+    assert values_of(warehouse.fact.read(), "transaction_number") == ["S-1", "S-2", "S-3"]
