@@ -15,6 +15,7 @@ from deedmart import commands
 from deedmart.operators.star import ATTRIBUTES
 from deedmart.plans.validate import QualityGateError
 from deedmart.queries import available_queries
+from deedmart.runtime import scratch_scope
 
 log = logging.getLogger("deedmart")
 
@@ -101,12 +102,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"deedmart {name}").getOrCreate()
     try:
-        result = COMMANDS[name](spark, **arguments)
+        with scratch_scope(spark):
+            result = COMMANDS[name](spark, **arguments)
+            if result is not None and output:
+                result.write.parquet(output)
+            elif result is not None:
+                result.show(rows, truncate=60)
     except (FileNotFoundError, QualityGateError) as failure:
         log.error("%s", failure)
         return 1
-    if result is not None and output:
-        result.write.parquet(output)
-    elif result is not None:
-        result.show(rows, truncate=60)
     return 0

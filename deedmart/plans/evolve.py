@@ -9,7 +9,7 @@ from deedmart.functions import exprs
 from deedmart.operators.cleaning import line_item_fingerprint
 from deedmart.operators.line_items import line_items, with_fact_ids
 from deedmart.plans.refresh import last_fact_id, merge_members
-from deedmart.runtime import stored
+from deedmart.runtime import scratch_scope, stored
 from deedmart.schemas import FACT_ATTRIBUTES, FACT_TABLE, FINGERPRINT, FOREIGN_KEYS, TRACKED_COLUMNS
 from deedmart.sources.warehouse import Warehouse
 
@@ -43,13 +43,14 @@ def widen_identity(
     fact = warehouse.fact
     # The old fingerprint rides along as an extra column, which upper-cases it.
     tagged = staged.selectExpr("*", f"{line_item_fingerprint(narrow.identity)} AS _narrow")
-    items = stored(line_items(tagged, wide.identity, (*wide.extra_columns, "_narrow")))
-    if wide != narrow:
-        fact.rewrite(_refingerprint(fact.read(), items))
-        warehouse.save_layout(wide)
-    inserted = merge_members(warehouse, staged)
-    swallowed = items.join(fact.read().hint("merge"), FINGERPRINT, "left_anti")
-    return {**inserted, FACT_TABLE: fact.append(with_fact_ids(swallowed, last_fact_id(fact)))}
+    with scratch_scope(warehouse.spark):
+        items = stored(line_items(tagged, wide.identity, (*wide.extra_columns, "_narrow")))
+        if wide != narrow:
+            fact.rewrite(_refingerprint(fact.read(), items))
+            warehouse.save_layout(wide)
+        inserted = merge_members(warehouse, staged)
+        swallowed = items.join(fact.read().hint("merge"), FINGERPRINT, "left_anti")
+        return {**inserted, FACT_TABLE: fact.append(with_fact_ids(swallowed, last_fact_id(fact)))}
 
 
 def _refingerprint(facts: DataFrame, items: DataFrame) -> DataFrame:

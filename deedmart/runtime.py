@@ -6,17 +6,21 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmart.schemas import Columns, ddl
+from deedmart.sources import filesystem
 
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -34,8 +38,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/deedmart-{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path in the shared folder. It stays there unless a ``scratch_scope`` ends."""
+    parent = _scope_folder.get() or shared_folder(spark)
+    return f"{parent}/deedmart-{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's scratch folders in one new folder, and remove that folder at the end.
+
+    Frames that read scratch tables must be used up inside the block.
+    """
+    with filesystem.temporary_folder(spark, shared_folder(spark), "deedmart-scope-") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -92,7 +111,8 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     All jobs have ended when this returns or raises, so none is still writing after a failure.
     """
     with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = (inheritable_thread_target(spark)(job) for job in jobs)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 
