@@ -36,6 +36,7 @@ def lookup(
     """
     smallest = exprs(*(f"min({name}) AS {name}" for name in values))
     if is_small(table):
+        # In one partition the grouping needs no shuffle.
         unique = table.coalesce(1).groupBy(*on).agg(*smallest)
         return rows.join(F.broadcast(unique), list(on), "left")
 

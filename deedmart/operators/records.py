@@ -45,11 +45,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = EXPORT_COLUMNS) -> Dat
 
 def check_types(parsed: DataFrame) -> DataFrame:
     """Also reject records that do not fit the typed raw table, naming the leftmost bad field."""
-    branches = " ".join(
-        f"WHEN {condition} THEN array('{reason}', '{field.name}')"
-        for field in EXPORT_FIELDS
-        for reason, condition in [_misfit(field)]
-    )
+    branches = " ".join(map(_misfit_branch, EXPORT_FIELDS))
     return parsed.selectExpr("*", f"CASE {branches} END AS misfit").selectExpr(
         "* EXCEPT (reason, column_name, misfit)",
         "coalesce(reason, misfit[0]) AS reason",
@@ -72,9 +68,11 @@ def _converted(field: ExportField) -> str:
     return to_number(field.name, field.raw_type)
 
 
-def _misfit(field: ExportField) -> tuple[str, str]:
-    """The reason for rejecting a value of this field, and the condition under which it applies."""
+def _misfit_branch(field: ExportField) -> str:
+    """The CASE branch that gives the reason and the column for a value that does not fit."""
     if field.raw_type == "string":
-        return "too_long", f"length({field.name}) > {field.max_length}"
-    reason = "bad_date" if field.raw_type == "timestamp_ntz" else "bad_number"
-    return reason, f"{field.name} IS NOT NULL AND {_converted(field)} IS NULL"
+        reason, condition = "too_long", f"length({field.name}) > {field.max_length}"
+    else:
+        reason = "bad_date" if field.raw_type == "timestamp_ntz" else "bad_number"
+        condition = f"{field.name} IS NOT NULL AND {_converted(field)} IS NULL"
+    return f"WHEN {condition} THEN array('{reason}', '{field.name}')"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from deedmart.operators.lookup import lookup
 from deedmart.runtime import estimated_bytes, stored
 
-# The summary has at most this many rows of two longs, however many keys there are.
+# A power of two. The summary has at most this many rows of two longs, for any number of keys.
 WORDS = 2**21
 # Up to this many keys, about one row in twenty or fewer passes without having one of them.
 SIEVE_CAPACITY = 10 * WORDS
@@ -49,7 +49,7 @@ def _hashed(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _sieve_by_hash(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    word = f"pmod(sieve_hash, {WORDS})"
+    word = f"(sieve_hash & {WORDS - 1})"
     words = wanted.groupBy(F.expr(f"{word} AS sieve_word")).agg(
         F.expr(f"bit_or({_BITS}) AS sieve_bits")
     )

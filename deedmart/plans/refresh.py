@@ -69,4 +69,4 @@ def _new_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     numbered = with_fact_ids(items, last_fact_id(fact))
     fingerprint = f"{line_item_fingerprint(layout.identity)} AS {FINGERPRINT}"
     arriving = staged.selectExpr(fingerprint, *cleaned("transaction_date"))
-    return unseen_items(numbered, fact.read(), arriving)
+    return unseen_items(numbered, fact.read(), arriving).sortWithinPartitions("transaction_date")

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         # The tests run thousands of tiny tasks, which a small, quick-starting JVM suits best.
         .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config(
             "spark.driver.extraJavaOptions",
             "-XX:+UseParallelGC -Xmn192m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",

@@ -64,6 +64,27 @@ def test_streams_chain_from_files_to_the_warehouse(deedmart, tmp_path):
     assert deedmart("validate @dw") == 0
 
 
+@pytest.mark.parametrize(
+    ("line", "column"),
+    [
+        ("profile DATA/transactions_staging.parquet --profile project-spellings", "normalized"),
+        ("refresh DATA/transactions_delta.parquet @dw --dry-run", "rows_to_insert"),
+        ("widen-fingerprint DATA/transactions_delta.parquet @dw", "rows_inserted"),
+        ("summarise @dw", "total_value"),
+        ("runs @dw --daily", "days_since_healthy"),
+        ("repair DATA @copy", "passed"),
+        ("report DATA --grants DATA/rls_bridge.parquet --login viewer001", "caption"),
+        ("stream-daily-kpis @arrivals @kpis", "max_value"),
+        ("stream-quality @arrivals @quality", "would_fail_gate"),
+        ("stream-unknown-members @arrivals DATA @unknown", "first_export"),
+    ],
+)
+def test_the_other_commands_show_their_results(deedmart, data_root, tmp_path, capsys, line, column):
+    (tmp_path / "arrivals").mkdir()
+    assert deedmart(line.replace("DATA", str(data_root / "sf0.001"))) == 0
+    assert column in capsys.readouterr().out
+
+
 def test_a_published_data_set_can_be_queried_and_validated(deedmart, data_root, capsys):
     assert deedmart(f"query kpi_totals {data_root}/sf0.001") == 0
     assert "price_per_sqft" in capsys.readouterr().out

@@ -43,6 +43,8 @@ def test_mistaken_slicers_are_refused(spark, small):
     star = published_star(spark, small)
     with pytest.raises(ValueError, match="colour"):
         kpis.kpis(star, by=["colour"])
+    with pytest.raises(ValueError, match="too many projects"):
+        kpis.hierarchy(star, ["area_name", "project_name"])
     with pytest.raises(TypeError, match="as a list"):
         kpis.kpis(star, slicers={"area_name": "HARBOUR"})
 

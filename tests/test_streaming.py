@@ -90,6 +90,18 @@ def test_the_quality_monitor_counts_each_row_once(spark, arrivals, tmp_path):
     assert rows_of(monitor.read()) == [(EARLY, 3, 1, 0, 1, True), (LATE, 2, 0, 0, 0, False)]
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, arrivals, tmp_path):
+    monitor = QualityMonitor(spark, str(tmp_path / "monitor"))
+    query = monitor.start(arrivals(), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert values_of(monitor.read(), "row_count") == [2, 3]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    finally:
+        query.stop()
+
+
 def test_unknown_members_add_up_over_batches(spark, arrivals, tmp_path):
     data_dir = write_dataset(tmp_path, **{**SOUND_DIMENSIONS, "dim_project": []})
     published = published_star(spark, data_dir).members
