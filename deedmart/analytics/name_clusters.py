@@ -7,7 +7,13 @@ from deedmart.functions.text import NOT_SPECIFIED
 from deedmart.operators.cleaning import cleaned
 from deedmart.operators.components import connected_components
 from deedmart.operators.lookup import lookup
-from deedmart.runtime import stored
+from deedmart.runtime import estimated_bytes, stored
+
+NAME_BYTES_PER_TASK = 8 * 2**20
+
+# Two independent 64-bit hashes, so that chance does not link two names.
+_HALVES = ("high_bits", "low_bits")
+_IN_NAME = "PARTITION BY node ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING"
 
 
 def project_name_clusters(staged: DataFrame) -> DataFrame:
@@ -42,13 +48,34 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     is one deletion from all the others, and names cut at the same position are one replacement
     apart. Each name is linked to just one of these, so edges grow linearly with the text.
     """
-    remainder = "concat(left(project_name, cut - 1), substr(project_name, cut + 1))"
-    filed = (
-        names.selectExpr("*", "explode(sequence(0, length(project_name))) AS cut")
-        .where("cut = 0 OR substr(project_name, cut, 1) NOT BETWEEN '0' AND '9'")
-        .selectExpr("node", "cut", f"unhex(md5({remainder})) AS remainder")
-    )
     # A remainder has at most one name per position and character, however common those names are.
-    whole = "min(if(cut = 0, node, NULL)) OVER (PARTITION BY remainder ORDER BY cut)"
-    same_cut = "min(node) OVER (PARTITION BY remainder ORDER BY cut RANGE CURRENT ROW)"
-    return filed.selectExpr("node AS a", f"coalesce({whole}, {same_cut}) AS b")
+    by_cut = f"PARTITION BY {', '.join(_HALVES)} ORDER BY cut"
+    whole = f"min(if(cut = 0, node, NULL)) OVER ({by_cut})"
+    same_cut = f"min(node) OVER ({by_cut} RANGE CURRENT ROW)"
+    return _remainders(names).selectExpr("node AS a", f"coalesce({whole}, {same_cut}) AS b")
+
+
+def _remainders(names: DataFrame) -> DataFrame:
+    """Per name, the hash of what is left after each ``cut`` of a non-digit; cut 0 removes nothing.
+
+    A text's hash is the XOR of the hashes of its characters with their positions. Characters before
+    a cut stay and those after it move up by one, so a running XOR gives all remainders in linear
+    time, where spelling them out would be quadratic. Cut 0 is that of a null added at the end.
+    """
+    # Names grow into a row per character here, so they are spread more thinly than a scan would.
+    cores = names.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, estimated_bytes(names) // NAME_BYTES_PER_TASK)
+    characters = names.repartition(tasks, "node").selectExpr(
+        "node", "posexplode(array_append(split(project_name, ''), NULL)) AS (place, character)"
+    )
+
+    def remainder(half: str) -> str:
+        stays = f"if(character IS NULL, 0, xxhash64('{half}', place, character))"
+        moves = f"if(character IS NULL, 0, xxhash64('{half}', place - 1, character))"
+        all_moved = f"bit_xor({moves}) OVER ({_IN_NAME} AND UNBOUNDED FOLLOWING)"
+        moved_back = f"bit_xor({moves} ^ {stays}) OVER ({_IN_NAME} AND CURRENT ROW)"
+        return f"{all_moved} ^ {moved_back} ^ {stays} AS {half}"
+
+    cut = "if(character IS NULL, 0, place + 1) AS cut"
+    hashed = characters.selectExpr("node", cut, "character", *map(remainder, _HALVES))
+    return hashed.where("cut = 0 OR character NOT BETWEEN '0' AND '9'").drop("character")

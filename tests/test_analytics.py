@@ -172,6 +172,14 @@ def test_name_clusters_in_a_dense_neighbourhood_and_of_long_names(spark):
     assert_same_rows(rows_of(clusters), expected_clusters(Counter(names)))
 
 
+def test_very_long_names_are_compared_whole(spark):
+    half = "AB C" * 25_000
+    names = [half + middle + half for middle in ("X", "X", "", "Y", "ZZZ")]
+    clusters = project_name_clusters(staged(spark, *(record(project_en=name) for name in names)))
+    middles = (f"replace({name}, 'AB C')" for name in ("project_name", "canonical_name"))
+    assert rows_of(clusters, *middles) == [("", "X"), ("X", "X"), ("Y", "X")]
+
+
 def test_every_recent_sale_gets_a_positive_finite_estimate(spark, data_dir):
     estimates = rows_of(analytics.value_model(spark, data_dir))
     recent = [(s["fact_id"], s["transaction_value_aed"]) for s in sales_of(data_dir, HELD_OUT)]
