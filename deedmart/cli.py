@@ -32,6 +32,7 @@ COMMANDS = {
     "add-column": commands.add_column,
     "widen-fingerprint": commands.widen_fingerprint,
     "repair": commands.repair,
+    "publish": commands.publish,
     "summarise": commands.summarise,
     "runs": commands.show_runs,
     "profile": commands.profile_staging,
@@ -57,6 +58,7 @@ _ARGUMENTS = {
     "extra_columns": {"nargs": "+", "help": "names for fields that follow the standard 22"},
     "delivered_by": {"help": "the column that tells deliveries apart (default: %(default)s)"},
     "identity": {"nargs": "+", "help": "the export columns that identify a line item"},
+    "schema": {"help": "the catalog schema (default: %(default)s)"},
     "dry_run": {"action": "store_true", "help": "only count what would be inserted"},
     "daily": {"action": "store_true", "help": "one row per day instead of per run"},
     "profile": {"choices": commands.PROFILES},

@@ -26,7 +26,7 @@ from deedmart.reports import kpis, monitoring, security
 from deedmart.reports.dashboard import dashboard
 from deedmart.runtime import literal_rows
 from deedmart.schemas import FACT_TABLE, GRANTS, TRACKED_COLUMNS, ddl
-from deedmart.sources import dataset, filesystem
+from deedmart.sources import catalog, dataset, filesystem
 from deedmart.sources.export_files import read_exports
 from deedmart.sources.landing_zone import LandingZone
 from deedmart.sources.line_archive import restore_exports
@@ -150,6 +150,14 @@ def repair(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return quality_report(dataset.published_star(spark, folder))
 
 
+def publish(spark: SparkSession, warehouse: str, schema: str = "dw") -> DataFrame:
+    """Give the star's tables names in the catalog, for SQL and BI tools, and list their sizes."""
+    tables = {name: table.path for name, table in Warehouse(spark, warehouse).star_tables().items()}
+    # The schema gets a folder of its own, because dropping a schema removes its folder.
+    catalog.publish_schema(spark, schema, f"{warehouse}/catalog", tables)
+    return catalog.inventory(spark, [schema])
+
+
 def summarise(spark: SparkSession, warehouse: str) -> DataFrame:
     """Bring the stored summary per area and month up to date."""
     return update_monthly_summary(Warehouse(spark, warehouse)).read()

@@ -1,12 +1,13 @@
 """The semantic model: a fact with its five dimensions, sliced and labelled on demand."""
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmart.functions.conversions import first_day
+from deedmart.operators.dimensions import Members
 from deedmart.operators.lookup import lookup
 from deedmart.schemas import DIMENSIONS, LABELS
 
@@ -30,7 +31,7 @@ class Star:
     """
 
     fact: DataFrame
-    members: Callable[..., DataFrame]
+    members: Members
 
     def where(self, condition: Column | str) -> "Star":
         """The star of the facts that meet a condition on the fact's own columns."""

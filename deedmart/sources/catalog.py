@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from deedmart.operators.reshape import union_all
 from deedmart.runtime import concurrently, literal_rows
+from deedmart.sources import filesystem
 
 INVENTORY = {
     "schema_name": "string",
@@ -24,12 +25,11 @@ def publish_schema(
 
     Views copy nothing, always show the latest load and can be defined again without harm.
     """
-    spark.sql(
-        f"CREATE SCHEMA IF NOT EXISTS {_quote(schema)} LOCATION :location", {"location": location}
-    )
+    create = f"CREATE SCHEMA IF NOT EXISTS {_quote(schema)} LOCATION :location"
+    spark.sql(create, {"location": filesystem.absolute(spark, location)})
     statements = [
         f"CREATE OR REPLACE VIEW {_quote(schema)}.{_quote(name)}"
-        f" AS SELECT * FROM parquet.{_quote(path)}"
+        f" AS SELECT * FROM parquet.{_quote(filesystem.absolute(spark, path))}"
         for name, path in tables.items()
     ]
     concurrently(spark, *(partial(spark.sql, statement) for statement in statements))

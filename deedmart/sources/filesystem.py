@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and all its folders, as it reads from anywhere."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def folder_depth(spark: SparkSession, path: str) -> int:
     """How many folders lead from the file system's root to the files that ``path`` stands for."""
     filesystem, location = _locate(spark, path)

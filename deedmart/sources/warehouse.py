@@ -66,11 +66,14 @@ class Warehouse:
         """The stored table of one dimension."""
         return self.table(dimension.name, dimension.columns)
 
+    def star_tables(self) -> dict[str, Table]:
+        """The five dimensions and the fact, by name."""
+        tables = {dimension.name: self.dimension(dimension) for dimension in schemas.DIMENSIONS}
+        return {**tables, schemas.FACT_TABLE: self.fact}
+
     def row_counts(self) -> dict[str, int]:
         """The number of rows stored in each dimension and in the fact."""
-        tables = {dimension.name: self.dimension(dimension) for dimension in schemas.DIMENSIONS}
-        tables[schemas.FACT_TABLE] = self.fact
-        counts = {name: table.read().count for name, table in tables.items()}
+        counts = {name: table.read().count for name, table in self.star_tables().items()}
         return concurrently_by_name(self.spark, counts)
 
     def star(self) -> Star:

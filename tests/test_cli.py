@@ -16,11 +16,13 @@ def test_a_day_of_operations(spark, deedmart, tmp_path, capsys):
     write_export(tmp_path / "landing/a.csv", csv_line(), csv_line("S-2", area_en="Hill"))
     assert deedmart("end-to-end @landing @staging @dw") == 0
     assert deedmart("validate @dw") == 0
+    assert deedmart("publish @dw --schema operations") == 0
 
     write_export(tmp_path / "landing/b.csv", csv_line(), csv_line("S-3", usage_en=None))
     assert deedmart("load-staging @landing @staging") == 0
     assert deedmart("run @staging @dw") == 1
     assert deedmart("validate @dw") == 1
+    assert spark.table("operations.fact_transactions").count() == 3
 
     assert deedmart("diagnose @dw orphans --output @orphans") == 0
     orphans = spark.read.parquet(str(tmp_path / "orphans")).where("null_keys > 0")
