@@ -26,6 +26,8 @@ PRIOR_SALES = 2
 MAX_LOG_RESIDUAL = 1.5
 # The trend is level beyond this many years from the model's date; some dates are decades off.
 TREND_YEARS = 5
+# Sums of doubles vary in their last bits with task order; rounding makes the model repeatable.
+DECIMALS = 6
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,8 @@ def fit_value_model(sales: DataFrame, as_of: date) -> ValueModel | None:
     ).collect()
     if mean_price is None:
         return None
-    trend = f"({mean_price - slope * mean_years}D + {slope}D * {years})"
+    level = mean_price - slope * mean_years
+    trend = f"({level:.{DECIMALS}f}D + {slope:.{DECIMALS}f}D * {years})"
 
     residual = f"greatest(least(log_price - {trend}, {MAX_LOG_RESIDUAL}), -{MAX_LOG_RESIDUAL})"
     members = [name for factor in FACTORS for name in factor]
@@ -65,10 +68,11 @@ def fit_value_model(sales: DataFrame, as_of: date) -> ValueModel | None:
             *exprs("count(*) AS sales", f"avg({residual}) AS residual", "0D AS fitted")
         )
     )
-    shrunken_mean = f"sum(sales * (residual - fitted)) / (sum(sales) + {PRIOR_SALES}) AS effect"
+    shrunken_mean = f"sum(sales * (residual - fitted)) / (sum(sales) + {PRIOR_SALES})"
+    effect = f"round({shrunken_mean}, {DECIMALS}) AS effect"
     effects = []
     for factor in FACTORS:
-        effects.append(stored(cells.groupBy(*factor).agg(*exprs(shrunken_mean))))
+        effects.append(stored(cells.groupBy(*factor).agg(*exprs(effect))))
         if factor != FACTORS[-1]:
             cells = _add_effect(cells, factor, effects[-1], spread_by="project_id")
     return ValueModel(trend, tuple(effects))

@@ -11,7 +11,14 @@ from deedmart.operators.cleaning import cleaned, line_item_fingerprint
 from deedmart.operators.dimensions import foreign_key
 from deedmart.operators.lookup import is_small
 from deedmart.operators.sieve import SIEVE_CAPACITY, sieve
-from deedmart.schemas import DIMENSIONS, FINGERPRINT, FOREIGN_KEYS, MEASURES, TRACKED_COLUMNS
+from deedmart.schemas import (
+    DIMENSIONS,
+    FACT_DAY,
+    FINGERPRINT,
+    FOREIGN_KEYS,
+    MEASURES,
+    TRACKED_COLUMNS,
+)
 
 _UNCLEANED = ("transaction_number", *MEASURES, "parking")
 
@@ -44,6 +51,7 @@ def line_items(
     )
     return distinct.sortWithinPartitions("transaction_date", FINGERPRINT).selectExpr(
         "transaction_date",
+        f"{day_of('transaction_date')} AS {FACT_DAY}",
         *cleaned("transaction_number", *MEASURES.values(), "parking"),
         *FOREIGN_KEYS,
         FINGERPRINT,

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from deedmart.functions.conversions import first_day
 from deedmart.operators.dimensions import Members
 from deedmart.operators.lookup import lookup
-from deedmart.schemas import DIMENSIONS, LABELS
+from deedmart.schemas import DIMENSIONS, FACT_DAY, LABELS
 
 # Slicer choices: the values chosen per attribute. A slicer with nothing chosen passes every row.
 Slicers = Mapping[str, Collection]
@@ -21,6 +22,8 @@ CALENDAR = {
 }
 ATTRIBUTES = (*LABELS, *CALENDAR)
 
+_MONTHS_IN = {"year": 12, "quarter": 3, "month": 1}
+
 
 @dataclass(frozen=True)
 class Star:
@@ -48,11 +51,12 @@ class Star:
             raise ValueError(f"Unknown attributes {sorted(unknown)}; choose from {ATTRIBUTES}.")
 
         rows = self.fact
-        if periods := [name for name in CALENDAR if name in wanted]:
-            rows = rows.selectExpr("*", *(f"{CALENDAR[name]} AS {name}" for name in periods))
-            rows = _sliced(rows, slicers, periods)
-        if "year" in slicers and None not in slicers["year"]:
-            rows = rows.where(_within_years(slicers["year"]))
+        for period in CALENDAR:
+            if period in wanted:
+                rows = rows.selectExpr("*", f"{CALENDAR[period]} AS {period}")
+                rows = _sliced(rows, slicers, [period])
+            if period in slicers and None not in slicers[period]:
+                rows = during(rows, *_span(period, slicers[period]))
         for dimension in DIMENSIONS:
             if labels := [name for name in dimension.label_names if name in wanted]:
                 rows = lookup(rows, self.members(dimension), [dimension.key], labels, "fact_id")
@@ -60,6 +64,17 @@ class Star:
         return rows
 
 
+def during(fact: DataFrame, start: date, months: int) -> DataFrame:
+    """The facts of some ``months`` from ``start`` on.
+
+    They are asked for as a range of the stored day, so that Parquet skips the rest. A fact without
+    that column has to be scanned whole.
+    """
+    column = FACT_DAY if FACT_DAY in fact.columns else "transaction_date"
+    first = f"DATE '{start.isoformat()}'"
+    return fact.where(f"{column} >= {first} AND {column} < add_months({first}, {months:d})")
+
+
 def is_chosen(attribute: str, values: Collection) -> Column:
     """Whether a row's attribute is among ``values``. A null one is only if ``None`` is chosen."""
     if isinstance(values, str):
@@ -75,10 +90,11 @@ def _sliced(rows: DataFrame, slicers: Slicers, attributes: Iterable[str]) -> Dat
     return rows
 
 
-def _within_years(years: Collection) -> str:
-    """The span of the years as a range, which unlike ``year(...)`` reaches the Parquet scan."""
-    first, last = min(map(int, years)), max(map(int, years))
-    return (
-        f"transaction_date >= make_timestamp_ntz({first}, 1, 1, 0, 0, 0)"
-        f" AND transaction_date < make_timestamp_ntz({last + 1}, 1, 1, 0, 0, 0)"
-    )
+def _span(period: str, chosen: Collection) -> tuple[date, int]:
+    """The start and the number of months of the stretch that covers all chosen periods."""
+    starts = [
+        date(int(value), 1, 1) if period == "year" else date.fromisoformat(str(value))
+        for value in chosen
+    ]
+    first, last = min(starts), max(starts)
+    return first, 12 * (last.year - first.year) + last.month - first.month + _MONTHS_IN[period]

@@ -9,7 +9,7 @@ from deedmart.functions import exprs, measures
 from deedmart.functions.text import is_missing, proper_case
 from deedmart.operators.reshape import to_long, union_all
 from deedmart.operators.sieve import sieve_repeats
-from deedmart.operators.star import Star
+from deedmart.operators.star import Star, during
 from deedmart.schemas import DIMENSIONS, FACT_ATTRIBUTES, LABELS
 
 STAR_VIEW = "transactions_star"
@@ -27,10 +27,8 @@ def publish_view(star: Star, name: str = STAR_VIEW, display: bool = False) -> Da
 
 
 def month_slice(fact: DataFrame, year: int, month: int) -> DataFrame:
-    """The facts of one calendar month. It is asked for as a range, so Parquet can skip the rest."""
-    start = f"TIMESTAMP_NTZ '{date(year, month, 1).isoformat()} 00:00:00'"
-    end = f"{start} + INTERVAL 1 MONTH"
-    return fact.where(f"transaction_date >= {start} AND transaction_date < {end}")
+    """The facts of one calendar month, in local time as stored."""
+    return during(fact, date(year, month, 1), months=1)
 
 
 def drill_through(star: Star, cell: Mapping[str, object]) -> DataFrame:

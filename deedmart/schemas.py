@@ -195,6 +195,10 @@ FACT: Columns = {
     **dict.fromkeys(FOREIGN_KEYS, "bigint"),
     FINGERPRINT: "string",
 }
+# A fact built here also stores the day. Spark skips Parquet data by a date's statistics, but not by
+# those of a timestamp without zone.
+FACT_DAY = "transaction_day"
+STORED_FACT: Columns = {**FACT, FACT_DAY: "date"}
 
 GRANTS: Columns = {"principal": "string", "area_id": "bigint"}
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from deedmart.functions import exprs
+from deedmart.schemas import EXPORT_COLUMNS
 from deedmart.sources import filesystem
 
 GZIP_BYTES_PER_TASK = 32 * 2**20
@@ -92,8 +93,11 @@ def with_line_positions(lines: DataFrame) -> DataFrame:
 def _read_lines(
     reader: DataFrameReader | DataStreamReader, paths: str | list[str], file_name: str
 ) -> DataFrame:
-    lines = reader.schema("line string").options(**_LINE_OPTIONS).csv(paths)
-    return lines.selectExpr(file_name, "_metadata.file_block_start AS split_start", "line")
+    # Named after the whole standard header, so Spark warns only of files that have another.
+    line = f"`{','.join(EXPORT_COLUMNS)}`"
+    lines = reader.schema(f"{line} string").options(**_LINE_OPTIONS).csv(paths)
+    split_start = "_metadata.file_block_start AS split_start"
+    return lines.selectExpr(file_name, split_start, f"{line} AS line")
 
 
 def _file_name(spark: SparkSession, source: str) -> str:

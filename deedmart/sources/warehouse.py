@@ -26,7 +26,7 @@ class FactLayout:
     def __post_init__(self) -> None:
         if "instance_date" not in self.identity or set(self.identity) - set(schemas.RECORD):
             raise ValueError("An identity consists of export columns, instance_date among them.")
-        taken = {*schemas.FACT, *schemas.LABELS, *schemas.TRACKED_COLUMNS, LOAD_ID}
+        taken = {*schemas.STORED_FACT, *schemas.LABELS, *schemas.TRACKED_COLUMNS, LOAD_ID}
         schemas.require_free_names(self.extra_columns, taken)
 
 
@@ -60,7 +60,7 @@ class Warehouse:
     @property
     def fact(self) -> Table:
         extra = dict.fromkeys(self.layout.extra_columns, "string")
-        return self.table(schemas.FACT_TABLE, {**schemas.FACT, **extra})
+        return self.table(schemas.FACT_TABLE, {**schemas.STORED_FACT, **extra})
 
     def dimension(self, dimension: schemas.Dimension) -> Table:
         """The stored table of one dimension."""

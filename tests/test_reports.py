@@ -4,11 +4,14 @@ from datetime import date, datetime
 
 import pytest
 
+from deedmart.plans.build import build
+from deedmart.plans.refresh import refresh
 from deedmart.queries import quality, reporting
 from deedmart.reports import details, kpis
+from deedmart.runtime import session_settings
 from deedmart.sources.dataset import published_star
 from tests.datasets import SOUND_DIMENSIONS, write_dataset
-from tests.support import fact, rows_of, values_of
+from tests.support import fact, record, rows_of, staged, values_of
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +33,8 @@ def small(tmp_path_factory):
     [
         ({"area_name": []}, [1, 2, 3, 4]),
         ({"year": [2024, 2026]}, [1, 3]),
+        ({"quarter": [date(2024, 4, 1), date(2025, 10, 1)]}, [2, 3]),
+        ({"year": [None, 2024]}, [3, 4]),
         ({"month": [date(2025, 12, 1)]}, [2]),
         ({"area_name": ["HARBOUR", "ELSEWHERE"], "transaction_group": ["SALES"]}, [2]),
         ({"area_name": ["harbour"]}, []),
@@ -81,11 +86,23 @@ def test_publishing_the_schemas_again_changes_nothing(spark, small):
     assert spark.table("dw.fact_transactions").count() == 4
 
 
-def test_a_month_is_a_range_that_reaches_the_scan(spark, small, capsys):
-    december = reporting.month_slice(spark, small, 2025, 12)
-    december.explain("formatted")
-    assert "LessThan(transaction_date,2026-01-01" in capsys.readouterr().out
-    assert values_of(december, "fact_id") == [2]
+def test_a_month_ends_with_its_last_second(spark, small):
+    assert values_of(reporting.month_slice(spark, small, 2025, 12), "fact_id") == [2]
+    assert values_of(reporting.month_slice(spark, small, 2026, 1), "fact_id") == [1]
+
+
+def test_a_built_fact_is_not_read_outside_the_chosen_period(spark, warehouse):
+    build(warehouse, staged(spark, record(), record("S-2")))
+    refresh(warehouse, staged(spark, record("S-3", instance_date="2026-10-31 23:59:59")))
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for october in (
+            details.month_slice(warehouse.fact.read(), 2026, 10),
+            warehouse.star().rows(slicers={"quarter": ["2026-10-01"]}),
+        ):
+            assert [row.transaction_number for row in october.collect()] == ["S-3"]
+            scan = october._jdf.queryExecution().executedPlan().collectLeaves().head()
+            assert scan.metrics().apply("numOutputRows").value() == 1
 
 
 def test_a_report_reads_only_the_dimensions_and_columns_it_needs(spark, small, capsys):
