@@ -11,7 +11,7 @@ _TIMESTAMP = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _MANTISSA = r"(?:\d++\.?+\d*+|\.\d++)"
 _SCIENTIFIC = rf"(?=[0.]*+[1-9]){_MANTISSA}[eE][+-]?0*\d{{1,5}}"
 _NUMBER = rf"^ *+[+-]?+(?:{_MANTISSA}|{_SCIENTIFIC}) *+\z"
-# Spellings of zero that the cast refuses (0e99) or takes minutes to expand (1e-99999999).
+# Spellings of zero that the cast refuses (0e99) or would expand digit by digit (1e-99999999).
 _ZERO = rf"^ *+[+-]?+(?:(?:0++\.?0*+|\.0++)[eE][+-]?\d++|{_MANTISSA}[eE]-\d++) *+\z"
 
 

@@ -1,13 +1,17 @@
 """From staged rows to fact rows: fingerprint, collapse repeats, leave out what is stored."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date, timedelta
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedmart.functions import exprs
 from deedmart.functions.conversions import day_of
 from deedmart.functions.text import fold
-from deedmart.operators.cleaning import cleaned, line_item_fingerprint
+from deedmart.operators.cleaning import CLEANED, cleaned, line_item_fingerprint
 from deedmart.operators.dimensions import foreign_key
 from deedmart.operators.lookup import is_small
 from deedmart.operators.sieve import SIEVE_CAPACITY, sieve
@@ -20,6 +24,8 @@ from deedmart.schemas import (
     TRACKED_COLUMNS,
 )
 
+MAX_DAY_RANGES = 16
+
 _UNCLEANED = ("transaction_number", *MEASURES, "parking")
 
 
@@ -59,20 +65,47 @@ def line_items(
     )
 
 
+def identified(
+    staged: DataFrame, identity: Sequence[str] = TRACKED_COLUMNS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Every staged row as the fingerprint and day of its line item, and the SQL in ``keep``."""
+    return staged.selectExpr(
+        f"{line_item_fingerprint(identity)} AS {FINGERPRINT}",
+        f"{day_of(CLEANED['transaction_date'])} AS {FACT_DAY}",
+        *keep,
+    )
+
+
 def unseen_items(items: DataFrame, stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The ``items`` whose fingerprint ``stored`` lacks.
+    """The ``items`` whose fingerprint ``stored`` lacks; ``arriving`` are their ``identified`` rows.
 
-    History soon dwarfs an export, and shuffling all of it would dominate every refresh. A large one
-    is therefore only scanned, and sieved by ``arriving``, the rows that the items were made from:
-    by their fingerprints or, if those are too many, by the days of their ``transaction_date``,
-    which copies of a line item share.
+    History soon dwarfs an export, and shuffling all of it would dominate every refresh. Copies of a
+    line item share their date, so of a large history only the export's months are read. Unless the
+    export is too large for that, they are also sieved by its fingerprints before the join.
     """
     if not is_small(stored):
-        key = FINGERPRINT if arriving.count() <= SIEVE_CAPACITY else day_of("transaction_date")
-        stored = sieve(stored, arriving, key)
+        rows_per_month = dict(arriving.groupBy(F.trunc(FACT_DAY, "month")).count().collect())
+        stored = stored.where(covering_months(rows_per_month))
+        if sum(rows_per_month.values()) <= SIEVE_CAPACITY:
+            stored = sieve(stored, arriving, FINGERPRINT)
     return items.join(stored.select(FINGERPRINT), FINGERPRINT, "left_anti")
 
 
+def covering_months(months: Collection[date | None]) -> str:
+    """A condition on the stored day, fit for Parquet, that holds at least in all these months.
+
+    It is a few ranges, which leave out the longest gaps. ``None`` stands for undated rows.
+    """
+    conditions = [f"{FACT_DAY} IS NULL" if None in months else "false"]
+    if dated := sorted(filter(None, months)):
+        gaps = [gap for gap in pairwise(dated) if gap[1] - gap[0] > timedelta(days=31)]
+        skipped = nlargest(MAX_DAY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+        edges = sorted([dated[0], *chain.from_iterable(skipped), dated[-1]])
+        for first, last in batched(edges, 2):
+            conditions.append(f"{FACT_DAY} BETWEEN DATE '{first}' AND last_day(DATE '{last}')")
+    return " OR ".join(conditions)
+
+
 def with_fact_ids(items: DataFrame, last_id: int) -> DataFrame:
     """Give each row an unused id above ``last_id``. Gaps spare a global sort and a second pass.
 

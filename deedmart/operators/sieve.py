@@ -10,7 +10,7 @@ from deedmart.runtime import estimated_bytes, stored
 WORDS = 2**21
 # Up to this many keys, about one row in twenty or fewer passes without having one of them.
 SIEVE_CAPACITY = 10 * WORDS
-# A table up to this size has too few rows to overfill the sieve.
+# A table up to this size can hardly overfill the sieve, so its repeats are not counted first.
 MAX_UNCOUNTED_BYTES = 2**30
 
 _BITS = " | ".join(

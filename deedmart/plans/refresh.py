@@ -8,11 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from deedmart.operators.cleaning import cleaned, line_item_fingerprint
 from deedmart.operators.dimensions import unseen_members
-from deedmart.operators.line_items import line_items, unseen_items, with_fact_ids
+from deedmart.operators.line_items import identified, line_items, unseen_items, with_fact_ids
 from deedmart.runtime import concurrently, concurrently_by_name
-from deedmart.schemas import DIMENSIONS, FACT_TABLE, FINGERPRINT, Dimension
+from deedmart.schemas import DIMENSIONS, FACT_TABLE, Dimension
 from deedmart.sources.table import Table
 from deedmart.sources.warehouse import Warehouse
 
@@ -67,6 +66,5 @@ def _new_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     # Ids are given before the anti-join. That keeps Spark from moving the join below the
     # fingerprinting, which would then be done twice.
     numbered = with_fact_ids(items, last_fact_id(fact))
-    fingerprint = f"{line_item_fingerprint(layout.identity)} AS {FINGERPRINT}"
-    arriving = staged.selectExpr(fingerprint, *cleaned("transaction_date"))
-    return unseen_items(numbered, fact.read(), arriving).sortWithinPartitions("transaction_date")
+    unseen = unseen_items(numbered, fact.read(), identified(staged, layout.identity))
+    return unseen.sortWithinPartitions("transaction_date")

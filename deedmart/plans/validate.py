@@ -6,7 +6,9 @@ differ on healthy data. ``profiling.line_items.reconcile`` explains that differe
 
 from pyspark.sql import DataFrame, Row
 
+from deedmart.operators.lookup import is_small
 from deedmart.operators.reshape import union_all
+from deedmart.operators.sieve import sieve_repeats
 from deedmart.operators.star import Star
 from deedmart.profiling.warehouse import duplicate_keys
 from deedmart.schemas import FINGERPRINT, FOREIGN_KEYS
@@ -28,11 +30,10 @@ def quality_report(star: Star) -> DataFrame:
     fact must have rows with a positive average value. Only keys and fingerprints are shuffled.
     """
     null_keys = " + ".join(f"cast({key} IS NULL AS int)" for key in FOREIGN_KEYS)
-    repeated_fingerprints = star.fact.groupBy(FINGERPRINT).count().where("count > 1")
     findings = union_all(
         [
             duplicate_keys(star).selectExpr("true AS duplicate_key"),
-            repeated_fingerprints.selectExpr("true AS duplicate_fingerprint"),
+            _repeated_fingerprints(star.fact).selectExpr("true AS duplicate_fingerprint"),
             star.fact.selectExpr(
                 f"{null_keys} AS null_keys", "cast(transaction_value_aed AS double) AS value"
             ),
@@ -65,3 +66,11 @@ def describe_failure(report: Row) -> str:
         f" {report.duplicate_fingerprints} duplicate fingerprints,"
         f" {report.fact_rows} fact rows with average value {report.avg_value}"
     )
+
+
+def _repeated_fingerprints(fact: DataFrame) -> DataFrame:
+    """Many text fingerprints are compared by short hashes first, which are less to shuffle."""
+    fingerprints = fact.select(FINGERPRINT)
+    if fingerprints.dtypes == [(FINGERPRINT, "string")] and not is_small(fact):
+        fingerprints = sieve_repeats(fingerprints, FINGERPRINT)
+    return fingerprints.groupBy(FINGERPRINT).count().where("count > 1")

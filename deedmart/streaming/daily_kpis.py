@@ -3,20 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from deedmart.functions.conversions import WHOLE_NUMBER, day_of
-from deedmart.operators.cleaning import cleaned, line_item_fingerprint
-from deedmart.operators.line_items import unseen_items
+from deedmart.functions.conversions import WHOLE_NUMBER
+from deedmart.operators.cleaning import cleaned
+from deedmart.operators.line_items import identified, unseen_items
 from deedmart.plans.summary import AreaSummary
 from deedmart.runtime import cached
-from deedmart.schemas import FINGERPRINT
+from deedmart.schemas import FACT_DAY, FINGERPRINT
 from deedmart.sources.table import Table
 from deedmart.streaming.runner import start_stream
 
-_ATTRIBUTES = {
-    "transaction_date": "timestamp_ntz",
-    "area_name": "string",
-    "transaction_value_aed": WHOLE_NUMBER,
-}
+_ATTRIBUTES = {"area_name": "string", "transaction_value_aed": WHOLE_NUMBER}
+_COUNTED = {FINGERPRINT: "string", FACT_DAY: "date", **_ATTRIBUTES}
 
 
 class DailyKpis:
@@ -28,13 +25,12 @@ class DailyKpis:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._progress = f"{root}/progress"
-        self._counted = Table(spark, f"{root}/line_items", {FINGERPRINT: "string", **_ATTRIBUTES})
+        self._counted = Table(spark, f"{root}/line_items", _COUNTED)
         self._summary = AreaSummary(spark, f"{root}/summary", "day")
 
     def start(self, staged: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start keeping the figures current from the stream ``staged``."""
-        fingerprint = f"{line_item_fingerprint()} AS {FINGERPRINT}"
-        rows = staged.selectExpr(fingerprint, *cleaned(*_ATTRIBUTES))
+        rows = identified(staged, keep=cleaned(*_ATTRIBUTES))
         return start_stream(rows, self._count_batch, self._progress, every)
 
     def read(self) -> DataFrame:
@@ -46,5 +42,4 @@ class DailyKpis:
         with cached(rows):
             items = rows.dropDuplicates([FINGERPRINT])
             self._counted.append(unseen_items(items, self._counted.read(), arriving=rows))
-        day = f"{day_of('transaction_date')} AS day"
-        self._summary.update(self._counted, lambda items: items.selectExpr("*", day))
+        self._summary.update(self._counted, lambda items: items.withColumnRenamed(FACT_DAY, "day"))

@@ -41,6 +41,14 @@ def test_each_check_alone_fails_the_gate(spark, tmp_path, facts, dimensions, fin
         gate(spark, tmp_path, facts, **dimensions)
 
 
+def test_a_double_load_is_found_in_a_large_built_fact(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("deedmart.operators.lookup.MAX_BROADCAST_BYTES", 0)
+    assert chain.refresh_and_validate(warehouse, staged(spark, record(), record("S-2")))
+    warehouse.fact.append(warehouse.fact.read().where("transaction_number = 'S-2'"))
+    with pytest.raises(QualityGateError, match="1 duplicate fingerprints"):
+        enforce_quality(warehouse.star())
+
+
 def test_a_repaired_copy_passes_the_gate(spark, tmp_path):
     areas = [(1, "HARBOUR"), (1, "HARBOUR"), (7, "Harbour ")]
     facts = [fact(1), fact(2, area_id=7), {**fact(2), "fact_id": 3}]

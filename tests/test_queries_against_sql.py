@@ -78,6 +78,8 @@ def test_the_plans_for_large_tables_give_the_same_rows(spark, tmp_path, monkeypa
         "fingerprint_column_audit",
         "repeated_transaction_numbers",
         "duplicate_fingerprints",
+        "merge_fact",
+        "stream_daily_kpis",
     ]
     data_dir = write_awkward_dataset(tmp_path, seed=8)
     for name, run in run_side_by_side(spark, data_dir, names).items():

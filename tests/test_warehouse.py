@@ -42,11 +42,11 @@ def test_what_makes_two_rows_one_line_item(spark):
     assert line_items.line_items(rows).count() == 1 + len(other)
 
 
-@pytest.mark.parametrize("history", ["small", "sieved by fingerprint", "sieved by day"])
-def test_overlapping_refreshes_equal_one_build(spark, data_root, tmp_path, monkeypatch, history):
-    if history != "small":
+@pytest.mark.parametrize("large", ["nothing", "history", "history and export"])
+def test_overlapping_refreshes_equal_one_build(spark, data_root, tmp_path, monkeypatch, large):
+    if large != "nothing":
         monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
-    if history == "sieved by day":
+    if large == "history and export":
         monkeypatch.setattr(line_items, "SIEVE_CAPACITY", 0)
     rows = read_staging(spark, str(data_root / "sf0.001"))
     undated = record(instance_date=None, export_date=date(2026, 11, 1))
@@ -63,6 +63,19 @@ def test_overlapping_refreshes_equal_one_build(spark, data_root, tmp_path, monke
     assert set(values_of(orphans(refreshed.star()), "unknown_keys")) == {0}
 
 
+@pytest.mark.parametrize(("ranges", "further_days"), [(16, 0), (2, 31), (1, 31 + 334)])
+def test_the_history_read_covers_the_months_of_the_export(spark, monkeypatch, ranges, further_days):
+    monkeypatch.setattr(line_items, "MAX_DAY_RANGES", ranges)
+    months = [date(2026, 4, 1), None, date(2025, 1, 1), date(2026, 2, 1), date(2026, 1, 1)]
+    days = spark.range(2000).selectExpr("DATE '2024-01-01' + int(nullif(id, 0)) AS transaction_day")
+
+    read = values_of(days.where(line_items.covering_months(months)), "trunc(transaction_day, 'MM')")
+
+    assert sum(month in months for month in read) == 30 + 1 + 31 + 28 + 31
+    assert sum(month not in months for month in read) == further_days
+    assert days.where(line_items.covering_months([])).isEmpty()
+
+
 def test_a_refresh_only_adds_and_a_rerun_writes_nothing(spark, warehouse):
     build(warehouse, staged(spark, record(), record("S-2", area_en=None)))
     built_files = data_files(warehouse)
