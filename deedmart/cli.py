@@ -68,6 +68,7 @@ _ARGUMENTS = {
     "choose": {"nargs": "+", "metavar": "ATTRIBUTE=VALUE", "help": "slicer choices"},
     "grants": {"help": "a Parquet table of principal and area_id"},
     "login": {"help": "the user whose grants apply"},
+    "batch_bytes": {"type": int, "help": "cut a backlog into batches of about this many bytes"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
 }
 

@@ -207,17 +207,29 @@ def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
     return available_queries()[query](spark, data_dir)
 
 
-def stream_load(spark: SparkSession, source: str, zone: str, every: str | None = None) -> None:
+def stream_load(
+    spark: SparkSession,
+    source: str,
+    zone: str,
+    every: str | None = None,
+    extra_columns: Sequence[str] = (),
+) -> None:
     """Load export files into staging as they arrive."""
-    ingest.load_stream(LandingZone(spark, zone), source, every).awaitTermination()
+    row_format = load.all_text(extra_columns)
+    ingest.load_stream(LandingZone(spark, zone), source, every, row_format).awaitTermination()
 
 
 def stream_refresh(
-    spark: SparkSession, arrivals: str, warehouse: str, every: str | None = None
+    spark: SparkSession,
+    arrivals: str,
+    warehouse: str,
+    every: str | None = None,
+    batch_bytes: int | None = None,
 ) -> None:
     """Refresh and validate the warehouse as staged rows arrive."""
     target = Warehouse(spark, warehouse)
-    rows = runner.stream_staged_rows(spark, arrivals, target.layout.extra_columns)
+    options = {"maxBytesPerTrigger": str(batch_bytes)} if batch_bytes else {}
+    rows = runner.stream_staged_rows(spark, arrivals, target.layout.extra_columns, **options)
     ingest.refresh_stream(target, rows, every).awaitTermination()
 
 

@@ -59,11 +59,18 @@ def test_a_new_field_travels_from_the_export_to_the_fact(spark, deedmart, tmp_pa
     assert rows_of(fact, "transaction_number", "land_number") == [("S-1", None), ("S-2", "L-1")]
 
 
-def test_streams_chain_from_files_to_the_warehouse(deedmart, tmp_path):
+def test_streams_chain_from_files_to_the_warehouse(spark, deedmart, tmp_path):
     write_export(tmp_path / "landing/a.csv", csv_line())
     assert deedmart("stream-load @landing @staging") == 0
-    assert deedmart("stream-refresh @staging/transactions @dw") == 0
+    write_export(tmp_path / "landing/b.csv", csv_line("S-2") + ",L-1")
+    assert deedmart("stream-load @landing @staging --extra-columns land_number") == 0
+
+    assert deedmart("add-column @dw land_number") == 0
+    assert deedmart("stream-refresh @staging/transactions @dw --batch-bytes 1") == 0
+
     assert deedmart("validate @dw") == 0
+    fact = spark.read.parquet(str(tmp_path / "dw/fact_transactions"))
+    assert rows_of(fact, "load_id", "land_number") == [(0, None), (1, "L-1")]
 
 
 @pytest.mark.parametrize(

@@ -132,6 +132,19 @@ def test_a_refresh_stopped_at_any_table_is_finished_by_a_rerun(spark, warehouse,
     assert set(before) < set(rows_of(warehouse.fact.read()))
 
 
+def test_files_left_by_a_killed_job_are_neither_read_nor_committed(spark, warehouse):
+    build(warehouse, staged(spark, record()))
+    table = Path(warehouse.fact.path)
+    (file,) = table.rglob("*.parquet")
+    for leftover in (".spark-staging-1/load_id=1", "_temporary/0/task_1_m_000000/load_id=1"):
+        (table / leftover).mkdir(parents=True)
+        (table / leftover / "part-0.parquet").write_bytes(file.read_bytes())
+
+    refresh(warehouse, staged(spark, record("S-2")))
+
+    assert values_of(warehouse.fact.read(), "transaction_number") == ["S-1", "S-2"]
+
+
 def test_tasks_that_are_lost_midway_neither_lose_nor_double_rows(spark, warehouse):
     def lost_on_first_try(batches):
         yield from batches
