@@ -41,7 +41,7 @@ def lookup(
         return rows.join(F.broadcast(unique), list(on), "left")
 
     hot_keys = F.broadcast(stored(_hot_keys(rows, on)))
-    same_key = F.expr(f"array({', '.join(on)}) = hot_key")
+    same_key = F.expr(f"struct({', '.join(on)}) = hot_key")
     salted = rows.join(hot_keys, same_key, "left").selectExpr(
         *rows.columns, f"pmod(xxhash64({spread_by}), coalesce(salts, 1)) AS salt"
     )
@@ -55,12 +55,14 @@ def lookup(
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keys too common for one task. As arrays they also match on null, which can be hot too."""
+    """Keys too common for one task. As structs they also match on null, which can be hot too."""
     return (
         rows.groupBy(*on)
         .count()
         .where(f"count > {ROWS_PER_SALT}")
         .orderBy(F.desc("count"))
         .limit(MAX_SALTED_KEYS)
-        .selectExpr(f"array({', '.join(on)}) AS hot_key", f"ceil(count / {ROWS_PER_SALT}) AS salts")
+        .selectExpr(
+            f"struct({', '.join(on)}) AS hot_key", f"ceil(count / {ROWS_PER_SALT}) AS salts"
+        )
     )

@@ -43,6 +43,15 @@ def test_a_large_lookup_spreads_hot_keys_and_changes_no_result(spark, monkeypatc
     assert max(Counter(task for *_, task in placed).values()) < 700
 
 
+def test_a_large_lookup_takes_keys_of_mixed_types(spark, monkeypatch):
+    monkeypatch.setattr("deedmart.operators.lookup.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("deedmart.operators.lookup.ROWS_PER_SALT", 2)
+    rows = spark.range(10).selectExpr("id", "1L AS size", "if(id < 5, 'FLAT', NULL) AS kind")
+    table = spark.sql("SELECT 1L AS size, 'FLAT' AS kind, 7 AS value")
+    found = lookup(rows, table, ["size", "kind"], ["value"], "id")
+    assert rows_of(found, "id", "value") == [(i, 7 if i < 5 else None) for i in range(10)]
+
+
 def test_the_sieve_drops_most_unwanted_rows_and_no_wanted_one(spark, monkeypatch):
     monkeypatch.setattr(sieve, "WORDS", 128)
     rows = spark.range(20_000).selectExpr("nullif(id, 0) AS id")
