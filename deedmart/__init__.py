@@ -1,3 +1,3 @@
 """A property-transaction warehouse on Spark: CSV exports in, a checked star schema and KPIs out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -9,7 +9,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from deedmart import commands
 from deedmart.operators.star import ATTRIBUTES
@@ -30,8 +30,11 @@ COMMANDS = {
     "run": commands.run_chain,
     "end-to-end": commands.end_to_end,
     "add-column": commands.add_column,
+    "add-member-column": commands.add_member_column,
     "widen-fingerprint": commands.widen_fingerprint,
     "repair": commands.repair,
+    "adopt": commands.adopt,
+    "compact": commands.compact,
     "publish": commands.publish,
     "summarise": commands.summarise,
     "runs": commands.show_runs,
@@ -56,6 +59,11 @@ _ARGUMENTS = {
     "data_dir": {"help": "a folder that holds each table as NAME.parquet"},
     "column": {"help": "the name of the new column"},
     "extra_columns": {"nargs": "+", "help": "names for fields that follow the standard 22"},
+    "by_header": {"action": "store_true", "help": "take fields by their names, not by position"},
+    "identifying": {"action": "store_true", "help": "let the column tell line items apart"},
+    "dimension": {"choices": commands.DIMENSIONS_BY_NAME},
+    "filled_from": {"help": "the staged column whose commonest value each member gets"},
+    "file_bytes": {"type": int, "help": "the size of file to aim at (default: %(default)s)"},
     "delivered_by": {"help": "the column that tells deliveries apart (default: %(default)s)"},
     "identity": {"nargs": "+", "help": "the export columns that identify a line item"},
     "schema": {"help": "the catalog schema (default: %(default)s)"},
@@ -107,11 +115,20 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             result = COMMANDS[name](spark, **arguments)
-            if result is not None and output:
-                result.write.parquet(output)
+            if isinstance(result, dict):
+                for title, report in result.items():
+                    print(title)
+                    _deliver(report, rows, output and f"{output}/{title}")
             elif result is not None:
-                result.show(rows, truncate=60)
+                _deliver(result, rows, output)
     except (FileNotFoundError, QualityGateError) as failure:
         log.error("%s", failure)
         return 1
     return 0
+
+
+def _deliver(result: DataFrame, rows: int, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(rows, truncate=60)

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedmart.functions.text import optional_label
 from deedmart.operators.star import Star
-from deedmart.plans import chain, evolve, load
+from deedmart.plans import chain, evolve, load, rewrite
 from deedmart.plans.build import build
 from deedmart.plans.end_to_end import run_end_to_end
+from deedmart.plans.publish import publish_warehouse, republish
 from deedmart.plans.refresh import preview_refresh, refresh
-from deedmart.plans.repair import write_repaired
+from deedmart.plans.repair import repaired, write_repaired
 from deedmart.plans.summary import update_monthly_summary
 from deedmart.plans.validate import enforce_quality, quality_report
 from deedmart.profiling import columns, exports, line_items, sketches
@@ -25,7 +26,7 @@ from deedmart.queries import available_queries
 from deedmart.reports import kpis, monitoring, security
 from deedmart.reports.dashboard import dashboard
 from deedmart.runtime import literal_rows
-from deedmart.schemas import FACT_TABLE, GRANTS, TRACKED_COLUMNS, ddl
+from deedmart.schemas import DIMENSIONS, FACT_TABLE, GRANTS, TRACKED_COLUMNS, ddl
 from deedmart.sources import catalog, dataset, filesystem
 from deedmart.sources.export_files import read_exports
 from deedmart.sources.landing_zone import LandingZone
@@ -64,6 +65,7 @@ DIAGNOSES = {
     "duplicate-fingerprints": diagnoses.duplicate_fingerprints,
     "drift": diagnoses.drift,
 }
+DIMENSIONS_BY_NAME = {dimension.name: dimension for dimension in DIMENSIONS}
 
 
 def inspect_exports(spark: SparkSession, source: str) -> DataFrame:
@@ -76,28 +78,38 @@ def restore(spark: SparkSession, data_dir: str, folder: str) -> None:
     restore_exports(dataset.read_table(spark, data_dir, "export_lines"), folder)
 
 
-def load_raw(spark: SparkSession, source: str, zone: str) -> DataFrame:
+def load_raw(spark: SparkSession, source: str, zone: str) -> dict[str, DataFrame]:
     """Profile the new export files and append them to the typed raw table."""
     target = LandingZone(spark, zone)
     load_id = load.load_new_files(target, source, load.TYPED, profile=True)
-    target.null_profile.read_load(load_id).show(truncate=False)
-    target.record_counts.read_load(load_id).show(truncate=False)
-    load.latest_rows(target.transactions.read_load(load_id)).show(truncate=False)
-    return target.history.read_load(load_id)
+    null_profile = target.null_profile.read_load(load_id)
+    return {
+        "null_profile": null_profile,
+        "null_totals": exports.null_totals(null_profile),
+        "record_counts": target.record_counts.read_load(load_id),
+        "load_report": target.history.read_load(load_id),
+        "latest_rows": load.latest_rows(target.committed_rows()),
+    }
 
 
 def load_staging(
-    spark: SparkSession, source: str, zone: str, extra_columns: Sequence[str] = ()
+    spark: SparkSession,
+    source: str,
+    zone: str,
+    extra_columns: Sequence[str] = (),
+    by_header: bool = False,
 ) -> DataFrame:
     """Append the new export files to the all-text staging table."""
     target = LandingZone(spark, zone)
-    load_id = load.load_new_files(target, source, load.all_text(extra_columns))
+    load_id = load.load_new_files(target, source, load.all_text(extra_columns, by_header))
     return target.history.read_load(load_id)
 
 
 def build_warehouse(spark: SparkSession, staging: str, warehouse: str) -> DataFrame:
     """Build the star from all staged rows, replacing an earlier one."""
-    counts = build(Warehouse(spark, warehouse), _staged(spark, staging))
+    target = Warehouse(spark, warehouse)
+    counts = build(target, _staged(spark, staging))
+    republish(target)
     return _per_table(spark, counts, "row_count")
 
 
@@ -121,7 +133,8 @@ def run_chain(
 ) -> DataFrame:
     """Refresh and validate for each new delivery; fail if the warehouse's last validation did."""
     target = Warehouse(spark, warehouse)
-    chain.catch_up(target, _staged(spark, staging), staging, delivered_by)
+    by_files = LandingZone(spark, staging).exists()
+    chain.catch_up(target, _staged(spark, staging), staging, delivered_by, by_files)
     chain.require_validated(target)
     return monitoring.recent_runs(chain.run_history(target).read())
 
@@ -131,9 +144,22 @@ def end_to_end(spark: SparkSession, source: str, zone: str, warehouse: str) -> D
     return run_end_to_end(source, LandingZone(spark, zone), Warehouse(spark, warehouse))
 
 
-def add_column(spark: SparkSession, warehouse: str, column: str) -> None:
+def add_column(spark: SparkSession, warehouse: str, column: str, identifying: bool = False) -> None:
     """Let the fact carry one more text column of the staged rows."""
-    evolve.add_fact_column(Warehouse(spark, warehouse), column)
+    target = Warehouse(spark, warehouse)
+    if identifying:
+        evolve.add_identifying_column(target, column)
+        republish(target)
+    else:
+        evolve.add_fact_column(target, column)
+
+
+def add_member_column(
+    spark: SparkSession, staging: str, warehouse: str, dimension: str, column: str, filled_from: str
+) -> None:
+    """Describe a dimension's members by one more column, without splitting any."""
+    target, staged = Warehouse(spark, warehouse), _staged(spark, staging)
+    evolve.add_member_column(target, staged, DIMENSIONS_BY_NAME[dimension], column, filled_from)
 
 
 def widen_fingerprint(
@@ -144,17 +170,39 @@ def widen_fingerprint(
     return _per_table(spark, inserted, "rows_inserted")
 
 
-def repair(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Copy a published warehouse without split members or double loads, and check the copy."""
-    write_repaired(dataset.published_star(spark, data_dir), folder)
-    return quality_report(dataset.published_star(spark, folder))
+def repair(spark: SparkSession, warehouse: str, folder: str) -> DataFrame:
+    """Copy a warehouse without split members or double loads, and check the copy."""
+    star = _star(spark, warehouse)
+    if _is_data_set(spark, warehouse):
+        write_repaired(star, folder)
+    else:
+        target = Warehouse(spark, folder)
+        rewrite.store_star(target, repaired(star), Warehouse(spark, warehouse).layout)
+        republish(target)
+    return quality_report(_star(spark, folder))
+
+
+def adopt(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+    """Take over a published warehouse with its keys and ids, so that it can be refreshed."""
+    target = Warehouse(spark, warehouse)
+    rewrite.adopt(target, dataset.published_star(spark, data_dir))
+    republish(target)
+    return _per_table(spark, target.row_counts(), "row_count")
+
+
+def compact(spark: SparkSession, warehouse: str, file_bytes: int = rewrite.FILE_BYTES) -> None:
+    """Merge a warehouse's loads into well-sized files by month."""
+    if not (target := Warehouse(spark, warehouse)).fact.loads():
+        raise FileNotFoundError(f"No warehouse at {warehouse}")
+    rewrite.compact(target, file_bytes)
+    republish(target)
 
 
-def publish(spark: SparkSession, warehouse: str, schema: str = "dw") -> DataFrame:
-    """Give the star's tables names in the catalog, for SQL and BI tools, and list their sizes."""
-    tables = {name: table.path for name, table in Warehouse(spark, warehouse).star_tables().items()}
-    # The schema gets a folder of its own, because dropping a schema removes its folder.
-    catalog.publish_schema(spark, schema, f"{warehouse}/catalog", tables)
+def publish(
+    spark: SparkSession, warehouse: str, schema: str = "dw", grants: str | None = None
+) -> DataFrame:
+    """Publish the tables, the star view and, with grants, the secured view for SQL and BI tools."""
+    publish_warehouse(Warehouse(spark, warehouse), schema, grants)
     return catalog.inventory(spark, [schema])
 
 
@@ -273,11 +321,15 @@ def _staged(spark: SparkSession, location: str) -> DataFrame:
 def _star(spark: SparkSession, location: str) -> Star:
     if not filesystem.exists(spark, location):
         raise FileNotFoundError(f"No warehouse at {location}")
-    if filesystem.exists(spark, dataset.table_path(location, FACT_TABLE)):
+    if _is_data_set(spark, location):
         return dataset.published_star(spark, location)
     return Warehouse(spark, location).star()
 
 
+def _is_data_set(spark: SparkSession, location: str) -> bool:
+    return filesystem.exists(spark, dataset.table_path(location, FACT_TABLE))
+
+
 def _per_table(spark: SparkSession, counts: dict[str, int], name: str) -> DataFrame:
     records = [{"table_name": table, name: count} for table, count in counts.items()]
     return literal_rows(spark, records, {"table_name": "string", name: "bigint"})

@@ -5,6 +5,8 @@ Stored warehouses depend on these formulas: changing one means rebuilding.
 
 from collections.abc import Iterable
 
+from deedmart.functions.text import fold
+
 
 def _encode(values: Iterable[str]) -> str:
     """Join texts so that different tuples never give the same result.
@@ -29,3 +31,13 @@ def fingerprint(values: Iterable[str]) -> str:
     128 bits keep the odds negligible for trillions.
     """
     return f"md5({_encode(values)})"
+
+
+def extended_fingerprint(base: str, columns: Iterable[str]) -> str:
+    """The fingerprint ``base``, made to depend on further text columns as well.
+
+    A null changes nothing, so rows from before a column existed keep their fingerprints.
+    """
+    for name in columns:
+        base = f"if({name} IS NULL, {base}, {fingerprint([base, repr(name), fold(name)])})"
+    return base

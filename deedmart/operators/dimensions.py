@@ -1,15 +1,15 @@
 """Dimension members and their keys."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmart.functions.keys import surrogate_key
-from deedmart.functions.text import any_null
+from deedmart.functions.text import any_null, fold_filled
 from deedmart.operators.cleaning import cleaned
 from deedmart.operators.lookup import lookup
-from deedmart.operators.reshape import union_all
+from deedmart.operators.reshape import union_all, with_text_columns
 from deedmart.schemas import DIMENSIONS, FOREIGN_KEYS, LABELS, Dimension
 
 Members = Callable[[Dimension], DataFrame]
@@ -36,6 +36,41 @@ def unseen_members(staged: DataFrame, stored: DataFrame, dimension: Dimension) -
     return members.join(stored.alias("old"), F.expr(same_labels), "left_anti")
 
 
+def described(
+    members: DataFrame, staged: DataFrame, dimension: Dimension, sources: Mapping[str, str]
+) -> DataFrame:
+    """Give members a column per entry of ``sources``: the commonest value among their staged rows.
+
+    Values are folded, missing ones are ignored, and the smallest wins a tie.
+    """
+    for name, source in sources.items():
+        labels = ", ".join(label.expression for label in dimension.labels)
+        commonest = (
+            with_text_columns(staged, [source])
+            .selectExpr(f"array({labels}) AS _member", f"{fold_filled(source)} AS value")
+            .where("value IS NOT NULL")
+            .groupBy("_member", "value")
+            .count()
+            .groupBy("_member")
+            .agg(F.expr(f"min(struct(-count, value)).value AS {name}"))
+        )
+        own = F.array(*dimension.label_names) == F.col("_member")
+        members = members.drop(name).join(commonest, own, "left").drop("_member")
+    return members
+
+
+def with_stored_keys(facts: DataFrame, members: Members) -> DataFrame:
+    """Exchange computed keys for the smallest stored key with the same labels."""
+    for dimension in DIMENSIONS:
+        key = dimension.key
+        keys = members(dimension).selectExpr(
+            f"{surrogate_key(dimension.label_names)} AS {key}", f"{key} AS _stored"
+        )
+        found = lookup(facts, keys, [key], ["_stored"], spread_by="fact_id")
+        facts = found.drop(key).withColumnRenamed("_stored", key)
+    return facts
+
+
 def foreign_key(dimension: Dimension) -> str:
     """The SQL for a staged row's key into a dimension that ``derive_members`` filled.
 

@@ -1,111 +1,62 @@
-"""From staged rows to fact rows: fingerprint, collapse repeats, leave out what is stored."""
+"""From staged rows to fact rows: fingerprint, collapse repeats, and number."""
 
-from collections.abc import Collection, Sequence
-from datetime import date, timedelta
-from heapq import nlargest
-from itertools import batched, chain, pairwise
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deedmart.functions import exprs
-from deedmart.functions.conversions import day_of
+from deedmart.functions.conversions import first_day
+from deedmart.functions.keys import extended_fingerprint
 from deedmart.functions.text import fold
-from deedmart.operators.cleaning import CLEANED, cleaned, line_item_fingerprint
+from deedmart.operators.cleaning import cleaned, line_item_fingerprint
 from deedmart.operators.dimensions import foreign_key
-from deedmart.operators.lookup import is_small
-from deedmart.operators.sieve import SIEVE_CAPACITY, sieve
+from deedmart.operators.reshape import with_text_columns
 from deedmart.schemas import (
     DIMENSIONS,
-    FACT_DAY,
+    FACT_MONTH,
     FINGERPRINT,
     FOREIGN_KEYS,
     MEASURES,
     TRACKED_COLUMNS,
 )
 
-MAX_DAY_RANGES = 16
-
-_UNCLEANED = ("transaction_number", *MEASURES, "parking")
+STORED_MONTH = f"{first_day('month', 'transaction_date')} AS {FACT_MONTH}"
 
 
 def line_items(
     staged: DataFrame,
     identity: Sequence[str] = TRACKED_COLUMNS,
     extra_columns: Sequence[str] = (),
+    identifying: Sequence[str] = (),
 ) -> DataFrame:
     """One row per line item, with the fact's columns except ``fact_id``.
 
     Copies collapse within each task before the only shuffle, so a flood of them is harmless, and
-    labels are reduced to keys before it. The grouping leaves each partition in date order, which
-    lets Parquet skip most of a stored fact when a report asks for a period.
-
-    Copies may disagree in ``extra_columns``; the smallest folded value is kept, or null if
-    ``staged`` lacks the column.
+    labels are reduced to keys before it. Copies may disagree in ``extra_columns`` that are not
+    ``identifying``; the smallest folded value is kept, or null if ``staged`` lacks the column.
     """
-    present = staged.columns
-    keyed = staged.selectExpr(
-        *cleaned("transaction_date"),
-        f"{line_item_fingerprint(identity)} AS {FINGERPRINT}",
-        *_UNCLEANED,
+    fingerprint = extended_fingerprint(line_item_fingerprint(identity), identifying)
+    keyed = with_text_columns(staged, extra_columns).selectExpr(
+        f"{fingerprint} AS {FINGERPRINT}",
+        *cleaned("transaction_date", "transaction_number", "parking"),
+        *MEASURES,
         *(f"{foreign_key(dimension)} AS {dimension.key}" for dimension in DIMENSIONS),
-        *(f"{fold(name if name in present else 'NULL')} AS {name}" for name in extra_columns),
+        *(f"{fold(name)} AS {name}" for name in extra_columns),
     )
-    distinct = keyed.groupBy("transaction_date", FINGERPRINT).agg(
-        *exprs(*(f"first({name}) AS {name}" for name in (*_UNCLEANED, *FOREIGN_KEYS))),
+    # The full identity determines the carried columns. Grouping by them too needs no text
+    # aggregate, which would make Spark sort the rows instead of hashing them.
+    carried = ["transaction_date", "transaction_number", "parking", *MEASURES, *FOREIGN_KEYS]
+    keys = carried if set(identity) >= set(TRACKED_COLUMNS) else []
+    distinct = keyed.groupBy(FINGERPRINT, *keys).agg(
+        *exprs("count(*) AS _copies"),
+        *exprs(*(f"first({name}) AS {name}" for name in carried if name not in keys)),
         *exprs(*(f"min({name}) AS {name}" for name in extra_columns)),
     )
-    return distinct.sortWithinPartitions("transaction_date", FINGERPRINT).selectExpr(
-        "transaction_date",
-        f"{day_of('transaction_date')} AS {FACT_DAY}",
-        *cleaned("transaction_number", *MEASURES.values(), "parking"),
-        *FOREIGN_KEYS,
-        FINGERPRINT,
-        *extra_columns,
+    return distinct.sortWithinPartitions(FINGERPRINT).selectExpr(
+        f"* EXCEPT (_copies, {', '.join(MEASURES)})", STORED_MONTH, *cleaned(*MEASURES.values())
     )
 
 
-def identified(
-    staged: DataFrame, identity: Sequence[str] = TRACKED_COLUMNS, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Every staged row as the fingerprint and day of its line item, and the SQL in ``keep``."""
-    return staged.selectExpr(
-        f"{line_item_fingerprint(identity)} AS {FINGERPRINT}",
-        f"{day_of(CLEANED['transaction_date'])} AS {FACT_DAY}",
-        *keep,
-    )
-
-
-def unseen_items(items: DataFrame, stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The ``items`` whose fingerprint ``stored`` lacks; ``arriving`` are their ``identified`` rows.
-
-    History soon dwarfs an export, and shuffling all of it would dominate every refresh. Copies of a
-    line item share their date, so of a large history only the export's months are read. Unless the
-    export is too large for that, they are also sieved by its fingerprints before the join.
-    """
-    if not is_small(stored):
-        rows_per_month = dict(arriving.groupBy(F.trunc(FACT_DAY, "month")).count().collect())
-        stored = stored.where(covering_months(rows_per_month))
-        if sum(rows_per_month.values()) <= SIEVE_CAPACITY:
-            stored = sieve(stored, arriving, FINGERPRINT)
-    return items.join(stored.select(FINGERPRINT), FINGERPRINT, "left_anti")
-
-
-def covering_months(months: Collection[date | None]) -> str:
-    """A condition on the stored day, fit for Parquet, that holds at least in all these months.
-
-    It is a few ranges, which leave out the longest gaps. ``None`` stands for undated rows.
-    """
-    conditions = [f"{FACT_DAY} IS NULL" if None in months else "false"]
-    if dated := sorted(filter(None, months)):
-        gaps = [gap for gap in pairwise(dated) if gap[1] - gap[0] > timedelta(days=31)]
-        skipped = nlargest(MAX_DAY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
-        edges = sorted([dated[0], *chain.from_iterable(skipped), dated[-1]])
-        for first, last in batched(edges, 2):
-            conditions.append(f"{FACT_DAY} BETWEEN DATE '{first}' AND last_day(DATE '{last}')")
-    return " OR ".join(conditions)
-
-
 def with_fact_ids(items: DataFrame, last_id: int) -> DataFrame:
     """Give each row an unused id above ``last_id``. Gaps spare a global sort and a second pass.
 

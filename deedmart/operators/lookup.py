@@ -11,8 +11,8 @@ from deedmart.runtime import estimated_bytes, stored
 # Measured as stored; compressed columns take several times as much in memory.
 MAX_BROADCAST_BYTES = 16 * 2**20
 ROWS_PER_SALT = 1_000_000
-# A key outside the commonest thousand holds under 0.1% of the rows and joins unsalted.
-MAX_SALTED_KEYS = 1000
+# Of very many rows, each salt gets at least this share. So no more than its inverse can be hot.
+MIN_SHARE_PER_SALT = 2**-18
 
 
 def is_small(table: DataFrame) -> bool:
@@ -34,11 +34,8 @@ def lookup(
     out is broadcast. A larger one is shuffled, and the rows of each hot key are dealt out over
     several tasks by the SQL expression ``spread_by``.
     """
-    smallest = exprs(*(f"min({name}) AS {name}" for name in values))
     if is_small(table):
-        # In one partition the grouping needs no shuffle.
-        unique = table.coalesce(1).groupBy(*on).agg(*smallest)
-        return rows.join(F.broadcast(unique), list(on), "left")
+        return _broadcast_lookup(rows, table, on, values)
 
     hot_keys = F.broadcast(stored(_hot_keys(rows, on)))
     same_key = F.expr(f"struct({', '.join(on)}) = hot_key")
@@ -46,23 +43,40 @@ def lookup(
         *rows.columns, f"pmod(xxhash64({spread_by}), coalesce(salts, 1)) AS salt"
     )
     copies = (
-        table.groupBy(*on)
-        .agg(*smallest)
+        _one_row_per_key(table, on, values)
         .join(hot_keys, same_key, "left")
         .selectExpr(*on, *values, "explode(sequence(0L, coalesce(salts, 1) - 1)) AS salt")
     )
     return salted.join(copies, [*on, "salt"], "left").drop("salt")
 
 
+def lookup_lazily(rows: DataFrame, table: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Like ``lookup`` on one integer ``key``, but with no job, scratch table or second pass.
+
+    Hot keys are split by Spark's adaptive skew join. That applies only if both sides come straight
+    from a shuffle, so the join is on the key's complement, by which neither is partitioned yet.
+    """
+    if is_small(table):
+        return _broadcast_lookup(rows, table, [key], values)
+    unique = _one_row_per_key(table, [key], values).selectExpr(f"~{key} AS complement", *values)
+    return rows.join(unique, F.expr(f"~{key} = complement"), "left").drop("complement")
+
+
+def _broadcast_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    # In one partition the grouping needs no shuffle.
+    unique = _one_row_per_key(table.coalesce(1), on, values)
+    return rows.join(F.broadcast(unique), list(on), "left")
+
+
+def _one_row_per_key(table: DataFrame, on: Sequence[str], values: Sequence[str]) -> DataFrame:
+    return table.groupBy(*on).agg(*exprs(*(f"min({name}) AS {name}" for name in values)))
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keys too common for one task. As structs they also match on null, which can be hot too."""
-    return (
-        rows.groupBy(*on)
-        .count()
-        .where(f"count > {ROWS_PER_SALT}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_SALTED_KEYS)
-        .selectExpr(
-            f"struct({', '.join(on)}) AS hot_key", f"ceil(count / {ROWS_PER_SALT}) AS salts"
-        )
-    )
+    """All keys too common for one task. As structs they also match on null, which can be hot."""
+    counts = rows.groupBy(*on).count()
+    total = counts.agg(F.sum("count")).scalar()
+    salts = F.ceil(F.col("count") / F.greatest(total * MIN_SHARE_PER_SALT, F.lit(ROWS_PER_SALT)))
+    return counts.select(F.struct(*on).alias("hot_key"), salts.alias("salts")).where("salts > 1")

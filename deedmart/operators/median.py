@@ -19,7 +19,7 @@ BINS = 1024
 _BIN = f"floor({BINS} * log1p((value - low) / low) / log1p((high - low) / low))"
 
 
-def exact_medians(values: DataFrame, max_sorted_rows: int = MAX_SORTED_ROWS) -> DataFrame:
+def exact_medians(values: DataFrame, max_sorted_rows: int | None = None) -> DataFrame:
     """Per ``key`` of ``values``: the ``row_count`` and ``median`` of its positive ``value`` column.
 
     ``key`` must not be null, but may be a struct with null fields. The median of an even number
@@ -30,7 +30,7 @@ def exact_medians(values: DataFrame, max_sorted_rows: int = MAX_SORTED_ROWS) ->
     )
     # ``below`` counts the values under a bracket; ``open`` those in it, or 0 once it is settled.
     brackets = stored(extent.selectExpr("*", "0L AS below", "if(low < high, row_count, 0) AS open"))
-    while not brackets.where(f"open > {max_sorted_rows}").isEmpty():
+    while not brackets.where(f"open > {max_sorted_rows or MAX_SORTED_ROWS}").isEmpty():
         brackets = stored(_narrow(values, brackets, _BIN))
     settled = _narrow(values, brackets, "value")
     return settled.selectExpr("key", "row_count", "(low + high) / 2 AS median")

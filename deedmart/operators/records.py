@@ -7,15 +7,18 @@ Parsed lines keep the columns they came with and gain the export's fields, a ``r
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedmart.functions.conversions import to_number, to_timestamp
 from deedmart.schemas import EXPORT_COLUMNS, EXPORT_FIELDS, ExportField, ddl
 
 ACCEPTED = "reason IS NULL"
 REJECTED = "reason IS NOT NULL"
+MALFORMED = "malformed"
 
 # RFC 4180: a field is wholly quoted, with inner quotes doubled, or has no quote and no comma.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WITHOUT_RETURN = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
 
 # No line holds a line feed, so an option set to one never applies. Only an unquoted empty field is
 # then null, and nothing but a quote escapes a quote.
@@ -23,19 +26,22 @@ _CSV_OPTIONS = r"""map('escape', '"', 'emptyValue', '',
     'nullValue', '\n', 'lineSep', '\n', 'charToEscapeQuoteEscaping', '\n')"""
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
-    """Split each ``line`` into the text ``fields``, by position. Blank lines are dropped.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The ``split_fields`` of the lines that are not blank."""
+    return split_fields(lines.where(r"ltrim(line) NOT IN ('', '\r')"))
+
+
+def split_fields(lines: DataFrame, fields: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+    """Split each ``line``, less a final carriage return, into the text ``fields``, by position.
 
     An empty field is null unless it is quoted. A line with broken quoting or another number of
     fields is ``malformed`` and gets null fields.
     """
-    without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
     well_formed = rf"^(?:{_FIELD},){{{len(fields) - 1}}}+{_FIELD}\z"
     record = f"from_csv(line, '{ddl(dict.fromkeys(fields, 'string'))}', {_CSV_OPTIONS})"
     return (
-        lines.where(r"ltrim(line) NOT IN ('', '\r')")
-        .selectExpr("* EXCEPT (line)", without_return)
-        .selectExpr("*", f"if(line RLIKE r'{well_formed}', NULL, 'malformed') AS reason")
+        lines.selectExpr("* EXCEPT (line)", _WITHOUT_RETURN)
+        .selectExpr("*", f"if(line RLIKE r'{well_formed}', NULL, '{MALFORMED}') AS reason")
         # As a generator the parser runs once per line; in a projection, every later condition on
         # a field would get its own copy of it.
         .selectExpr("*", f"inline(array(if({ACCEPTED}, {record}, NULL)))")
@@ -43,6 +49,36 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = EXPORT_COLUMNS) -> Dat
     )
 
 
+def split_any_fields(lines: DataFrame) -> DataFrame:
+    """Add the list of each line's ``fields``, however many; null if its quoting is broken."""
+    written = f"regexp_extract_all(line || ',', r'({_FIELD}),', 1)"
+    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    value = f"""if(startswith(field, '"'), {unquoted}, if(field = '', NULL, field))"""
+    well_formed = rf"line RLIKE r'^(?:{_FIELD},)*+{_FIELD}\z'"
+    fields = f"if({well_formed}, transform({written}, field -> {value}), NULL) AS fields"
+    return lines.selectExpr("* EXCEPT (line)", _WITHOUT_RETURN).selectExpr("*", fields)
+
+
+def name_fields(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Parse the ``fields`` of lines by the names in their file's header, in any case.
+
+    ``headers`` has a line per ``path``. A column that the header lacks is null. A line is malformed
+    unless it has as many fields as a sound header.
+    """
+    names = headers.selectExpr("path", "if(ltrim(line) = '', NULL, fields) AS names").selectExpr(
+        "path",
+        "size(names) AS width",
+        f"transform(array({', '.join(map(repr, columns))}), wanted ->"
+        " int(array_position(transform(names, name -> lower(name)), wanted)) - 1) AS places",
+    )
+    return lines.join(F.broadcast(names), "path").selectExpr(
+        "* EXCEPT (fields, width, places)",
+        f"if(size(fields) = width AND width > 0, NULL, '{MALFORMED}') AS reason",
+        *(f"get(fields, places[{place}]) AS {name}" for place, name in enumerate(columns)),
+        "cast(NULL AS string) AS column_name",
+    )
+
+
 def check_types(parsed: DataFrame) -> DataFrame:
     """Also reject records that do not fit the typed raw table, naming the leftmost bad field."""
     branches = " ".join(map(_misfit_branch, EXPORT_FIELDS))

@@ -43,3 +43,10 @@ def with_every(rows: DataFrame, column: str, values: Iterable[str]) -> DataFrame
     """Add an otherwise null row per value, so that grouping by ``column`` reports all of them."""
     listed = ", ".join(f"('{value}')" for value in values)
     return union_all([rows, rows.sparkSession.sql(f"VALUES {listed} AS listed({column})")])
+
+
+def with_text_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add those of the named text columns that ``rows`` lack, as nulls."""
+    present = rows.columns
+    missing = [f"cast(NULL AS string) AS {name}" for name in names if name not in present]
+    return rows.selectExpr("*", *missing) if missing else rows

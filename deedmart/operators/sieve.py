@@ -18,23 +18,15 @@ _BITS = " | ".join(
 )
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Every row whose ``key`` (SQL; null is a value) occurs in ``wanted``, and some other rows.
-
-    Each wanted key sets three bits of one word (a blocked Bloom filter), and a row passes if its
-    three bits are set. ``rows`` is only scanned. Follow this with the exact join or grouping, which
-    then has less to shuffle.
-    """
-    return _sieve_by_hash(_hashed(rows, key), _hashed(wanted, key))
-
-
 def sieve_repeats(rows: DataFrame, key: str) -> DataFrame:
     """Every row that shares its ``key`` with another row, and a few other rows.
 
-    Repeats are found on 8-byte hashes, so that the rows that stand alone need not be shuffled.
-    When so many keys repeat that the sieve would let everything pass, a join takes its place.
+    Repeats are found on 8-byte hashes of ``key`` (SQL; null is a value), so that the rows that
+    stand alone need not be shuffled. Each repeated hash sets three bits of one word (a blocked Bloom
+    filter), and a row passes if its three bits are set. When so many keys repeat that everything
+    would pass, a join takes the filter's place.
     """
-    hashed = _hashed(rows, key)
+    hashed = rows.selectExpr("*", f"xxhash64({key}) AS sieve_hash")
     repeats = hashed.groupBy("sieve_hash").agg(F.expr("count(*) AS copies")).where("copies > 1")
     if estimated_bytes(rows) > MAX_UNCOUNTED_BYTES:
         repeats = stored(repeats)
@@ -44,10 +36,6 @@ def sieve_repeats(rows: DataFrame, key: str) -> DataFrame:
     return _sieve_by_hash(hashed, repeats)
 
 
-def _hashed(rows: DataFrame, key: str) -> DataFrame:
-    return rows.selectExpr("*", f"xxhash64({key}) AS sieve_hash")
-
-
 def _sieve_by_hash(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     word = f"(sieve_hash & {WORDS - 1})"
     words = wanted.groupBy(F.expr(f"{word} AS sieve_word")).agg(

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from deedmart.functions.conversions import first_day
 from deedmart.operators.dimensions import Members
-from deedmart.operators.lookup import lookup
-from deedmart.schemas import DIMENSIONS, FACT_DAY, LABELS
+from deedmart.operators.lookup import lookup_lazily
+from deedmart.schemas import DIMENSIONS, FACT_MONTH, LABELS
 
 # Slicer choices: the values chosen per attribute. A slicer with nothing chosen passes every row.
 Slicers = Mapping[str, Collection]
@@ -59,18 +59,18 @@ class Star:
                 rows = during(rows, *_span(period, slicers[period]))
         for dimension in DIMENSIONS:
             if labels := [name for name in dimension.label_names if name in wanted]:
-                rows = lookup(rows, self.members(dimension), [dimension.key], labels, "fact_id")
+                rows = lookup_lazily(rows, self.members(dimension), dimension.key, labels)
                 rows = _sliced(rows, slicers, labels)
         return rows
 
 
 def during(fact: DataFrame, start: date, months: int) -> DataFrame:
-    """The facts of some ``months`` from ``start`` on.
+    """The facts of some ``months`` from ``start``, the first day of a month, on.
 
-    They are asked for as a range of the stored day, so that Parquet skips the rest. A fact without
-    that column has to be scanned whole.
+    They are asked for as a range of the stored month, so that no other month's files are opened. A
+    fact without that column has to be scanned whole.
     """
-    column = FACT_DAY if FACT_DAY in fact.columns else "transaction_date"
+    column = FACT_MONTH if FACT_MONTH in fact.columns else "transaction_date"
     first = f"DATE '{start.isoformat()}'"
     return fact.where(f"{column} >= {first} AND {column} < add_months({first}, {months:d})")
 

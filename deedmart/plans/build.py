@@ -1,12 +1,12 @@
 """The baseline build: replace a warehouse's star with one made from staged rows."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from deedmart.operators.dimensions import derive_members
+from deedmart.operators.dimensions import derive_members, described
 from deedmart.operators.line_items import line_items, with_fact_ids
-from deedmart.plans.summary import monthly_summary
 from deedmart.runtime import concurrently_by_name
 from deedmart.schemas import DIMENSIONS, FACT_TABLE, Dimension
 from deedmart.sources.warehouse import FactLayout, Warehouse
@@ -18,23 +18,24 @@ def build(
     """Write the five dimensions and the fact, and return the number of rows in each.
 
     The tables do not depend on one another, so they are written side by side; each scans only its
-    own columns of ``staged``. Without a ``layout`` the warehouse keeps the one it has.
+    own columns of ``staged``. They form a new generation, so readers keep the earlier star until all
+    six are complete. Without a ``layout`` the warehouse keeps the one it has.
     """
-    if layout is not None:
-        warehouse.save_layout(layout)
-    monthly_summary(warehouse).reset()
-    jobs = {FACT_TABLE: partial(_build_fact, warehouse, staged)}
-    for dimension in DIMENSIONS:
-        jobs[dimension.name] = partial(build_dimension, warehouse, staged, dimension)
-    return concurrently_by_name(warehouse.spark, jobs)
+    layout = replace(layout or warehouse.layout, adopted_keys=False)
+    with warehouse.next_generation(layout) as draft:
+        jobs = {FACT_TABLE: partial(_build_fact, draft, staged)}
+        for dimension in DIMENSIONS:
+            jobs[dimension.name] = partial(build_dimension, draft, staged, dimension)
+        return concurrently_by_name(warehouse.spark, jobs)
 
 
 def build_dimension(warehouse: Warehouse, staged: DataFrame, dimension: Dimension) -> int:
-    """Replace one dimension with the members found in ``staged``, and count them."""
-    return warehouse.dimension(dimension).replace(derive_members(staged, dimension))
+    """Fill an empty dimension with the members found in ``staged``, and count them."""
+    members, sources = derive_members(staged, dimension), warehouse.layout.describing(dimension)
+    return warehouse.dimension(dimension).append(described(members, staged, dimension, sources))
 
 
 def _build_fact(warehouse: Warehouse, staged: DataFrame) -> int:
     layout = warehouse.layout
-    items = line_items(staged, layout.identity, layout.extra_columns)
-    return warehouse.fact.replace(with_fact_ids(items, last_id=0))
+    items = line_items(staged, layout.identity, layout.extra_columns, layout.identifying)
+    return warehouse.fact.append(with_fact_ids(items, last_id=0))

@@ -9,10 +9,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedmart.functions import exprs
+from deedmart.functions.keys import surrogate_key
+from deedmart.operators.reshape import with_text_columns
 from deedmart.plans.refresh import refresh
 from deedmart.plans.validate import QualityGateError, describe_failure, quality_report
 from deedmart.runtime import literal_rows
-from deedmart.schemas import FACT_TABLE, FAILED, REFRESH_TASK, SUCCEEDED, TASK_RUNS, VALIDATE_TASK
+from deedmart.schemas import (
+    EXECUTING,
+    FACT_TABLE,
+    FAILED,
+    REFRESH_TASK,
+    SUCCEEDED,
+    TASK_RUNS,
+    VALIDATE_TASK,
+)
 from deedmart.sources.table import Table
 from deedmart.sources.warehouse import Warehouse
 
@@ -20,9 +31,11 @@ log = logging.getLogger(__name__)
 
 RUN_HISTORY = {
     **TASK_RUNS,
+    "origin": "bigint",
     "source": "string",
     "delivery": "string",
     "staged_rows": "bigint",
+    "digest": "string",
     "members_inserted": "bigint",
     "fact_inserted": "bigint",
     "duplicate_keys": "bigint",
@@ -35,16 +48,70 @@ RUN_HISTORY = {
 
 @dataclass(frozen=True)
 class Delivery:
-    """A run's input, as the history names it: where it came from, which part, and how many rows."""
+    """A run's input, as the history names it: its source, which part, and what that part held."""
 
     source: str
     delivery: str
     staged_rows: int | None = None
+    digest: str | None = None
 
 
 def run_history(warehouse: Warehouse) -> Table:
-    """One row per task run, with its state, times, error and figures."""
-    return warehouse.table("run_history", RUN_HISTORY)
+    """One row per task run, with its state, times, error and figures; one load per chain."""
+    return Table(warehouse.spark, f"{warehouse.root}/run_history", RUN_HISTORY)
+
+
+class ChainRecord:
+    """The history's entry for one run of the chain, which has two tasks at most.
+
+    A warehouse has one writer at a time. So a task that is still executing when the next chain
+    begins has lost its process, and is closed as failed.
+    """
+
+    def __init__(self, warehouse: Warehouse, delivery: Delivery | None = None) -> None:
+        self._history = run_history(warehouse)
+        self._load_id = self._history.next_load()
+        self._shared = {"origin": warehouse.origin, **(asdict(delivery) if delivery else {})}
+        self._runs: list[dict] = []
+        if self._load_id:
+            self._close_dead_task(self._load_id - 1)
+
+    def start(self, task_name: str) -> dict:
+        """Show a task as executing, along with how the one before it ended."""
+        run_id = 2 * self._load_id + len(self._runs) + 1
+        run = {"run_id": run_id, "task_name": task_name, "state": EXECUTING, **self._shared}
+        self._runs.append(run | {"scheduled_time": datetime.now()})
+        self.save()
+        return self._runs[-1]
+
+    @contextmanager
+    def task(self, name: str) -> Iterator[dict]:
+        """Start a task, and note how the block ends. The next ``start`` or ``save`` stores that."""
+        run = self.start(name)
+        run["state"] = SUCCEEDED
+        try:
+            yield run
+        except BaseException as error:
+            run.update(state=FAILED, error_message=f"{type(error).__name__}: {error}")
+            raise
+        finally:
+            run["completed_time"] = datetime.now()
+            log.info("%s %s %s", name, run["state"], run.get("error_message", ""))
+
+    def save(self) -> None:
+        """Store the tasks as they stand."""
+        self._store(self._runs, self._load_id)
+
+    def _close_dead_task(self, load_id: int) -> None:
+        runs = [row.asDict() for row in self._history.read_load(load_id).collect()]
+        for run in runs:
+            if run["state"] == EXECUTING:
+                error = "The task's process ended without recording a result."
+                run.update(state=FAILED, completed_time=datetime.now(), error_message=error)
+                self._store(runs, load_id)
+
+    def _store(self, runs: list[dict], load_id: int) -> None:
+        self._history.commit_load(literal_rows(self._history.spark, runs, RUN_HISTORY), load_id)
 
 
 def refresh_and_validate(
@@ -55,72 +122,56 @@ def refresh_and_validate(
     A failed refresh is recorded and raised, and no validation follows. A failed check is recorded,
     but it undoes nothing and later runs go on.
     """
-    runs: list[dict] = []
+    record = ChainRecord(warehouse, delivery)
     try:
-        with _task(runs, REFRESH_TASK, delivery) as run:
+        with record.task(REFRESH_TASK) as run:
             inserted = refresh(warehouse, staged)
             run["fact_inserted"] = inserted.pop(FACT_TABLE)
             run["members_inserted"] = sum(inserted.values())
-        with _task(runs, VALIDATE_TASK, delivery) as run:
+        with record.task(VALIDATE_TASK) as run:
             (report,) = quality_report(warehouse.star()).collect()
             run.update(report.asDict())
             if not report.passed:
                 run.update(state=FAILED, error_message=describe_failure(report))
     finally:
-        _record(run_history(warehouse), runs)
+        record.save()
     return report.passed
 
 
 def require_validated(warehouse: Warehouse) -> None:
-    """Raise ``QualityGateError`` if the last recorded task failed, so that a scheduler notices."""
-    failed = run_history(warehouse).read_latest().where(f"state = '{FAILED}'").first()
-    if failed:
-        raise QualityGateError(failed.error_message)
+    """Raise ``QualityGateError`` unless the last task since the build succeeded, if there is one."""
+    latest = run_history(warehouse).read_latest().where(F.col("origin") == warehouse.origin)
+    if unsound := latest.where(F.col("state") != SUCCEEDED).first():
+        raise QualityGateError(unsound.error_message or f"{unsound.task_name} has not ended.")
 
 
-def catch_up(warehouse: Warehouse, staged: DataFrame, source: str, delivered_by: str) -> None:
+def catch_up(
+    warehouse: Warehouse, staged: DataFrame, source: str, delivered_by: str, by_files: bool = False
+) -> None:
     """Run the chain for each delivery in ``staged`` that it has not completed, oldest first.
 
     ``source`` names the staging table, and ``delivered_by`` its column that tells deliveries apart,
-    such as the export date or the load number. A delivery that has gained rows counts as new.
+    such as the export date or the load number. A delivery is known by an order-free digest of its
+    rows, so one that has changed in any way counts as new; and so do all after a build. Where files
+    are never changed in place, as in a landing zone, ``by_files`` digests only their names.
 
     A refresh only inserts, so giving it one delivery leaves the same warehouse as giving it all
-    rows so far, without reading them again. No delivery is passed over: an error ends the call, and
-    the next call starts with that delivery.
+    rows so far. No delivery is passed over: an error ends the call, and the next call starts with
+    that delivery.
     """
-    completed = run_history(warehouse).read().where("fact_rows IS NOT NULL")
-    pending = (
-        staged.groupBy(F.col(delivered_by).alias("value"))
-        .agg(F.expr("count(*) AS staged_rows"))
+    columns = warehouse.layout.staged_columns
+    content = surrogate_key(["input_file_name()"] if by_files else columns)
+    deliveries = (
+        with_text_columns(staged, columns)
+        .select(F.col(delivered_by).alias("value"), F.expr(f"{content} AS content"))
+        .groupBy("value")
+        .agg(*exprs("count(*) AS staged_rows", "string(sum(content::decimal(28, 0))) AS digest"))
         .selectExpr("*", "coalesce(cast(value AS string), 'unknown') AS delivery")
-        .join(completed.where(F.col("source") == source), ["delivery", "staged_rows"], "left_anti")
     )
+    own = (F.col("source") == source) & (F.col("origin") == warehouse.origin)
+    completed = run_history(warehouse).read().where(own).where("fact_rows IS NOT NULL")
+    pending = deliveries.join(completed, ["delivery", "staged_rows", "digest"], "left_anti")
     for each in pending.coalesce(1).orderBy("value").collect():
         rows = staged.where(F.col(delivered_by).eqNullSafe(each.value))
-        refresh_and_validate(warehouse, rows, Delivery(source, each.delivery, each.staged_rows))
-
-
-@contextmanager
-def _task(runs: list[dict], name: str, delivery: Delivery | None) -> Iterator[dict]:
-    run = {
-        "task_name": name,
-        "state": SUCCEEDED,
-        "scheduled_time": datetime.now(),
-        **(asdict(delivery) if delivery else {}),
-    }
-    runs.append(run)
-    try:
-        yield run
-    except BaseException as error:
-        run.update(state=FAILED, error_message=f"{type(error).__name__}: {error}")
-        raise
-    finally:
-        run["completed_time"] = datetime.now()
-        log.info("%s %s %s", name, run["state"], run.get("error_message", ""))
-
-
-def _record(history: Table, runs: list[dict]) -> None:
-    """Store the runs of one chain, which has at most two tasks, as one load."""
-    first_id = 2 * history.next_load() + 1
-    numbered = [{**run, "run_id": run_id} for run_id, run in enumerate(runs, first_id)]
-    history.append(literal_rows(history.spark, numbered, RUN_HISTORY))
+        delivery = Delivery(source, each.delivery, each.staged_rows, each.digest)
+        refresh_and_validate(warehouse, rows, delivery)

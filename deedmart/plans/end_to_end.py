@@ -17,5 +17,5 @@ def run_end_to_end(source: str, staging: LandingZone, warehouse: Warehouse) -> D
     check has failed.
     """
     load_new_files(staging, source)
-    catch_up(warehouse, staging.committed_rows(), staging.root, delivered_by=LOAD_ID)
+    catch_up(warehouse, staging.committed_rows(), staging.root, LOAD_ID, by_files=True)
     return kpis(warehouse.star(), by=["area_name"])

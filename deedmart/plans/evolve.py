@@ -1,4 +1,4 @@
-"""Changes to a warehouse that is in use: a new fact column, or a wider fingerprint."""
+"""Changes to a warehouse that is in use: new columns, or a wider fingerprint."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -6,11 +6,22 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from deedmart.functions import exprs
+from deedmart.functions.keys import extended_fingerprint
 from deedmart.operators.cleaning import line_item_fingerprint
+from deedmart.operators.dimensions import described
 from deedmart.operators.line_items import line_items, with_fact_ids
+from deedmart.operators.reshape import with_text_columns
 from deedmart.plans.refresh import last_fact_id, merge_members
+from deedmart.plans.rewrite import store_star
 from deedmart.runtime import scratch_scope, stored
-from deedmart.schemas import FACT_ATTRIBUTES, FACT_TABLE, FINGERPRINT, FOREIGN_KEYS, TRACKED_COLUMNS
+from deedmart.schemas import (
+    FACT_ATTRIBUTES,
+    FACT_TABLE,
+    FINGERPRINT,
+    FOREIGN_KEYS,
+    TRACKED_COLUMNS,
+    Dimension,
+)
 from deedmart.sources.warehouse import Warehouse
 
 
@@ -25,6 +36,45 @@ def add_fact_column(warehouse: Warehouse, column: str) -> None:
         warehouse.save_layout(replace(layout, extra_columns=(*layout.extra_columns, column)))
 
 
+def add_identifying_column(warehouse: Warehouse, column: str) -> None:
+    """Let the fact carry one more text column, and let that column tell line items apart.
+
+    Earlier facts keep their ids and keys. Those that are null in the column also keep their
+    fingerprints, so nothing is rewritten unless the fact has carried the column before. A line item
+    that is sent again with a value in the column is a new one from now on.
+    """
+    layout = warehouse.layout
+    if column in layout.identifying:
+        return
+    extra_columns = tuple(dict.fromkeys((*layout.extra_columns, column)))
+    wider = replace(layout, extra_columns=extra_columns, identifying=(*layout.identifying, column))
+    if column in layout.extra_columns:
+        star = warehouse.star()
+        extended = extended_fingerprint(FINGERPRINT, [column])
+        facts = star.fact.selectExpr(f"* EXCEPT ({FINGERPRINT})", f"{extended} AS {FINGERPRINT}")
+        store_star(warehouse, replace(star, fact=facts), wider)
+    else:
+        warehouse.save_layout(wider)
+
+
+def add_member_column(
+    warehouse: Warehouse, staged: DataFrame, dimension: Dimension, column: str, source: str
+) -> None:
+    """Describe a dimension's members by the commonest value of the staged column ``source``.
+
+    Stored members are filled from ``staged``, and later ones by the refresh that inserts them. No
+    member is split, and no key or fact changes. A column that is there already is left as it is.
+    """
+    layout, table = warehouse.layout, warehouse.dimension(dimension)
+    if column in layout.describing(dimension):
+        return
+    columns = (*layout.member_columns, (dimension.name, column, source))
+    wider = replace(layout, member_columns=columns)
+    members = described(table.read(), staged, dimension, {column: source})
+    replace(table, columns={**table.columns, column: "string"}).rewrite(members)
+    warehouse.save_layout(wider)
+
+
 def widen_identity(
     warehouse: Warehouse, staged: DataFrame, identity: Sequence[str] = TRACKED_COLUMNS
 ) -> dict[str, int]:
@@ -39,12 +89,16 @@ def widen_identity(
     wide = replace(narrow, identity=tuple(identity))
     if dropped := set(narrow.identity) - set(wide.identity):
         raise ValueError(f"The new identity leaves out {sorted(dropped)}.")
+    if narrow.adopted_keys:
+        raise ValueError("Adopted facts cannot be traced to staged rows; build anew instead.")
 
     fact = warehouse.fact
     # The old fingerprint rides along as an extra column, which upper-cases it.
-    tagged = staged.selectExpr("*", f"{line_item_fingerprint(narrow.identity)} AS _narrow")
+    old = extended_fingerprint(line_item_fingerprint(narrow.identity), narrow.identifying)
+    tagged = with_text_columns(staged, wide.extra_columns).selectExpr("*", f"{old} AS _narrow")
     with scratch_scope(warehouse.spark):
-        items = stored(line_items(tagged, wide.identity, (*wide.extra_columns, "_narrow")))
+        carried = (*wide.extra_columns, "_narrow")
+        items = stored(line_items(tagged, wide.identity, carried, wide.identifying))
         if wide != narrow:
             fact.rewrite(_refingerprint(fact.read(), items))
             warehouse.save_layout(wide)

@@ -1,9 +1,9 @@
 """The loaders: append CSV exports to the all-text staging table or to the typed raw table.
 
 A bad line never fails a load; it goes to a quarantine table. Source files are left alone. Instead,
-the load history names every loaded file, and later runs pass those over. The history is written
-last, so it is the commit: a load that stopped before it is done again under the same load number,
-replacing whatever the first try stored.
+the zone lists every loaded file, and later runs pass over those that have not changed. The history
+is written last, so it is the commit: a load that stopped before it is done again under the same
+load number, replacing whatever the first try stored.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from deedmart import schemas
 from deedmart.functions import exprs
-from deedmart.operators.records import ACCEPTED, REJECTED, check_types, parse_lines, typed_rows
+from deedmart.operators import records
+from deedmart.operators.records import ACCEPTED, MALFORMED, REJECTED
 from deedmart.operators.reshape import union_all
 from deedmart.profiling import exports as export_profile
-from deedmart.runtime import concurrently
-from deedmart.sources.export_files import Exports, read_new_exports
+from deedmart.runtime import concurrently, scratch_scope, stored
+from deedmart.sources.export_files import below_headers, first_lines, headers_of, read_new_files
 from deedmart.sources.landing_zone import LandingZone
 from deedmart.sources.table import LOAD_ID, Table
 
@@ -35,52 +36,68 @@ PREVIEW_COLUMNS = (
 
 @dataclass(frozen=True)
 class RowFormat:
-    """What a landing table holds: how lines are screened, and how accepted ones become rows."""
+    """What a landing table holds, and how lines become its rows.
+
+    ``split`` parses any line on its own. ``screen`` gets the split data lines and the split headers,
+    and settles which lines are accepted. ``to_rows`` turns those into rows.
+    """
 
     columns: schemas.Columns
-    screen: Callable[[DataFrame], DataFrame]
+    split: Callable[[DataFrame], DataFrame]
     to_rows: Callable[[DataFrame], DataFrame]
+    screen: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
 
-def all_text(extra_columns: Sequence[str] = ()) -> RowFormat:
+def all_text(extra_columns: Sequence[str] = (), by_header: bool = False) -> RowFormat:
     """The staging format, for files that have ``extra_columns`` after the standard fields.
 
+    With ``by_header``, each file may have any of these columns in any order, as its header says.
     Rows are dated by the day in their file's name, or else by the day of the load.
     """
     schemas.require_free_names(extra_columns, {*schemas.STAGING, *schemas.QUARANTINE, LOAD_ID})
     named_day = r"try_cast(regexp_substr(file_name, r'\d{4}-\d\d-\d\d') AS date)"
     export_date = f"coalesce({named_day}, current_date()) AS export_date"
-    return RowFormat(
-        columns={**schemas.STAGING, **dict.fromkeys(extra_columns, "string")},
-        screen=partial(parse_lines, fields=(*schemas.EXPORT_COLUMNS, *extra_columns)),
-        to_rows=lambda parsed: parsed.where(ACCEPTED).selectExpr("*", export_date),
-    )
+    columns = {**schemas.STAGING, **dict.fromkeys(extra_columns, "string")}
+    fields = (*schemas.EXPORT_COLUMNS, *extra_columns)
+
+    def to_rows(screened: DataFrame) -> DataFrame:
+        return screened.where(ACCEPTED).selectExpr("*", export_date)
+
+    if by_header:
+        screen = partial(records.name_fields, columns=fields)
+        return RowFormat(columns, records.split_any_fields, to_rows, screen)
+    return RowFormat(columns, partial(records.split_fields, fields=fields), to_rows)
 
 
 ALL_TEXT = all_text()
-TYPED = RowFormat(schemas.TYPED_RAW, lambda lines: check_types(parse_lines(lines)), typed_rows)
+TYPED = RowFormat(
+    schemas.TYPED_RAW,
+    lambda lines: records.check_types(records.split_fields(lines)),
+    records.typed_rows,
+)
 
 
 def load_new_files(
     zone: LandingZone, source: str, row_format: RowFormat = ALL_TEXT, profile: bool = False
 ) -> int:
-    """Load the files at ``source`` that are not in the history, and return the load's number.
+    """Load the files at ``source`` that are new or have changed, and return the load's number.
 
     Without new files no load is made, and that number reads as empty. Raises
     ``FileNotFoundError`` if ``source`` is missing.
     """
-    if exports := read_new_exports(zone.spark, source, loaded=zone.history.read()):
-        return load_exports(zone, exports, row_format, profile)
+    if file_lines := read_new_files(zone.spark, source, loaded=zone.committed_files()):
+        return load_lines(zone, file_lines, row_format, profile)
     zone.ensure_table(row_format.columns)
     return zone.history.next_load()
 
 
-def load_exports(
-    zone: LandingZone, exports: Exports, row_format: RowFormat = ALL_TEXT, profile: bool = False
+def load_lines(
+    zone: LandingZone, file_lines: DataFrame, row_format: RowFormat, profile: bool = False
 ) -> int:
-    """Append ``exports`` to the zone as one load and return its number.
+    """Append the lines of whole files to the zone as one load, and return its number.
 
-    With ``profile``, each file's nulls and repeated transaction numbers are recorded first.
+    The files are read and parsed once, into a scratch table from which all outputs are derived.
+    With ``profile``, each export's nulls and repeated transaction numbers are recorded first.
     """
     zone.ensure_table(row_format.columns)
     load_id = zone.history.next_load()
@@ -91,19 +108,27 @@ def load_exports(
         writes = (partial(table.overwrite_load, rows, load_id) for table, rows in contents)
         concurrently(zone.spark, *writes)
 
-    # Each output scans the files itself: that costs about as much as a cache, and needs no disk.
-    if profile:
-        parsed = parse_lines(exports.lines)
+    split = row_format.split(file_lines)
+    if not row_format.screen:
+        split = split.withColumn("line", F.expr(f"if({REJECTED}, line, NULL)"))
+    with scratch_scope(zone.spark):
+        split = stored(split)
+        files = first_lines(split)
+        screened = below_headers(split, files).where("ltrim(line) IS DISTINCT FROM ''")
+        if row_format.screen:
+            screened = row_format.screen(screened, headers_of(split, files))
+        if profile:
+            parsed = screened.withColumn("reason", F.expr(f"if(reason = '{MALFORMED}', '', NULL)"))
+            store(
+                (zone.null_profile, export_profile.null_profile(parsed)),
+                (zone.record_counts, export_profile.record_counts(parsed)),
+            )
         store(
-            (zone.null_profile, export_profile.null_profile(parsed)),
-            (zone.record_counts, export_profile.record_counts(parsed)),
+            (zone.transactions, row_format.to_rows(screened)),
+            (zone.quarantine, screened.where(REJECTED)),
+            (zone.files, files),
         )
-    screened = row_format.screen(exports.lines)
-    store(
-        (zone.transactions, row_format.to_rows(screened)),
-        (zone.quarantine, screened.where(REJECTED)),
-    )
-    zone.history.commit_load(_load_report(zone, load_id, exports.files), load_id)
+        zone.history.commit_load(_load_report(zone, load_id, files), load_id)
     return load_id
 
 
@@ -115,7 +140,7 @@ def latest_rows(typed: DataFrame, count: int = 5) -> DataFrame:
 
 
 def _load_report(zone: LandingZone, load_id: int, files: DataFrame) -> DataFrame:
-    """One row per file, counted from what the load has stored.
+    """One row per export, counted from what the load has stored.
 
     The table's sizes before and after are those of loading the files one by one, by name.
     """

@@ -8,8 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from deedmart.operators.dimensions import unseen_members
-from deedmart.operators.line_items import identified, line_items, unseen_items, with_fact_ids
+from deedmart.operators.dimensions import described, unseen_members, with_stored_keys
+from deedmart.operators.line_items import line_items, with_fact_ids
 from deedmart.runtime import concurrently, concurrently_by_name
 from deedmart.schemas import DIMENSIONS, FACT_TABLE, Dimension
 from deedmart.sources.table import Table
@@ -22,16 +22,17 @@ def refresh(warehouse: Warehouse, staged: DataFrame) -> dict[str, int]:
     Dimensions are stored first, so a reader never meets a fact whose member is still missing.
     Meanwhile the fact's query is only put together.
     """
+    warehouse = warehouse.pinned()
     inserted, new_facts = concurrently(
         warehouse.spark,
         partial(merge_members, warehouse, staged),
         partial(_new_facts, warehouse, staged),
     )
-    return {**inserted, FACT_TABLE: warehouse.fact.append(new_facts)}
+    return {**inserted, FACT_TABLE: append_facts(warehouse, new_facts)}
 
 
 def preview_refresh(warehouse: Warehouse, staged: DataFrame) -> dict[str, int]:
-    """The rows per table that ``refresh`` would insert. Nothing is written."""
+    """The rows per table that ``refresh`` would insert. The star does not change."""
     new_rows = {
         dimension.name: unseen_members(staged, warehouse.dimension(dimension).read(), dimension)
         for dimension in DIMENSIONS
@@ -46,12 +47,21 @@ def merge_members(warehouse: Warehouse, staged: DataFrame) -> dict[str, int]:
 
     def merge(dimension: Dimension) -> int:
         table = warehouse.dimension(dimension)
-        return table.append(unseen_members(staged, table.read(), dimension))
+        members = unseen_members(staged, table.read(), dimension)
+        return table.append(described(members, staged, dimension, layout.describing(dimension)))
 
+    layout = warehouse.layout
     merges = {dimension.name: partial(merge, dimension) for dimension in DIMENSIONS}
     return concurrently_by_name(warehouse.spark, merges)
 
 
+def append_facts(warehouse: Warehouse, facts: DataFrame) -> int:
+    """Store new facts, whose members are stored already, and count them."""
+    if warehouse.layout.adopted_keys:
+        facts = with_stored_keys(facts, warehouse.star().members)
+    return warehouse.fact.append(facts)
+
+
 def last_fact_id(fact: Table) -> int:
     """The highest id in use, or 0. Ids rise from load to load, so the latest load holds it."""
     for load_id in reversed(fact.loads()):
@@ -62,9 +72,7 @@ def last_fact_id(fact: Table) -> int:
 
 def _new_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     fact, layout = warehouse.fact, warehouse.layout
-    items = line_items(staged, layout.identity, layout.extra_columns)
+    items = line_items(staged, layout.identity, layout.extra_columns, layout.identifying)
     # Ids are given before the anti-join. That keeps Spark from moving the join below the
     # fingerprinting, which would then be done twice.
-    numbered = with_fact_ids(items, last_fact_id(fact))
-    unseen = unseen_items(numbered, fact.read(), identified(staged, layout.identity))
-    return unseen.sortWithinPartitions("transaction_date")
+    return warehouse.fingerprints.unseen(with_fact_ids(items, last_fact_id(fact)))

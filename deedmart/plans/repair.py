@@ -13,21 +13,31 @@ from deedmart.functions.text import fold
 from deedmart.operators.lookup import lookup
 from deedmart.operators.star import Star
 from deedmart.runtime import concurrently, stored
-from deedmart.schemas import DIMENSIONS, FACT, FACT_TABLE, FOREIGN_KEYS, Dimension
+from deedmart.schemas import DIMENSIONS, FACT_TABLE, FOREIGN_KEYS, Dimension
 from deedmart.sources.dataset import table_path
+from deedmart.sources.table import LOAD_ID
 
 
-def write_repaired(star: Star, data_dir: str) -> None:
-    """Write the repaired star as a data set, whose tables must not exist yet.
+def repaired(star: Star) -> Star:
+    """The star without split members and double loads. Further columns are kept.
 
     Members that are equal once folded become one row under their smallest key, facts follow them
     to that key, and facts that were loaded more than once keep their first id.
     """
-    tables = {FACT_TABLE: _repaired_fact(star)}
-    for dimension in DIMENSIONS:
-        members = _folded(star, dimension).groupBy(*dimension.label_names)
-        merged = members.agg(*exprs(f"min({dimension.key}) AS {dimension.key}"))
-        tables[dimension.name] = merged.selectExpr(*dimension.columns)
+
+    def members(dimension: Dimension) -> DataFrame:
+        folded = _folded(star, dimension)
+        others = [name for name in folded.columns if name not in dimension.label_names]
+        smallest = exprs(*(f"min({name}) AS {name}" for name in others))
+        return folded.groupBy(*dimension.label_names).agg(*smallest).select(folded.columns)
+
+    return Star(_repaired_fact(star), members)
+
+
+def write_repaired(star: Star, data_dir: str) -> None:
+    """Write a published star, ``repaired``, as a data set whose tables must not exist yet."""
+    star = repaired(star)
+    tables = {FACT_TABLE: star.fact, **{each.name: star.members(each) for each in DIMENSIONS}}
     writes = [partial(rows.write.parquet, table_path(data_dir, n)) for n, rows in tables.items()]
     concurrently(star.fact.sparkSession, *writes)
 
@@ -38,8 +48,9 @@ def _repaired_fact(star: Star) -> DataFrame:
     for key, moved in zip(FOREIGN_KEYS, moves):
         facts = lookup(facts, moved, [key], ["survivor"], spread_by="fact_id")
         facts = facts.selectExpr(f"* EXCEPT ({key}, survivor)", f"coalesce(survivor, {key}) {key}")
-    content = [name for name in FACT if name != "fact_id"]
-    return facts.groupBy(*content).agg(*exprs("min(fact_id) AS fact_id")).selectExpr(*FACT)
+    content = star.fact.drop("fact_id", LOAD_ID).columns
+    first = facts.groupBy(*content).agg(*exprs("min(fact_id) AS fact_id"))
+    return first.select("fact_id", *content)
 
 
 def _moved_keys(star: Star, dimension: Dimension) -> DataFrame:
@@ -52,5 +63,5 @@ def _moved_keys(star: Star, dimension: Dimension) -> DataFrame:
 
 
 def _folded(star: Star, dimension: Dimension) -> DataFrame:
-    labels = (f"{fold(name)} AS {name}" for name in dimension.label_names)
-    return star.members(dimension).selectExpr(dimension.key, *labels)
+    labels = exprs(*map(fold, dimension.label_names))
+    return star.members(dimension).withColumns(dict(zip(dimension.label_names, labels)))

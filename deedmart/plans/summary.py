@@ -1,15 +1,13 @@
 """Stored figures per area and period, kept current from the new loads of a line-item table."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmart.functions import exprs
 from deedmart.functions.conversions import WHOLE_NUMBER
 from deedmart.operators.star import Star
-from deedmart.runtime import literal_rows
-from deedmart.sources.table import LOAD_ID, Table
+from deedmart.sources.table import LOAD_ID, Table, Versions
 from deedmart.sources.warehouse import Warehouse
 
 # Per figure: its type, its value for one line item, and the aggregate that merges such values.
@@ -22,7 +20,6 @@ _FIGURES = {
 }
 
 
-@dataclass(frozen=True)
 class AreaSummary:
     """A summary at ``path`` with one row per ``area_name`` and value of the date column ``period``.
 
@@ -31,18 +28,15 @@ class AreaSummary:
     twice however often an update is repeated or interrupted.
     """
 
-    spark: SparkSession
-    path: str
-    period: str
-
-    @property
-    def _versions(self) -> Table:
+    def __init__(self, spark: SparkSession, path: str, period: str) -> None:
         figures = {name: data_type for name, (data_type, _, _) in _FIGURES.items()}
-        return Table(self.spark, self.path, {"area_name": "string", self.period: "date", **figures})
+        self._period = period
+        self._table = Table(spark, path, {"area_name": "string", period: "date", **figures})
+        self._versions = Versions(self._table)
 
     def read(self) -> DataFrame:
         """The current figures, with the first and last source load that added to each group."""
-        return self._versions.read_latest()
+        return self._table.read_latest()
 
     def update(self, source: Table, with_groups: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert the loads of ``source`` that are not counted yet; earlier ones are not read.
@@ -50,10 +44,10 @@ class AreaSummary:
         ``with_groups`` gives source rows their area name and period. Late rows correct their own
         period.
         """
-        loads, unseen = source.loads(), self._versions.next_load()
+        loads, unseen = source.loads(), self._table.next_load()
         if not loads or loads[-1] < unseen:
             return
-        groups = ("area_name", self.period)
+        groups = ("area_name", self._period)
         rows = with_groups(source.read().where(f"{LOAD_ID} >= {unseen}")).selectExpr(
             *groups, *(f"{value} AS {name}" for name, (_, value, _) in _FIGURES.items())
         )
@@ -61,17 +55,12 @@ class AreaSummary:
         merged = combined.groupBy(*groups).agg(
             *exprs(*(f"{merge}({name}) AS {name}" for name, (_, _, merge) in _FIGURES.items()))
         )
-        self._versions.commit_load(merged, loads[-1])
-
-    def reset(self) -> None:
-        """Forget all figures, so that the next update starts from the source's first load."""
-        if self._versions.loads():
-            self._versions.replace(literal_rows(self.spark, [], self._versions.columns))
+        self._versions.commit(merged, loads[-1])
 
 
 def monthly_summary(warehouse: Warehouse) -> AreaSummary:
     """The warehouse's summary per area and month."""
-    return AreaSummary(warehouse.spark, f"{warehouse.root}/area_month_summary", "month")
+    return AreaSummary(warehouse.spark, f"{warehouse.folder}/area_month_summary", "month")
 
 
 def update_monthly_summary(warehouse: Warehouse) -> AreaSummary:

@@ -29,6 +29,11 @@ def null_profile(parsed: DataFrame) -> DataFrame:
     )
 
 
+def null_totals(profile: DataFrame) -> DataFrame:
+    """Per file of a ``null_profile``: how many of all its records' fields are null or empty."""
+    return profile.groupBy("file_name").agg(*exprs("sum(null_count) AS null_entries"))
+
+
 def record_counts(parsed: DataFrame) -> DataFrame:
     """Per file with data: its lines, its records, and the records that repeat a deal number."""
     unnumbered = f"cast(bool_or({ACCEPTED} AND transaction_number IS NULL) AS int)"

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedmart.operators.records import REJECTED, parse_lines
+from deedmart.operators.records import REJECTED, check_types, parse_lines, typed_rows
 from deedmart.plans import load
+from deedmart.plans.chain import refresh_and_validate
 from deedmart.plans.end_to_end import run_end_to_end
+from deedmart.plans.evolve import add_fact_column
 from deedmart.plans.load import TYPED
 from deedmart.profiling.exports import file_stats, null_profile
 from deedmart.runtime import scratch_folder
@@ -12,7 +14,7 @@ from deedmart.schemas import EXPORT_COLUMNS
 from deedmart.sources.dataset import read_table
 from deedmart.sources.export_files import Exports
 from deedmart.sources.landing_zone import LandingZone
-from deedmart.sources.line_archive import archived_exports, archived_name, restore_exports
+from deedmart.sources.line_archive import archived_exports, restore_exports
 from deedmart.sources.table import LOAD_ID
 from deedmart.sources.warehouse import Warehouse
 
@@ -28,8 +30,7 @@ def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export files into an all-text staging table and return its rows."""
     zone = _new_zone(spark)
     load.load_new_files(zone, _landing_folder(spark, data_dir))
-    export = f"{archived_name('file_name')} AS file_name"
-    return zone.transactions.read().selectExpr(export, *EXPORT_COLUMNS)
+    return zone.transactions.read().select("file_name", *EXPORT_COLUMNS)
 
 
 def exports_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,16 +40,27 @@ def exports_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_end_to_end(source, _new_zone(spark), warehouse)
 
 
+def ingest_changing_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load files of any layout by their headers, and carry ``land_number`` on to the fact."""
+    zone, warehouse = _new_zone(spark), Warehouse(spark, scratch_folder(spark, "warehouse"))
+    row_format = load.all_text(["land_number"], by_header=True)
+    load.load_new_files(zone, _landing_folder(spark, data_dir), row_format)
+    add_fact_column(warehouse, "land_number")
+    refresh_and_validate(warehouse, zone.committed_rows())
+    own = ["transaction_number", "transaction_date", "transaction_value_aed"]
+    return warehouse.star().rows(["area_name"]).select(*own, "area_name", "land_number")
+
+
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the typed load and return what it parsed, loaded and skipped in each file."""
-    zone = _new_zone(spark)
-    return zone.history.read_load(load.load_exports(zone, _exports(spark, data_dir), TYPED))
+    zone, source = _new_zone(spark), _landing_folder(spark, data_dir)
+    return zone.history.read_load(load.load_new_files(zone, source, TYPED))
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that the typed load would skip, and return them with their reasons."""
     quarantine = _new_zone(spark).quarantine
-    quarantine.append(TYPED.screen(_exports(spark, data_dir).lines).where(REJECTED))
+    quarantine.append(_checked_lines(spark, data_dir).where(REJECTED))
     return quarantine.read().drop("position", LOAD_ID)
 
 
@@ -64,13 +76,17 @@ def export_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest records that the typed load accepts."""
-    return load.latest_rows(TYPED.to_rows(TYPED.screen(_exports(spark, data_dir).lines)))
+    return load.latest_rows(typed_rows(_checked_lines(spark, data_dir)))
 
 
 def _exports(spark: SparkSession, data_dir: str) -> Exports:
     return archived_exports(read_table(spark, data_dir, "export_lines"))
 
 
+def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return check_types(parse_lines(_exports(spark, data_dir).lines))
+
+
 def _landing_folder(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "landing")
     restore_exports(read_table(spark, data_dir, "export_lines"), folder)

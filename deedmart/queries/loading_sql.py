@@ -8,7 +8,7 @@ _FIELDS = ", ".join(f"fields[{i}] AS {name}" for i, name in enumerate(EXPORT_COL
 
 PARSED_LINES = f"""(
     WITH lines AS (
-        SELECT file_name, regexp_replace(line, '\\r$', '') AS line
+        SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS line
         FROM export_lines WHERE line_no != 1),
     split AS (
         SELECT *, regexp_extract_all(line || ',', '({_FIELD}),', 1) AS raw
@@ -18,7 +18,7 @@ PARSED_LINES = f"""(
                [CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE nullif(f, '') END
                 FOR f IN raw] AS fields
         FROM split)
-    SELECT file_name, line, is_record, {_FIELDS} FROM unquoted)"""
+    SELECT file_name, line_no, line, is_record, {_FIELDS} FROM unquoted)"""
 
 
 def _typed(name: str) -> str:
@@ -36,34 +36,54 @@ def _failure(name: str) -> str:
     return f"WHEN length({name}) > {limit} THEN ['too_long', '{name}']"
 
 
-_CHECKED = f"""(
+CHECKED_LINES = f"""(
     SELECT *, CASE WHEN NOT is_record THEN ['malformed', NULL]
                    {" ".join(map(_failure, EXPORT_COLUMNS))} END AS failure
     FROM {PARSED_LINES})"""
 
 LOAD_RAW_TRANSACTIONS = f"""
 SELECT {", ".join(f"{_typed(name)} AS {name}" for name in EXPORT_COLUMNS)}
-FROM {_CHECKED} WHERE failure IS NULL"""
+FROM {CHECKED_LINES} WHERE failure IS NULL"""
 
-LOAD_STAGING = f"SELECT * EXCLUDE (line, is_record) FROM {PARSED_LINES} WHERE is_record"
+LOAD_STAGING = f"SELECT * EXCLUDE (line_no, line, is_record) FROM {PARSED_LINES} WHERE is_record"
 
 EXPORTS_TO_KPIS = f"""
 SELECT area_name, {sql.KPIS}
 FROM (SELECT DISTINCT {sql.ITEM}, {sql.CLEANED} FROM ({LOAD_STAGING}))
 GROUP BY area_name"""
 
+_NAMED = ", ".join(
+    f"fields[list_position(names, '{name}')] AS {name}" for name in [*EXPORT_COLUMNS, "land_number"]
+)
+INGEST_CHANGING_EXPORTS = f"""
+WITH lines AS (
+    SELECT file_name, line_no,
+           regexp_replace(if(line_no = 1, ltrim(line, chr(65279)), line), '\\r$', '') AS text
+    FROM export_lines),
+split AS (
+    SELECT file_name, line_no, regexp_extract_all(text || ',', '({_FIELD}),', 1) AS raw,
+           [if(f LIKE '"%', replace(f[2:-2], '""', '"'), nullif(f, '')) FOR f IN raw] AS fields
+    FROM lines WHERE trim(text, ' ') != '' AND array_to_string(raw, ',') = text),
+headers AS (SELECT file_name, [lower(f) FOR f IN fields] AS names FROM split WHERE line_no = 1),
+records AS (
+    SELECT {_NAMED} FROM split JOIN headers USING (file_name)
+    WHERE line_no != 1 AND len(fields) = len(names))
+SELECT transaction_number, transaction_date, transaction_value_aed, area_name, land_number
+FROM (SELECT {sql.ITEM}, {sql.CLEANED}, min({sql.fold("land_number")}) AS land_number
+      FROM records GROUP BY ALL)"""
+
 # Without first_error, whose wording is free.
 LOAD_REPORT = f"""
 SELECT file_name, count(line) AS rows_parsed, count(line) - count(failure) AS rows_loaded,
        count(failure) AS errors_seen,
        (sum(count(line) - count(failure)) OVER files - rows_loaded)::BIGINT AS rows_before,
        (sum(count(line) - count(failure)) OVER files)::BIGINT AS rows_after
-FROM (SELECT DISTINCT file_name FROM export_lines) LEFT JOIN {_CHECKED} USING (file_name)
+FROM (SELECT DISTINCT file_name FROM export_lines) LEFT JOIN {CHECKED_LINES} USING (file_name)
 GROUP BY file_name WINDOW files AS (ORDER BY file_name)"""
 
 LOAD_REJECTS = f"""
 SELECT file_name, line, failure[1] AS reason, failure[2] AS column_name
-FROM {_CHECKED} WHERE failure IS NOT NULL"""
+FROM {CHECKED_LINES} WHERE failure IS NOT NULL"""
 
 EXPORT_FILE_STATS = f"""
 WITH files AS (

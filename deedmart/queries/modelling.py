@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedmart import schemas
 from deedmart.functions import exprs
-from deedmart.functions.measures import TOTAL_VALUE
-from deedmart.operators.cleaning import clean_rows
-from deedmart.operators.dimensions import look_up_keys, stack_members
+from deedmart.functions.keys import extended_fingerprint
+from deedmart.functions.measures import LINE_ITEMS, TOTAL_VALUE
+from deedmart.operators.cleaning import clean_rows, line_item_fingerprint
+from deedmart.operators.dimensions import LABEL_SLOTS, look_up_keys, stack_members
+from deedmart.operators.reshape import to_long, union_all
+from deedmart.plans import evolve
 from deedmart.plans.build import build, build_dimension
 from deedmart.plans.chain import catch_up, refresh_and_validate, run_history
-from deedmart.plans.evolve import add_fact_column, widen_identity
 from deedmart.plans.refresh import merge_members, refresh
+from deedmart.plans.rewrite import adopt, copy_by_month
 from deedmart.plans.summary import update_monthly_summary, with_status
 from deedmart.runtime import concurrently, literal_rows, scratch_folder
 from deedmart.schemas import DIMENSIONS, FACT_ATTRIBUTES, FINGERPRINT, LABELS, Dimension
@@ -136,7 +139,7 @@ def track_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, add ``land_number`` to the fact, refresh and validate; return all line items."""
     warehouse = _built_warehouse(spark, data_dir)
     refresh_load = warehouse.fact.next_load()
-    add_fact_column(warehouse, "land_number")
+    evolve.add_fact_column(warehouse, "land_number")
     refresh_and_validate(warehouse, read_delta(spark, data_dir))
     return warehouse.fact.read().selectExpr(
         "transaction_number",
@@ -153,7 +156,7 @@ def widen_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     narrow = tuple(name for name in schemas.TRACKED_COLUMNS if name != "group_en")
     build(warehouse, staged, FactLayout(identity=narrow))
     repair_load = warehouse.fact.next_load()
-    widen_identity(warehouse, staged)
+    evolve.widen_identity(warehouse, staged)
     counts = exprs(
         f"count_if({LOAD_ID} < {repair_load}) AS rows_before",
         f"count_if({LOAD_ID} = {repair_load}) AS rows_recovered",
@@ -172,6 +175,81 @@ def kpi_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select("area_name", "month", "line_items", "total_value", "status")
 
 
+def add_dimension_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, give each project its nearest station, refresh and validate; return the projects."""
+    warehouse, staged = _built_warehouse(spark, data_dir), read_staging(spark, data_dir)
+    projects = schemas.PROJECT
+    refresh_load = warehouse.dimension(projects).next_load()
+    evolve.add_member_column(warehouse, staged, projects, "nearest_metro", "nearest_metro_en")
+    refresh_and_validate(warehouse, read_delta(spark, data_dir))
+    members = warehouse.dimension(projects).read()
+    return members.selectExpr(f"* EXCEPT ({LOAD_ID})", f"{LOAD_ID} = {refresh_load} AS from_delta")
+
+
+def add_fingerprint_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, let ``land_number`` identify line items, refresh, and mark what counts again."""
+    warehouse, delta = _built_warehouse(spark, data_dir), read_delta(spark, data_dir)
+    refresh_load, built = warehouse.fact.next_load(), warehouse.fact.read().select(FINGERPRINT)
+    evolve.add_identifying_column(warehouse, "land_number")
+    refresh_and_validate(warehouse, delta)
+
+    extended = extended_fingerprint(FINGERPRINT, ["land_number"])
+    resent = (
+        delta.selectExpr(f"{line_item_fingerprint()} AS {FINGERPRINT}", "land_number")
+        .distinct()
+        .join(built, FINGERPRINT)
+        .selectExpr(f"{extended} AS {FINGERPRINT}", "'resent' AS origin")
+    )
+    facts = warehouse.fact.read().join(resent.distinct(), FINGERPRINT, "left")
+    return facts.selectExpr(
+        "fact_id",
+        "transaction_number",
+        "transaction_date",
+        "transaction_value_aed",
+        "land_number",
+        f"if({LOAD_ID} < {refresh_load}, 'staged', coalesce(origin, 'new')) AS origin",
+        FINGERPRINT,
+    )
+
+
+def adopt_published_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over the published star and refresh it; count each member's old and new facts."""
+    warehouse = _new_warehouse(spark)
+    adopt(warehouse, published_star(spark, data_dir))
+    adopted, refresh_load = stack_members(warehouse.star().members), warehouse.fact.next_load()
+    refresh_and_validate(warehouse, read_staging(spark, data_dir))
+
+    star, member = warehouse.star(), ["dimension", "member_id"]
+    keys = to_long(star.fact, {each.name: each.key for each in DIMENSIONS}, keep=[LOAD_ID])
+    sides = {"published_facts": "<", "added_facts": ">="}
+    counts = keys.toDF(LOAD_ID, *member).groupBy(*member).agg(
+        *exprs(*(f"count_if({LOAD_ID} {side} {refresh_load}) AS {n}" for n, side in sides.items()))
+    )
+    members = (
+        union_all([stack_members(star.members), adopted.selectExpr("*", "member_id AS published")])
+        .groupBy(*member, *LABEL_SLOTS)
+        .agg(*exprs("max(published) AS published_id"))
+    )
+    counted = members.join(counts, member, "left").fillna(0, list(sides))
+    return counted.select("dimension", "published_id", *LABEL_SLOTS, *sides)
+
+
+def compact_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the published fact into well-sized files by month, and sum up each month of the copy."""
+    fact = read_table(spark, data_dir, schemas.FACT_TABLE)
+    copy = copy_by_month(fact, scratch_folder(spark, "fact")).read()
+    files = copy.selectExpr("*", "input_file_name() AS file")
+    return files.groupBy(*exprs(f"{schemas.FACT_MONTH} AS month")).agg(
+        *exprs(
+            LINE_ITEMS,
+            "min(fact_id) AS first_fact_id",
+            "max(fact_id) AS last_fact_id",
+            TOTAL_VALUE,
+            "count(DISTINCT file) AS data_files",
+        )
+    )
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 

@@ -99,3 +99,46 @@ SELECT area_name, date_trunc('month', transaction_date)::DATE AS month, count(*)
        CASE WHEN bool_and(from_delta) THEN 'inserted'
             WHEN bool_or(from_delta) THEN 'updated' ELSE 'unchanged' END AS status
 FROM {ALL_ITEMS} GROUP BY 1, 2"""
+
+_PROJECT_METRO = f"""{sql.label("project_en", "NOT SPECIFIED")} AS project_name,
+    nullif({sql.fold("nearest_metro_en")}, '') AS metro, count(*) AS n"""
+ADD_DIMENSION_COLUMN = f"""
+SELECT project_name, any_value(metro ORDER BY n DESC, metro) AS nearest_metro, from_delta
+FROM (SELECT {_PROJECT_METRO}, false AS from_delta FROM transactions_staging GROUP BY 1, 2
+      UNION ALL SELECT {_PROJECT_METRO}, true FROM transactions_delta GROUP BY 1, 2)
+GROUP BY project_name, from_delta
+QUALIFY from_delta = min(from_delta) OVER (PARTITION BY project_name)"""
+
+ADD_FINGERPRINT_COLUMN = f"""
+WITH items AS (
+    SELECT {sql.ITEM} AS item, {sql.CLEANED}, {sql.fold("land_number")} AS land_number,
+           false AS staged
+    FROM transactions_delta UNION ALL SELECT *, NULL, true FROM {STAGED_ITEMS})
+SELECT transaction_number, transaction_date, transaction_value_aed, land_number,
+       CASE WHEN staged THEN 'staged'
+            WHEN bool_or(staged) OVER (PARTITION BY item) THEN 'resent' ELSE 'new' END AS origin
+FROM (SELECT * EXCLUDE (staged), bool_or(staged) AS staged FROM items GROUP BY ALL)"""
+
+
+def _adopted(dimension: str) -> str:
+    key, *labels = DIMENSIONS[dimension]
+    matches = " AND ".join(f"member.{name} = item.{name}" for name in labels)
+    return f"""
+    SELECT '{dimension}' AS dimension, {key} AS published_id, {sql.label_slots(labels)},
+           (SELECT count(*) FROM fact_transactions WHERE {key} = member.{key}) AS published_facts,
+           if({key} IS DISTINCT FROM min({key}) OVER (PARTITION BY {_labels(dimension)}), 0,
+              (SELECT count(*) FROM items AS item WHERE {matches})) AS added_facts
+    FROM (FROM {dimension} UNION
+          SELECT NULL, * FROM ({_members(dimension, "items")}
+                               EXCEPT {_members(dimension, dimension)})) AS member"""
+
+
+ADOPT_PUBLISHED_WAREHOUSE = (
+    f"WITH items AS MATERIALIZED {STAGED_ITEMS} {sql.union_all(map(_adopted, DIMENSIONS))}"
+)
+
+COMPACT_FACT_BY_MONTH = """
+SELECT date_trunc('month', transaction_date)::DATE AS month, count(*) AS line_items,
+       min(fact_id) AS first_fact_id, max(fact_id) AS last_fact_id,
+       sum(transaction_value_aed) AS total_value
+FROM fact_transactions GROUP BY 1"""

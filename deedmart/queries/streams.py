@@ -12,7 +12,7 @@ from deedmart.runtime import scratch_folder
 from deedmart.schemas import TRACKED_COLUMNS
 from deedmart.sources.dataset import published_star, read_staging, read_table
 from deedmart.sources.landing_zone import LandingZone
-from deedmart.sources.line_archive import archived_name, restore_exports
+from deedmart.sources.line_archive import restore_exports
 from deedmart.sources.warehouse import Warehouse
 from deedmart.streaming.daily_kpis import DailyKpis
 from deedmart.streaming.ingest import load_stream, refresh_stream
@@ -32,7 +32,7 @@ def stream_load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     staged = zone.transactions.read().select("file_name", "transaction_number")
     lines = union_all([staged, zone.quarantine.read().select("file_name", "reason")])
-    return lines.groupBy(*exprs(f"{archived_name('file_name')} AS file_name")).agg(
+    return lines.groupBy("file_name").agg(
         *exprs(
             "count(*) - count(reason) AS rows_staged",
             "count(reason) AS rows_rejected",

@@ -10,8 +10,10 @@ from deedmart.functions.measures import KPIS
 from deedmart.functions.text import proper_case
 from deedmart.operators.lookup import broadcast_if_small
 from deedmart.operators.reshape import union_all
+from deedmart.operators.rollups import ROLLED_UP_KPIS, cell_totals
 from deedmart.operators.star import Slicers, Star
 from deedmart.runtime import literal_rows
+from deedmart.schemas import PROJECT
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,15 @@ class Visual:
     series: str | None = None
     top: int | None = None
 
+    @property
+    def axes(self) -> list[str]:
+        return [axis for axis in (self.category, self.series) if axis]
+
+    @property
+    def point(self) -> str:
+        """The SQL for a row's category and series."""
+        return f"string({self.category or 'NULL'}), string({self.series or 'NULL'})"
+
 
 VISUALS = (
     Visual("overview", "cards"),
@@ -43,15 +54,21 @@ def dashboard(
 ) -> DataFrame:
     """One row per data point: ``page``, ``visual``, ``category``, ``series``, a caption and KPIs.
 
-    ``category`` and ``series`` are stored labels, which a drill-through takes as they are. All
-    visuals without a ``top`` share one pass over the facts. Pass a star from
-    ``security.as_seen_by`` to serve a user.
+    ``category`` and ``series`` are stored labels, which a drill-through takes as they are. The
+    visuals over fixed-size attributes are rolled up from one set of totals per cell, so no fact is
+    copied per visual. Pass a star from ``security.as_seen_by`` to serve a user.
     """
-    points = []
-    for top in dict.fromkeys(visual.top for visual in visuals):
-        alike = {number: visual for number, visual in enumerate(visuals) if visual.top == top}
-        figures = _data_points(star, slicers, alike)
-        points.append(figures if top is None else _top_by_value(figures, top))
+    shared, points = {}, []
+    for number, visual in enumerate(visuals):
+        if visual.top is None and PROJECT.columns.keys().isdisjoint(visual.axes):
+            shared[number] = visual
+        else:
+            figures = _data_points(star.rows(visual.axes, slicers), {number: visual}, KPIS)
+            points.append(figures if visual.top is None else _top_by_value(figures, visual.top))
+    if shared:
+        cell = sorted({axis for visual in shared.values() for axis in visual.axes} or {"year"})
+        totals = cell_totals(star.rows(cell, slicers), cell)
+        points.append(_data_points(totals, shared, ROLLED_UP_KPIS))
 
     titles = literal_rows(
         star.fact.sparkSession,
@@ -66,17 +83,12 @@ def dashboard(
     )
 
 
-def _data_points(star: Star, slicers: Slicers | None, visuals: dict[int, Visual]) -> DataFrame:
-    axes = {number: (visual.category, visual.series) for number, visual in visuals.items()}
-    cells = ", ".join(
-        f"{number}, " + ", ".join(f"cast({axis or 'NULL'} AS string)" for axis in pair)
-        for number, pair in axes.items()
-    )
+def _data_points(rows: DataFrame, visuals: dict[int, Visual], kpis: Sequence[str]) -> DataFrame:
+    points = ", ".join(f"{number}, {visual.point}" for number, visual in visuals.items())
     return (
-        star.rows({axis for pair in axes.values() for axis in pair if axis}, slicers)
-        .selectExpr("*", f"stack({len(axes)}, {cells}) AS (number, category, series)")
+        rows.selectExpr("*", f"stack({len(visuals)}, {points}) AS (number, category, series)")
         .groupBy("number", "category", "series")
-        .agg(*exprs(*KPIS))
+        .agg(*exprs(*kpis))
     )
 
 

@@ -4,9 +4,11 @@ Logins compare folded. A user without grants sees nothing, a null area is visibl
 repeated grants never repeat a fact.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmart.functions import exprs
@@ -24,6 +26,22 @@ def as_seen_by(star: Star, bridge: DataFrame, login: str) -> Star:
     return replace(star, fact=_granted(star.fact, own))
 
 
+@contextmanager
+def signed_in(spark: SparkSession, login: str | None) -> Iterator[None]:
+    """Make ``login`` the ``session_user()`` of the queries that this thread runs in the block.
+
+    A SQL gateway does this for each connection. It is for a trusted application that reads the
+    secured view on behalf of its users; without a login, that view shows no rows.
+    """
+    user = spark._jvm.org.apache.spark.sql.catalyst.CurrentUserContext.CURRENT_USER()
+    earlier = user.get()
+    user.set(login or "")
+    try:
+        yield
+    finally:
+        user.set(earlier)
+
+
 def kpis_by_principal(fact: DataFrame, bridge: DataFrame) -> DataFrame:
     """The KPIs as each user sees them. Grants are joined to totals per area, not to the facts."""
     grants = _grants(bridge).distinct()

@@ -151,6 +151,7 @@ STAGING: Columns = {**RECORD, "export_date": "date"}
 TYPED_RAW: Columns = {field.name: field.raw_type for field in EXPORT_FIELDS}
 
 # The tables that account for loads.
+LANDED_FILE: Columns = {"path": "string", "size_bytes": "bigint", "modified_millis": "bigint"}
 QUARANTINE: Columns = {
     "file_name": "string",
     "position": "bigint",
@@ -195,16 +196,16 @@ FACT: Columns = {
     **dict.fromkeys(FOREIGN_KEYS, "bigint"),
     FINGERPRINT: "string",
 }
-# A fact built here also stores the day. Spark skips Parquet data by a date's statistics, but not by
-# those of a timestamp without zone.
-FACT_DAY = "transaction_day"
-STORED_FACT: Columns = {**FACT, FACT_DAY: "date"}
+# A fact built here is partitioned by the first day of its month.
+FACT_MONTH = "transaction_month"
+STORED_FACT: Columns = {**FACT, FACT_MONTH: "date"}
 
 GRANTS: Columns = {"principal": "string", "area_id": "bigint"}
 
-# Task names and final states as they appear in a run history.
+# Task names and states as they appear in a run history.
 REFRESH_TASK = "TASK_REFRESH_DW"
 VALIDATE_TASK = "TASK_VALIDATE_DW"
+EXECUTING = "EXECUTING"
 SUCCEEDED = "SUCCEEDED"
 FAILED = "FAILED"
 TASK_RUNS: Columns = {

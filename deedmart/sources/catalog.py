@@ -28,7 +28,7 @@ def publish_schema(
     create = f"CREATE SCHEMA IF NOT EXISTS {_quote(schema)} LOCATION :location"
     spark.sql(create, {"location": filesystem.absolute(spark, location)})
     statements = [
-        f"CREATE OR REPLACE VIEW {_quote(schema)}.{_quote(name)}"
+        f"CREATE OR REPLACE VIEW {qualified(schema, name)}"
         f" AS SELECT * FROM parquet.{_quote(filesystem.absolute(spark, path))}"
         for name, path in tables.items()
     ]
@@ -45,8 +45,13 @@ def inventory(spark: SparkSession, schemas: Iterable[str]) -> DataFrame:
     return union_all(sizes)
 
 
+def qualified(schema: str, name: str) -> str:
+    """A table's name as SQL."""
+    return f"{_quote(schema)}.{_quote(name)}"
+
+
 def _table_size(spark: SparkSession, schema: str, name: str) -> DataFrame:
-    table = spark.table(f"{_quote(schema)}.{_quote(name)}")
+    table = spark.table(qualified(schema, name))
     return table.select(
         F.lit(schema.lower()), F.lit(name.lower()), F.lit(len(table.columns)), F.expr("count(*)")
     ).toDF(*INVENTORY)

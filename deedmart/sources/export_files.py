@@ -1,41 +1,38 @@
-"""CSV export files in a landing folder, plain or compressed, read as lines.
+"""CSV exports in a landing folder, plain or compressed, read as lines.
 
 Lines are split into fields later (``operators.records``): the load has to keep a bad line's text,
-and Spark's CSV parser accepts broken quoting that the load must reject. A file is known by its
-path below the landing folder. Names that start with ``_`` or ``.`` are ignored, so deliver a file
-under such a name and rename it when it is complete.
+and Spark's CSV source accepts broken quoting and has its own idea of blank lines and headers.
+
+An export is named by its path below the landing folder. A large one may come in parts, each with
+the header, in folders ``part=<URL-encoded name>.<number>``; it is still reported as one export.
+Names that start with ``_`` or ``.`` are ignored, so deliver a file under such a name and rename it
+when it is complete.
 """
 
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from deedmart.functions import exprs
-from deedmart.schemas import EXPORT_COLUMNS
+from deedmart.runtime import literal_rows, stored
+from deedmart.schemas import LANDED_FILE
 from deedmart.sources import filesystem
 
 GZIP_BYTES_PER_TASK = 32 * 2**20
 
-# Reads each line as one field and drops each file's header, also when a file is split over tasks.
-# No line holds a line feed, so as separator and quote it turns both off.
-_LINE_OPTIONS = {
-    "header": "true",
-    "lineSep": "\n",
-    "sep": "\n\n",
-    "quote": "\n",
-    "recursiveFileLookup": "true",
-}
+_PART = r"^part=([^/]*)\.(-?\d+)/"
 
 
 @dataclass(frozen=True)
 class Exports:
-    """A set of export files.
+    """A set of exports.
 
-    ``files`` has one row per ``file_name``, also for files without data. ``lines`` has the
-    ``file_name``, ``position`` and ``line`` of everything below the headers; ``position`` rises
-    through a file but may skip numbers.
+    ``files`` has each ``file_name`` with its ``size_bytes`` and ``header``, also if it has no data.
+    ``lines`` has the ``file_name``, ``position`` and ``line`` of everything below the headers;
+    ``position`` rises through an export but may skip numbers.
     """
 
     files: DataFrame
@@ -43,70 +40,96 @@ class Exports:
 
 
 def read_exports(spark: SparkSession, source: str) -> Exports:
-    """All files at ``source``. Here ``files`` also has each one's ``size_bytes`` and ``header``."""
-    file_name = _file_name(spark, source)
-    files = (
-        spark.read.text(source, lineSep="\n", recursiveFileLookup=True)
-        .where("_metadata.file_block_start = 0")
-        .selectExpr(file_name, "_metadata.file_size", "value", "monotonically_increasing_id() AS i")
-        .groupBy("file_name")
-        .agg(*exprs("max(file_size) AS size_bytes", "min_by(value, i) AS header"))
+    """All exports at ``source``. The files are read once, into the shared folder."""
+    file_lines = stored(with_positions(_read_lines(spark.read, source, _identity(spark, source))))
+    files = first_lines(file_lines)
+    exports = headers_of(file_lines, files).groupBy("file_name").agg(
+        *exprs("sum(size_bytes) AS size_bytes", "min_by(line, position) AS header")
     )
-    return Exports(files, with_line_positions(_read_lines(spark.read, source, file_name)))
+    return Exports(exports, below_headers(file_lines, files).drop(*LANDED_FILE))
 
 
-def read_new_exports(spark: SparkSession, source: str, loaded: DataFrame) -> Exports | None:
-    """The files at ``source`` that ``loaded`` does not name, or None. No other file is opened."""
-    file_name = _file_name(spark, source)
-    files = (
-        spark.read.load(source, format="binaryFile", recursiveFileLookup=True)
-        .selectExpr(file_name, "path", "length")
-        .join(loaded, "file_name", "left_anti")
-    )
+def read_new_files(spark: SparkSession, source: str, loaded: DataFrame) -> DataFrame | None:
+    """The lines, ``with_positions``, of the files that ``loaded`` lacks; None if there are none.
+
+    A file is new if its path, its size or its time of modification is. No other file is opened.
+    """
+    identity = _identity(spark, source)
+    files = spark.read.load(source, format="binaryFile", recursiveFileLookup=True)
+    new = files.selectExpr("path AS location", *identity).join(loaded, [*LANDED_FILE], "left_anti")
     # One row per new file, a part of the listing that Spark has just made.
-    listing = files.collect()
+    listing = new.collect()
     if not listing:
         return None
-    paths = [_escape_wildcards(file.path) for file in listing]
-    lines = with_line_positions(_read_lines(spark.read, paths, file_name))
+    paths = [_escape_wildcards(file.location) for file in listing]
+    lines = with_positions(_read_lines(spark.read, paths, identity))
 
     # One task has to unpack a gzip file, but it need not parse and write all of it as well.
-    if any(file.path.endswith(".gz") and file.length > GZIP_BYTES_PER_TASK for file in listing):
-        lines = lines.repartition(sum(file.length for file in listing) // GZIP_BYTES_PER_TASK + 1)
-    return Exports(files.select("file_name"), lines)
+    if any(file.path.endswith(".gz") and file.size_bytes > GZIP_BYTES_PER_TASK for file in listing):
+        return lines.repartition(sum(file.size_bytes for file in listing) // GZIP_BYTES_PER_TASK + 1)
+    return lines
 
 
-def stream_export_lines(spark: SparkSession, source: str, **options: str) -> DataFrame:
-    """The lines of the files that arrive in ``source``. Pass a batch to ``with_line_positions``."""
-    return _read_lines(spark.readStream.options(**options), source, _file_name(spark, source))
+def stream_file_lines(spark: SparkSession, source: str, **options: str) -> DataFrame:
+    """The lines of the files that arrive in ``source``. Pass each batch to ``with_positions``."""
+    return _read_lines(spark.readStream.options(**options), source, _identity(spark, source))
 
 
-def with_line_positions(lines: DataFrame) -> DataFrame:
-    """Shape freshly read lines as ``Exports.lines``.
+def with_positions(lines: DataFrame) -> DataFrame:
+    """Give freshly read lines, headers included, their export's ``file_name`` and a ``position``.
 
-    A position is the byte at which the line's split starts, plus the line's row number in its task.
+    Within a file, that is the byte at which the line's split starts plus its row number in its task.
     """
+    # A part's name is escaped twice: once to plain ASCII, and once by Spark as a folder name.
+    whole = f"url_decode(url_decode(regexp_extract(path, r'{_PART}', 1)))"
+    part = f"coalesce(try_cast(regexp_extract(path, r'{_PART}', 2) AS bigint), 0)"
     row_in_task = f"(monotonically_increasing_id() & {2**33 - 1})"
-    return lines.selectExpr("file_name", f"split_start + {row_in_task} AS position", "line")
+    return lines.selectExpr(
+        f"if(path RLIKE r'{_PART}', {whole}, path) AS file_name",
+        f"shiftleft({part}, 40) + split_start + {row_in_task} AS position",
+        "* EXCEPT (split_start)",
+    )
+
+
+def first_lines(file_lines: DataFrame) -> DataFrame:
+    """Each file of some stored lines, with its ``file_name`` and the ``position`` of its header.
+
+    These rows are gathered and broadcast: there are no more of them than in Spark's file listing.
+    """
+    columns = {"file_name": "string", **LANDED_FILE}
+    files = file_lines.groupBy(*columns).agg(F.min("position").alias("position")).collect()
+    records = [file.asDict() for file in files]
+    return literal_rows(file_lines.sparkSession, records, {**columns, "position": "bigint"})
+
+
+def headers_of(file_lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``first_lines`` themselves."""
+    return file_lines.join(F.broadcast(files), ["path", "position"], "left_semi")
+
+
+def below_headers(file_lines: DataFrame, files: DataFrame) -> DataFrame:
+    """All lines but the ``first_lines`` of their files, whatever those hold."""
+    return file_lines.join(F.broadcast(files), ["path", "position"], "left_anti")
 
 
 def _read_lines(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], file_name: str
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], identity: list[str]
 ) -> DataFrame:
-    # Named after the whole standard header, so Spark warns only of files that have another.
-    line = f"`{','.join(EXPORT_COLUMNS)}`"
-    lines = reader.schema(f"{line} string").options(**_LINE_OPTIONS).csv(paths)
-    split_start = "_metadata.file_block_start AS split_start"
-    return lines.selectExpr(file_name, split_start, f"{line} AS line")
+    lines = reader.options(lineSep="\n", recursiveFileLookup="true").text(paths)
+    return lines.selectExpr(*identity, "_metadata.file_block_start AS split_start", "value AS line")
 
 
-def _file_name(spark: SparkSession, source: str) -> str:
-    """The SQL for the current file's path below ``source``, which must exist."""
+def _identity(spark: SparkSession, source: str) -> list[str]:
+    """The SQL for the current file as a ``LANDED_FILE`` below ``source``, which must exist."""
     if not filesystem.exists(spark, source):
         raise FileNotFoundError(f"No export file or folder at {source}")
     leading = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{filesystem.folder_depth(spark, source)}}}/"
     relative = f"regexp_replace(_metadata.file_path, r'{leading}', '')"
-    return f"url_decode(replace({relative}, '+', '%2B')) AS file_name"
+    return [
+        f"url_decode(replace({relative}, '+', '%2B')) AS path",
+        "_metadata.file_size AS size_bytes",
+        "unix_millis(_metadata.file_modification_time) AS modified_millis",
+    ]
 
 
 def _escape_wildcards(path: str) -> str:

@@ -71,3 +71,25 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
         yield folder
     finally:
         filesystem.delete(location, True)
+
+
+class OwnFolders:
+    """The folders that one job has made. It can remove these, and nothing else."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: list[str] = []
+
+    @contextmanager
+    def making(self, folder: str) -> Iterator[None]:
+        """Count ``folder`` as the job's own if the block brings it into being."""
+        is_new = not exists(self._spark, folder)
+        yield
+        if is_new and exists(self._spark, folder):
+            self._made.append(folder)
+
+    def keep_last(self, count: int) -> None:
+        """Remove all but the ``count`` latest."""
+        while len(self._made) > count:
+            filesystem, location = _locate(self._spark, self._made.pop(0))
+            filesystem.delete(location, True)

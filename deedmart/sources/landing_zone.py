@@ -19,6 +19,7 @@ class LandingZone:
         self.spark = spark
         self.root = root
         self.history = Table(spark, f"{root}/load_history", schemas.LOAD_REPORT)
+        self.files = Table(spark, f"{root}/landed_files", schemas.LANDED_FILE)
         self.quarantine = Table(spark, f"{root}/quarantine", schemas.QUARANTINE)
         self.null_profile = Table(spark, f"{root}/null_profile", schemas.NULL_PROFILE)
         self.record_counts = Table(spark, f"{root}/record_counts", schemas.RECORD_COUNTS)
@@ -52,3 +53,9 @@ class LandingZone:
     def committed_rows(self) -> DataFrame:
         """The loaded rows, without those of a load that is still running or has stopped midway."""
         return self.transactions.read().where(f"{LOAD_ID} < {self.history.next_load()}")
+
+    def committed_files(self) -> DataFrame:
+        """The path, size and time of modification of every file that has been loaded."""
+        if not set(self.history.loads()) <= set(self.files.loads()):
+            raise RuntimeError(f"{self.root} has loads without a list of their files.")
+        return self.files.read().where(f"{LOAD_ID} < {self.history.next_load()}").drop(LOAD_ID)

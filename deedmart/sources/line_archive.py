@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from deedmart.functions import exprs
 from deedmart.operators.reshape import union_all
-from deedmart.schemas import EXPORT_COLUMNS
 from deedmart.sources.export_files import Exports
 
 MIN_LINES_PER_PART = 10_000
@@ -13,7 +12,7 @@ MAX_LINES_PER_PART = 1_000_000
 
 
 def archived_exports(archive: DataFrame) -> Exports:
-    """The archived files, read in place. ``files`` also has ``size_bytes`` and ``header``."""
+    """The archived files, read in place."""
     files = (
         archive.groupBy(*exprs("file_name", "if(line_no = 1, line, NULL) AS header"))
         .agg(*exprs("sum(octet_length(line) + 1) AS size_bytes"))
@@ -27,16 +26,18 @@ def archived_exports(archive: DataFrame) -> Exports:
 def restore_exports(archive: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Deliver the archived exports to a landing folder, to load them as files again.
 
-    Each export is cut into parts, so that no task has to write a large one alone. Data lines keep
-    their bytes and order. Loads go by position, so every part gets the standard header.
+    Each export is cut into parts, so that no task has to write a large one alone. Lines keep their
+    bytes and order, and every part starts with its export's own line 1, or else an empty line.
     """
     number = f"line_no DIV {lines_per_part or _part_size(archive)}"
     part = f"concat(url_encode(file_name), '.', {number}) AS part"
-    lines = archive.selectExpr(part, "line_no", "line")
-    header = ",".join(EXPORT_COLUMNS).upper()
-    headers = lines.select("part").distinct().selectExpr("part", f"'{header}' AS line")
+    lines = archive.selectExpr("file_name", part, "line_no", "line")
+    first_lines = archive.where("line_no = 1").select("file_name", "line").distinct()
+    parts = lines.select("file_name", "part").distinct()
+    headers = parts.join(first_lines, "file_name", "left").fillna({"line": ""})
     (
         union_all([lines.where("line_no != 1"), headers])
+        .drop("file_name")
         .repartition("part")
         .sortWithinPartitions("part", F.asc_nulls_first("line_no"))
         .drop("line_no")
@@ -46,14 +47,6 @@ def restore_exports(archive: DataFrame, folder: str, lines_per_part: int | None
     )
 
 
-def archived_name(file_name: str) -> str:
-    """The SQL for the name of the archived export that a restored file is a part of.
-
-    The name is escaped twice: once to plain ASCII, and once by Spark as a folder name.
-    """
-    return rf"url_decode(url_decode(regexp_extract({file_name}, r'^part=([^/]*)\.-?\d+/', 1)))"
-
-
 def _part_size(archive: DataFrame) -> int:
     """A size that gives each core about two parts."""
     even = archive.count() // (2 * archive.sparkSession.sparkContext.defaultParallelism)

@@ -19,11 +19,16 @@ LOAD_ID = "load_id"
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path`` with declared ``columns``. It comes into being with its first write."""
+    """A table at ``path`` with declared ``columns``. It comes into being with its first write.
+
+    With a ``period`` column, each load has a folder per period, whose files are sorted by ``order``.
+    """
 
     spark: SparkSession
     path: str
     columns: Columns
+    period: str | None = None
+    order: tuple[str, ...] = ()
 
     def loads(self) -> list[int]:
         """The stored load numbers, ascending."""
@@ -41,7 +46,7 @@ class Table:
 
     def read_load(self, load_id: int) -> DataFrame:
         """The rows of one load, if it exists. No other load's files are listed."""
-        return self._scan(self._folder(load_id), self.columns)
+        return self._scan(self.load_folder(load_id), self.columns)
 
     def read_latest(self) -> DataFrame:
         """The rows of the last load, for tables in which each load supersedes the one before."""
@@ -57,21 +62,18 @@ class Table:
         Spark stages the files in a folder of this job alone, so what a crashed job left behind
         is never committed along with a later one, as can happen in append mode.
         """
-        return self._write_partitions(rows, str(load_id), overwrite="dynamic")
+        return self._write_partitions(rows, str(load_id))
 
     def overwrite_load(self, rows: DataFrame, load_id: int) -> None:
         """Make load ``load_id`` hold exactly ``rows``, even none, whatever an earlier try left."""
-        rows.selectExpr(*self.columns).write.mode("overwrite").parquet(self._folder(load_id))
-
-    def replace(self, rows: DataFrame) -> int:
-        """Replace the table's content with ``rows``, as load 0, and count them."""
-        return self._write_partitions(rows, "0", overwrite="static")
+        rows.selectExpr(*self.columns).write.mode("overwrite").parquet(self.load_folder(load_id))
 
     def rewrite(self, rows: DataFrame) -> int:
         """Replace the loads that ``rows`` name in ``load_id``. They may come from this table."""
-        return self._write_partitions(rows, LOAD_ID, overwrite="dynamic")
+        return self._write_partitions(rows, LOAD_ID)
 
-    def _folder(self, load_id: int) -> str:
+    def load_folder(self, load_id: int) -> str:
+        """Where one load is kept."""
         return f"{self.path}/{LOAD_ID}={load_id:d}"
 
     def _scan(self, folder: str, columns: Columns) -> DataFrame:
@@ -79,12 +81,36 @@ class Table:
             return literal_rows(self.spark, [], columns).limit(0)
         return self.spark.read.schema(ddl(columns)).parquet(folder)
 
-    def _write_partitions(self, rows: DataFrame, load: str, overwrite: str) -> int:
+    def _write_partitions(self, rows: DataFrame, load: str) -> int:
+        rows, folders = rows.selectExpr(*self.columns, f"{load} AS {LOAD_ID}"), [LOAD_ID]
+        if self.period:
+            # Rebalancing gathers a small period in one task and spreads a large one over many.
+            folders.append(self.period)
+            rows = rows.hint("rebalance", self.period).sortWithinPartitions(*folders, *self.order)
         written = Observation()
         (
             rows.observe(written, F.expr("count(*) AS row_count"))
-            .selectExpr(*self.columns, f"{load} AS {LOAD_ID}")
-            .write.option("partitionOverwriteMode", overwrite)
-            .parquet(self.path, mode="overwrite", partitionBy=LOAD_ID)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path, mode="overwrite", partitionBy=folders)
         )
         return written.get["row_count"]
+
+
+class Versions:
+    """A writer for a table in which each load supersedes the one before.
+
+    Of the versions that it has itself added, it removes all but the last ``KEPT``, which leaves a
+    reader time to finish. Versions from earlier runs are never touched.
+    """
+
+    KEPT = 3
+
+    def __init__(self, table: Table) -> None:
+        self.table = table
+        self._own = filesystem.OwnFolders(table.spark)
+
+    def commit(self, rows: DataFrame, version: int) -> None:
+        """Store ``rows`` as the load ``version``."""
+        with self._own.making(self.table.load_folder(version)):
+            self.table.commit_load(rows, version)
+        self._own.keep_last(self.KEPT)

@@ -1,7 +1,15 @@
-"""A warehouse on storage: a folder with the star's six tables and the layout of its fact."""
+"""A warehouse on storage: the star's six tables and their layout, in generations.
+
+A job that replaces the star writes a new generation beside the current one, and then switches to it
+by creating one empty file. Readers therefore see the old star or the new, never a mixture.
+Superseded and abandoned generations stay until an operator removes their folders.
+"""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -9,62 +17,118 @@ from deedmart import schemas
 from deedmart.operators.star import Star
 from deedmart.runtime import concurrently_by_name
 from deedmart.sources import filesystem
+from deedmart.sources.fingerprint_index import FingerprintIndex
 from deedmart.sources.table import LOAD_ID, Table
 
+_GENERATION = "generation_"
+
 
 @dataclass(frozen=True)
 class FactLayout:
-    """What may differ between fact tables.
+    """What may differ between warehouses.
 
     ``identity`` names the export columns that tell line items apart. ``extra_columns`` names text
-    columns that the fact carries beyond the standard ones; they play no part in the identity.
+    columns that the fact carries beyond the standard ones; only those that are also ``identifying``
+    tell line items apart. ``member_columns`` has the dimension, name and staged source of each
+    column that describes members without identifying them. ``adopted_keys`` says that some members
+    have keys from another system, which cannot be computed from their labels.
     """
 
     identity: tuple[str, ...] = schemas.TRACKED_COLUMNS
     extra_columns: tuple[str, ...] = ()
+    identifying: tuple[str, ...] = ()
+    member_columns: tuple[tuple[str, str, str], ...] = ()
+    adopted_keys: bool = False
 
     def __post_init__(self) -> None:
         if "instance_date" not in self.identity or set(self.identity) - set(schemas.RECORD):
             raise ValueError("An identity consists of export columns, instance_date among them.")
+        if not set(self.identifying) <= set(self.extra_columns):
+            raise ValueError("An identifying column must be one of the fact's extra columns.")
         taken = {*schemas.STORED_FACT, *schemas.LABELS, *schemas.TRACKED_COLUMNS, LOAD_ID}
         schemas.require_free_names(self.extra_columns, taken)
+        schemas.require_free_names((name for _, name, _ in self.member_columns), taken)
+        schemas.require_free_names((source for *_, source in self.member_columns), ())
+
+    @property
+    def staged_columns(self) -> list[str]:
+        """The columns that a refresh reads."""
+        sources = (source for *_, source in self.member_columns)
+        names = (*schemas.TRACKED_COLUMNS, *self.identity, *self.extra_columns, *sources)
+        return list(dict.fromkeys(names))
+
+    def describing(self, dimension: schemas.Dimension) -> dict[str, str]:
+        """The descriptive columns of one dimension, with their sources."""
+        return {name: source for of, name, source in self.member_columns if of == dimension.name}
 
 
 class Warehouse:
-    """The tables under ``root``. A missing table reads as empty.
+    """The tables under ``root``, in the current ``generation`` unless one is given.
 
-    The layout is stored with the tables, because a refresh that fingerprinted rows differently
-    from the build would insert every line item again.
+    A missing table reads as empty. The layout is stored with the tables, because a refresh that
+    fingerprinted rows differently from the build would insert every line item again.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, generation: int | None = None) -> None:
         self.spark = spark
         self.root = root
-        self._layout_path = f"{root}/_fact_layout.json"
+        self._generation = generation
+
+    @property
+    def generation(self) -> int:
+        if self._generation is not None:
+            return self._generation
+        return max(map(int, filesystem.child_names(self.spark, f"{self.root}/_current")), default=0)
+
+    @property
+    def folder(self) -> str:
+        """Where the generation keeps its tables, and whatever is derived from them."""
+        return f"{self.root}/{_GENERATION}{self.generation}"
+
+    @property
+    def origin(self) -> int:
+        """The generation in which the present content began; a mere rewrite carries it on."""
+        return int(filesystem.read_text(self.spark, f"{self.folder}/_origin") or self.generation)
+
+    @contextmanager
+    def next_generation(self, layout: FactLayout, rewrite: bool = False) -> Iterator["Warehouse"]:
+        """An empty generation to fill, which becomes the current one if the block ends well."""
+        names = filesystem.child_names(self.spark, self.root)
+        used = [int(name[len(_GENERATION) :]) for name in names if name.startswith(_GENERATION)]
+        draft = Warehouse(self.spark, self.root, max([self.generation, *used]) + 1)
+        origin = self.origin if rewrite else draft.generation
+        filesystem.write_text(self.spark, f"{draft.folder}/_origin", str(origin))
+        draft.save_layout(layout)
+        yield draft
+        filesystem.write_text(self.spark, f"{self.root}/_current/{draft.generation}", "")
 
     @property
     def layout(self) -> FactLayout:
-        text = filesystem.read_text(self.spark, self._layout_path)
+        text = filesystem.read_text(self.spark, f"{self.folder}/_layout.json")
         stored = {} if text is None else json.loads(text)
-        return FactLayout(**{name: tuple(columns) for name, columns in stored.items()})
+        return FactLayout(**{name: _frozen(value) for name, value in stored.items()})
 
     def save_layout(self, layout: FactLayout) -> None:
         """Make ``layout`` the one that reads and refreshes use from now on."""
         if layout != self.layout:
-            filesystem.write_text(self.spark, self._layout_path, json.dumps(asdict(layout)))
-
-    def table(self, name: str, columns: schemas.Columns) -> Table:
-        """A table of this warehouse."""
-        return Table(self.spark, f"{self.root}/{name}", columns)
+            text = json.dumps(asdict(layout))
+            filesystem.write_text(self.spark, f"{self.folder}/_layout.json", text)
 
     @property
     def fact(self) -> Table:
-        extra = dict.fromkeys(self.layout.extra_columns, "string")
-        return self.table(schemas.FACT_TABLE, {**schemas.STORED_FACT, **extra})
+        columns = {**schemas.STORED_FACT, **dict.fromkeys(self.layout.extra_columns, "string")}
+        return monthly_table(self.spark, f"{self.folder}/{schemas.FACT_TABLE}", columns)
+
+    @property
+    def fingerprints(self) -> FingerprintIndex:
+        """The index of the fact's fingerprints. Each identity has its own."""
+        identity = sha256(" ".join(self.layout.identity).encode()).hexdigest()[:16]
+        return FingerprintIndex(self.fact, f"{self.folder}/fingerprints/{identity}")
 
     def dimension(self, dimension: schemas.Dimension) -> Table:
         """The stored table of one dimension."""
-        return self.table(dimension.name, dimension.columns)
+        extra = dict.fromkeys(self.layout.describing(dimension), "string")
+        return Table(self.spark, f"{self.folder}/{dimension.name}", {**dimension.columns, **extra})
 
     def star_tables(self) -> dict[str, Table]:
         """The five dimensions and the fact, by name."""
@@ -73,12 +137,26 @@ class Warehouse:
 
     def row_counts(self) -> dict[str, int]:
         """The number of rows stored in each dimension and in the fact."""
-        counts = {name: table.read().count for name, table in self.star_tables().items()}
+        counts = {name: table.read().count for name, table in self.pinned().star_tables().items()}
         return concurrently_by_name(self.spark, counts)
 
     def star(self) -> Star:
-        """The stored tables as checks and reports see them."""
+        """The stored tables as checks and reports see them, all of one generation."""
+        pinned = self.pinned()
         return Star(
-            fact=self.fact.read(),
-            members=lambda dimension: self.dimension(dimension).read().drop(LOAD_ID),
+            fact=pinned.fact.read(),
+            members=lambda dimension: pinned.dimension(dimension).read().drop(LOAD_ID),
         )
+
+    def pinned(self) -> "Warehouse":
+        """This warehouse, held at the generation that is current now."""
+        return Warehouse(self.spark, self.root, self.generation)
+
+
+def monthly_table(spark: SparkSession, path: str, columns: schemas.Columns) -> Table:
+    """A table of facts with a folder per load and month, whose files are in date order."""
+    return Table(spark, path, columns, period=schemas.FACT_MONTH, order=("transaction_date",))
+
+
+def _frozen(value: object) -> object:
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from deedmart.functions.conversions import WHOLE_NUMBER
-from deedmart.operators.cleaning import cleaned
-from deedmart.operators.line_items import identified, unseen_items
+from deedmart.functions.conversions import WHOLE_NUMBER, day_of
+from deedmart.operators.cleaning import CLEANED, cleaned, line_item_fingerprint
 from deedmart.plans.summary import AreaSummary
-from deedmart.runtime import cached
-from deedmart.schemas import FACT_DAY, FINGERPRINT
+from deedmart.schemas import FINGERPRINT
+from deedmart.sources.fingerprint_index import FingerprintIndex
 from deedmart.sources.table import Table
 from deedmart.streaming.runner import start_stream
 
 _ATTRIBUTES = {"area_name": "string", "transaction_value_aed": WHOLE_NUMBER}
-_COUNTED = {FINGERPRINT: "string", FACT_DAY: "date", **_ATTRIBUTES}
+_COUNTED = {FINGERPRINT: "string", "day": "date", **_ATTRIBUTES}
 
 
 class DailyKpis:
@@ -26,11 +25,16 @@ class DailyKpis:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._progress = f"{root}/progress"
         self._counted = Table(spark, f"{root}/line_items", _COUNTED)
+        self._index = FingerprintIndex(self._counted, f"{root}/fingerprints")
         self._summary = AreaSummary(spark, f"{root}/summary", "day")
 
     def start(self, staged: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start keeping the figures current from the stream ``staged``."""
-        rows = identified(staged, keep=cleaned(*_ATTRIBUTES))
+        rows = staged.selectExpr(
+            f"{line_item_fingerprint()} AS {FINGERPRINT}",
+            f"{day_of(CLEANED['transaction_date'])} AS day",
+            *cleaned(*_ATTRIBUTES),
+        )
         return start_stream(rows, self._count_batch, self._progress, every)
 
     def read(self) -> DataFrame:
@@ -39,7 +43,5 @@ class DailyKpis:
         return self._summary.read().select("day", "area_name", *figures)
 
     def _count_batch(self, rows: DataFrame, _batch_id: int) -> None:
-        with cached(rows):
-            items = rows.dropDuplicates([FINGERPRINT])
-            self._counted.append(unseen_items(items, self._counted.read(), arriving=rows))
-        self._summary.update(self._counted, lambda items: items.withColumnRenamed(FACT_DAY, "day"))
+        self._counted.append(self._index.unseen(rows.distinct()))
+        self._summary.update(self._counted, lambda items: items)

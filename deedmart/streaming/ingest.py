@@ -5,10 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deedmart.operators.lookup import broadcast_if_small
 from deedmart.plans.chain import Delivery, refresh_and_validate
-from deedmart.plans.load import ALL_TEXT, RowFormat, load_exports
+from deedmart.plans.load import ALL_TEXT, RowFormat, load_lines
 from deedmart.runtime import cached
-from deedmart.schemas import TRACKED_COLUMNS
-from deedmart.sources.export_files import Exports, stream_export_lines, with_line_positions
+from deedmart.schemas import LANDED_FILE
+from deedmart.sources.export_files import stream_file_lines, with_positions
 from deedmart.sources.landing_zone import LandingZone
 from deedmart.sources.warehouse import Warehouse
 from deedmart.streaming.runner import FILE_SOURCE_OPTIONS, start_stream
@@ -23,17 +23,17 @@ def load_stream(
 ) -> StreamingQuery:
     """Load the CSV files that arrive in ``source`` into ``zone``, each exactly once.
 
-    Files that the load history names are passed over. That covers a retried batch, lost progress,
-    and files that the batch loader has taken before.
+    Files that the zone lists as loaded are passed over. That covers a retried batch, lost progress,
+    and files that the batch loader has taken before. Spark's file source reads each path only once,
+    so new content under a name that the stream has seen needs the batch loader.
     """
 
     def load_batch(lines: DataFrame, _batch_id: int) -> None:
-        loaded = broadcast_if_small(zone.history.read().select("file_name"))
-        new_lines = with_line_positions(lines).join(loaded, "file_name", "left_anti")
-        # A stream only knows of files through their lines, so it lists none beside them.
-        load_exports(zone, Exports(files=new_lines.limit(0), lines=new_lines), row_format)
+        loaded = broadcast_if_small(zone.committed_files())
+        new_lines = with_positions(lines).join(loaded, [*LANDED_FILE], "left_anti")
+        load_lines(zone, new_lines, row_format)
 
-    lines = stream_export_lines(zone.spark, source, **{**FILE_SOURCE_OPTIONS, **options})
+    lines = stream_file_lines(zone.spark, source, **{**FILE_SOURCE_OPTIONS, **options})
     zone.ensure_table(row_format.columns)
     return start_stream(lines, load_batch, f"{zone.root}/stream_progress", every)
 
@@ -51,6 +51,5 @@ def refresh_stream(
         with cached(rows):
             refresh_and_validate(warehouse, rows, Delivery("stream", str(batch_id)))
 
-    layout = warehouse.layout
-    needed = staged.select(*dict.fromkeys(TRACKED_COLUMNS + layout.identity + layout.extra_columns))
-    return start_stream(needed, refresh_batch, f"{warehouse.root}/stream_progress", every)
+    needed = staged.select(*warehouse.layout.staged_columns)
+    return start_stream(needed, refresh_batch, f"{warehouse.folder}/stream_progress", every)

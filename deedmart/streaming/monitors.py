@@ -12,7 +12,7 @@ from deedmart.operators.dimensions import Members
 from deedmart.operators.reshape import to_long, union_all
 from deedmart.runtime import session_settings
 from deedmart.schemas import AREA, PROJECT, REQUIRED_COLUMNS, ROOMS, Dimension
-from deedmart.sources.table import Table
+from deedmart.sources.table import Table, Versions
 from deedmart.streaming.runner import start_stream
 
 _QUALITY = {
@@ -60,9 +60,8 @@ class QualityMonitor:
         # Tasks count their own rows first, so one partition of state serves any volume. A query
         # takes this number from the session when it first starts.
         with session_settings(staged.sparkSession, {"spark.sql.shuffle.partitions": "1"}):
-            return start_stream(
-                flagged, self._results.commit_load, self._progress, every, output_mode="complete"
-            )
+            store = Versions(self._results).commit
+            return start_stream(flagged, store, self._progress, every, output_mode="complete")
 
     def read(self) -> DataFrame:
         """The current counts."""

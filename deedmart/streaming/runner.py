@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from deedmart.runtime import scratch_scope
 from deedmart.schemas import STAGING, ddl
 
 # By default a file source passes over files dated a week before its newest. Copies of old exports
@@ -32,9 +33,17 @@ def start_stream(
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start passing each batch to ``handle_batch``, from the position saved in ``progress``."""
+    """Start passing each batch to ``handle_batch``, from the position saved in ``progress``.
+
+    The scratch tables of a batch are removed when it ends.
+    """
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle_batch(rows, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
     return writer.start(outputMode=output_mode, checkpointLocation=progress)
 
 

@@ -3,7 +3,10 @@
 import pytest
 
 from deedmart.cli import main
-from tests.support import csv_line, record, rows_of, staged, write_export
+from deedmart.reports.security import signed_in
+from deedmart.schemas import AREA
+from deedmart.sources.warehouse import Warehouse
+from tests.support import csv_line, record, rows_of, staged, values_of, write_export
 
 
 @pytest.fixture
@@ -45,6 +48,41 @@ def test_the_typed_loader_reports_and_needs_its_source(deedmart, tmp_path, capsy
     assert all(text in printed for text in ("header_ok", "null_pct", "bad_date in instance_date"))
 
 
+def test_the_typed_loader_writes_whole_reports_and_previews_all_loads(spark, deedmart, tmp_path):
+    for number in ("S-1", "S-2"):
+        write_export(tmp_path / f"landing/{number}.csv", csv_line(number))
+        assert deedmart(f"load-raw @landing @raw --output @{number}") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "S-2/null_totals"))) == [("S-2.csv", 4)]
+    assert spark.read.parquet(str(tmp_path / "S-2/latest_rows")).count() == 2
+
+
+def test_published_views_follow_loads_grants_and_a_repair(spark, deedmart, tmp_path):
+    def grant(login: str) -> None:
+        hill = warehouse.dimension(AREA).read().where("area_name = 'HILL'")
+        grants = hill.selectExpr(f"'{login}' AS principal", "area_id")
+        grants.union(grants).write.parquet(str(tmp_path / "grants"), mode="overwrite")
+
+    def seen(view: str, login: str | None) -> list[str]:
+        with signed_in(reader, login):
+            return values_of(reader.sql(f"SELECT * FROM lasting.{view}"), "area_name")
+
+    warehouse, reader = Warehouse(spark, str(tmp_path / "dw")), spark.newSession()
+    staged(spark, record(), record("S-2", area_en="Hill")).write.parquet(str(tmp_path / "rows"))
+    assert deedmart("build @rows @dw") == 0
+    # The logins are made up for the test.
+    grant(" Ana")
+    assert deedmart("publish @dw --schema lasting --grants @grants") == 0
+    assert [seen("secured_transactions", login) for login in ("ana", None)] == [["HILL"], []]
+
+    grant("bo")
+    warehouse.fact.append(warehouse.fact.read())
+    assert [seen("secured_transactions", login) for login in ("ana", "bo")] == [[], ["HILL"] * 2]
+
+    assert deedmart("repair @dw @dw") == deedmart("validate @dw") == 0
+    assert deedmart("refresh @rows @dw") == 0
+    assert seen("transactions_star", None) == ["HARBOUR", "HILL"]
+
+
 def test_a_new_field_travels_from_the_export_to_the_fact(spark, deedmart, tmp_path):
     staged(spark, record()).write.parquet(str(tmp_path / "history"))
     assert deedmart("build @history @dw") == 0
@@ -55,7 +93,7 @@ def test_a_new_field_travels_from_the_export_to_the_fact(spark, deedmart, tmp_pa
     assert deedmart("load-staging @landing @staging --extra-columns land_number") == 0
     assert deedmart("add-column @dw land_number") == 0
     assert deedmart("refresh @staging @dw") == 0
-    fact = spark.read.option("mergeSchema", "true").parquet(str(tmp_path / "dw/fact_transactions"))
+    fact = spark.read.parquet(Warehouse(spark, str(tmp_path / "dw")).fact.path, mergeSchema=True)
     assert rows_of(fact, "transaction_number", "land_number") == [("S-1", None), ("S-2", "L-1")]
 
 
@@ -69,7 +107,7 @@ def test_streams_chain_from_files_to_the_warehouse(spark, deedmart, tmp_path):
     assert deedmart("stream-refresh @staging/transactions @dw --batch-bytes 1") == 0
 
     assert deedmart("validate @dw") == 0
-    fact = spark.read.parquet(str(tmp_path / "dw/fact_transactions"))
+    fact = spark.read.parquet(Warehouse(spark, str(tmp_path / "dw")).fact.path)
     assert rows_of(fact, "load_id", "land_number") == [(0, None), (1, "L-1")]
 
 
@@ -82,6 +120,7 @@ def test_streams_chain_from_files_to_the_warehouse(spark, deedmart, tmp_path):
         ("summarise @dw", "total_value"),
         ("runs @dw --daily", "days_since_healthy"),
         ("repair DATA @copy", "passed"),
+        ("adopt DATA @dw", "row_count"),
         ("report DATA --grants DATA/rls_bridge.parquet --login viewer001", "caption"),
         ("stream-daily-kpis @arrivals @kpis", "max_value"),
         ("stream-quality @arrivals @quality", "would_fail_gate"),

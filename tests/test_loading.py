@@ -11,13 +11,15 @@ import pytest
 from deedmart.operators.records import check_types, parse_lines
 from deedmart.plans.load import TYPED, load_new_files
 from deedmart.profiling.exports import file_stats
+from deedmart.queries import loading
 from deedmart.runtime import literal_rows, session_settings
 from deedmart.schemas import EXPORT_COLUMNS
-from deedmart.sources.dataset import TABLES
+from deedmart.sources.dataset import TABLES, read_table
 from deedmart.sources.export_files import read_exports
 from deedmart.sources.landing_zone import LandingZone
-from deedmart.sources.line_archive import archived_name, restore_exports
+from deedmart.sources.line_archive import restore_exports
 from deedmart.sources.table import Table
+from deedmart.streaming.ingest import load_stream
 from tests.support import HEADER, csv_line, rows_of, stop, values_of, write_export
 
 
@@ -171,7 +173,50 @@ def test_restored_exports_hold_the_archived_lines_in_bounded_parts(spark, tmp_pa
     restore_exports(archive, str(tmp_path / "landing"), lines_per_part=10)
 
     restored = read_exports(spark, str(tmp_path / "landing"))
-    assert restored.files.count() == 4
-    assert rows_of(restored.lines, archived_name("file_name"), "line") == sorted(
+    assert len(list((tmp_path / "landing").glob("part=*"))) == 4
+    assert rows_of(restored.files, "file_name", "header") == [("", ""), ("a/é.csv", lines[0][2])]
+    assert rows_of(restored.lines, "file_name", "line") == sorted(
         (name, line) for name, number, line in lines if number > 1
     )
+
+
+@pytest.mark.parametrize("lines_per_part", [20, 10_000])
+def test_reports_are_per_export_however_it_is_cut(spark, data_root, tmp_path, lines_per_part):
+    data_dir, landing = str(data_root / "sf0.001"), str(tmp_path / "landing")
+    restore_exports(read_table(spark, data_dir, "export_lines"), landing, lines_per_part)
+    zone = LandingZone(spark, str(tmp_path / "zone"))
+
+    load_new_files(zone, landing, TYPED, profile=True)
+
+    stats = loading.export_file_stats(spark, data_dir).drop("size_bytes")
+    counts = stats.where("data_lines > 0").select(*zone.record_counts.columns)
+    assert rows_of(zone.record_counts.read_load(0)) == rows_of(counts)
+    assert rows_of(file_stats(read_exports(spark, landing)).drop("size_bytes")) == rows_of(stats)
+    nulls = loading.export_null_profile(spark, data_dir)
+    assert rows_of(zone.null_profile.read_load(0)) == rows_of(nulls)
+    assert rows_of(zone.history.read_load(0)) == rows_of(loading.load_report(spark, data_dir))
+
+
+@pytest.mark.parametrize("way", ["whole", "split", "stream"])
+def test_only_line_one_is_the_header_and_a_tab_is_not_blank(spark, tmp_path, way):
+    source, zone = tmp_path / "landing", LandingZone(spark, str(tmp_path / "zone"))
+    for name in "abcdefghijkl":
+        write_export(source / f"{name}.csv", csv_line(), "\t", " ", csv_line("S-2"), header="")
+    size = "100" if way == "split" else "128m"
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+        if way == "stream":
+            load_stream(zone, str(source)).awaitTermination()
+        else:
+            load_new_files(zone, str(source))
+
+    assert values_of(zone.committed_rows(), "transaction_number") == ["S-1"] * 12 + ["S-2"] * 12
+    assert values_of(zone.quarantine.read(), "line") == ["\t"] * 12
+
+
+def test_new_content_under_an_old_name_is_loaded(spark, tmp_path):
+    zone = LandingZone(spark, str(tmp_path / "zone"))
+    for number in ("S-1", "S-2"):
+        source = str(write_export(tmp_path / "a.csv", csv_line(number)))
+        load_new_files(zone, source)
+        load_new_files(zone, source)
+    assert values_of(zone.committed_rows(), "transaction_number") == ["S-1", "S-2"]

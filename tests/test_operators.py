@@ -9,7 +9,7 @@ import pytest
 from deedmart.operators import median, sieve
 from deedmart.operators.clipping import clipped_rows
 from deedmart.operators.components import connected_components
-from deedmart.operators.lookup import lookup
+from deedmart.operators.lookup import lookup, lookup_lazily
 from deedmart.runtime import literal_rows, session_settings
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, values_of
@@ -43,6 +43,28 @@ def test_a_large_lookup_spreads_hot_keys_and_changes_no_result(spark, monkeypatc
     assert max(Counter(task for *_, task in placed).values()) < 700
 
 
+def test_a_lazy_lookup_runs_no_job_of_its_own_and_lets_spark_split_hot_keys(spark, monkeypatch):
+    monkeypatch.setattr("deedmart.operators.lookup.MAX_BROADCAST_BYTES", 0)
+    rows = spark.range(0, 30_000, 1, 10).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    table = spark.range(60_000).selectExpr("id DIV 2 AS key", "id AS value")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    found = lookup_lazily(rows, table, "key", ["value"])
+    assert set(jobs()) <= before
+
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with session_settings(spark, as_if_large):
+        placed = rows_of(found, "key", "value", "spark_partition_id()", "id")
+    assert len(placed) == 30_000 and all(value == 2 * key for key, value, *_ in placed)
+    assert max(Counter(row[2] for row in placed).values()) < 4000
+
+
 def test_a_large_lookup_takes_keys_of_mixed_types(spark, monkeypatch):
     monkeypatch.setattr("deedmart.operators.lookup.MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr("deedmart.operators.lookup.ROWS_PER_SALT", 2)
@@ -55,7 +77,8 @@ def test_a_large_lookup_takes_keys_of_mixed_types(spark, monkeypatch):
 def test_the_sieve_drops_most_unwanted_rows_and_no_wanted_one(spark, monkeypatch):
     monkeypatch.setattr(sieve, "WORDS", 128)
     rows = spark.range(20_000).selectExpr("nullif(id, 0) AS id")
-    passed = set(values_of(sieve.sieve(rows, rows.where("id < 1280 OR id IS NULL"), "id"), "id"))
+    with_repeats = rows.union(rows.where("id < 1280 OR id IS NULL"))
+    passed = set(values_of(sieve.sieve_repeats(with_repeats, "id"), "id"))
     assert passed >= {None, *range(1, 1280)}
     assert len(passed) < 1280 + 2000
 

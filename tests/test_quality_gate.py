@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 
 from deedmart.plans import chain
+from deedmart.plans.build import build
 from deedmart.plans.repair import write_repaired
 from deedmart.plans.validate import QualityGateError, enforce_quality
 from deedmart.reports.monitoring import daily_status
-from deedmart.schemas import AREA, FAILED, REFRESH_TASK, SUCCEEDED, VALIDATE_TASK
+from deedmart.schemas import AREA, EXECUTING, FAILED, REFRESH_TASK, SUCCEEDED, VALIDATE_TASK
 from deedmart.sources.dataset import published_star
 from tests.datasets import SOUND_DIMENSIONS, write_dataset
 from tests.support import fact, record, rows_of, staged, stop, values_of
@@ -94,3 +95,40 @@ def test_a_delivery_that_grew_or_has_another_source_is_not_passed_over(spark, wa
     chain.catch_up(warehouse, staged(spark, record("S-2")), "south", "export_date")
     chain.catch_up(warehouse, staged(spark, record(), record("S-3")), "north", "export_date")
     assert values_of(warehouse.fact.read(), "transaction_number") == ["S-1", "S-2", "S-3"]
+
+
+def test_a_delivery_corrected_in_place_is_not_passed_over(spark, warehouse):
+    for second in ("S-2", "S-3"):
+        chain.catch_up(warehouse, staged(spark, record(), record(second)), "north", "export_date")
+    assert values_of(warehouse.fact.read(), "transaction_number") == ["S-1", "S-2", "S-3"]
+
+
+def test_a_build_voids_earlier_failures_and_earlier_deliveries(spark, warehouse):
+    everything = staged(spark, record(), record("S-2", area_en=None))
+    chain.catch_up(warehouse, everything, "north", "export_date")
+
+    build(warehouse, staged(spark, record()))
+    chain.require_validated(warehouse)
+
+    chain.catch_up(warehouse, everything, "north", "export_date")
+    assert values_of(warehouse.fact.read(), "transaction_number") == ["S-1", "S-2"]
+
+
+def test_a_task_shows_while_it_runs_and_a_killed_one_is_closed(spark, warehouse, monkeypatch):
+    def states() -> list[tuple]:
+        return rows_of(chain.run_history(warehouse).read(), "run_id", "state")
+
+    def watched(*arguments):
+        seen.extend(states())
+        return refresh(*arguments)
+
+    seen, refresh = [], chain.refresh
+    monkeypatch.setattr(chain, "refresh", watched)
+    chain.ChainRecord(warehouse).start(REFRESH_TASK)
+    with pytest.raises(QualityGateError, match="has not ended"):
+        chain.require_validated(warehouse)
+
+    chain.refresh_and_validate(warehouse, staged(spark, record()))
+
+    assert seen == [(1, FAILED), (3, EXECUTING)]
+    assert states() == [(1, FAILED), (3, SUCCEEDED), (4, SUCCEEDED)]

@@ -9,7 +9,7 @@ from deedmart.plans.chain import run_history
 from deedmart.plans.load import load_new_files
 from deedmart.sources.dataset import published_star
 from deedmart.sources.landing_zone import LandingZone
-from deedmart.sources.table import Table
+from deedmart.sources.table import Table, Versions
 from deedmart.streaming.daily_kpis import DailyKpis
 from deedmart.streaming.ingest import load_stream, refresh_stream
 from deedmart.streaming.monitors import QualityMonitor, UnknownMembers
@@ -111,3 +111,20 @@ def test_unknown_members_add_up_over_batches(spark, arrivals, tmp_path):
         ("dim_area", "HILL", 1, LATE, LATE),
         ("dim_project", "PALM COURT", 5, EARLY, LATE),
     ]
+
+
+def test_a_stream_drops_the_versions_that_it_has_superseded(spark, arrivals, tmp_path, monkeypatch):
+    monkeypatch.setattr(Versions, "KEPT", 1)
+    for job, table in ((DailyKpis, "summary"), (QualityMonitor, "exports")):
+        job(spark, str(tmp_path / table)).start(arrivals()).awaitTermination()
+        assert [path.name for path in (tmp_path / table / table).glob("load_id=*")] == ["load_id=1"]
+
+
+def test_versions_from_an_earlier_run_are_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Versions, "KEPT", 1)
+    table = Table(spark, str(tmp_path / "table"), {"id": "bigint"})
+    table.append(spark.range(1))
+    versions = Versions(table)
+    for version in range(3):
+        versions.commit(spark.range(1), version)
+    assert table.loads() == [0, 2]
