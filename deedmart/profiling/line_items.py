@@ -5,13 +5,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from deedmart.functions import exprs
-from deedmart.functions.conversions import WHOLE_NUMBER
+from deedmart.functions.conversions import WHOLE_NUMBER, to_number
 from deedmart.functions.keys import fingerprint
 from deedmart.functions.text import is_missing, names_where
 from deedmart.operators.cleaning import CLEANED, cleaned, compared, line_item_fingerprint
+from deedmart.operators.lookup import lookup
 from deedmart.operators.reshape import to_long, union_all, with_every
 from deedmart.operators.sieve import sieve_repeats
-from deedmart.schemas import EXPORT_COLUMNS, FINGERPRINT, TRACKED_COLUMNS, TRANSACTION_TYPE
+from deedmart.runtime import stored
+from deedmart.schemas import (
+    EXPORT_COLUMNS,
+    FINGERPRINT,
+    MEASURES,
+    TRACKED_COLUMNS,
+    TRANSACTION_TYPE,
+)
 
 _ITEM = f"{line_item_fingerprint()} AS item"
 _HALVES = ("high_bits", "low_bits")
@@ -117,34 +125,52 @@ def double_counted(staged: DataFrame) -> DataFrame:
 
 
 def amendments(staged: DataFrame) -> DataFrame:
-    """The line items that a later export sent again with one tracked column changed.
+    """Each line item that differs in just one column from one that an earlier export brought.
 
-    A refresh only inserts, so every version stays in the fact and counts in the KPIs. One row per
-    changed column and set of ``versions``, with the earliest and the latest value. Among versions
-    that came with the same export, the earliest is the smallest and the latest the largest.
+    A refresh only inserts, so the fact holds both: ``source_row_hash`` and ``earlier_hash`` are
+    their fingerprints, and ``excess_value`` is the earlier one's value. The ``finding`` is
+
+    - ``respelled`` if the column holds the same number, written in another way;
+    - ``ambiguous`` if the deal has sibling lines that differ in just that column within one export,
+      or if the item follows others by way of several columns; it may then be a further line, and
+      has no excess value;
+    - ``amended`` otherwise.
+
+    Of several earlier items, a respelled one is named, or else the most recent.
     """
-    changeable = [name for name in TRACKED_COLUMNS if name != "transaction_number"]
-    numbered = staged.where(f"NOT {is_missing('transaction_number')}")
-    items = _with_identity_hashes(deliveries(_sharing_a_number(numbered)), TRACKED_COLUMNS)
-    versions = to_long(
-        items,
-        {name: f"struct({_identity(name)} AS rest, {name} AS text)" for name in changeable},
-        keep=["transaction_number", "first_export"],
+    versions = stored(_versions(staged))
+    group = ["column_name", *_HALVES]
+    so_far = f"OVER (PARTITION BY {', '.join(group)} ORDER BY first_export)"
+    smallest = f"min(struct(text, number, first_export, {FINGERPRINT}, value)) AS smallest"
+    steps = (
+        versions.groupBy(*group, "first_export")
+        .agg(*exprs("count(*) AS lines", smallest))
+        .selectExpr("*", f"lag(smallest) {so_far} AS earlier", f"max(lines) {so_far} AS siblings")
+        .where("earlier IS NOT NULL")
     )
+    by = [*group, "first_export"]
+    paired = lookup(versions, stored(steps), by, ["earlier", "siblings"], spread_by=FINGERPRINT)
+    best = """min(struct(
+        NOT coalesce(number = earlier.number, false) AS changed, -unix_date(earlier.first_export),
+        column_name, text, siblings, earlier)) AS best"""
+    finding = """CASE WHEN NOT best.changed THEN 'respelled'
+                      WHEN best.siblings > 1 OR ways > 1 THEN 'ambiguous' ELSE 'amended' END"""
     return (
-        versions.selectExpr("* EXCEPT (value)", "value.rest.*", "value.text")
-        .groupBy("transaction_number", "column_name", *_HALVES)
-        .agg(
-            *exprs(
-                "count(*) AS versions",
-                "min(struct(first_export, text)).text AS earliest_value",
-                "max(struct(first_export, text)).text AS latest_value",
-                "min(first_export) AS earliest_export",
-                "max(first_export) AS latest_export",
-            )
+        paired.where("earlier IS NOT NULL")
+        .groupBy("transaction_number", FINGERPRINT, "first_export")
+        .agg(*exprs(best, "count(*) AS ways"))
+        .selectExpr(
+            "transaction_number",
+            FINGERPRINT,
+            f"best.earlier.{FINGERPRINT} AS earlier_hash",
+            "best.column_name",
+            "best.earlier.text AS earlier_value",
+            "best.text AS later_value",
+            "best.earlier.first_export AS earlier_export",
+            "first_export AS later_export",
+            f"{finding} AS finding",
+            f"if({finding} = 'ambiguous', NULL, best.earlier.value) AS excess_value",
         )
-        .where("earliest_export < latest_export")
-        .drop(*_HALVES)
     )
 
 
@@ -185,6 +211,38 @@ def differing_columns(columns: Sequence[str]) -> str:
     )
 
 
+def _versions(staged: DataFrame) -> DataFrame:
+    """The line items of deals that grew over several exports, once per column that varies there.
+
+    Each row has that column's ``text`` and ``number``, and the item's identity without the column.
+    """
+    number, *changeable = TRACKED_COLUMNS
+    shared = stored(deliveries(_sharing_a_number(staged.where(f"NOT {is_missing(number)}"))))
+    items = _with_identity_hashes(shared, TRACKED_COLUMNS)
+    bits = (
+        f"if(min(high_bits_of.{name}) = max(high_bits_of.{name}), 0, {1 << place})"
+        for place, name in enumerate(changeable)
+    )
+    deals = items.groupBy(number).agg(
+        *exprs(f"{' + '.join(bits)} AS varying", "min(first_export) < max(first_export) AS grew")
+    )
+
+    def version(name: str) -> str:
+        exact = to_number(name if name in MEASURES else "string(NULL)", "decimal(38,10)")
+        halves = ", ".join(f"{half} ^ {half}_of.{name} AS {half}" for half in _HALVES)
+        return f"struct('{name}' AS column_name, {halves}, {name} AS text, {exact} AS number)"
+
+    versions = f"array({', '.join(map(version, changeable))})"
+    grown = lookup(items, stored(deals.where("grew")), [number], ["varying"], FINGERPRINT)
+    return grown.where("varying > 0").selectExpr(
+        number,
+        FINGERPRINT,
+        "first_export",
+        f"{CLEANED['transaction_value_aed']} AS value",
+        f"inline(filter({versions}, (version, place) -> getbit(varying, place) = 1))",
+    )
+
+
 def _as_compared(staged: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     return staged.selectExpr(*(f"{compared(name)} AS {name}" for name in columns), *keep)
 

@@ -168,13 +168,35 @@ SELECT transaction_number, transaction_date, area_name, transaction_value_aed, l
 FROM (SELECT * EXCLUDE (item), count(*) AS line_items FROM {sql.STAGED_ITEMS} GROUP BY ALL)
 WHERE line_items > 1"""
 
-AMENDED_LINE_ITEMS = f"WITH items AS ({LINE_ITEM_FINGERPRINTS}) " + sql.union_all(
-    f"""SELECT transaction_number, '{name}' AS column_name, count(*) AS versions,
-               first({name} ORDER BY first_export, {name} NULLS FIRST) AS earliest_value,
-               last({name} ORDER BY first_export, {name} NULLS FIRST) AS latest_value,
-               min(first_export) AS earliest_export, max(first_export) AS latest_export
-        FROM items WHERE NOT {missing("transaction_number")}
-        GROUP BY {", ".join(other for other in TRACKED if other != name)}
-        HAVING earliest_export < latest_export"""
-    for name in TRACKED[1:]
-)
+# From all pairs of a deal's line items, and without the two fingerprints.
+AMENDED_LINE_ITEMS = f"""
+WITH items AS (
+    SELECT {ITEM} AS item, {sql.number("trans_value")} AS value, min(export_date) AS export
+    FROM transactions_staging WHERE NOT {missing("transaction_number")} GROUP BY ALL),
+pairs AS (
+    SELECT later.item, later.export AS later_export, other.item AS other,
+           other.export AS earlier_export, other.value,
+           [i FOR i IN range(1, 19) IF later.item[i] IS DISTINCT FROM other.item[i]] AS places
+    FROM items AS later JOIN items AS other
+      ON later.item[1] = other.item[1] AND other.export <= later.export),
+neighbours AS (
+    SELECT *, {TRACKED}[places[1]] AS column_name, other[places[1]] AS earlier_value,
+           item[places[1]] AS later_value,
+           count(*) OVER way > count(DISTINCT nullif(earlier_export, later_export)) OVER way
+               AS siblings
+    FROM pairs WHERE len(places) = 1 WINDOW way AS (PARTITION BY item, places)),
+earlier AS (
+    SELECT *, count(DISTINCT column_name) OVER (PARTITION BY item) AS ways,
+           coalesce(column_name IN {tuple(sql.NUMBERS)}
+                    AND {sql.number("earlier_value", "DECIMAL(38,10)")}
+                      = {sql.number("later_value", "DECIMAL(38,10)")}, false) AS respelled
+    FROM neighbours WHERE earlier_export < later_export
+    QUALIFY row_number() OVER (
+        PARTITION BY item, places ORDER BY earlier_export DESC, earlier_value NULLS FIRST) = 1)
+SELECT item[1] AS transaction_number, column_name, earlier_value, later_value, earlier_export,
+       later_export,
+       if(respelled, 'respelled', if(siblings OR ways > 1, 'ambiguous', 'amended')) AS finding,
+       if(finding = 'ambiguous', NULL, value) AS excess_value
+FROM earlier
+QUALIFY row_number() OVER (
+    PARTITION BY item ORDER BY respelled DESC, earlier_export DESC, column_name) = 1"""

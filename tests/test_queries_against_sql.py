@@ -21,8 +21,17 @@ GENERATED = {
     "merge_dimensions": ["member_id"],
     "merge_fact": ["fact_id"],
     "stream_refresh_warehouse": ["fact_id"],
+    "add_dimension_column": ["project_id"],
+    "add_fingerprint_column": ["fact_id", "source_row_hash"],
+    "amended_line_items": ["source_row_hash"],
+}
+# Further columns that the SQL leaves out; other tests cover them.
+UNSTATED = {
+    "load_report": ["first_error"],
+    "dashboard_pages": ["caption"],
+    "amended_line_items": ["earlier_hash"],
+    "compact_fact_by_month": ["data_files"],
 }
-WORDING = {"load_report": ["first_error"], "dashboard_pages": ["caption"]}
 
 QUERIES = available_queries()
 STATEMENTS = {
@@ -49,7 +58,7 @@ def assert_matches_sql(name: str, actual, data_dir: str) -> None:
         assert actual[column].null_count == 0
         assert len(actual.group_by([*scope, column]).aggregate([])) == len(actual)
 
-    fixed = actual.drop_columns([*generated, *WORDING.get(name, [])])
+    fixed = actual.drop_columns([*generated, *UNSTATED.get(name, [])])
     assert_same_table(fixed, duck(data_dir, STATEMENTS[name]))
 
 
@@ -78,6 +87,7 @@ def test_the_plans_for_large_tables_give_the_same_rows(spark, tmp_path, monkeypa
         "fingerprint_column_audit",
         "repeated_transaction_numbers",
         "duplicate_fingerprints",
+        "amended_line_items",
         "merge_fact",
         "stream_daily_kpis",
     ]

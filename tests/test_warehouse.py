@@ -9,11 +9,21 @@ from pyspark import TaskContext
 
 from deedmart.operators import line_items, lookup
 from deedmart.plans.build import build
-from deedmart.plans.evolve import add_fact_column, widen_identity
+from deedmart.plans.evolve import (
+    add_fact_column,
+    add_identifying_column,
+    add_member_column,
+    widen_identity,
+)
 from deedmart.plans.refresh import preview_refresh, refresh
+from deedmart.plans.rewrite import compact
 from deedmart.plans.summary import update_monthly_summary, with_status
+from deedmart.profiling.line_items import amendments
 from deedmart.profiling.warehouse import orphans
-from deedmart.schemas import AREA, DIMENSIONS, FACT_TABLE, TRACKED_COLUMNS
+from deedmart.reports.details import month_slice
+from deedmart.runtime import session_settings
+from deedmart.schemas import AREA, DIMENSIONS, FACT_TABLE, PROJECT, TRACKED_COLUMNS
+from deedmart.sources import filesystem, fingerprint_index
 from deedmart.sources.dataset import read_staging
 from deedmart.sources.table import Table
 from deedmart.sources.warehouse import FactLayout, Warehouse
@@ -42,12 +52,13 @@ def test_what_makes_two_rows_one_line_item(spark):
     assert line_items.line_items(rows).count() == 1 + len(other)
 
 
-@pytest.mark.parametrize("large", ["nothing", "history", "history and export"])
+@pytest.mark.parametrize("large", ["nothing", "history", "outgrown index"])
 def test_overlapping_refreshes_equal_one_build(spark, data_root, tmp_path, monkeypatch, large):
     if large != "nothing":
         monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
-    if large == "history and export":
-        monkeypatch.setattr(line_items, "SIEVE_CAPACITY", 0)
+    if large == "outgrown index":
+        monkeypatch.setattr(fingerprint_index, "TABLE_BYTES_PER_BUCKET", 1)
+        monkeypatch.setattr(fingerprint_index, "MAX_BUCKETS", 64)
     rows = read_staging(spark, str(data_root / "sf0.001"))
     undated = record(instance_date=None, export_date=date(2026, 11, 1))
     rows = rows.unionByName(staged(spark, undated))
@@ -63,17 +74,21 @@ def test_overlapping_refreshes_equal_one_build(spark, data_root, tmp_path, monke
     assert set(values_of(orphans(refreshed.star()), "unknown_keys")) == {0}
 
 
-@pytest.mark.parametrize(("ranges", "further_days"), [(16, 0), (2, 31), (1, 31 + 334)])
-def test_the_history_read_covers_the_months_of_the_export(spark, monkeypatch, ranges, further_days):
-    monkeypatch.setattr(line_items, "MAX_DAY_RANGES", ranges)
-    months = [date(2026, 4, 1), None, date(2025, 1, 1), date(2026, 2, 1), date(2026, 1, 1)]
-    days = spark.range(2000).selectExpr("DATE '2024-01-01' + int(nullif(id, 0)) AS transaction_day")
-
-    read = values_of(days.where(line_items.covering_months(months)), "trunc(transaction_day, 'MM')")
+def test_a_large_history_is_never_shuffled_and_its_index_survives_a_stop(
+    spark, warehouse, monkeypatch, capsys
+):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    build(warehouse, staged(spark, record()))
+    delta = staged(spark, record(), record("S-2"))
+    with stop(filesystem, "write_text"):
+        refresh(warehouse, delta)
+    assert [refresh(warehouse, delta)[FACT_TABLE] for _ in range(2)] == [1, 0]
 
-    assert sum(month in months for month in read) == 30 + 1 + 31 + 28 + 31
-    assert sum(month not in months for month in read) == further_days
-    assert days.where(line_items.covering_months([])).isEmpty()
+    items = line_items.with_fact_ids(line_items.line_items(delta), last_id=0)
+    warehouse.fingerprints.unseen(items).explain()
+    lines = capsys.readouterr().out.partition("SortMergeJoin")[2].splitlines()
+    history_side = "".join(line for line in lines if not line.lstrip().startswith(":"))
+    assert "Bucketed: true" in history_side and "Exchange" not in history_side
 
 
 def test_a_refresh_only_adds_and_a_rerun_writes_nothing(spark, warehouse):
@@ -96,11 +111,11 @@ def test_a_refresh_only_adds_and_a_rerun_writes_nothing(spark, warehouse):
     assert data_files(warehouse) == refreshed_files
 
 
-def test_the_fact_takes_one_shuffle_and_lies_in_date_order(spark, data_root, warehouse, capsys):
+def test_copies_collapse_in_one_shuffle_and_lie_in_date_order(spark, data_root, warehouse, capsys):
     rows = read_staging(spark, str(data_root / "sf0.001"))
     line_items.line_items(rows).explain()
     plan = capsys.readouterr().out
-    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert plan.count("Exchange") == 1 and "Join" not in plan and "SortAggregate" not in plan
 
     build(warehouse, rows)
     for file in Path(warehouse.fact.path).rglob("*.parquet"):
@@ -108,6 +123,46 @@ def test_the_fact_takes_one_shuffle_and_lies_in_date_order(spark, data_root, war
         assert dates == sorted(dates)
 
 
+def test_a_month_opens_only_its_own_files_and_a_large_one_has_many(spark, data_root, warehouse):
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, small_tasks):
+        build(warehouse, read_staging(spark, str(data_root / "sf0.001")))
+    own = [file for file in data_files(warehouse) if "2026-10-01" in str(file.parent)]
+    writers = {file.name.split("-")[1] for file in own}
+    assert len(writers) > 1
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        october = month_slice(warehouse.fact.read(), 2026, 10)
+        rows = october.collect()
+        scan = october._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    assert scan.apply("numFiles").value() == len(own)
+    assert scan.apply("numOutputRows").value() == len(rows)
+
+
+@pytest.mark.parametrize("job", ["build", "compact"])
+def test_a_rewrite_that_stops_midway_leaves_the_earlier_star(spark, warehouse, job):
+    def rewrite():
+        if job == "build":
+            build(warehouse, staged(spark, record(), record("S-2", area_en="Hill")), NO_GROUP)
+        else:
+            compact(warehouse)
+
+    for each in (record(), record("S-2")):
+        refresh(warehouse, staged(spark, each))
+    before = content(warehouse)
+    with stop(Table, "commit_load", when=lambda table, *_: table.path.endswith("dim_rooms")):
+        rewrite()
+    assert (content(warehouse), warehouse.layout) == (before, FactLayout())
+
+    rewrite()
+    assert len(warehouse.fact.read().inputFiles()) == 1
+    assert refresh(warehouse, staged(spark, record(), record("S-3")))[FACT_TABLE] == 1
+    assert len(set(values_of(warehouse.fact.read(), "fact_id"))) == 3
+
+
 def test_a_build_replaces_all_earlier_loads(spark, warehouse):
     refresh(warehouse, staged(spark, record()))
     build(warehouse, staged(spark, record("S-2", area_en="Hill")))
@@ -181,6 +236,55 @@ def test_a_new_column_leaves_earlier_rows_alone(spark, warehouse):
     assert before in rows_of(fact, "fact_id", "source_row_hash")
 
 
+def test_a_carried_column_can_become_part_of_the_identity(spark, warehouse):
+    rows = [record(land_number=None), record("S-2", land_number=" l-1")]
+    build(warehouse, staged(spark, *rows), FactLayout(extra_columns=("land_number",)))
+    ids = values_of(warehouse.fact.read(), "fact_id")
+
+    add_identifying_column(warehouse, "land_number")
+
+    assert values_of(warehouse.fact.read(), "fact_id") == ids
+    delta = staged(spark, *rows, record(land_number=""), record("S-2", land_number="L-2"))
+    assert [refresh(warehouse, delta)[FACT_TABLE] for _ in range(2)] == [2, 0]
+
+
+def test_a_member_column_splits_no_member_and_later_rows_do_not_change_it(spark, warehouse):
+    rows = staged(spark, *(record(nearest_metro_en=m) for m in ("b", "B ", "a", " ", " ", " ")))
+    build(warehouse, rows)
+    keys = values_of(warehouse.dimension(PROJECT).read(), "project_id")
+
+    add_member_column(warehouse, rows, PROJECT, "metro", "nearest_metro_en")
+    assert values_of(warehouse.dimension(PROJECT).read(), "project_id") == keys
+    later = [record(project_en=name, nearest_metro_en="z") for name in ("Palm Court", "Pine Row")]
+    refresh(warehouse, staged(spark, *later))
+
+    projects = rows_of(warehouse.dimension(PROJECT).read(), "project_name", "metro")
+    assert projects == [("PALM COURT", "B"), ("PINE ROW", "Z")]
+
+
+def test_amendments_are_told_from_siblings_and_respellings_and_name_their_facts(spark, warehouse):
+    later = {"export_date": date(2026, 10, 11)}
+    rows = staged(
+        spark,
+        *(record("A"), record("A", trans_value="1200", **later)),
+        *(record("B", parking=f"P{spot}") for spot in range(5)),
+        record("B", parking="P5", **later),
+        *(record("C"), record("C", trans_value="1000.0", **later)),
+        *(record("D"), record("D", **later), record("D", parking="P2", rooms_en="NA", **later)),
+    )
+    found = amendments(rows)
+    shown = ("transaction_number", "column_name", "earlier_value", "later_value", "finding")
+    assert rows_of(found, *shown, "excess_value") == [
+        ("A", "trans_value", "1000", "1200", "amended", 1000),
+        ("B", "parking", "P0", "P5", "ambiguous", None),
+        ("C", "trans_value", "1000", "1000.0", "respelled", 1000),
+    ]
+    build(warehouse, rows)
+    values = dict(rows_of(warehouse.fact.read(), "source_row_hash", "transaction_value_aed"))
+    amended = found.where("finding = 'amended'").first()
+    assert (values[amended.earlier_hash], values[amended.source_row_hash]) == (1000, 1200)
+
+
 @pytest.mark.parametrize("name", ["fact_id", "area_en", "area_name", "Land Number"])
 def test_a_new_column_needs_a_free_plain_name(warehouse, name):
     with pytest.raises(ValueError, match="column name"):
