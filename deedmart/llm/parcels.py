@@ -4,17 +4,27 @@ A row for each word or byte of a corpus would cost several times the corpus in r
 Spark still partitions, moves and retries the work; only the rows are coarser.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from dataclasses import dataclass
+from functools import partial
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedmart.llm.arrays import run_heads
 from deedmart.llm.frames import shuffle_partitions
 
 PARCELS = "bucket long, parcel binary"
+# The most parcels that one batch of records is cut into.
+MAX_FAN_OUT = 512
+
+Reducer = Callable[[int, Iterator[pa.Table]], Iterable[pa.RecordBatch]]
+
+_RELAY_BYTES = 32 * 2**20
 
 
 def pack(table: pa.Table) -> bytes:
@@ -41,12 +51,7 @@ def into_parcels(records: pa.Table, buckets: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[firsts], "parcel": pa.array(parcels, pa.binary())})
 
 
-def for_each_bucket(
-    parcels: DataFrame,
-    buckets: int,
-    reduce: Callable[[int, Iterator[pa.Table]], Iterable[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
+def for_each_bucket(parcels: DataFrame, buckets: int, reduce: Reducer, schema: str) -> DataFrame:
     """Shuffle ``PARCELS`` and call ``reduce`` on each bucket, whose tables are unpacked lazily.
 
     Tasks are counted from ``buckets``, since compressed bytes say little about the work in them.
@@ -60,3 +65,62 @@ def for_each_bucket(
     tasks = max(shuffle_partitions(parcels.sparkSession), buckets // 2)
     dealt = parcels.select("bucket", "parcel").repartition(tasks, "bucket")
     return dealt.sortWithinPartitions("bucket").mapInArrow(run, schema)
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """A route to any number of buckets on which parcels stay large.
+
+    Cut for millions of buckets at once, a batch would fall apart into single records. So records
+    travel in ``hops``. Each hop settles one more digit of the bucket number, in base ``fan_out``,
+    and gathers what many senders had for the digits so far.
+    """
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def reaching(cls, buckets: int) -> "Exchange":
+        """The exchange with the fewest hops that has at least so many buckets."""
+        hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= buckets)
+        return cls(math.ceil(buckets ** (1 / hops)), hops)
+
+    @property
+    def buckets(self) -> int:
+        return self.fan_out**self.hops
+
+    def first_digits(self, buckets: np.ndarray) -> np.ndarray:
+        """Where the first hop takes the records for these buckets."""
+        return buckets // self.fan_out ** (self.hops - 1)
+
+    def send(self, records: pa.Table, buckets: np.ndarray) -> pa.RecordBatch:
+        """The ``PARCELS`` of the first hop."""
+        return _addressed(records, buckets, self.fan_out ** (self.hops - 1))
+
+    def receive(self, parcels: DataFrame, reduce: Reducer, schema: str) -> DataFrame:
+        """Relay what ``send`` made to its buckets, and go on as ``for_each_bucket``."""
+        for digits_left in range(self.hops - 1, 0, -1):
+            span = self.fan_out**digits_left
+            # The sending task picks the relay, so a task that is run again picks the same one.
+            relay = F.col("bucket") * span + F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(span))
+            forward = partial(_forward, span // self.fan_out)
+            dealt = parcels.withColumn("bucket", relay)
+            parcels = for_each_bucket(dealt, self.buckets, forward, PARCELS)
+        return for_each_bucket(parcels, self.buckets, reduce, schema)
+
+
+def _addressed(records: pa.Table, buckets: np.ndarray, span: int) -> pa.RecordBatch:
+    """A parcel for every ``span`` buckets. Records that travel further carry their bucket."""
+    if span > 1:
+        records = records.append_column("_bucket", pa.array(buckets))
+    return into_parcels(records, buckets // span)
+
+
+def _forward(span: int, _: int, tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    for first in tables:
+        held, size = [first], first.get_total_buffer_size()
+        while size < _RELAY_BYTES and (table := next(tables, None)) is not None:
+            held.append(table)
+            size += table.get_total_buffer_size()
+        records = pa.concat_tables(held)
+        yield _addressed(records.drop_columns("_bucket"), records["_bucket"].to_numpy(), span)

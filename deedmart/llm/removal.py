@@ -7,6 +7,7 @@ A *place* is ``doc`` and ``version`` (see ``document_key``) with a ``start`` in
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from deedmart.llm.arrays import list_array, offsets_of, repeated_items, run_heads, scramble
 from deedmart.llm.frames import attach, document_key, settled, shuffle_partitions, slices
-from deedmart.llm.parcels import PARCELS, for_each_bucket, into_parcels
+from deedmart.llm.parcels import PARCELS, Exchange
+from deedmart.operators.reshape import union_all
 
 PLACE = ["doc", "version", "start"]
 # The records from about this much text meet in one bucket, however large the corpus is.
@@ -26,11 +28,11 @@ _REMOVED = "doc long, version long, removed array<struct<start: int, end: int>>"
 
 @dataclass(frozen=True)
 class Corpus:
-    """Documents with their key, and the number of buckets that their size calls for."""
+    """Documents with their key, and an exchange with as many buckets as their size calls for."""
 
     docs: DataFrame
     key: Column
-    buckets: int
+    exchange: Exchange
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Corpus":
@@ -40,9 +42,9 @@ class Corpus:
             (F.min(F.xxhash64("text")) != F.max(F.xxhash64("text"))).alias("ambiguous"),
         )
         size, ambiguous = by_id.agg(F.sum("size"), F.bool_or("ambiguous")).first()
-        buckets = math.ceil((size or 0) / TEXT_BYTES_PER_BUCKET)
-        key = document_key(None if ambiguous else F.lit(0))
-        return cls(docs, key, max(buckets, shuffle_partitions(docs.sparkSession)))
+        needed = math.ceil((size or 0) / TEXT_BYTES_PER_BUCKET)
+        exchange = Exchange.reaching(max(needed, shuffle_partitions(docs.sparkSession)))
+        return cls(docs, document_key(None if ambiguous else F.lit(0)), exchange)
 
     def texts(self) -> DataFrame:
         """``doc``, ``version`` and ``text``."""
@@ -58,29 +60,39 @@ class Corpus:
         ``scatter`` turns a batch of ``texts`` into records, a hash for each that says where it
         goes, and the intervals that the batch alone proves to be repeats. ``resolve`` turns the
         records of one bucket into intervals. A second shuffle merges the intervals by document.
+
+        Where the exchange has several hops, the buckets are served in as many turns, each of which
+        releases its shuffle files. So the disk holds about one copy of the records at any size.
         """
-        buckets = self.buckets
+        exchange, buckets = self.exchange, self.exchange.buckets
 
         def by_document(intervals: pa.Table) -> np.ndarray:
             doc, version = intervals["doc"].to_numpy(), intervals["version"].to_numpy()
             return scramble(doc ^ version) % np.uint64(buckets)
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def send(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
                 for records, routes, proven in scatter(batch):
-                    yield into_parcels(records, routes % np.uint64(buckets))
-                    # Proven intervals ride along as one parcel, in a second range of buckets.
-                    proven = merged(proven)
-                    carrier = by_document(proven[:1]) + np.uint64(buckets)
-                    yield into_parcels(proven, np.repeat(carrier, len(proven)))
+                    targets = routes % np.uint64(buckets)
+                    due = exchange.first_digits(targets) % exchange.hops == turn
+                    yield exchange.send(records.filter(due), targets[due])
+                    if turn == 0:
+                        # Proven intervals ride along as one parcel, in a second range of buckets.
+                        proven = merged(proven)
+                        carrier = by_document(proven[:1]) + np.uint64(buckets)
+                        yield exchange.send(proven, np.repeat(carrier, len(proven)))
 
         def find(bucket: int, tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
             found = resolve(tables) if bucket < buckets else [pa.concat_tables(tables)]
             for intervals in found:
-                yield into_parcels(intervals, by_document(intervals))
-
-        found = for_each_bucket(self.texts().mapInArrow(send, PARCELS), buckets, find, PARCELS)
-        removed = settled(for_each_bucket(found, buckets, _rows_by_document, _REMOVED))
+                yield exchange.send(intervals, by_document(intervals))
+
+        turns = [
+            exchange.receive(self.texts().mapInArrow(partial(send, turn), PARCELS), find, PARCELS)
+            for turn in range(exchange.hops)
+        ]
+        found = union_all([*map(settled, turns[:-1]), turns[-1]])
+        removed = settled(exchange.receive(found, _rows_by_document, _REMOVED))
         keyed = removed.select(F.struct("doc", "version").alias("key"), "removed")
         attached = attach(self.docs, self.key, keyed)
         return attached.withColumn("removed", F.coalesce("removed", F.array()))

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from deedmart.llm import byte_repeats, frames, queries
+from deedmart.llm import byte_repeats, frames, parcels, queries
 from deedmart.llm.arrays import bytes_of
 from deedmart.llm.byte_repeats import remove_repeated_bytes
 from deedmart.llm.run_length_index import RunLengthIndex
@@ -75,6 +75,14 @@ def test_bytes_with_split_anchors_and_texts_larger_than_a_slice(spark, monkeypat
     assert by_id(result.distinct(), *BYTE_COLUMNS) == plain_bytes(rows, 100)
 
 
+def test_records_that_travel_in_several_hops_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 2)
+    monkeypatch.setattr(parcels, "_RELAY_BYTES", 20_000)
+    docs = documents(spark, odd_rows())
+    assert by_id(remove_repeated_bytes(docs), *BYTE_COLUMNS) == plain_bytes(odd_rows(), 100)
+    assert by_id(remove_repeated_words(docs), *WORD_COLUMNS) == plain_words(odd_rows(), 20)
+
+
 def test_queries_on_the_data_set(spark, corpus_dir, corpus_rows):
     result = queries.repeated_bytes(spark, corpus_dir)
     assert by_id(result, *result.columns[1:]) == plain_bytes(corpus_rows, 100)
