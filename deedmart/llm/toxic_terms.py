@@ -92,7 +92,7 @@ class Lexicon:
     innocent: frozenset[str] = frozenset()
 
     def hit(self, word: str) -> tuple[int, float] | None:
-        """How a case-folded word matches, and its weight. A second edit halves the weight."""
+        """How a case-folded word matches, and its weight. Edits take their share of it off."""
         if weight := self.weights.get(word):
             return EXACT, weight
         if word in self.innocent:
@@ -100,7 +100,8 @@ class Lexicon:
         if weight := self.weights.get(stem_of(word)):
             return STEM, weight
         if found := self._automaton.nearest(word):
-            return MISSPELT, self.weights[found[1]] / 2 ** (found[0] - 1)
+            edits, term = found
+            return MISSPELT, self.weights[term] * (1 - edits / len(term))
         return None
 
     def features(self, texts: pa.Array) -> np.ndarray:
