@@ -131,7 +131,8 @@ class Tokenizer:
                 start = stop
 
     @cached_property
-    def _patterns(self) -> tuple[re.Pattern, regex.Pattern, re.Pattern]:
+    def _patterns(self) -> tuple:
+        """The compiled patterns of special tokens, of pieces and of recent characters."""
         names = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
         return re.compile(f"({names or '(?!)'})"), regex.compile(PIECE), re.compile(_RECENT)
 
