@@ -141,7 +141,7 @@ class Encoder:
         self, longest: memoryview, ending: memoryview, start: int, token: int, first: int, stop: int
     ) -> None:
         """The same search for a single piece, from where it has got to."""
-        lengths, next_shorter = memoryview(self._rules.lengths), memoryview(self._rules.next_shorter)
+        lengths, next_shorter = map(memoryview, (self._rules.lengths, self._rules.next_shorter))
         while start < stop:
             end = start + lengths[token]
             if ending[end] != _DEAD_END and (

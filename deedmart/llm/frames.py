@@ -95,7 +95,8 @@ def with_computed(
     added = StructType.fromDDL(outputs)
     names = [name.lower() for name in rows.columns]
     given = [names.index(name) for name in inputs]
-    kept = [place for place, name in enumerate(names) if name not in {*added.names, *drop}]
+    replaced = {name.lower() for name in (*added.names, *drop)}
+    kept = [place for place, name in enumerate(names) if name not in replaced]
     schema = StructType([rows.schema[place] for place in kept] + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ MAX_STATES = 50_000
 
 
 def allowed_edits(term: str) -> int:
-    """None for short terms, whose neighbours are ordinary words; then one, and two for long ones."""
+    """None for short terms, whose neighbours are ordinary words; else one, or two for long ones."""
     return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
 
 

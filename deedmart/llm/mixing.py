@@ -72,7 +72,7 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Each document's ``size`` and words ``taken``, with its source's size and ``target``."""
         taken = self.pieces.groupBy("key").agg(F.sum(F.col("end") - F.col("first")).alias("taken"))
         return self.layout.join(taken, "key", "left").selectExpr(
             "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"

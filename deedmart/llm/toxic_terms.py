@@ -36,6 +36,7 @@ NEGATING = frozenset("not never isn aren nicht kein nie pas jamais nunca".split(
 ADDRESSING = frozenset("you your du dich dir tu toi vous tú usted eres".split())
 REPORTING_FACTOR, NEGATING_FACTOR, ADDRESSING_FACTOR = 0.5, 0.75, 1.5
 
+_QUOTE_CHARACTERS = 400
 _OPEN_QUOTE = re.compile(r"""(?:(?<!\S)["'‘]|[“„«])(?:[^"'“”’»]|(?<=\w)['’](?=\w))*$""")
 _CLOSE_QUOTE = re.compile(r"""[”“»]|["'’](?!\w)""")
 
@@ -71,7 +72,7 @@ def context_factor(before: list[str], word: str, after: list[str]) -> float:
     """
     term = TERM.search(word)
     lead, trail = (word[: term.start()], word[term.end() :]) if term else ("", "")
-    left, right = " ".join([*before, lead]), " ".join([trail, *after])
+    left, right = " ".join([*before, lead])[-_QUOTE_CHARACTERS:], " ".join([trail, *after])
     preceding = TERM.findall(" ".join(before[-CUE_WORDS:]).casefold())
     nearby = preceding + TERM.findall(" ".join(after[:CUE_WORDS]).casefold())
     factor = 1.0

@@ -43,7 +43,8 @@ def test_usage_blocks_and_documents_describe_one_mix_that_meets_its_targets(spar
     rows = numbered_rows()
     mix = mix_sources(documents(spark, rows + rows[:9]), WEIGHTS, **OPTIONS)
     usage = mix.usage().collect()
-    assert {row.doc_id: row.size for row in usage} == {row[0]: len(words_of(row[1])) for row in rows}
+    sizes = {id_: len(words_of(text)) for id_, text, _ in rows}
+    assert {row.doc_id: row.size for row in usage} == sizes
     taken = Counter()
     for row in usage:
         taken[row.source, row.target, row.source_size] += row.taken

@@ -1,8 +1,8 @@
 """Both passage deduplicators, against a set of all windows seen so far."""
 
-import os
 import random
 from hashlib import sha256
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -107,7 +107,7 @@ def test_matching_statistics_name_the_preceding_suffix(strings):
     text = [symbol for each in strings for symbol in (*(b + 2 for b in each.encode()), 1)] + [0]
     order = sorted(range(len(text)), key=lambda start: text[start:])
     expected = {
-        start: (above, len(os.path.commonprefix([text[start : text.index(1, start)], text[above:]])))
+        start: (above, len(commonprefix([text[start : text.index(1, start)], text[above:]])))
         for above, start in zip(order, order[1:])
         if text[start] > 1
     }
