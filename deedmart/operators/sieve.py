@@ -22,9 +22,9 @@ def sieve_repeats(rows: DataFrame, key: str) -> DataFrame:
     """Every row that shares its ``key`` with another row, and a few other rows.
 
     Repeats are found on 8-byte hashes of ``key`` (SQL; null is a value), so that the rows that
-    stand alone need not be shuffled. Each repeated hash sets three bits of one word (a blocked Bloom
-    filter), and a row passes if its three bits are set. When so many keys repeat that everything
-    would pass, a join takes the filter's place.
+    stand alone need not be shuffled. Each repeated hash sets three bits of one word (a blocked
+    Bloom filter), and a row passes if its three bits are set. When so many keys repeat that
+    everything would pass, a join takes the filter's place.
     """
     hashed = rows.selectExpr("*", f"xxhash64({key}) AS sieve_hash")
     repeats = hashed.groupBy("sieve_hash").agg(F.expr("count(*) AS copies")).where("copies > 1")

@@ -18,8 +18,8 @@ def build(
     """Write the five dimensions and the fact, and return the number of rows in each.
 
     The tables do not depend on one another, so they are written side by side; each scans only its
-    own columns of ``staged``. They form a new generation, so readers keep the earlier star until all
-    six are complete. Without a ``layout`` the warehouse keeps the one it has.
+    own columns of ``staged``. They form a new generation, so readers keep the earlier star until
+    all six are complete. Without a ``layout`` the warehouse keeps the one it has.
     """
     layout = replace(layout or warehouse.layout, adopted_keys=False)
     with warehouse.next_generation(layout) as draft:

@@ -139,7 +139,7 @@ def refresh_and_validate(
 
 
 def require_validated(warehouse: Warehouse) -> None:
-    """Raise ``QualityGateError`` unless the last task since the build succeeded, if there is one."""
+    """Raise ``QualityGateError`` if the last task since the build has failed or not ended."""
     latest = run_history(warehouse).read_latest().where(F.col("origin") == warehouse.origin)
     if unsound := latest.where(F.col("state") != SUCCEEDED).first():
         raise QualityGateError(unsound.error_message or f"{unsound.task_name} has not ended.")

@@ -38,7 +38,7 @@ PREVIEW_COLUMNS = (
 class RowFormat:
     """What a landing table holds, and how lines become its rows.
 
-    ``split`` parses any line on its own. ``screen`` gets the split data lines and the split headers,
+    ``split`` parses any line on its own. ``screen`` gets the split data lines and headers,
     and settles which lines are accepted. ``to_rows`` turns those into rows.
     """
 

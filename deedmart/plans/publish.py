@@ -53,9 +53,10 @@ def publish_star(
 def publish_warehouse(warehouse: Warehouse, schema: str, grants: str | None = None) -> None:
     """Publish a warehouse, with the grants at a Parquet path, and note that for ``republish``."""
     spark, publications = warehouse.spark, _publications(warehouse)
-    publications[schema] = filesystem.absolute(spark, grants) if grants else publications.get(schema)
+    if grants:
+        publications[schema] = filesystem.absolute(spark, grants)
     tables = {name: table.path for name, table in warehouse.pinned().star_tables().items()}
-    if publications[schema]:
+    if publications.setdefault(schema):
         tables[GRANTS_VIEW] = publications[schema]
     # The schema gets a folder of its own, because dropping a schema removes its folder.
     publish_star(spark, schema, f"{warehouse.root}/catalog", tables)

@@ -66,7 +66,8 @@ def read_new_files(spark: SparkSession, source: str, loaded: DataFrame) -> DataF
 
     # One task has to unpack a gzip file, but it need not parse and write all of it as well.
     if any(file.path.endswith(".gz") and file.size_bytes > GZIP_BYTES_PER_TASK for file in listing):
-        return lines.repartition(sum(file.size_bytes for file in listing) // GZIP_BYTES_PER_TASK + 1)
+        total = sum(file.size_bytes for file in listing)
+        return lines.repartition(total // GZIP_BYTES_PER_TASK + 1)
     return lines
 
 
@@ -78,7 +79,7 @@ def stream_file_lines(spark: SparkSession, source: str, **options: str) -> DataF
 def with_positions(lines: DataFrame) -> DataFrame:
     """Give freshly read lines, headers included, their export's ``file_name`` and a ``position``.
 
-    Within a file, that is the byte at which the line's split starts plus its row number in its task.
+    In a file, that is the byte at which the line's split starts plus its row number in its task.
     """
     # A part's name is escaped twice: once to plain ASCII, and once by Spark as a folder name.
     whole = f"url_decode(url_decode(regexp_extract(path, r'{_PART}', 1)))"

@@ -21,7 +21,7 @@ LOAD_ID = "load_id"
 class Table:
     """A table at ``path`` with declared ``columns``. It comes into being with its first write.
 
-    With a ``period`` column, each load has a folder per period, whose files are sorted by ``order``.
+    With a ``period`` column, each load has a folder per period, with files sorted by ``order``.
     """
 
     spark: SparkSession
@@ -57,7 +57,7 @@ class Table:
         return self.commit_load(rows, self.next_load())
 
     def commit_load(self, rows: DataFrame, load_id: int) -> int:
-        """Store ``rows`` as load ``load_id``, which appears only once it is complete.
+        """Store ``rows`` as load ``load_id``, each of whose folders appears only when complete.
 
         Spark stages the files in a folder of this job alone, so what a crashed job left behind
         is never committed along with a later one, as can happen in append mode.
