@@ -173,7 +173,7 @@ class _Cutter:
 def _crowded_anchors(texts: DataFrame, cutter: _Cutter) -> np.ndarray:
     """The slots of the anchors with too many different segments.
 
-    There is a fixed number of slots, which bounds what the driver gathers. An anchor that merely
+    There is a fixed number of slots, which bounds what is collected. An anchor that merely
     shares a slot is split needlessly, and one that is overlooked makes a larger index; neither
     changes the result.
     """

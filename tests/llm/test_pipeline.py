@@ -11,8 +11,10 @@ from deedmart.llm.byte_repeats import remove_repeated_bytes
 from deedmart.llm.compression_bands import judge_quality
 from deedmart.llm.frames import settled
 from deedmart.llm.identifiers import known_identifiers
-from deedmart.llm.queries import read_corpus_table
+from deedmart.llm.personal_data import redact_personal_data
+from deedmart.llm.queries import read_corpus_table, standard_mix
 from deedmart.llm.word_repeats import remove_repeated_words
+from deedmart.runtime import session_settings
 from tests.llm.corpus import by_id, documents, odd_rows, words_of
 
 OTHER_OPERATORS = [judge_quality, remove_repeated_bytes, remove_repeated_words]
@@ -72,6 +74,20 @@ def test_operators_keep_rows_and_columns_and_replace_their_own(spark, operator):
     assert operator(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [*OTHER_OPERATORS[1:], redact_personal_data, lambda docs: standard_mix(docs).documents()],
+)
+def test_verdicts_too_large_to_broadcast_give_the_same_rows(spark, monkeypatch, operator):
+    # The address is made up for the test.
+    rows = [(id_, text, "web") for id_, text in [*odd_rows(), (99, "write to a@example.com")]]
+    docs = settled(documents(spark, rows))
+    expected = sorted(map(str, operator(docs).collect()))
+    monkeypatch.setattr("deedmart.operators.lookup.MAX_BROADCAST_BYTES", -1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert sorted(map(str, operator(docs).collect())) == expected
+
+
 def test_empty_tables_give_an_empty_result(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels"):
         table = read_corpus_table(spark, corpus_dir, name)
