@@ -44,10 +44,11 @@ def similarity_classes(
     """One row per document: ``key``, ``doc_id``, ``class_id``, ``n_links`` and ``is_first``.
 
     Two documents are linked if their sets of ``n``-word grams have a Jaccard similarity of
-    ``threshold`` or more. A pair right at the threshold is found with chance ``recall``, a closer
-    one almost surely, and no lesser pair is ever linked. ``n_links`` counts the other documents
-    linked to this one, copies included. A class is a connected component, named after its smallest
-    id; ``is_first`` marks that one document. ``key`` is the ``document_key``.
+    ``threshold`` or more. A lone pair right at the threshold is found with chance ``recall``; a
+    closer one, or one within a group, almost surely; and no lesser pair is ever linked. ``n_links``
+    counts the other documents linked to this one, copies included. A class is a connected
+    component, named after its smallest id; ``is_first`` marks that one document. ``key`` is the
+    ``document_key``.
 
     A text of fewer than ``n`` words is one gram. A null text or one without words is linked to
     nothing. Null ids come last. Rows equal in id and text are one document.
@@ -187,7 +188,11 @@ def _verify(tiles: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
 
 
 def _linked_pairs(left: pa.Table, right: pa.Table, least: Fraction) -> tuple[np.ndarray, ...]:
-    """Row numbers of the pairs that agree on a band and are similar enough, each pair once."""
+    """Row numbers of the similar pairs, each once, among the texts that have a candidate here.
+
+    The product measures all pairs of those texts, so a pair counts even if it agrees on no band. In
+    a large group, that recovers the links that banding misses by chance.
+    """
     bands = [side["bands"].combine_chunks().flatten().to_numpy() for side in (left, right)]
     candidates = np.zeros((len(left), len(right)), bool)
     for ours, theirs in zip(bands[0].reshape(len(left), -1).T, bands[1].reshape(len(right), -1).T):
@@ -202,7 +207,7 @@ def _linked_pairs(left: pa.Table, right: pa.Table, least: Fraction) -> tuple[np.
     common = _intersection_sizes(ours, theirs)
     union = ours.value_lengths().to_numpy()[:, None] + theirs.value_lengths().to_numpy() - common
     similar = common * least.denominator >= union * least.numerator
-    found = np.nonzero(similar & candidates[rows][:, columns])
+    found = np.nonzero(similar & (rows[:, None] < columns) if left is right else similar)
     return rows[found[0]], columns[found[1]]
 
 

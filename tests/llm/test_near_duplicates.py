@@ -52,6 +52,15 @@ def test_a_hot_group_is_split_into_tiles_and_loses_no_link(spark, monkeypatch):
     assert found == plain_classes(rows)
 
 
+def test_links_that_the_bands_miss_are_recovered_within_a_group(spark):
+    rows = [(id_, edited(prose(1, 300), id_, 1)) for id_ in range(40)]
+    banding = Banding.for_recall(0.8, 0.5, 96)
+    bands = np.array(banding.band_hashes(pa.array([text for _, text in rows]), 5).to_pylist())
+    assert not (bands[:, None] == bands).any(axis=2).all()
+    found = similarity_classes(documents(spark, rows), recall=0.5, max_hashes=96)
+    assert by_id(found, "class_id", "n_links") == plain_classes(rows)
+
+
 def test_the_query_on_the_data_set(spark, corpus_dir, corpus_rows):
     found = by_id(queries.near_duplicate_classes(spark, corpus_dir), "class_id", "n_links")
     assert found == plain_classes(corpus_rows)
