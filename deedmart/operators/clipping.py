@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deedmart.functions import exprs
-from deedmart.operators.lookup import broadcast_if_small
+from deedmart.operators.lookup import BY_TASK, spread_join
 from deedmart.runtime import cached, stored
 
 # Up to the first size a group has no core. Up to the second, its core is the middle 90%.
@@ -61,7 +61,7 @@ def _unclipped_groups(values: DataFrame) -> DataFrame:
 
 def _with_fences(rows: DataFrame, groups: DataFrame) -> DataFrame:
     tightest = groups.selectExpr("*", "array_max(lows) AS low", "array_min(highs) AS high")
-    return rows.join(broadcast_if_small(tightest), "key")
+    return spread_join(rows, tightest, ["key"], BY_TASK)
 
 
 def _advance(values: DataFrame, groups: DataFrame, sigmas: float) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Left joins to a lookup table of any size, which neither multiply rows nor choke on a hot key."""
+"""Joins to a table of any size that do not choke on a hot key. Lookups never multiply rows."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,8 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 ROWS_PER_SALT = 1_000_000
 # Of very many rows, each salt gets at least this share. So no more than its inverse can be hot.
 MIN_SHARE_PER_SALT = 2**-18
+# Spreads rows that may be equal in every column. A task that is run again picks the same salt.
+BY_TASK = "spark_partition_id()"
 
 
 def is_small(table: DataFrame) -> bool:
@@ -36,18 +38,16 @@ def lookup(
     """
     if is_small(table):
         return _broadcast_lookup(rows, table, on, values)
+    return _salted_join(rows, _one_row_per_key(table, on, values), on, spread_by, "left")
 
-    hot_keys = F.broadcast(stored(_hot_keys(rows, on)))
-    same_key = F.expr(f"struct({', '.join(on)}) = hot_key")
-    salted = rows.join(hot_keys, same_key, "left").selectExpr(
-        *rows.columns, f"pmod(xxhash64({spread_by}), coalesce(salts, 1)) AS salt"
-    )
-    copies = (
-        _one_row_per_key(table, on, values)
-        .join(hot_keys, same_key, "left")
-        .selectExpr(*on, *values, "explode(sequence(0L, coalesce(salts, 1) - 1)) AS salt")
-    )
-    return salted.join(copies, [*on, "salt"], "left").drop("salt")
+
+def spread_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner, left or semi join that broadcasts ``table`` or spreads hot keys, as ``lookup``."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    return _salted_join(rows, table, on, spread_by, how)
 
 
 def lookup_lazily(rows: DataFrame, table: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -70,6 +70,20 @@ def _broadcast_lookup(
     return rows.join(F.broadcast(unique), list(on), "left")
 
 
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str
+) -> DataFrame:
+    hot_keys = F.broadcast(stored(_hot_keys(rows, on)))
+    same_key = F.expr(f"struct({', '.join(on)}) = hot_key")
+    salted = rows.join(hot_keys, same_key, "left").selectExpr(
+        *rows.columns, f"pmod(xxhash64({spread_by}), coalesce(salts, 1)) AS salt"
+    )
+    copies = table.join(hot_keys, same_key, "left").selectExpr(
+        *table.columns, "explode(sequence(0L, coalesce(salts, 1) - 1)) AS salt"
+    )
+    return salted.join(copies, [*on, "salt"], how).drop("salt")
+
+
 def _one_row_per_key(table: DataFrame, on: Sequence[str], values: Sequence[str]) -> DataFrame:
     return table.groupBy(*on).agg(*exprs(*(f"min({name}) AS {name}" for name in values)))
 

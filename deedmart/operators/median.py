@@ -9,7 +9,7 @@ thousand, and single values are sorted only when few enough are left.
 from pyspark.sql import DataFrame
 
 from deedmart.functions import exprs
-from deedmart.operators.lookup import broadcast_if_small
+from deedmart.operators.lookup import BY_TASK, spread_join
 from deedmart.runtime import stored
 
 MAX_SORTED_ROWS = 100_000
@@ -43,7 +43,7 @@ def _narrow(values: DataFrame, brackets: DataFrame, bin_of_value: str) -> DataFr
     the bracket. So does a bin of equal values.
     """
     bins = (
-        values.join(broadcast_if_small(brackets.where("open > 0")), "key")
+        spread_join(values, brackets.where("open > 0"), ["key"], BY_TASK)
         .where("value BETWEEN low AND high")
         .groupBy(*exprs("key", "row_count", "below", f"{bin_of_value} AS bin"))
         .agg(*exprs("count(*) AS size", "min(value) AS least", "max(value) AS most"))

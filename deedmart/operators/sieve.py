@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedmart.operators.lookup import lookup
+from deedmart.operators.lookup import BY_TASK, lookup
 from deedmart.runtime import estimated_bytes, stored
 
 # A power of two. The summary has at most this many rows of two longs, for any number of keys.
@@ -31,7 +31,7 @@ def sieve_repeats(rows: DataFrame, key: str) -> DataFrame:
     if estimated_bytes(rows) > MAX_UNCOUNTED_BYTES:
         repeats = stored(repeats)
         if repeats.count() > SIEVE_CAPACITY:
-            joined = lookup(hashed, repeats, ["sieve_hash"], ["copies"], "spark_partition_id()")
+            joined = lookup(hashed, repeats, ["sieve_hash"], ["copies"], BY_TASK)
             return joined.where("copies IS NOT NULL").drop("sieve_hash", "copies")
     return _sieve_by_hash(hashed, repeats)
 

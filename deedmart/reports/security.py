@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from deedmart.functions import exprs
 from deedmart.functions.text import fold, is_missing
-from deedmart.operators.lookup import broadcast_if_small
+from deedmart.operators.lookup import BY_TASK, is_small, spread_join
 from deedmart.operators.reshape import union_all
 from deedmart.operators.rollups import ROLLED_UP_KPIS, cell_totals
 from deedmart.operators.star import Star
+from deedmart.runtime import stored
 from deedmart.schemas import AREA
 
 
@@ -46,7 +47,7 @@ def kpis_by_principal(fact: DataFrame, bridge: DataFrame) -> DataFrame:
     """The KPIs as each user sees them. Grants are joined to totals per area, not to the facts."""
     grants = _grants(bridge).distinct()
     areas = cell_totals(_granted(fact, grants), ["area_id"])
-    visible = areas.join(broadcast_if_small(grants), "area_id")
+    visible = spread_join(areas, grants, ["area_id"], BY_TASK)
     return (
         union_all([visible, grants.selectExpr("principal", "area_id AS granted")])
         .groupBy("principal")
@@ -84,5 +85,8 @@ def _grants(bridge: DataFrame) -> DataFrame:
 
 
 def _granted(fact: DataFrame, grants: DataFrame) -> DataFrame:
-    areas = broadcast_if_small(grants.selectExpr("area_id AS granted"))
-    return fact.join(areas, F.expr("area_id = granted"), "left_semi")
+    """The facts of the granted areas. Many grants name few areas, so the fact rarely moves."""
+    areas = grants.select("area_id")
+    if not is_small(areas):
+        areas = stored(areas.distinct())
+    return spread_join(fact, areas, ["area_id"], "fact_id", "left_semi").select(*fact.columns)

@@ -9,7 +9,7 @@ import pytest
 from deedmart.operators import median, sieve
 from deedmart.operators.clipping import clipped_rows
 from deedmart.operators.components import connected_components
-from deedmart.operators.lookup import lookup, lookup_lazily
+from deedmart.operators.lookup import BY_TASK, lookup, lookup_lazily, spread_join
 from deedmart.runtime import literal_rows, session_settings
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, values_of
@@ -43,6 +43,22 @@ def test_a_large_lookup_spreads_hot_keys_and_changes_no_result(spark, monkeypatc
     assert max(Counter(task for *_, task in placed).values()) < 700
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_large_join_spreads_equal_rows_and_keeps_every_match(spark, monkeypatch, how):
+    monkeypatch.setattr("deedmart.operators.lookup.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("deedmart.operators.lookup.ROWS_PER_SALT", 20)
+    rows = spark.range(0, 900, 1, 12).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key")
+    table = spark.range(1000).selectExpr("id DIV 2 AS key", "id AS value")
+    without_broadcasts = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, without_broadcasts):
+        placed = rows_of(spread_join(rows, table, ["key"], BY_TASK, how), "*", BY_TASK)
+    assert_same_rows((row[:-1] for row in placed), rows_of(rows.join(table, "key", how)))
+    assert len({row[-1] for row in placed if row[0] == 0}) > 2
+
+
 def test_a_lazy_lookup_runs_no_job_of_its_own_and_lets_spark_split_hot_keys(spark, monkeypatch):
     monkeypatch.setattr("deedmart.operators.lookup.MAX_BROADCAST_BYTES", 0)
     rows = spark.range(0, 30_000, 1, 10).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
@@ -122,6 +138,13 @@ def test_clipping_equals_the_plain_loop(spark, monkeypatch, small, large):
     assert_same_rows(rows_of(clipped), expected)
 
 
+def test_clipping_spreads_hot_groups_when_their_fences_cannot_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("deedmart.operators.lookup.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("deedmart.operators.lookup.ROWS_PER_SALT", 5)
+    values = keyed_values(spark, {0: [1.0], 1: [5.0] * 40 + [4.0, 100.0]}).repartition(4)
+    assert rows_of(clipped_rows(values)) == [(1, 4.0, 2, False), (1, 100.0, 1, True)]
+
+
 def test_components_of_chains_hubs_and_tangles(spark):
     dice = random.Random(4)
     edges = [(node, node + 1) for node in range(100)] + [(500, 500)]

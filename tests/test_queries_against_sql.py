@@ -83,6 +83,7 @@ def test_the_plans_for_large_tables_give_the_same_rows(spark, tmp_path, monkeypa
         "publish_star_view",
         "lookup_dimension_keys",
         "rls_kpis_by_principal",
+        "rls_visible_line_items",
         "area_price_growth",
         "fingerprint_column_audit",
         "repeated_transaction_numbers",
