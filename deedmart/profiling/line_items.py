@@ -1,6 +1,6 @@
 """How staged rows turn into line items, and whether the fingerprint draws that line well."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +9,7 @@ from deedmart.functions.conversions import WHOLE_NUMBER, to_number
 from deedmart.functions.keys import fingerprint
 from deedmart.functions.text import is_missing, names_where
 from deedmart.operators.cleaning import CLEANED, cleaned, compared, line_item_fingerprint
-from deedmart.operators.lookup import lookup
+from deedmart.operators.lookup import BY_TASK, lookup, spread_join
 from deedmart.operators.reshape import to_long, union_all, with_every
 from deedmart.operators.sieve import sieve_repeats
 from deedmart.runtime import stored
@@ -180,12 +180,9 @@ def column_audit(staged: DataFrame) -> DataFrame:
     That takes 23 distinct counts. Unless the deal number itself is left out, rows can only merge or
     split within one number, so those differences are counted on just the rows that share theirs.
     """
-    number, *others = EXPORT_COLUMNS
+    number = EXPORT_COLUMNS[0]
     on_all_rows = _count_identities(staged, {"all": _identity(), number: _identity(number)})
-    on_shared_rows = _count_identities(
-        _sharing_a_number(staged),
-        {"shared": _identity(), **{name: _identity(name) for name in others}},
-    )
+    on_shared_rows = _differences_within_deals(_sharing_a_number(staged))
     counts = (
         with_every(union_all([on_all_rows, on_shared_rows]), "column_name", EXPORT_COLUMNS)
         .groupBy("column_name")
@@ -195,7 +192,7 @@ def column_audit(staged: DataFrame) -> DataFrame:
     def count_of(name: str) -> str:
         return f"max(if(column_name = '{name}', count, 0)) OVER ()"
 
-    difference = f"count - if(column_name = '{number}', {count_of('all')}, {count_of('shared')})"
+    difference = f"count - if(column_name = '{number}', {count_of('all')}, 0)"
     return counts.selectExpr(
         "column_name",
         f"column_name IN {TRACKED_COLUMNS} AS tracked",
@@ -219,12 +216,8 @@ def _versions(staged: DataFrame) -> DataFrame:
     number, *changeable = TRACKED_COLUMNS
     shared = stored(deliveries(_sharing_a_number(staged.where(f"NOT {is_missing(number)}"))))
     items = _with_identity_hashes(shared, TRACKED_COLUMNS)
-    bits = (
-        f"if(min(high_bits_of.{name}) = max(high_bits_of.{name}), 0, {1 << place})"
-        for place, name in enumerate(changeable)
-    )
     deals = items.groupBy(number).agg(
-        *exprs(f"{' + '.join(bits)} AS varying", "min(first_export) < max(first_export) AS grew")
+        *exprs(_varying(changeable), "min(first_export) < max(first_export) AS grew")
     )
 
     def version(name: str) -> str:
@@ -232,17 +225,51 @@ def _versions(staged: DataFrame) -> DataFrame:
         halves = ", ".join(f"{half} ^ {half}_of.{name} AS {half}" for half in _HALVES)
         return f"struct('{name}' AS column_name, {halves}, {name} AS text, {exact} AS number)"
 
-    versions = f"array({', '.join(map(version, changeable))})"
     grown = lookup(items, stored(deals.where("grew")), [number], ["varying"], FINGERPRINT)
     return grown.where("varying > 0").selectExpr(
         number,
         FINGERPRINT,
         "first_export",
         f"{CLEANED['transaction_value_aed']} AS value",
-        f"inline(filter({versions}, (version, place) -> getbit(varying, place) = 1))",
+        _row_per_varying_column(map(version, changeable)),
     )
 
 
+def _differences_within_deals(staged: DataFrame) -> DataFrame:
+    """Per ``column_name``, terms whose ``count`` adds up to the line items that toggling it gains.
+
+    A column that is constant within a deal changes nothing there, so a row is copied only for the
+    columns that vary in its deal.
+    """
+    number, *others = EXPORT_COLUMNS
+    hashed = _with_identity_hashes(_as_compared(staged, EXPORT_COLUMNS), EXPORT_COLUMNS)
+    # Unlike the number itself, its hash also matches where the number is null.
+    rows = stored(hashed.drop(*EXPORT_COLUMNS).selectExpr("*", f"high_bits_of.{number} AS deal"))
+    deals = stored(rows.groupBy("deal").agg(*exprs(_varying(others))).where("varying > 0"))
+    varied = spread_join(rows, deals, ["deal"], BY_TASK)
+
+    identities = (f"struct('{name}' AS column_name, {_identity(name)} AS item)" for name in others)
+    toggled = varied.selectExpr(_row_per_varying_column(identities)).select("column_name", "item.*")
+    normal = varied.select("varying", *_HALVES).distinct().groupBy("varying").count()
+    taken_off = (f"struct('{name}' AS column_name, -count AS count)" for name in others)
+    gained = toggled.distinct().groupBy("column_name").count()
+    return gained.union(normal.selectExpr(_row_per_varying_column(taken_off)))
+
+
+def _varying(columns: Sequence[str]) -> str:
+    """The aggregate ``varying``: a bit for each of the hashed columns in which a group differs."""
+    bits = (
+        f"if(min(high_bits_of.{name}) = max(high_bits_of.{name}), 0, {1 << place})"
+        for place, name in enumerate(columns)
+    )
+    return f"{' + '.join(bits)} AS varying"
+
+
+def _row_per_varying_column(structs: Iterable[str]) -> str:
+    """The SQL that makes rows of those ``structs``, one per column, whose bit is in ``varying``."""
+    return f"inline(filter(array({', '.join(structs)}), (_, place) -> getbit(varying, place) = 1))"
+
+
 def _as_compared(staged: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     return staged.selectExpr(*(f"{compared(name)} AS {name}" for name in columns), *keep)
 
