@@ -142,7 +142,7 @@ def test_clipping_spreads_hot_groups_when_their_fences_cannot_be_broadcast(spark
     monkeypatch.setattr("deedmart.operators.lookup.MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr("deedmart.operators.lookup.ROWS_PER_SALT", 5)
     values = keyed_values(spark, {0: [1.0], 1: [5.0] * 40 + [4.0, 100.0]}).repartition(4)
-    assert rows_of(clipped_rows(values)) == [(1, 4.0, 2, False), (1, 100.0, 1, True)]
+    assert_same_rows(rows_of(clipped_rows(values)), [(1, 100.0, 1, True), (1, 4.0, 2, False)])
 
 
 def test_components_of_chains_hubs_and_tangles(spark):
