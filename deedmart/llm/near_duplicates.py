@@ -9,7 +9,9 @@
 5. The forests' connected components are the classes.
 
 No bucket is capped. Exact link counts take work quadratic in a group of different, mutually similar
-texts, but that work is matrix products spread over the cluster.
+texts, but that work is matrix products spread over the cluster. Dropping duplicates needs only the
+classes. There a first pass *joins* the texts of a crowded bucket along a tree of its blocks. Texts
+that are joined are not compared again, so a crowd of near copies takes linear work.
 """
 
 from collections.abc import Iterator
@@ -17,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmart.llm.arrays import list_array, offsets_of, owners_of, run_heads
@@ -30,8 +32,11 @@ from deedmart.operators.lookup import broadcast_if_small, lookup
 # A block holds about this much text, and about this many nodes at most.
 BLOCK_BYTES = 2 * 2**20
 BLOCK_NODES = 1024
+# From this many blocks round one bucket on, joining them first is cheaper than all their tiles.
+CROWD_BLOCKS = 5
 
 _MATRIX_CELLS = 2**22
+_TREE_FAN_OUT = 64
 
 
 def similarity_classes(
@@ -54,6 +59,30 @@ def similarity_classes(
     nothing. Null ids come last. Rows equal in id and text are one document.
     """
     banding = Banding.for_recall(threshold, recall, max_hashes)
+    return _classify(docs, n, threshold, banding, every_link=True)
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    n: int = 5,
+    threshold: float = 0.8,
+    recall: float = 0.9999,
+    max_hashes: int = 192,
+) -> DataFrame:
+    """One row of the first document of each of the ``similarity_classes``, with all its columns.
+
+    A pair is verified unless verified links already connect its two texts.
+    """
+    banding = Banding.for_recall(threshold, recall, max_hashes)
+    classes = _classify(docs, n, threshold, banding, every_link=False)
+    firsts = settled(classes.where("is_first").select("key"))
+    return one_row_per(attach(docs, document_key(), firsts, "left_semi"), document_key())
+
+
+def _classify(
+    docs: DataFrame, n: int, threshold: float, banding: Banding, every_link: bool
+) -> DataFrame:
+    """The ``similarity_classes``. Without ``every_link``, ``n_links`` is no true count."""
     keyed = docs.select(document_key().alias("key"), "doc_id", "text")
     measured = keyed.withColumns({"digest": F.unhex(F.md5("text")), "size": F.octet_length("text")})
     sketches = settled(
@@ -68,9 +97,20 @@ def similarity_classes(
     documents = sketches.select("key", "doc_id", "digest").distinct()
     nodes = _nodes(sketches)
     members = _members_of_shared_buckets(nodes)
-    placed = _place_in_blocks(members)
-    blocks = _packed_blocks(keyed.select("key", "text"), nodes, placed, n)
-    links = _verify(_tiles(members, placed), blocks, threshold)
+
+    def links_in(tiles: DataFrame, placed: DataFrame) -> DataFrame:
+        blocks = _packed_blocks(keyed.select("key", "text"), nodes, placed, n)
+        return _verify(tiles, blocks, threshold)
+
+    placed = _place_in_blocks(_homes(members))
+    crowds = placed.where(F.col("parts") >= CROWD_BLOCKS)
+    if every_link or crowds.isEmpty():
+        links = links_in(_tiles(members, placed), placed)
+    else:
+        tree = crowds.withColumn("partner", _block(f"part DIV {_TREE_FAN_OUT}"))
+        joining = links_in(_numbered_tiles(tree), crowds)
+        placed = _place_in_blocks(_homes_once_joined(placed, joining))
+        links = joining.union(links_in(_tiles(members, placed), placed))
 
     verdicts = _classes(nodes, links)
     found = lookup(documents, verdicts, ["digest"], ["leader", "n_links"], spread_by="key")
@@ -84,12 +124,6 @@ def similarity_classes(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row of the first document of each of the ``similarity_classes``, with all its columns."""
-    firsts = settled(similarity_classes(docs, **options).where("is_first").select("key"))
-    return one_row_per(attach(docs, document_key(), firsts, "left_semi"), document_key())
-
-
 def _nodes(sketches: DataFrame) -> DataFrame:
     """A numbered ``node`` for each different text with words, its ``first`` copy and ``copies``."""
     distinct = sketches.where("size(bands) > 0").distinct()
@@ -108,27 +142,60 @@ def _members_of_shared_buckets(nodes: DataFrame) -> DataFrame:
     return settled(found.select("node", "size", "bucket", F.struct("n", "home").alias("rank")))
 
 
-def _place_in_blocks(members: DataFrame) -> DataFrame:
-    """The ``block`` of each candidate ``node``. A large home is dealt out over many blocks."""
-    homes = members.groupBy("node", "size").agg(F.max("rank").home.alias("home"))
-    weight = F.greatest("size", F.lit(BLOCK_BYTES // BLOCK_NODES))
-    parts = homes.groupBy("home").agg(F.ceil(F.sum(weight) / BLOCK_BYTES).alias("parts"))
-    split = lookup(homes, settled(parts.where("parts > 1")), ["home"], ["parts"], spread_by="node")
-    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    return settled(split.select("node", F.xxhash64("home", part).alias("block")))
+def _homes(members: DataFrame) -> DataFrame:
+    """Each candidate ``node`` with the ``home`` of its largest bucket; none is ``joined`` yet."""
+    weight = F.greatest("size", F.lit(BLOCK_BYTES // BLOCK_NODES)).alias("weight")
+    homes = members.groupBy("node", weight).agg(F.max("rank").home.alias("home"))
+    return homes.withColumn("joined", F.lit(False))
+
+
+def _homes_once_joined(homes: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each component of ``links`` that can fill a block a ``joined`` home of its own."""
+    nodes = settled(homes.join(_components(links), "node", "left"))
+    loads = nodes.groupBy("component").agg(F.sum("weight").alias("load"))
+    large = settled(loads.where(f"component IS NOT NULL AND load >= {BLOCK_BYTES}"))
+    return lookup(nodes, large, ["component"], ["load"], spread_by="node").selectExpr(
+        "node", "weight", "nvl2(load, component, home) AS home", "load IS NOT NULL AS joined"
+    )
+
+
+def _place_in_blocks(homes: DataFrame) -> DataFrame:
+    """Add each node's ``block``. A large home is dealt out over many, its ``parts``."""
+    home = ["home", "joined"]
+    parts = homes.groupBy(*home).agg(F.ceil(F.sum("weight") / BLOCK_BYTES).alias("parts"))
+    split = lookup(homes, settled(parts.where("parts > 1")), home, ["parts"], spread_by="node")
+    dealt = split.withColumn("part", F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1))))
+    return settled(dealt.withColumn("block", _block("part")))
+
+
+def _block(part: str) -> Column:
+    return F.xxhash64("home", "joined", F.expr(part))
 
 
 def _tiles(members: DataFrame, placed: DataFrame) -> DataFrame:
-    """A numbered ``tile`` for the blocks ``low`` and ``high``, equal or not, of any bucket."""
-    present = members.join(broadcast_if_small(placed), "node").select("bucket", "block").distinct()
-    pairs = present.toDF("bucket", "low").join(present.toDF("bucket", "high"), "bucket")
-    tiles = pairs.where("low <= high").select("low", "high").distinct()
-    return settled(tiles.withColumn("tile", F.monotonically_increasing_id()))
+    """The tiles of all blocks, equal or not, that meet in a bucket and are not joined already.
+
+    The blocks of a joined home are one *unit*, and any other block is a unit by itself. Blocks are
+    first paired with units, so that the pairs within a joined home are never formed.
+    """
+    units = placed.selectExpr("node", "if(joined, xxhash64(home), block) AS unit", "block")
+    present = members.join(broadcast_if_small(units), "node").select("bucket", "unit", "block")
+    present = present.distinct()
+    partners = present.toDF("bucket", "other", "partner")
+    meetings = present.join(partners.drop("partner").distinct(), "bucket")
+    needed = meetings.where("unit < other OR block = other")
+    return _numbered_tiles(needed.join(partners, ["bucket", "other"]))
+
+
+def _numbered_tiles(pairs: DataFrame) -> DataFrame:
+    """One ``tile`` for each different pair of ``block`` and ``partner``: ``low`` and ``high``."""
+    tiles = pairs.selectExpr("least(block, partner) AS low", "greatest(block, partner) AS high")
+    return settled(tiles.distinct().withColumn("tile", F.monotonically_increasing_id()))
 
 
 def _packed_blocks(texts: DataFrame, nodes: DataFrame, placed: DataFrame, n: int) -> DataFrame:
     """Each ``block`` as a ``parcel`` of its nodes with their copies, bands and gram sets."""
-    candidates = nodes.join(broadcast_if_small(placed), "node")
+    candidates = nodes.join(broadcast_if_small(placed.select("node", "block")), "node")
     wanted = settled(candidates.select("first.key", "block", "node", "copies", "bands"))
     rows = texts.join(broadcast_if_small(wanted), "key").drop("key").distinct()
 
@@ -248,9 +315,13 @@ def _smallest_connected(nodes: np.ndarray, left: np.ndarray, right: np.ndarray)
     return smallest
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("node AS a", "root AS b"))
+
+
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For the ``digest`` of each text with links: ``n_links``, and the ``leader`` of its class."""
-    components = connected_components(links.selectExpr("node AS a", "root AS b"))
+    components = _components(links)
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = nodes.join(totals.join(components, "node"), "node", "left").selectExpr(
         "digest",

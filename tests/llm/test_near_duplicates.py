@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,33 @@ def test_a_hot_group_is_split_into_tiles_and_loses_no_link(spark, monkeypatch):
     assert found == plain_classes(rows)
 
 
+def test_a_crowd_of_near_copies_is_dropped_with_few_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 16)
+    verify = Mock(wraps=near_duplicates._verify)
+    monkeypatch.setattr(near_duplicates, "_verify", verify)
+    blocks, original = 40, prose(1, 300)
+    rows = [(id_, edited(original, id_, 1)) for id_ in range(16 * blocks)]
+    assert list(by_id(drop_near_duplicates(documents(spark, rows)), "text")) == [0]
+    assert sum(call.args[0].count() for call in verify.call_args_list) < 3 * blocks
+
+
+def test_joining_crowds_first_changes_no_class(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 8)
+    words = [f"w{number}" for number in range(400)]
+
+    def shifted(start: int) -> str:
+        return " ".join(words[start : start + 204])
+
+    # Three crowds share buckets. One text bridges the first two, and a chain hangs on the third.
+    texts = [f"{shifted(start)} end{copy}" for start in (0, 30, 60) for copy in range(70)]
+    texts += map(shifted, (15, 80, 100, 120))
+    texts += [edited(shifted(0), seed, 3 + seed % 5) for seed in range(40)]
+    rows = list(enumerate(texts))
+    firsts = {first for first, _ in plain_classes(rows).values()}
+    assert firsts & set(range(214)) == {0, 140} and len(firsts) > 5
+    assert set(by_id(drop_near_duplicates(documents(spark, rows)), "text")) == firsts
+
+
 def test_links_that_the_bands_miss_are_recovered_within_a_group(spark):
     rows = [(id_, edited(prose(1, 300), id_, 1)) for id_ in range(40)]
     banding = Banding.for_recall(0.8, 0.5, 96)
