@@ -55,6 +55,7 @@ def test_a_hot_group_is_split_into_tiles_and_loses_no_link(spark, monkeypatch):
 
 def test_a_crowd_of_near_copies_is_dropped_with_few_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 16)
+    monkeypatch.setattr(near_duplicates, "_TREE_FAN_OUT", 8)
     verify = Mock(wraps=near_duplicates._verify)
     monkeypatch.setattr(near_duplicates, "_verify", verify)
     blocks, original = 40, prose(1, 300)
