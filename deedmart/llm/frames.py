@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedmart.llm.arrays import chunks, offsets_of
-from deedmart.operators.lookup import broadcast_if_small
+from deedmart.operators.lookup import broadcast_if_small, is_small
 from deedmart.runtime import session_settings, stored
 
 # Text handled at once in a Python task. Working memory is some tens of times this.
@@ -48,8 +48,22 @@ def attach(docs: DataFrame, key: Column, table: DataFrame, how: str = "left") ->
     return docs.drop(*added).join(table, key == F.col(wanted), how).drop(wanted)
 
 
-def one_row_per(docs: DataFrame, key: Column) -> DataFrame:
-    """One row for each ``key``. Repeated rows are thinned out before the shuffle."""
+def one_row_per(docs: DataFrame, key: Column, repeated: DataFrame) -> DataFrame:
+    """One row for each ``key``, given the table of the ``repeated`` keys, which have several.
+
+    If that table's size checks out, only the rows that it names are shuffled; otherwise all are.
+    """
+    repeated = settled(repeated.select("key"))
+    if not is_small(repeated):
+        return _first_rows(docs, key)
+    if repeated.isEmpty():
+        return docs
+    single, several = (attach(docs, key, repeated, how) for how in ("left_anti", "left_semi"))
+    return single.union(_first_rows(several, key))
+
+
+def _first_rows(docs: DataFrame, key: Column) -> DataFrame:
+    """The first row of each ``key``. Repeated rows are thinned out before the shuffle."""
     group, place = unused_name(docs, "row_group"), unused_name(docs, "row_place")
     plain = [
         _quoted(name)

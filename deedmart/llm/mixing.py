@@ -63,8 +63,9 @@ def capped_targets(
 class Mix:
     """A planned mix of ``docs``.
 
-    ``layout`` has a row per document. ``pieces`` has one for each part of a document in a drawn
-    block: its words ``first`` to ``end`` stand at ``place`` in the ``slot`` of a ``shard``.
+    ``layout`` has a row per document, which stands for ``n_rows`` of ``docs``. ``pieces`` has one
+    for each part of a document in a drawn block: its words ``first`` to ``end`` stand at ``place``
+    in the ``slot`` of a ``shard``.
     """
 
     docs: DataFrame
@@ -82,7 +83,7 @@ class Mix:
         """The mix as training blocks: ``shard``, ``slot``, ``source`` and their ``tokens``."""
         piece = F.struct("shard", "slot", "place", "first", "end")
         wanted = self.pieces.groupBy("key").agg(F.collect_list(piece).alias("pieces"))
-        texts = one_row_per(self.docs.select("doc_id", "source", "text"), _key())
+        texts = self._once_each(self.docs.select("doc_id", "source", "text"))
         words = attach(texts, _key(), wanted, "inner").select(
             "source", "pieces", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words")
         )
@@ -107,10 +108,13 @@ class Mix:
         drawn = self.pieces.groupBy("key", "epoch").agg(
             F.when(partly, F.sort_array(F.collect_list(F.array("first", "end")))).alias(spans)
         )
-        rows = attach(one_row_per(self.docs, _key()), _key(), settled(drawn.drop("epoch")), "inner")
+        rows = attach(self._once_each(self.docs), _key(), settled(drawn.drop("epoch")), "inner")
         cut = with_computed(rows, _drawn_texts, ["text", spans], "text string", drop=[spans])
         return in_column_order(cut, self.docs)
 
+    def _once_each(self, docs: DataFrame) -> DataFrame:
+        return one_row_per(docs, _key(), self.layout.where("n_rows > 1"))
+
 
 def mix_sources(
     docs: DataFrame,
@@ -136,7 +140,7 @@ def mix_sources(
     counted = with_computed(
         keyed, lambda texts: [pa.array(split_words(texts)[1])], ["text"], "size long", drop=["text"]
     )
-    sized = settled(counted.distinct())
+    sized = settled(counted.groupBy(counted.columns).agg(F.count("*").alias("n_rows")))
 
     totals = sized.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:

@@ -59,7 +59,7 @@ def similarity_classes(
     nothing. Null ids come last. Rows equal in id and text are one document.
     """
     banding = Banding.for_recall(threshold, recall, max_hashes)
-    return _classify(docs, n, threshold, banding, every_link=True)
+    return _classify(docs, _sketches(docs, n, banding), n, threshold, every_link=True)
 
 
 def drop_near_duplicates(
@@ -74,18 +74,19 @@ def drop_near_duplicates(
     A pair is verified unless verified links already connect its two texts.
     """
     banding = Banding.for_recall(threshold, recall, max_hashes)
-    classes = _classify(docs, n, threshold, banding, every_link=False)
-    firsts = settled(classes.where("is_first").select("key"))
-    return one_row_per(attach(docs, document_key(), firsts, "left_semi"), document_key())
+    sketches = _sketches(docs, n, banding)
+    classes = _classify(docs, sketches, n, threshold, every_link=False)
+    followers = settled(classes.where("NOT is_first").select("key"))
+    repeated = sketches.groupBy("key").count().where("count > 1")
+    distinct = one_row_per(docs, document_key(), repeated)
+    return attach(distinct, document_key(), followers, "left_anti")
 
 
-def _classify(
-    docs: DataFrame, n: int, threshold: float, banding: Banding, every_link: bool
-) -> DataFrame:
-    """The ``similarity_classes``. Without ``every_link``, ``n_links`` is no true count."""
+def _sketches(docs: DataFrame, n: int, banding: Banding) -> DataFrame:
+    """Each row's ``key`` and ``doc_id``, and the ``digest``, ``size`` and ``bands`` of its text."""
     keyed = docs.select(document_key().alias("key"), "doc_id", "text")
     measured = keyed.withColumns({"digest": F.unhex(F.md5("text")), "size": F.octet_length("text")})
-    sketches = settled(
+    return settled(
         with_computed(
             measured,
             lambda texts: [banding.band_hashes(texts, n)],
@@ -94,12 +95,19 @@ def _classify(
             drop=["text"],
         )
     )
+
+
+def _classify(
+    docs: DataFrame, sketches: DataFrame, n: int, threshold: float, every_link: bool
+) -> DataFrame:
+    """The ``similarity_classes``. Without ``every_link``, ``n_links`` is no true count."""
+    texts = docs.select(document_key().alias("key"), "text")
     documents = sketches.select("key", "doc_id", "digest").distinct()
     nodes = _nodes(sketches)
     members = _members_of_shared_buckets(nodes)
 
     def links_in(tiles: DataFrame, placed: DataFrame) -> DataFrame:
-        blocks = _packed_blocks(keyed.select("key", "text"), nodes, placed, n)
+        blocks = _packed_blocks(texts, nodes, placed, n)
         return _verify(tiles, blocks, threshold)
 
     placed = _place_in_blocks(_homes(members))
