@@ -19,6 +19,8 @@ from deedmart.llm.backtracking import N_BYTES, NO_TOKEN, Encoder, MergeRules
 from deedmart.llm.frames import with_computed
 
 DEFAULT_FILE = "byte_bpe_50k.json"
+# Text encoded at once. Encoding takes more memory per byte than the other operators do.
+ENCODE_BYTES = 2**20
 # The pieces that byte-level tokenizers cut a text into; no token spans two of them.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Letters and numbers newer than Unicode 16, which the tokenizers library takes for symbols.
@@ -164,7 +166,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False) ->
 
     outputs = "token_ids array<int>, n_tokens long"
     outputs += ", decoded_text string, round_trips boolean" if decode else ""
-    return with_computed(docs, compute, ["text"], outputs, drop=["text"])
+    return with_computed(docs, compute, ["text"], outputs, drop=["text"], slice_bytes=ENCODE_BYTES)
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:

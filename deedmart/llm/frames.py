@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedmart.llm.arrays import chunks, offsets_of
+from deedmart.llm.workers import map_batches
 from deedmart.operators.lookup import broadcast_if_small, is_small
 from deedmart.runtime import session_settings, stored
 
@@ -87,10 +88,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def slices(batches: Iterable[pa.RecordBatch], *columns: int | str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``columns`` hold ``SLICE_BYTES`` at most, or a single row."""
+def slices(
+    batches: Iterable[pa.RecordBatch], *columns: int | str, limit: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches until ``columns`` hold a single row or ``limit`` (else ``SLICE_BYTES``) bytes."""
     for batch in batches:
-        for part in chunks(sum(_row_bytes(batch[column]) for column in columns), SLICE_BYTES):
+        sizes = sum(_row_bytes(batch[column]) for column in columns)
+        for part in chunks(sizes, limit or SLICE_BYTES):
             yield batch[part]
 
 
@@ -100,6 +104,7 @@ def with_computed(
     inputs: Sequence[str],
     outputs: str,
     drop: Sequence[str] = (),
+    slice_bytes: int | None = None,
 ) -> DataFrame:
     """Add the columns ``outputs`` (DDL), which ``compute`` makes from Arrow arrays of ``inputs``.
 
@@ -114,11 +119,11 @@ def with_computed(
     schema = StructType([rows.schema[place] for place in kept] + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, *given):
+        for batch in slices(batches, *given, limit=slice_bytes):
             computed = compute(*map(batch.column, given))
             yield pa.record_batch([*map(batch.column, kept), *computed], names=schema.names)
 
-    return rows.toDF(*(f"column_{place}" for place in range(len(names)))).mapInArrow(run, schema)
+    return map_batches(rows.toDF(*(f"column_{place}" for place in range(len(names)))), run, schema)
 
 
 def in_column_order(rows: DataFrame, model: DataFrame) -> DataFrame:

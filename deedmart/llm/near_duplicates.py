@@ -26,6 +26,7 @@ from deedmart.llm.arrays import list_array, offsets_of, owners_of, run_heads
 from deedmart.llm.frames import attach, document_key, one_row_per, settled, slices, with_computed
 from deedmart.llm.minhash import Banding, gram_hashes
 from deedmart.llm.parcels import for_each_bucket, pack
+from deedmart.llm.workers import map_batches
 from deedmart.operators.components import connected_components
 from deedmart.operators.lookup import broadcast_if_small, lookup
 
@@ -222,7 +223,7 @@ def _packed_blocks(texts: DataFrame, nodes: DataFrame, placed: DataFrame, n: int
         yield _block_rows(held)
 
     ordered = rows.repartition("block").sortWithinPartitions("block")
-    return settled(ordered.mapInArrow(run, "block long, parcel binary"))
+    return settled(map_batches(ordered, run, "block long, parcel binary"))
 
 
 def _block_rows(blocks: dict[int, list[pa.RecordBatch]]) -> pa.RecordBatch:

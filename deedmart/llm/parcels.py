@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from deedmart.llm.arrays import run_heads
 from deedmart.llm.frames import shuffle_partitions
+from deedmart.llm.workers import map_batches
 
 PARCELS = "bucket long, parcel binary"
 # The most parcels that one batch of records is cut into.
@@ -64,7 +65,7 @@ def for_each_bucket(parcels: DataFrame, buckets: int, reduce: Reducer, schema: s
 
     tasks = max(shuffle_partitions(parcels.sparkSession), buckets // 2)
     dealt = parcels.select("bucket", "parcel").repartition(tasks, "bucket")
-    return dealt.sortWithinPartitions("bucket").mapInArrow(run, schema)
+    return map_batches(dealt.sortWithinPartitions("bucket"), run, schema)
 
 
 @dataclass(frozen=True)

@@ -39,6 +39,7 @@ from deedmart.llm.identifiers import (
     context_patterns,
     known_identifiers,
 )
+from deedmart.llm.workers import map_batches
 from deedmart.operators.lookup import lookup
 
 _MENTIONS = (
@@ -115,7 +116,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
                 arrays = [batch["key"].take(list(rows)), *map(pa.array, columns, kinds)]
                 yield pa.record_batch(arrays, names=[str(place) for place in range(len(arrays))])
 
-    return settled(docs.select(document_key().alias("key"), "text").mapInArrow(run, _MENTIONS))
+    return settled(map_batches(docs.select(document_key().alias("key"), "text"), run, _MENTIONS))
 
 
 def _mentions_in(text: str) -> Iterator[tuple]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from deedmart.llm.frames import settled, shuffle_partitions, slices, unused_name, with_computed
 from deedmart.llm.minhash import Banding
 from deedmart.llm.toxic_terms import N_FEATURES, Lexicon, entries_in, entry_weight
+from deedmart.llm.workers import map_batches
 
 # The most lexicon entries, and the most innocent look-alikes, that a model holds.
 MAX_ENTRIES = 20_000
@@ -135,7 +136,7 @@ def _count_entries(sample: DataFrame) -> DataFrame:
                 columns = [pa.array(counter.keys(), pa.string()), counts * label, counts]
                 yield pa.record_batch(columns, names=["entry", "toxic", "texts"])
 
-    counted = sample.mapInArrow(run, "entry string, toxic long, texts long").groupBy("entry")
+    counted = map_batches(sample, run, "entry string, toxic long, texts long").groupBy("entry")
     clean = F.sum("texts") - F.sum("toxic")
     return settled(counted.agg(F.sum("toxic").alias("toxic"), clean.alias("clean")))
 
