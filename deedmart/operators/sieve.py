@@ -36,6 +36,15 @@ def sieve_repeats(rows: DataFrame, key: str) -> DataFrame:
     return _sieve_by_hash(hashed, repeats)
 
 
+def sieve_among(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """Every row whose ``key`` is a ``wanted_key`` (both SQL, of one type), and a few other rows.
+
+    Beyond ``SIEVE_CAPACITY`` wanted keys ever more of the others pass; none that is wanted is lost.
+    """
+    hashed = rows.selectExpr("*", f"xxhash64({key}) AS sieve_hash")
+    return _sieve_by_hash(hashed, wanted.selectExpr(f"xxhash64({wanted_key}) AS sieve_hash"))
+
+
 def _sieve_by_hash(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     word = f"(sieve_hash & {WORDS - 1})"
     words = wanted.groupBy(F.expr(f"{word} AS sieve_word")).agg(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from deedmart.operators.dimensions import derive_members, described
 from deedmart.operators.line_items import line_items, with_fact_ids
-from deedmart.runtime import concurrently_by_name
+from deedmart.runtime import concurrently_by_name, sized_tasks
 from deedmart.schemas import DIMENSIONS, FACT_TABLE, Dimension
 from deedmart.sources.warehouse import FactLayout, Warehouse
 
@@ -22,7 +22,7 @@ def build(
     all six are complete. Without a ``layout`` the warehouse keeps the one it has.
     """
     layout = replace(layout or warehouse.layout, adopted_keys=False)
-    with warehouse.next_generation(layout) as draft:
+    with sized_tasks(warehouse.spark, staged), warehouse.next_generation(layout) as draft:
         jobs = {FACT_TABLE: partial(_build_fact, draft, staged)}
         for dimension in DIMENSIONS:
             jobs[dimension.name] = partial(build_dimension, draft, staged, dimension)

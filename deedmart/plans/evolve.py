@@ -3,26 +3,30 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from deedmart.functions import exprs
 from deedmart.functions.keys import extended_fingerprint
-from deedmart.operators.cleaning import line_item_fingerprint
-from deedmart.operators.dimensions import described
-from deedmart.operators.line_items import line_items, with_fact_ids
+from deedmart.operators.cleaning import cleaned, line_item_fingerprint
+from deedmart.operators.dimensions import described, foreign_key
+from deedmart.operators.line_items import STORED_MONTH, line_items, with_fact_ids
 from deedmart.operators.reshape import with_text_columns
+from deedmart.operators.sieve import sieve_among
 from deedmart.plans.refresh import last_fact_id, merge_members
 from deedmart.plans.rewrite import store_star
-from deedmart.runtime import scratch_scope, stored
+from deedmart.runtime import scratch_scope, sized_tasks, stored
 from deedmart.schemas import (
+    DIMENSIONS,
     FACT_ATTRIBUTES,
+    FACT_MONTH,
     FACT_TABLE,
     FINGERPRINT,
     FOREIGN_KEYS,
     TRACKED_COLUMNS,
     Dimension,
 )
-from deedmart.sources.warehouse import Warehouse
+from deedmart.sources.table import Table
+from deedmart.sources.warehouse import FactLayout, Warehouse
 
 
 def add_fact_column(warehouse: Warehouse, column: str) -> None:
@@ -92,33 +96,75 @@ def widen_identity(
     if narrow.adopted_keys:
         raise ValueError("Adopted facts cannot be traced to staged rows; build anew instead.")
 
-    fact = warehouse.fact
-    # The old fingerprint rides along as an extra column, which upper-cases it.
-    old = extended_fingerprint(line_item_fingerprint(narrow.identity), narrow.identifying)
-    tagged = with_text_columns(staged, wide.extra_columns).selectExpr("*", f"{old} AS _narrow")
-    with scratch_scope(warehouse.spark):
-        carried = (*wide.extra_columns, "_narrow")
-        items = stored(line_items(tagged, wide.identity, carried, wide.identifying))
+    spark, fact = warehouse.spark, warehouse.fact
+    rows = with_text_columns(staged, wide.extra_columns)
+    with scratch_scope(spark), sized_tasks(spark, fact.read(), staged):
         if wide != narrow:
-            fact.rewrite(_refingerprint(fact.read(), items))
+            fact.rewrite(_refingerprint(fact.read(), _origins(rows, narrow, wide)), rebalance=False)
             warehouse.save_layout(wide)
         inserted = merge_members(warehouse, staged)
-        swallowed = items.join(fact.read().hint("merge"), FINGERPRINT, "left_anti")
-        return {**inserted, FACT_TABLE: fact.append(with_fact_ids(swallowed, last_fact_id(fact)))}
+        return {**inserted, FACT_TABLE: fact.append(_swallowed(fact, rows, wide))}
 
 
-def _refingerprint(facts: DataFrame, items: DataFrame) -> DataFrame:
-    """The stored facts with the fingerprints of the wide line items that they are.
+def _fingerprint(layout: FactLayout) -> str:
+    return extended_fingerprint(line_item_fingerprint(layout.identity), layout.identifying)
+
 
-    Several line items share a narrow fingerprint; the content of the stored row tells which of
-    them it is. Where that fits more than one, they are interchangeable and the smallest is taken.
+def _origin(narrow_fingerprint: str) -> str:
+    """The SQL for 16 bytes that a fact shares with just the staged rows it may have come from.
+
+    Several line items share a narrow fingerprint; the content of the row tells which of them it is.
     """
     content = ", ".join(f"{name} IS NULL, {name}" for name in (*FACT_ATTRIBUTES, *FOREIGN_KEYS))
-    origins = items.groupBy(
-        *exprs(f"lower(_narrow) AS {FINGERPRINT}", f"xxhash64({content}) AS _content")
-    ).agg(*exprs(f"min({FINGERPRINT}) AS _wide"))
+    return f"unhex(md5({narrow_fingerprint} || hex(xxhash64({content}))))"
+
+
+def _origins(staged: DataFrame, narrow: FactLayout, wide: FactLayout) -> DataFrame:
+    """The month, origin and wide fingerprint of the staged rows. Copies collapse in each task."""
+    as_facts = staged.selectExpr(
+        *cleaned(*FACT_ATTRIBUTES),
+        *(f"{foreign_key(dimension)} AS {dimension.key}" for dimension in DIMENSIONS),
+        f"{_fingerprint(narrow)} AS _narrow",
+        f"unhex({_fingerprint(wide)}) AS _wide",
+    )
+    return as_facts.selectExpr(STORED_MONTH, f"{_origin('_narrow')} AS _origin", "_wide").distinct()
+
+
+def _refingerprint(facts: DataFrame, origins: DataFrame) -> DataFrame:
+    """The stored facts with the fingerprints of the wide line items that they are.
+
+    Where a fact fits more than one, they are interchangeable and the smallest is taken. Facts meet
+    their origins in ranges of months, so they can be written without being shuffled again, whereas
+    a join would scatter each month over all tasks.
+    """
+    packed = facts.selectExpr(f"* EXCEPT ({FINGERPRINT})", f"unhex({FINGERPRINT}) AS _narrow")
+    # A fact's origin is worked out again after the shuffle, so that it need not travel.
+    origin = F.expr(f"coalesce(_origin, {_origin('lower(hex(_narrow))')})")
+    smallest = F.min("_wide").over(Window.partitionBy(FACT_MONTH, origin))
     return (
-        facts.selectExpr("*", f"xxhash64({content}) AS _content")
-        .join(origins, [FINGERPRINT, "_content"], "left")
-        .selectExpr(f"* EXCEPT ({FINGERPRINT})", f"coalesce(_wide, {FINGERPRINT}) AS {FINGERPRINT}")
+        packed.unionByName(origins, allowMissingColumns=True)
+        .repartitionByRange(FACT_MONTH, origin)
+        .withColumn(FINGERPRINT, F.lower(F.hex(F.coalesce(smallest, "_narrow"))))
+        .where("_wide IS NULL")
+        .select(facts.columns)
+    )
+
+
+def _swallowed(fact: Table, staged: DataFrame, layout: FactLayout) -> DataFrame:
+    """The line items in ``staged`` that ``fact`` lacks, with new ids.
+
+    They are found by their fingerprints alone, so few other staged rows are shuffled whole.
+    """
+    staged_key, stored_key = f"unhex({_fingerprint(layout)})", f"unhex({FINGERPRINT})"
+    missing = stored(
+        staged.selectExpr(f"{staged_key} AS _key", "false AS kept")
+        .union(fact.read().selectExpr(stored_key, "true"))
+        .groupBy("_key")
+        .agg(F.expr("bool_or(kept) AS kept"))
+        .where("NOT kept")
+        .select("_key")
     )
+    candidates = sieve_among(staged, staged_key, missing, "_key")
+    items = line_items(candidates, layout.identity, layout.extra_columns, layout.identifying)
+    numbered = with_fact_ids(items, last_fact_id(fact))
+    return numbered.join(missing, F.expr(f"{stored_key} = _key"), "left_semi")

@@ -18,6 +18,10 @@ from deedmart.sources import filesystem
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Measured as stored; rows take about ten times as much while they are sorted or grouped.
+TASK_BYTES = 16 * 2**20
+# A larger estimate may just mean that Spark does not know the size.
+MAX_TRUSTED_BYTES = 2**40
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -105,6 +109,27 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+@contextmanager
+def sized_tasks(spark: SparkSession, *inputs: DataFrame) -> Iterator[None]:
+    """Give the block's tasks about ``TASK_BYTES`` of ``inputs`` at most, so they need not spill.
+
+    Settings that make tasks smaller still stay in force. An input of unknown size adds no tasks.
+    """
+    size = sum(each for each in map(estimated_bytes, inputs) if each <= MAX_TRUSTED_BYTES)
+    partitions = "spark.sql.shuffle.partitions"
+    settings = {partitions: str(max(size // TASK_BYTES, int(spark.conf.get(partitions))))}
+    # Shuffled rows take about twice as much as stored ones.
+    limits = {
+        "spark.sql.files.maxPartitionBytes": TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * TASK_BYTES,
+    }
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for name, most in limits.items():
+        settings[name] = str(min(most, as_bytes(spark.conf.get(name))))
+    with session_settings(spark, settings):
+        yield
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark jobs side by side and return their results in order.
 

@@ -68,9 +68,12 @@ class Table:
         """Make load ``load_id`` hold exactly ``rows``, even none, whatever an earlier try left."""
         rows.selectExpr(*self.columns).write.mode("overwrite").parquet(self.load_folder(load_id))
 
-    def rewrite(self, rows: DataFrame) -> int:
-        """Replace the loads that ``rows`` name in ``load_id``. They may come from this table."""
-        return self._write_partitions(rows, LOAD_ID)
+    def rewrite(self, rows: DataFrame, rebalance: bool = True) -> int:
+        """Replace the loads that ``rows`` name in ``load_id``. They may come from this table.
+
+        Rows that are partitioned in ranges of the period already need no ``rebalance``.
+        """
+        return self._write_partitions(rows, LOAD_ID, rebalance)
 
     def load_folder(self, load_id: int) -> str:
         """Where one load is kept."""
@@ -81,12 +84,13 @@ class Table:
             return literal_rows(self.spark, [], columns).limit(0)
         return self.spark.read.schema(ddl(columns)).parquet(folder)
 
-    def _write_partitions(self, rows: DataFrame, load: str) -> int:
+    def _write_partitions(self, rows: DataFrame, load: str, rebalance: bool = True) -> int:
         rows, folders = rows.selectExpr(*self.columns, f"{load} AS {LOAD_ID}"), [LOAD_ID]
         if self.period:
             # Rebalancing gathers a small period in one task and spreads a large one over many.
             folders.append(self.period)
-            rows = rows.hint("rebalance", self.period).sortWithinPartitions(*folders, *self.order)
+            rows = rows.hint("rebalance", self.period) if rebalance else rows
+            rows = rows.sortWithinPartitions(*folders, *self.order)
         written = Observation()
         (
             rows.observe(written, F.expr("count(*) AS row_count"))

@@ -45,6 +45,23 @@ def test_a_scope_removes_the_scratch_tables_made_in_it_and_no_others(spark):
     assert outside.exists() and not any(file.exists() for file in inside)
 
 
+def test_tasks_multiply_with_the_input_and_smaller_settings_stay(spark):
+    names = ("shuffle.partitions", "files.maxPartitionBytes")
+
+    def settings() -> list[str]:
+        return [spark.conf.get(f"spark.sql.{name}") for name in names]
+
+    before, large = settings(), spark.range(100 * runtime.TASK_BYTES // 8)
+    with runtime.sized_tasks(spark, large, large):
+        assert settings() == ["200", str(runtime.TASK_BYTES)]
+    assert settings() == before
+
+    unknown = spark.createDataFrame(spark.sparkContext.emptyRDD(), "id bigint")
+    with runtime.session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        with runtime.sized_tasks(spark, unknown):
+            assert settings() == [before[0], "1024"]
+
+
 def test_parallel_jobs_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

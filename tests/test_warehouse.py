@@ -1,13 +1,17 @@
 """Building, refreshing and evolving a stored warehouse."""
 
+import re
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 
-from deedmart.operators import line_items, lookup
+from deedmart import runtime
+from deedmart.operators import line_items, lookup, sieve
+from deedmart.plans import evolve
 from deedmart.plans.build import build
 from deedmart.plans.evolve import (
     add_fact_column,
@@ -312,6 +316,70 @@ def test_widening_keeps_ids_and_ends_like_a_sound_build_after_a_stop(spark, ware
         widen_identity(warehouse, rows, NO_GROUP.identity)
 
 
+def test_widening_shuffles_facts_once_and_only_swallowed_staged_rows_whole(
+    spark, warehouse, monkeypatch, capsys
+):
+    def noting_shuffles(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        shuffles = re.findall(r"\) Exchange\nInput .*transaction_number", capsys.readouterr().out)
+        if "transaction_number" in writer._df.columns and writer._df.count() >= len(sales):
+            shuffles_per_full_copy.append(len(shuffles))
+        write(writer, *arguments, **options)
+
+    def noting_rows(rows, *arguments):
+        collapsed.extend(values_of(rows, "group_en"))
+        return line_items.line_items(rows, *arguments)
+
+    days = [f"2026-0{month}-{day} 10:00:00" for month in (7, 8, 9) for day in range(10, 30)]
+    sales = [record(instance_date=day) for day in days]
+    gift = record(instance_date=days[0], group_en="Gifts")
+    build(warehouse, staged(spark, *sales), NO_GROUP)
+    write, shuffles_per_full_copy, collapsed = DataFrameWriter.parquet, [], []
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_shuffles)
+    monkeypatch.setattr(evolve, "line_items", noting_rows)
+
+    assert widen_identity(warehouse, staged(spark, *sales, gift, gift))[FACT_TABLE] == 1
+
+    assert shuffles_per_full_copy == [1]
+    assert collapsed == ["Gifts", "Gifts"]
+    files = list(Path(warehouse.fact.load_folder(0)).rglob("*.parquet"))
+    assert len(files) == 3
+    for file in files:
+        dates = pq.ParquetFile(file).read()["transaction_date"].to_pylist()
+        assert dates == sorted(dates)
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_widening_spans_loads_and_leaves_a_fact_without_its_staged_row_alone(
+    spark, warehouse, tmp_path, monkeypatch, large
+):
+    if large:
+        monkeypatch.setattr(sieve, "WORDS", 1)
+        monkeypatch.setattr(runtime, "TASK_BYTES", 2**10)
+    plots = {"extra_columns": ("land_number",), "identifying": ("land_number",)}
+    dates = (None, "soon", "0001-01-01 00:00:00", "2026-09-01 10:00:00")
+    first = [record(f"S-{n}", instance_date=each) for n in range(20) for each in dates]
+    second = [record(None, land_number=plot) for plot in (None, "", "L-1")]
+    unstaged = record("S-lost")
+    gifts = [{**each, "group_en": "Gifts"} for each in (*first, *second, unstaged)]
+    build(warehouse, staged(spark, *first, unstaged), FactLayout(NO_GROUP.identity, **plots))
+    refresh(warehouse, staged(spark, *second))
+    kept = rows_of(warehouse.fact.read().drop("source_row_hash"))
+    is_unstaged = "transaction_number <=> 'S-lost' AND load_id = 0"
+    untraced = rows_of(warehouse.fact.read().where(is_unstaged))
+    rows = staged(spark, *first, *second, *gifts, *first, *gifts)
+
+    assert [widen_identity(warehouse, rows)[FACT_TABLE] for _ in range(2)] == [len(gifts), 0]
+
+    sound, facts = Warehouse(spark, str(tmp_path / "sound")), warehouse.fact.read()
+    build(sound, rows, FactLayout(**plots))
+    traced = facts.where(f"NOT ({is_unstaged})").drop("fact_id", "load_id")
+    assert rows_of(traced) == content(sound)[0]
+    assert rows_of(facts.where(is_unstaged)) == untraced
+    assert rows_of(facts.where("load_id < 2").drop("source_row_hash")) == kept
+    assert len(set(values_of(facts, "fact_id"))) == len(kept) + len(gifts)
+
+
 def test_the_summary_follows_late_rows_reruns_and_rebuilds(spark, warehouse):
     def summary(since_load):
         figures = with_status(update_monthly_summary(warehouse).read(), since_load)
