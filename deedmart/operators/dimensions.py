@@ -1,6 +1,6 @@
 """Dimension members and their keys."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,21 +19,31 @@ LABEL_SLOTS = tuple(
 )
 
 
-def derive_members(staged: DataFrame, dimension: Dimension) -> DataFrame:
-    """One keyed row per combination of the dimension's labels in ``staged``; null is a label."""
-    labels = staged.selectExpr(*cleaned(*dimension.label_names)).distinct()
-    return labels.selectExpr(f"{surrogate_key(dimension.label_names)} AS {dimension.key}", "*")
+def derive_members(staged: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """One keyed row per combination of a dimension's labels in ``staged``; null is a label.
+
+    All ``dimensions`` come from one scan, in the columns of ``stack_members``.
+    """
+    entries, keys = [], []
+    for dimension in dimensions:
+        entries += [f"'{dimension.name}'", *_padded(dimension.label_names)]
+        own_slots = LABEL_SLOTS[: len(dimension.labels)]
+        keys.append(f"WHEN '{dimension.name}' THEN {surrogate_key(own_slots)}")
+    labels = staged.selectExpr(*cleaned(*(name for one in dimensions for name in one.label_names)))
+    stacked = labels.selectExpr(f"stack({len(dimensions)}, {', '.join(entries)})")
+    members = stacked.toDF("dimension", *LABEL_SLOTS).distinct()
+    return members.selectExpr("*", f"CASE dimension {' '.join(keys)} END AS member_id")
 
 
-def unseen_members(staged: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """The members in ``staged`` whose labels no ``stored`` row has.
+def unseen_members(staged: DataFrame, stored: Members) -> DataFrame:
+    """The stacked members in ``staged`` whose labels no ``stored`` row of their dimension has.
 
     Matching on labels and not on keys suits dimensions keyed by another system. It also turns a
     hash collision into a duplicate key, which the quality gate reports, instead of a lost member.
     """
-    same_labels = " AND ".join(f"new.{name} <=> old.{name}" for name in dimension.label_names)
-    members = derive_members(staged, dimension).alias("new")
-    return members.join(stored.alias("old"), F.expr(same_labels), "left_anti")
+    same_labels = " AND ".join(f"new.{name} <=> old.{name}" for name in (*LABEL_SLOTS, "dimension"))
+    members = derive_members(staged).alias("new")
+    return members.join(stack_members(stored).alias("old"), F.expr(same_labels), "left_anti")
 
 
 def described(
@@ -107,3 +117,13 @@ def stack_members(members: Members) -> DataFrame:
         )
 
     return union_all(map(in_slots, DIMENSIONS))
+
+
+def unstack_members(stacked: DataFrame, dimension: Dimension) -> DataFrame:
+    """Stacked members, all of one ``dimension``, in that dimension's own columns."""
+    own_slots = LABEL_SLOTS[: len(dimension.labels)]
+    return stacked.select("member_id", *own_slots).toDF(dimension.key, *dimension.label_names)
+
+
+def _padded(labels: list[str]) -> list[str]:
+    return labels + ["cast(NULL AS string)"] * (len(LABEL_SLOTS) - len(labels))

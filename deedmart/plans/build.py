@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from deedmart.operators.dimensions import derive_members, described
+from deedmart.operators.dimensions import derive_members, described, unstack_members
 from deedmart.operators.line_items import line_items, with_fact_ids
 from deedmart.runtime import concurrently_by_name, sized_tasks
 from deedmart.schemas import DIMENSIONS, FACT_TABLE, Dimension
@@ -31,7 +31,8 @@ def build(
 
 def build_dimension(warehouse: Warehouse, staged: DataFrame, dimension: Dimension) -> int:
     """Fill an empty dimension with the members found in ``staged``, and count them."""
-    members, sources = derive_members(staged, dimension), warehouse.layout.describing(dimension)
+    members = unstack_members(derive_members(staged, [dimension]), dimension)
+    sources = warehouse.layout.describing(dimension)
     return warehouse.dimension(dimension).append(described(members, staged, dimension, sources))
 
 

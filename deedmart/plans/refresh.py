@@ -8,9 +8,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from deedmart.operators.dimensions import described, unseen_members, with_stored_keys
+from deedmart.operators.dimensions import (
+    described,
+    unseen_members,
+    unstack_members,
+    with_stored_keys,
+)
 from deedmart.operators.line_items import line_items, with_fact_ids
-from deedmart.runtime import concurrently, concurrently_by_name
+from deedmart.runtime import concurrently, concurrently_by_name, scratch_scope, stored_parts
 from deedmart.schemas import DIMENSIONS, FACT_TABLE, Dimension
 from deedmart.sources.table import Table
 from deedmart.sources.warehouse import Warehouse
@@ -33,26 +38,32 @@ def refresh(warehouse: Warehouse, staged: DataFrame) -> dict[str, int]:
 
 def preview_refresh(warehouse: Warehouse, staged: DataFrame) -> dict[str, int]:
     """The rows per table that ``refresh`` would insert. The star does not change."""
-    new_rows = {
-        dimension.name: unseen_members(staged, warehouse.dimension(dimension).read(), dimension)
-        for dimension in DIMENSIONS
-    }
-    new_rows[FACT_TABLE] = _new_facts(warehouse, staged)
-    counts = {name: rows.count for name, rows in new_rows.items()}
-    return concurrently_by_name(warehouse.spark, counts)
+    members = unseen_members(staged, warehouse.star().members).groupBy("dimension").count()
+    counts, facts = concurrently(
+        warehouse.spark, members.collect, _new_facts(warehouse, staged).count
+    )
+    return {dimension.name: 0 for dimension in DIMENSIONS} | dict(counts) | {FACT_TABLE: facts}
 
 
 def merge_members(warehouse: Warehouse, staged: DataFrame) -> dict[str, int]:
-    """Insert unseen members into the five dimensions; return the number for each."""
+    """Insert unseen members into the five dimensions; return the number for each.
+
+    One scan of ``staged`` finds them all, and a dimension that gains none is not written.
+    """
 
     def merge(dimension: Dimension) -> int:
         table = warehouse.dimension(dimension)
-        members = unseen_members(staged, table.read(), dimension)
+        if dimension.name not in unseen:
+            # Even a first refresh without rows brings the table into being.
+            return 0 if table.loads() else table.append(table.read().limit(0))
+        members = unstack_members(unseen[dimension.name], dimension)
         return table.append(described(members, staged, dimension, layout.describing(dimension)))
 
-    layout = warehouse.layout
+    spark, layout = warehouse.spark, warehouse.layout
     merges = {dimension.name: partial(merge, dimension) for dimension in DIMENSIONS}
-    return concurrently_by_name(warehouse.spark, merges)
+    with scratch_scope(spark):
+        unseen = stored_parts(unseen_members(staged, warehouse.star().members), "dimension")
+        return concurrently_by_name(spark, merges)
 
 
 def append_facts(warehouse: Warehouse, facts: DataFrame) -> int:

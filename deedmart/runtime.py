@@ -72,6 +72,23 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_parts(rows: DataFrame, by: str) -> dict[str, DataFrame]:
+    """Like ``stored``, with a frame for each of the few plain names found in the column ``by``.
+
+    A part is read in as few tasks as its size calls for, so a copy of a small one is one file.
+    """
+    spark = rows.sparkSession
+    path, prefix = scratch_folder(spark, "parts"), f"{by}="
+    rows.write.parquet(path, partitionBy=by)
+    parts = {}
+    for name in filesystem.child_names(spark, path):
+        if name.startswith(prefix):
+            part = spark.read.schema(rows.drop(by).schema).parquet(f"{path}/{name}")
+            tasks = 1 + estimated_bytes(part) // TASK_BYTES
+            parts[name.removeprefix(prefix)] = part.coalesce(tasks)
+    return parts
+
+
 def literal_rows(
     spark: SparkSession, records: Sequence[Mapping[str, object]], columns: Columns
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmart import schemas
@@ -64,6 +65,18 @@ def staged(spark: SparkSession, *records: Mapping) -> DataFrame:
     return literal_rows(spark, records, {**schemas.STAGING, **further})
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a running count of those that jobs have read."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), rows_read
+
+
 def fact(fact_id: int, **changes) -> dict:
     """A sound published fact whose keys are all 1, with some columns changed."""
     return {

@@ -12,7 +12,7 @@ from deedmart.reports.monitoring import daily_status
 from deedmart.schemas import AREA, EXECUTING, FAILED, REFRESH_TASK, SUCCEEDED, VALIDATE_TASK
 from deedmart.sources.dataset import published_star
 from tests.datasets import SOUND_DIMENSIONS, write_dataset
-from tests.support import fact, record, rows_of, staged, stop, values_of
+from tests.support import fact, metered, record, rows_of, staged, stop, values_of
 
 
 def gate(spark, folder, facts, **dimensions):
@@ -90,6 +90,14 @@ def test_the_chain_records_every_task_and_resumes_where_it_failed(spark, warehou
         chain.require_validated(warehouse)
 
 
+def test_a_run_reads_its_rows_once_for_all_dimensions_and_once_for_the_fact(spark, warehouse):
+    for area in ("Harbour", "Hill"):
+        rows, rows_read = metered(staged(spark, record(area_en=area), record("S-2", area_en=None)))
+        chain.refresh_and_validate(warehouse, rows)
+        assert rows_read.value == 2 * 2
+    assert values_of(warehouse.dimension(AREA).read(), "area_name") == [None, "HARBOUR", "HILL"]
+
+
 def test_a_delivery_that_grew_or_has_another_source_is_not_passed_over(spark, warehouse):
     chain.catch_up(warehouse, staged(spark, record()), "north", "export_date")
     chain.catch_up(warehouse, staged(spark, record("S-2")), "south", "export_date")

@@ -10,7 +10,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 
 from deedmart import runtime
+from deedmart.functions.keys import surrogate_key
 from deedmart.operators import line_items, lookup, sieve
+from deedmart.operators.cleaning import cleaned
 from deedmart.plans import evolve
 from deedmart.plans.build import build
 from deedmart.plans.evolve import (
@@ -26,7 +28,7 @@ from deedmart.profiling.line_items import amendments
 from deedmart.profiling.warehouse import orphans
 from deedmart.reports.details import month_slice
 from deedmart.runtime import session_settings
-from deedmart.schemas import AREA, DIMENSIONS, FACT_TABLE, PROJECT, TRACKED_COLUMNS
+from deedmart.schemas import AREA, DIMENSIONS, FACT_TABLE, LABELS, PROJECT, TRACKED_COLUMNS
 from deedmart.sources import filesystem, fingerprint_index
 from deedmart.sources.dataset import read_staging
 from deedmart.sources.table import Table
@@ -115,6 +117,35 @@ def test_a_refresh_only_adds_and_a_rerun_writes_nothing(spark, warehouse):
     assert data_files(warehouse) == refreshed_files
 
 
+@pytest.mark.parametrize("first_job", [build, refresh])
+def test_null_blank_and_shared_labels_are_members_of_each_dimension(spark, warehouse, first_job):
+    def labelled(text, **changes):
+        return record(**{label.source: text for label in LABELS.values()} | changes)
+
+    first = [labelled(None), labelled("x", area_en="y"), labelled("x", usage_en=None)]
+    later = [labelled(text) for text in (None, "", " ", "NA", " X", "y")]
+    rows = staged(spark, *first, *later, *later)
+
+    first_job(warehouse, staged(spark, *first, *first))
+    refresh(warehouse, rows)
+
+    for dimension in DIMENSIONS:
+        labels = rows.selectExpr(*cleaned(*dimension.label_names)).distinct()
+        expected = rows_of(labels, surrogate_key(dimension.label_names), "*")
+        assert rows_of(warehouse.star().members(dimension)) == expected
+
+
+@pytest.mark.parametrize("job", [build, refresh])
+def test_no_rows_make_six_empty_tables_and_leave_no_scratch_table(spark, warehouse, job):
+    scratch = Path(runtime.shared_folder(spark))
+    before = set(scratch.iterdir())
+    for _ in range(2):
+        assert job(warehouse, staged(spark)) == dict.fromkeys(warehouse.star_tables(), 0)
+    for table in warehouse.star_tables().values():
+        assert Path(table.path).is_dir() and not table.loads()
+    assert set(scratch.iterdir()) == before
+
+
 def test_copies_collapse_in_one_shuffle_and_lie_in_date_order(spark, data_root, warehouse, capsys):
     rows = read_staging(spark, str(data_root / "sf0.001"))
     line_items.line_items(rows).explain()
