@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame
 
 from deedmart.operators.dimensions import derive_members, described, unstack_members
 from deedmart.operators.line_items import line_items, with_fact_ids
-from deedmart.runtime import concurrently_by_name, sized_tasks
+from deedmart.runtime import (
+    concurrently,
+    concurrently_by_name,
+    scratch_scope,
+    sized_tasks,
+    stored_parts,
+)
 from deedmart.schemas import DIMENSIONS, FACT_TABLE, Dimension
 from deedmart.sources.warehouse import FactLayout, Warehouse
 
@@ -17,25 +23,43 @@ def build(
 ) -> dict[str, int]:
     """Write the five dimensions and the fact, and return the number of rows in each.
 
-    The tables do not depend on one another, so they are written side by side; each scans only its
-    own columns of ``staged``. They form a new generation, so readers keep the earlier star until
-    all six are complete. Without a ``layout`` the warehouse keeps the one it has.
+    ``staged`` is scanned twice, side by side: for the fact, and for the members of all dimensions.
+    The tables form a new generation, so readers keep the earlier star until all six are complete.
+    Without a ``layout`` the warehouse keeps the one it has.
     """
     layout = replace(layout or warehouse.layout, adopted_keys=False)
     with sized_tasks(warehouse.spark, staged), warehouse.next_generation(layout) as draft:
-        jobs = {FACT_TABLE: partial(_build_fact, draft, staged)}
-        for dimension in DIMENSIONS:
-            jobs[dimension.name] = partial(build_dimension, draft, staged, dimension)
-        return concurrently_by_name(warehouse.spark, jobs)
+        facts, members = concurrently(
+            warehouse.spark,
+            partial(_build_fact, draft, staged),
+            partial(_build_dimensions, draft, staged),
+        )
+        return {FACT_TABLE: facts, **members}
+
 
+def build_dimension(
+    warehouse: Warehouse, staged: DataFrame, dimension: Dimension, derived: DataFrame | None = None
+) -> int:
+    """Fill an empty dimension with the members found in ``staged``, and count them.
 
-def build_dimension(warehouse: Warehouse, staged: DataFrame, dimension: Dimension) -> int:
-    """Fill an empty dimension with the members found in ``staged``, and count them."""
-    members = unstack_members(derive_members(staged, [dimension]), dimension)
-    sources = warehouse.layout.describing(dimension)
+    A caller that has ``derived`` this dimension's members already spares the scan for them.
+    """
+    if derived is None:
+        derived = derive_members(staged, [dimension])
+    members, sources = unstack_members(derived, dimension), warehouse.layout.describing(dimension)
     return warehouse.dimension(dimension).append(described(members, staged, dimension, sources))
 
 
+def _build_dimensions(warehouse: Warehouse, staged: DataFrame) -> dict[str, int]:
+    with scratch_scope(warehouse.spark):
+        derived = stored_parts(derive_members(staged), "dimension")
+        jobs = {
+            each.name: partial(build_dimension, warehouse, staged, each, derived.get(each.name))
+            for each in DIMENSIONS
+        }
+        return concurrently_by_name(warehouse.spark, jobs)
+
+
 def _build_fact(warehouse: Warehouse, staged: DataFrame) -> int:
     layout = warehouse.layout
     items = line_items(staged, layout.identity, layout.extra_columns, layout.identifying)

@@ -33,7 +33,7 @@ from deedmart.sources import filesystem, fingerprint_index
 from deedmart.sources.dataset import read_staging
 from deedmart.sources.table import Table
 from deedmart.sources.warehouse import FactLayout, Warehouse
-from tests.support import record, rows_of, staged, stop, values_of
+from tests.support import metered, record, rows_of, staged, stop, values_of
 
 NO_GROUP = FactLayout(identity=tuple(name for name in TRACKED_COLUMNS if name != "group_en"))
 
@@ -198,6 +198,15 @@ def test_a_rewrite_that_stops_midway_leaves_the_earlier_star(spark, warehouse, j
     assert len(set(values_of(warehouse.fact.read(), "fact_id"))) == 3
 
 
+def test_a_build_reads_its_rows_once_for_all_dimensions_and_once_for_the_fact(spark, warehouse):
+    areas = staged(spark, *(record(area_en=f"Area {number}") for number in range(30)))
+    rows, rows_read = metered(areas.repartition(3))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert build(warehouse, rows, NO_GROUP)[AREA.name] == 30
+    assert rows_read.value == 2 * 30
+    assert len(warehouse.dimension(AREA).read().inputFiles()) == 1
+
+
 def test_a_build_replaces_all_earlier_loads(spark, warehouse):
     refresh(warehouse, staged(spark, record()))
     build(warehouse, staged(spark, record("S-2", area_en="Hill")))
