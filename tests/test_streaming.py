@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from deedmart.plans.chain import run_history
 from deedmart.plans.load import load_new_files
@@ -73,6 +74,25 @@ def test_the_warehouse_stream_stores_each_line_item_once(warehouse, arrivals):
     assert set(Path(warehouse.root).rglob("*")) == files
 
 
+def test_one_job_fills_the_cache_of_a_batch_and_one_more_reads_it(warehouse, arrivals, monkeypatch):
+    def noting_cache_use(writer, *arguments, **options):
+        if "InMemoryRelation" not in writer._df._jdf.queryExecution().withCachedData().toString():
+            return write(writer, *arguments, **options)
+        events.append("start")
+        write(writer, *arguments, **options)
+        events.append("end")
+
+    write, events = DataFrameWriter.parquet, []
+    stream = arrivals()
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_cache_use)
+
+    refresh_stream(warehouse, stream).awaitTermination()
+
+    per_batch = ["start", "end", "start", "end"]
+    assert events == 2 * per_batch
+    assert values_of(warehouse.fact.read(), "transaction_number") == ["S-1", "S-2", "S-3", "S-4"]
+
+
 @pytest.mark.parametrize("table", ["line_items", "summary"])
 def test_daily_kpis_count_late_rows_and_no_repeats(spark, arrivals, tmp_path, table):
     figures = DailyKpis(spark, str(tmp_path / "kpis"))
